@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 _END_OF_TEXT = "dishledger: end of text"
 
 # A day of the Gregorian calendar, leap years included, and a time of day.
-DAY_PATTERN = (
+_DAY = (
     r"(?!0000)(?:\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
     r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
     r"|(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)-02-29)"
 )
-CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # The wrappers of a document export. In valid JSON neither can match inside a string, where
 # every quote is escaped.
 _WRAPPED_ID = r'\{\s*"\$oid"\s*:\s*("[^"\\]*+(?:\\.[^"\\]*+)*+")\s*\}'
-_WRAPPED_DATE = rf'\{{\s*"\$date"\s*:\s*"({DAY_PATTERN})T({CLOCK_PATTERN})(?:\.\d+)?Z"\s*\}}'
+_WRAPPED_DATE = rf'\{{\s*"\$date"\s*:\s*"({_DAY})T({_CLOCK})(?:\.\d+)?Z"\s*\}}'
 _ESCAPED_WRAPPER_CHARACTER = r"\\u00(?:2[4dDeE]|3[0-9aA]|5[4aA]|6[1459fF]|74)"
 
 
@@ -43,6 +43,12 @@ def is_object(text: str) -> Column:
     return parse_as(text, "struct<>").isNotNull()
 
 
+def text_field(variant: str, name: str) -> Column:
+    """A field of a variant column, or null unless it is a JSON string."""
+    value = f"try_variant_get(`{variant}`, '$.{name}')"
+    return F.expr(f"if(schema_of_variant({value}) = 'STRING', cast({value} as string), null)")
+
+
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a variant."""
     names = {

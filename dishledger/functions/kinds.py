@@ -1,78 +1,91 @@
-"""The kinds of value that a JSON payload may be required to hold.
-
-``from_json`` would read ``5`` as text and ``"5"`` as money. Payloads are therefore cast to a
-shape with variants at its leaves, and each leaf is read only if it has the right JSON type.
-"""
+"""The kinds of value that a JSON payload may be required to hold."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
-from dishledger.functions.json_text import CLOCK_PATTERN, DAY_PATTERN
 from dishledger.functions.money import AMOUNT
 
 
 @dataclass(frozen=True)
 class Kind:
-    """``read`` maps SQL for a ``shape`` to SQL for a ``sql_type``, which is null if unusable."""
+    """How one JSON value is read.
+
+    Attributes:
+        shape: the type that the JSON parser is asked for.
+        sql_type: the type of the usable value.
+        read: maps SQL for the parsed value to SQL for the usable value, or for null.
+        quoted: whether the value must or must not be a JSON string. The parser itself would
+            read ``5`` as text and ``"5"`` as money.
+        fields: the kinds inside an object, or inside an array's objects.
+    """
 
     shape: str
     sql_type: str
-    read: Callable[[str], str]
+    read: Callable[[str], str] = str
+    quoted: bool | None = None
+    fields: Payload = field(default_factory=dict)
 
 
-def _scalar(type_test: str, sql_type: str) -> Kind:
-    def read(value: str) -> str:
-        return f"if(schema_of_variant({value}) {type_test}, try_cast({value} as {sql_type}), null)"
+# The required fields of a JSON object. It may have others.
+Payload = dict[str, Kind]
 
-    return Kind("variant", sql_type, read)
+TEXT = Kind("string", "string", quoted=True)
+MONEY = Kind(AMOUNT, AMOUNT, quoted=False)
+BIGINT = Kind("bigint", "bigint")
+INT = Kind("int", "int")
 
 
-TEXT = _scalar("= 'STRING'", "string")
-BIGINT = _scalar("= 'BIGINT'", "bigint")
-INT = _scalar("= 'BIGINT'", "int")
-MONEY = _scalar("rlike '^(BIGINT|DECIMAL|DOUBLE)'", AMOUNT)
+def _struct(types: dict[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: {sql_type}" for name, sql_type in types.items()) + ">"
 
 
-def _time_text(pattern: str) -> Kind:
-    def read(value: str) -> str:
-        matched = rf"regexp_extract(try_cast({value} as string), r'\A{pattern}\z', 0)"
-        return f"try_cast({matched} as timestamp_ntz)"
+def object_shape(payload: Payload) -> str:
+    return _struct({name: kind.shape for name, kind in payload.items()})
+
+
+def column_types(payload: Payload) -> dict[str, str]:
+    return {name: kind.sql_type for name, kind in payload.items()}
 
-    return Kind("variant", "timestamp_ntz", read)
+
+def all_fields(payload: Payload) -> Iterator[tuple[str, Kind]]:
+    """The payload's fields at every depth."""
+    for name, kind in payload.items():
+        yield name, kind
+        yield from all_fields(kind.fields)
 
 
 def member(name: str, kind: Kind) -> Kind:
     """An object that stands for the value of one of its fields."""
-    shape = object_shape({name: kind})
-    return Kind(shape, kind.sql_type, lambda value: kind.read(f"{value}.`{name}`"))
-
 
-def _struct(types: dict[str, str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: {sql_type}" for name, sql_type in types.items()) + ">"
+    def read(value: str) -> str:
+        return kind.read(f"{value}.`{name}`")
 
+    return Kind(object_shape({name: kind}), kind.sql_type, read, fields={name: kind})
 
-def object_shape(fields: dict[str, Kind]) -> str:
-    return _struct({name: kind.shape for name, kind in fields.items()})
 
+def array_of(item: Payload) -> Kind:
+    """An array of objects. One unusable field of one element makes the whole array unusable."""
+    shape, sql_type = f"array<{object_shape(item)}>", f"array<{_struct(column_types(item))}>"
+    values = {name: kind.read(f"item.`{name}`") for name, kind in item.items()}
+    usable = " and ".join(f"{value} is not null" for value in values.values())
+    typed = ", ".join(f"{value} as `{name}`" for name, value in values.items())
 
-def column_types(fields: dict[str, Kind]) -> dict[str, str]:
-    return {name: kind.sql_type for name, kind in fields.items()}
+    def read(items: str) -> str:
+        result = items if shape == sql_type else f"transform({items}, item -> struct({typed}))"
+        return f"if(forall({items}, item -> {usable}), {result}, null)"
 
+    return Kind(shape, sql_type, read, fields=item)
 
-def array_of(fields: dict[str, Kind]) -> Kind:
-    """An array of objects. One unusable field of one element makes the whole array unusable."""
 
-    def read(value: str) -> str:
-        typed = ", ".join(f"{kind.read(f'raw.`{name}`')} `{name}`" for name, kind in fields.items())
-        usable = " and ".join(f"item.`{name}` is not null" for name in fields)
-        items = f"transform({value}, raw -> struct({typed}))"
-        return f"get(filter(array({items}), items -> forall(items, item -> {usable})), 0)"
+def _time_text(pattern: str) -> Kind:
+    def read(text: str) -> str:
+        return rf"if({text} rlike r'\A(?!0000){pattern}\z', try_cast({text} as timestamp_ntz), null)"
 
-    return Kind(f"array<{object_shape(fields)}>", f"array<{_struct(column_types(fields))}>", read)
+    return Kind("string", "timestamp_ntz", read)
 
 
-PLAIN_TIME = _time_text(f"{DAY_PATTERN} {CLOCK_PATTERN}")
+PLAIN_TIME = _time_text(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
 EXPORTED_ID = member("$oid", TEXT)
-EXPORTED_TIME = member("$date", _time_text(rf"{DAY_PATTERN}T{CLOCK_PATTERN}(?:\.\d+)?Z"))
+EXPORTED_TIME = member("$date", _time_text(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # The end of a version that is still current.
 OPEN_END = datetime(2099, 12, 31)
-EPOCH = datetime(1970, 1, 1)
 
 
 def _column(value: Column | str) -> Column:
@@ -35,13 +34,8 @@ def month_start(ts: Column | str) -> Column:
 
 def whole_seconds(ts: Column | str) -> Column:
     """Cut off the fraction of a second, never rounding up."""
-    fraction = F.extract(F.lit("second"), _column(ts)) % 1
-    return _column(ts) - F.make_dt_interval(secs=fraction)
-
-
-def time_of_day(ts: Column | str) -> Column:
-    """``HH:mm:ss``."""
-    return F.substring(F.substring_index(_column(ts).cast("string"), " ", -1), 1, 8)
+    origin = instant(datetime.min)
+    return origin + (_column(ts) - origin).cast("bigint").cast("interval second")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -49,10 +43,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(20,6)")
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    return (_column(ts) - instant(EPOCH)).cast("bigint")
-
-
 def nth_working_day(first_day: Column, n: int) -> Column:
     """The ``n``-th Monday to Friday on or after ``first_day``."""
     weekday = F.weekday(first_day)

@@ -7,7 +7,6 @@ between is simply run again.
 
 from __future__ import annotations
 
-import functools
 import logging
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future
@@ -28,6 +27,9 @@ from dishledger.table import Table
 
 log = logging.getLogger(__name__)
 
+# To read, to quarantine, to store and to save the cursor.
+_THREADS_PER_STEP = 4
+
 
 class Reader(Protocol):
     """Where loads get source rows: landed extracts, or one micro-batch of a stream."""
@@ -67,7 +69,7 @@ class Intake:
     row_key: tuple[str, ...] = ("seq",)
     parses: bool = True
 
-    def take(self, rows: DataFrame, warehouse: Warehouse) -> Batch:
+    def read(self, rows: DataFrame) -> Batch:
         screened = self.screen(rows)
         metrics = {
             "rows_read": F.count("*"),
@@ -77,11 +79,17 @@ class Intake:
         }
         if self.parses:
             screened, measured = materialize_measuring(screened, **metrics)
-        else:
-            measured = dict(zip(metrics, screened.agg(*metrics.values()).first(), strict=True))
-        batch = Batch(screened, **measured)
+            return Batch(screened, **measured)
+        return Batch(screened, *screened.agg(*metrics.values()).first())
+
+    def quarantine(self, batch: Batch, warehouse: Warehouse) -> None:
         if batch.rows_rejected:
-            quarantine(warehouse, self.name, screened, self.row_key)
+            quarantine(warehouse, self.name, batch.screened, self.row_key)
+
+    def take(self, rows: DataFrame, warehouse: Warehouse) -> Batch:
+        """Read rows outside of any load, and quarantine those that are rejected."""
+        batch = self.read(rows)
+        self.quarantine(batch, warehouse)
         return batch
 
 
@@ -147,6 +155,64 @@ def with_prerequisites(*steps: Step) -> list[Step]:
     return list(ordered)
 
 
+class _Run:
+    """One pass of steps over a warehouse. Steps must be started after those that they need."""
+
+    def __init__(self, reader: Reader, warehouse: Warehouse, pool: JobPool) -> None:
+        self._reader = reader
+        self._warehouse = warehouse
+        self._pool = pool
+        self._stored: dict[Step, Future] = {}
+        self._intakes: dict[tuple[Intake, Cursor], tuple[Future, Future]] = {}
+
+    def start_refresh(self, step: Refresh) -> Future:
+        return self._start_storing(step, lambda: step.store(self._warehouse))
+
+    def start_load(self, load: Load, save_cursor: bool) -> Future:
+        cursor = self._warehouse.cursor(load.workflow, load.start)
+        reading, quarantining = self._start_intake(load.intake, cursor)
+
+        def store() -> int | None:
+            batch = reading.result()
+            # Without new rows, only a load that depends on other tables can have work to do.
+            return load.store(self._warehouse, batch) if batch.rows_read or load.needs else None
+
+        def finish(storing: Future) -> Receipt:
+            hold_before, batch = storing.result(), reading.result()
+            quarantining.result()
+            reached = batch.high_water if batch.rows_read else cursor
+            reached = reached if hold_before is None else hold_before - 1
+            if save_cursor:
+                self._warehouse.save_cursor(load.workflow, reached)
+            receipt = Receipt(cursor, reached, batch.rows_read, batch.rows_rejected)
+            log.info("%s: %s", load.workflow, receipt)
+            return receipt
+
+        return self._pool.start(finish, self._start_storing(load, store))
+
+    def _start_intake(self, intake: Intake, cursor: Cursor) -> tuple[Future, Future]:
+        """Loads that stand at the same cursor of the same intake share one batch."""
+        if (intake, cursor) not in self._intakes:
+            start = self._pool.start
+            reading = start(lambda: intake.read(self._reader.read(intake.source, cursor)))
+            quarantining = start(lambda: intake.quarantine(reading.result(), self._warehouse))
+            self._intakes[intake, cursor] = reading, quarantining
+        return self._intakes[intake, cursor]
+
+    def _start_storing(self, step: Step, store: Callable[[], int | None]) -> Future:
+        upstream = [self._stored[needed] for needed in step.needs if needed in self._stored]
+
+        def store_after_needs() -> int | None:
+            for needed in upstream:
+                needed.result()
+            outcome = store()
+            self._warehouse.create(step.table)
+            return outcome
+
+        self._stored[step] = self._pool.start(store_after_needs)
+        return self._stored[step]
+
+
 def run(
     steps: Iterable[Step],
     reader: Reader,
@@ -155,54 +221,22 @@ def run(
 ) -> dict[str, Receipt]:
     """Run the given steps, side by side where they don't need each other.
 
-    Reading and screening never wait for another step, and loads that stand at the same cursor of
-    the same intake share one batch. The loads in ``leave_cursors`` don't save their cursors.
-    Returns the loads' receipts by workflow.
+    Only storing waits for other steps; reading and screening start at once. The loads in
+    ``leave_cursors`` don't save their cursors. Returns the loads' receipts by workflow.
     """
     chosen = list(steps)
-    running: dict[Step, Future] = {}
-
-    def wait_for_needs(step: Step) -> None:
-        for needed in step.needs:
-            if needed in running:
-                running[needed].result()
-
-    def load(step: Load, cursor: Cursor, reading: Future) -> Receipt:
-        batch = reading.result()
-        wait_for_needs(step)
-        # Without new rows, only a load that depends on other tables can have work to do.
-        hold_before = step.store(warehouse, batch) if batch.rows_read or step.needs else None
-        warehouse.create(step.table)
-        reached = batch.high_water if batch.rows_read else cursor
-        reached = reached if hold_before is None else hold_before - 1
-        if step not in leave_cursors:
-            warehouse.save_cursor(step.workflow, reached)
-        receipt = Receipt(cursor, reached, batch.rows_read, batch.rows_rejected)
-        log.info("%s: %s", step.workflow, receipt)
-        return receipt
-
-    def refresh(step: Refresh) -> None:
-        wait_for_needs(step)
-        step.store(warehouse)
-        warehouse.create(step.table)
-        log.info("%s: refreshed", step.workflow)
-
-    with scratch_scope(warehouse.spark), JobPool(warehouse.spark, 2 * len(chosen)) as pool:
-
-        @functools.cache
-        def start_reading(intake: Intake, cursor: Cursor) -> Future:
-            return pool.start(lambda: intake.take(reader.read(intake.source, cursor), warehouse))
-
-        for step in with_prerequisites(*chosen):
-            if step not in chosen:
-                continue
-            if isinstance(step, Load):
-                cursor = warehouse.cursor(step.workflow, step.start)
-                running[step] = pool.start(load, step, cursor, start_reading(step.intake, cursor))
-            else:
-                running[step] = pool.start(refresh, step)
-        outcomes = {step.workflow: job.result() for step, job in running.items()}
-    return {workflow: receipt for workflow, receipt in outcomes.items() if receipt}
+    ordered = [step for step in with_prerequisites(*chosen) if step in chosen]
+    spark = warehouse.spark
+    with scratch_scope(spark), JobPool(spark, _THREADS_PER_STEP * len(ordered)) as pool:
+        running = _Run(reader, warehouse, pool)
+        started = {
+            step: running.start_load(step, save_cursor=step not in leave_cursors)
+            if isinstance(step, Load)
+            else running.start_refresh(step)
+            for step in ordered
+        }
+        outcomes = {step: job.result() for step, job in started.items()}
+    return {step.workflow: outcomes[step] for step in ordered if isinstance(step, Load)}
 
 
 def bring_up_to_date(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dishledger.functions.times import instant
 from dishledger.loading import bring_up_to_date
 from dishledger.marts import ledger, settlement
-from dishledger.marts.refresh import LEDGER, SETTLEMENT, publish, restate_from
+from dishledger.marts.refresh import LEDGER, SETTLEMENT, Mart, publish, restate_from
 from dishledger.marts.tables import (
     COURIER_LEDGER,
     COURIER_PAYOUTS,
@@ -41,19 +41,30 @@ from dishledger.storage.scratch import materialize
 from dishledger.storage.warehouse import Warehouse, label_of
 
 
+def _current(
+    mart: Mart, spark: SparkSession, sources: str, warehouse: str | None, strict: bool
+) -> DataFrame:
+    if warehouse is not None:
+        return bring_up_to_date(spark, sources, warehouse, mart.step(strict)).read(mart.table)
+    # No later run resumes a scratch warehouse, so nothing but the mart itself is stored there.
+    store = Warehouse(spark)
+    inputs = Derivation(Extracts(spark, sources)).get(*mart.inputs)
+    publish(store, mart.table, mart.compute(*inputs), strict=strict)
+    return store.read(mart.table)
+
+
 def courier_ledger(
     spark: SparkSession, sources: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """What each courier is owed per month under the documented rating tiers."""
-    return bring_up_to_date(spark, sources, warehouse, LEDGER.step(strict)).read(COURIER_LEDGER)
+    return _current(LEDGER, spark, sources, warehouse, strict)
 
 
 def restaurant_settlement_daily(
     spark: SparkSession, sources: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """What each restaurant is owed per day for its closed orders."""
-    store = bring_up_to_date(spark, sources, warehouse, SETTLEMENT.step(strict))
-    return store.read(DAILY_SETTLEMENT)
+    return _current(SETTLEMENT, spark, sources, warehouse, strict)
 
 
 def courier_ledger_as_coded(

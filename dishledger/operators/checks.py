@@ -32,11 +32,16 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
     A default fills only a column that the input lacks, never an explicit null.
     """
-    present = set(rows.columns)
+    present = {*rows.columns, *table.generated}
     absent = {n: F.lit(table.defaults.get(n)) for n in table.columns if n not in present}
     if absent:
         rows = rows.withColumns(absent)
-    return rows.selectExpr(*[f"cast(`{n}` as {t}) as `{n}`" for n, t in table.columns.items()])
+    return rows.selectExpr(
+        *[
+            f"cast({table.generated.get(name, f'`{name}`')} as {sql_type}) as `{name}`"
+            for name, sql_type in table.columns.items()
+        ]
+    )
 
 
 def _broken(table: Table, describe: Callable[[Rule], str]) -> str:

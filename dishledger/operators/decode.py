@@ -1,15 +1,23 @@
-"""Turn a column of JSON payloads into typed columns, and tell what is wrong with the rest."""
+"""Turn a column of JSON payloads into typed columns, and tell what is wrong with the rest.
+
+``from_json`` is more than twice as fast as walking a variant, but lenient in two ways that are
+closed here: it converts between text and numbers, and it ignores what follows the first value.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.json_text import object_fields, parse_as
-from dishledger.functions.kinds import Kind, object_shape
+from dishledger.functions.json_text import object_fields
+from dishledger.functions.kinds import INT, Payload, all_fields, object_shape
 from dishledger.operators.checks import REASONS
 
-Payload = dict[str, Kind]
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END = "end_of_payload"
 
 
 def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
@@ -21,11 +29,42 @@ def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def _any_spelling(name: str) -> str:
+    return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
+def _without_misquoted_fields(text: str, payload: Payload) -> str:
+    """SQL that blanks the name of each field that is wrongly a string, or wrongly not one."""
+
+    def blanked(spell: Callable[[str], str]) -> str:
+        wrong_start = {True: '[^"]', False: '"'}
+        misquoted = {
+            rf'{spell(name)}(?="\s*+:\s*+{wrong_start[kind.quoted]})'
+            for name, kind in all_fields(payload)
+            if kind.quoted is not None
+        }
+        return f"""regexp_replace(`{text}`, r'"(?:{"|".join(sorted(misquoted))})', '"')"""
+
+    escapes_ascii = rf"`{text}` rlike r'\\u00[2-7]'"
+    return f"if({escapes_ascii}, {blanked(_any_spelling)}, {blanked(re.escape)})"
+
+
+def _parsed(framed: str, payload: Payload) -> str:
+    return f"from_json({framed}, 'array<{object_shape(payload | {_END: INT})}>', {_STRICT})"
+
+
+def _decode(rows: DataFrame, text: str, payload: Payload) -> DataFrame:
+    # The text is parsed as the first element of an array that must go on with an end marker.
+    framed = f"""concat('[', {_without_misquoted_fields(text, payload)}, ',{{"{_END}":1}}]')"""
+    parsed = rows.selectExpr("*", f"{framed} as _framed", f"{_parsed('_framed', payload)} _parsed")
+    whole = F.expr(f"if(get(_parsed, 1).{_END} = 1, get(_parsed, 0), null) as _whole")
+    fields = [F.expr(f"{kind.read(f'_whole.`{n}`')} as `{n}`") for n, kind in payload.items()]
+    return evaluate_once(parsed.select(*rows.columns, "_framed", whole), *fields).drop("_whole")
+
+
 def decode(rows: DataFrame, text: str, payload: Payload) -> DataFrame:
-    """Add one column per payload field. A field that is absent or unusable is null."""
-    shaped = rows.withColumn("_shaped", parse_as(text, object_shape(payload)))
-    fields = [F.expr(f"{kind.read(f'_shaped.`{n}`')} as `{n}`") for n, kind in payload.items()]
-    return evaluate_once(shaped, *fields).drop("_shaped")
+    """Add one column per payload field. All are non-null exactly if the payload is well-formed."""
+    return _decode(rows, text, payload).drop("_framed")
 
 
 def is_well_formed(payload: Payload) -> Column:
@@ -41,18 +80,20 @@ def well_formed(rows: DataFrame, text: str, payload: Payload) -> DataFrame:
 def screen_payloads(rows: DataFrame, text: str, payload: Payload) -> DataFrame:
     """``decode``, adding ``reasons``: ``$: not_json``, or one text per faulty field.
 
-    ``<field>: missing`` means absent or null, and ``<field>: invalid`` anything else. Only
-    faulty rows are parsed a second time to tell the two apart.
+    ``<field>: missing`` means absent or null, and ``<field>: invalid`` anything else. One bad
+    field can throw the parser off the others, so faulty rows are parsed again, field by field.
     """
-    problems = ", ".join(
-        f"""case when `{name}` is not null then null
-                 when try_element_at(sent, '{name}') is null
-                   or is_variant_null(try_element_at(sent, '{name}')) then '{name}: missing'
-                 else '{name}: invalid' end"""
-        for name in payload
-    )
-    diagnosis = F.expr(f"if(sent is null, array('$: not_json'), array_compact(array({problems})))")
+
+    def problem(name: str) -> str:
+        kind = payload[name]
+        alone = kind.read(f"get({_parsed('_framed', {name: kind})}, 0).`{name}`")
+        return f"""case when is_variant_null(_sent['{name}']) or _sent['{name}'] is null
+                             then '{name}: missing'
+                        when {alone} is null then '{name}: invalid' end"""
+
+    problems = f"array_compact(array({', '.join(map(problem, payload))}))"
+    diagnosis = F.expr(f"if(_sent is null, array('$: not_json'), {problems})")
     usable = is_well_formed(payload)
-    decoded = decode(rows, text, payload).withColumn("sent", F.when(~usable, object_fields(text)))
+    decoded = _decode(rows, text, payload).withColumn("_sent", F.when(~usable, object_fields(text)))
     reasons = F.when(usable, F.array()).otherwise(diagnosis).alias(REASONS)
-    return evaluate_once(decoded, reasons).drop("sent")
+    return evaluate_once(decoded, reasons).drop("_framed", "_sent")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.operators import merge
@@ -12,15 +12,20 @@ from dishledger.operators.dedupe import first_per_key
 from dishledger.operators.ordered import number_rows
 
 
-def hash_key(*columns: str) -> Column:
-    """A 16-byte id that depends on the business key alone.
+def hash_key(*columns: str) -> str:
+    """SQL for a 16-byte id that depends on the business key alone.
 
     It is the same in every run and needs no lookup or counter. 64 bits would be too few: they
     start to collide at a few billion keys. Length prefixes keep ("ab", "c") from ("a", "bc").
     """
     texts = [f"cast(`{name}` as string)" for name in columns]
     parts = ", ".join(f"coalesce(concat(octet_length({t}), ':', {t}), '-')" for t in texts)
-    return F.expr(f"unhex(md5(concat({parts})))")
+    return f"unhex(md5(concat({parts})))"
+
+
+def time_key(column: str) -> str:
+    """SQL for the id of a whole second: its distance from the start of 1970."""
+    return f"cast(`{column}` - timestamp_ntz'1970-01-01' as bigint)"
 
 
 def next_ids(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dishledger.functions.times import day_of, instant
 from dishledger.loading import run, typed_intake
 from dishledger.operators import checks, merge, scd2
-from dishledger.operators.keys import hash_key, next_ids
+from dishledger.operators.keys import next_ids
 from dishledger.snowflake import dimensions, loads
 from dishledger.snowflake.jobs import business_columns
 from dishledger.snowflake.tables import COURIER_NAMES, DIM_COURIERS, DIM_USERS
@@ -87,8 +87,7 @@ def merge_scd2(
         merged = scd2.merge_versions(
             stored, sightings, history.key, [history.name], dimensions.ARRIVAL
         )
-        with_ids = merged.withColumn("id", hash_key(*COURIER_SIGHTING_VERSIONS.key))
-        store.replace(COURIER_SIGHTING_VERSIONS, with_ids)
+        store.replace(COURIER_SIGHTING_VERSIONS, merged)
     return business_columns(store.read(COURIER_SIGHTING_VERSIONS))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import TOTAL
-from dishledger.functions.times import OPEN_END, epoch_seconds, instant, month_start, whole_seconds
+from dishledger.functions.times import OPEN_END, instant, month_start, whole_seconds
 from dishledger.marts.settlement import closed_sales, sales_with_orders
 from dishledger.operators.checks import accepted
 from dishledger.operators.cooccurrence import frequent_pairs
@@ -33,7 +33,8 @@ def _successive_menus(menus: DataFrame) -> DataFrame:
     times = menus.groupBy("restaurant_id", whole_seconds("update_ts").alias("ts")).agg(
         F.max("seq").alias("seq")
     )
-    newest_first = in_order(times.withColumn("age", -epoch_seconds("ts")), ["age"], ["restaurant_id"])
+    aged = times.withColumn("age", instant(OPEN_END) - F.col("ts"))
+    newest_first = in_order(aged, ["age"], by=["restaurant_id"])
     spans = newest_first.latest("replaced", F.col("ts"), inclusive=False).rows
     return menus.join(spans.select("seq", "replaced"), "seq")
 

@@ -96,7 +96,7 @@ class Derivation:
 
     def _table(self, table: Table) -> DataFrame:
         build, inputs = _RECIPES[table]
-        business = [name for name in table.columns if name != "id" and not name.endswith("_ref")]
+        business = [name for name in table.columns if name not in table.generated]
         return materialize(build(*self.get(*inputs)).selectExpr(*business))
 
 

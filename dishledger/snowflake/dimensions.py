@@ -6,17 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import record_json
-from dishledger.functions.times import (
-    OPEN_END,
-    day_of,
-    epoch_seconds,
-    instant,
-    time_of_day,
-    whole_seconds,
-)
+from dishledger.functions.times import OPEN_END, instant, whole_seconds
 from dishledger.operators import checks, scd2
 from dishledger.operators.dedupe import first_per_key, last_per_key
-from dishledger.operators.keys import hash_key
 from dishledger.operators.resolve import Resolution, stop_at_miss
 from dishledger.snowflake.tables import RESTAURANT_NAMES, NameHistory
 from dishledger.sources import documents, pages
@@ -28,8 +20,7 @@ ARRIVAL = ("source_seq", "source_position")
 
 def users(accepted: DataFrame) -> DataFrame:
     """Each user as first seen; later versions change nothing."""
-    first = first_per_key(accepted.drop("fetched_at"), ["user_id"], ["seq"])
-    return first.withColumn("id", hash_key("user_id"))
+    return first_per_key(accepted.drop("fetched_at"), ["user_id"], ["seq"])
 
 
 def screen_names(list_pages: DataFrame) -> DataFrame:
@@ -49,23 +40,14 @@ def name_versions(seen: DataFrame, history: NameHistory) -> DataFrame:
 
 def tie_to_version(rows: DataFrame, versions: DataFrame, history: NameHistory) -> DataFrame:
     """Name the version that was current when each row was fetched; null for an unknown key."""
-    rows = rows.drop(history.version_start, history.version_ref)
-    tied = scd2.version_at(rows, versions, history.key, "fetched_at", history.version_start)
-    return tied.withColumn(history.version_ref, hash_key(history.key, history.version_start))
+    untied = rows.drop(history.version_start)
+    return scd2.version_at(untied, versions, history.key, "fetched_at", history.version_start)
 
 
 def timestamps(rows: DataFrame, column: str) -> DataFrame:
-    """One calendar row per distinct second of ``column`` in the years the dimension covers."""
+    """The distinct seconds of ``column`` in the years that the time dimension covers."""
     seconds = rows.where(in_calendar(column).condition).select(whole_seconds(column).alias("ts"))
-    return seconds.distinct().select(
-        epoch_seconds("ts").alias("id"),
-        "ts",
-        F.year("ts").alias("year"),
-        F.month("ts").alias("month"),
-        F.dayofmonth("ts").alias("day"),
-        time_of_day("ts").alias("time"),
-        day_of("ts").alias("date"),
-    )
+    return seconds.distinct()
 
 
 def screen_order_queue(order_documents: DataFrame) -> DataFrame:
@@ -84,13 +66,7 @@ def resolve_orders(queue: DataFrame, known_users: DataFrame, restaurants: DataFr
 def orders(resolved: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Each order's last document, with its user, time and restaurant version."""
     last = last_per_key(resolved, ["order_key"], ["seq"]).withColumnRenamed("seq", "source_seq")
-    return tie_to_version(last, restaurants, RESTAURANT_NAMES).withColumns(
-        {
-            "id": hash_key("order_key"),
-            "user_ref": hash_key("user_id"),
-            "timestamp_ref": epoch_seconds("order_ts"),
-        }
-    )
+    return tie_to_version(last, restaurants, RESTAURANT_NAMES)
 
 
 def resolve_menus(queue: DataFrame, restaurants: DataFrame) -> Resolution:
@@ -111,6 +87,5 @@ def products(resolved: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Each menu item as first seen with a usable price, tied to its restaurant's version."""
     items = documents.menu_items(resolved).where("product_price >= 0")
     first = first_per_key(items, ["product_id"], ["seq", "position"])
-    return tie_to_version(first, restaurants, RESTAURANT_NAMES).withColumns(
-        {"id": hash_key("product_id"), "active_to": instant(OPEN_END)}
-    )
+    tied = tie_to_version(first, restaurants, RESTAURANT_NAMES)
+    return tied.withColumn("active_to", instant(OPEN_END))

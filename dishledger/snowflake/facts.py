@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import record_json
-from dishledger.functions.times import epoch_seconds, whole_seconds
+from dishledger.functions.times import whole_seconds
 from dishledger.operators import checks
 from dishledger.operators.dedupe import last_per_key
-from dishledger.operators.keys import hash_key
 from dishledger.operators.resolve import count_unknown_members, look_up
 from dishledger.snowflake.dimensions import ARRIVAL, tie_to_version
 from dishledger.snowflake.tables import COURIER_NAMES
@@ -38,13 +37,8 @@ def deliveries(resolved: DataFrame) -> DataFrame:
     rows = resolved.drop("order_ts", "order_missing", "courier_missing").withColumnsRenamed(
         {"order_id": "order_key", "ordered_at": "order_ts", "seq": "source_seq"}
     )
-    return last_per_key(rows, ["delivery_id"], ["source_seq"]).withColumns(
-        {
-            "delivery_ts": whole_seconds("delivery_ts"),
-            "order_ref": hash_key("order_key"),
-            "timestamp_ref": epoch_seconds("delivery_ts"),
-        }
-    )
+    last = last_per_key(rows, ["delivery_id"], ["source_seq"])
+    return last.withColumn("delivery_ts", whole_seconds("delivery_ts"))
 
 
 def has_negative_line() -> Column:
@@ -87,6 +81,4 @@ def product_sales(resolved: DataFrame) -> DataFrame:
         "event_id as source_seq",
         "position as source_position",
     )
-    return last_per_key(lines, ["order_key", "product_id"], ARRIVAL).withColumns(
-        {"order_ref": hash_key("order_key"), "product_ref": hash_key("product_id")}
-    )
+    return last_per_key(lines, ["order_key", "product_id"], ARRIVAL)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from dishledger.loading import Batch, Intake, Load, typed_intake
 from dishledger.operators import merge, scd2
-from dishledger.operators.keys import hash_key
 from dishledger.operators.resolve import Resolution, skip_misses
 from dishledger.session import side_by_side
 from dishledger.snowflake import dimensions, facts
@@ -58,7 +57,7 @@ def _store_names(history: NameHistory, warehouse: Warehouse, batch: Batch) -> No
         dimensions.ARRIVAL,
         skip_unchanged=True,
         earlier_sightings=warehouse.read(history.sightings),
-    ).withColumn("id", hash_key(*history.versions.key))
+    )
     side_by_side(
         warehouse.spark,
         lambda: warehouse.append(history.sightings, seen),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from dishledger.functions.money import AMOUNT, FEED_AMOUNT
+from dishledger.operators.keys import hash_key, time_key
 from dishledger.sources import outbox
 from dishledger.sources.extracts import (
     COURIER_PAGES,
@@ -24,17 +25,21 @@ from dishledger.table import ForeignKey, Rule, Table, not_negative
 class NameHistory:
     """A dimension of names over time, the list that feeds it, and the log of its sightings.
 
-    Other tables name one of its versions in the columns ``version_start`` and ``version_ref``.
+    Other tables name one of its versions by the columns ``key`` and ``version_start``.
     """
 
     key: str
     name: str
     version_start: str
-    version_ref: str
     feed: Source
     versions: Table
     sightings: Table
 
+    @property
+    def version_id(self) -> str:
+        """SQL for the ``id`` of the version that another table's row names."""
+        return hash_key(self.key, self.version_start)
+
 
 def _name_history(entity: str, feed: Source) -> NameHistory:
     key, name = f"{entity}_id", f"{entity}_name"
@@ -45,9 +50,13 @@ def _name_history(entity: str, feed: Source) -> NameHistory:
         key,
         name,
         f"{entity}_active_from",
-        f"{entity}_ref",
         feed,
-        Table(f"dim_{entity}s", {"id": "binary"} | sighting | span | origin, (key, "active_from")),
+        Table(
+            f"dim_{entity}s",
+            {"id": "binary"} | sighting | span | origin,
+            key=(key, "active_from"),
+            generated={"id": hash_key(key, "active_from")},
+        ),
         Table(f"sightings/{entity}s", sighting | origin),
     )
 
@@ -61,6 +70,7 @@ DIM_USERS = Table(
     "dim_users",
     {"id": "binary", "user_id": "string", "user_name": "string", "user_login": "string"},
     key=("user_id",),
+    generated={"id": hash_key("user_id")},
 )
 
 DIM_TIMESTAMPS = Table(
@@ -75,6 +85,14 @@ DIM_TIMESTAMPS = Table(
         "date": "date",
     },
     key=("ts",),
+    generated={
+        "id": time_key("ts"),
+        "year": "year(ts)",
+        "month": "month(ts)",
+        "day": "day(ts)",
+        "time": "right(string(ts), 8)",
+        "date": "date(ts)",
+    },
     rules=(in_calendar("ts"),),
 )
 
@@ -93,6 +111,7 @@ DIM_PRODUCTS = Table(
         "fetched_at": "timestamp_ntz",
     },
     key=("product_id",),
+    generated={"id": hash_key("product_id"), "restaurant_ref": RESTAURANT_NAMES.version_id},
     rules=not_negative("product_price"),
     foreign_keys=(ForeignKey("product_restaurant", "restaurant_ref", DIM_RESTAURANTS),),
 )
@@ -114,6 +133,12 @@ DIM_ORDERS = Table(
         "source_seq": "bigint",
     },
     key=("order_key",),
+    generated={
+        "id": hash_key("order_key"),
+        "user_ref": hash_key("user_id"),
+        "timestamp_ref": time_key("order_ts"),
+        "restaurant_ref": RESTAURANT_NAMES.version_id,
+    },
     foreign_keys=(
         ForeignKey("order_user", "user_ref", DIM_USERS),
         ForeignKey("order_time", "timestamp_ref", DIM_TIMESTAMPS),
@@ -142,6 +167,11 @@ FACT_DELIVERIES = Table(
         "source_seq": "bigint",
     },
     key=("delivery_id",),
+    generated={
+        "order_ref": hash_key("order_key"),
+        "courier_ref": COURIER_NAMES.version_id,
+        "timestamp_ref": time_key("delivery_ts"),
+    },
     rules=(Rule("rate", "rate between 1 and 5"), *not_negative("order_sum", "tip_sum")),
     foreign_keys=(
         ForeignKey("delivery_order", "order_ref", DIM_ORDERS),
@@ -168,6 +198,7 @@ FACT_PRODUCT_SALES = Table(
         "source_position": "int",
     },
     key=("order_key", "product_id"),
+    generated={"order_ref": hash_key("order_key"), "product_ref": hash_key("product_id")},
     rules=not_negative("count", "price", "total_sum", "bonus_payment", "bonus_grant"),
     foreign_keys=(
         ForeignKey("sale_order", "order_ref", DIM_ORDERS),

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions import json_text
-from dishledger.functions.kinds import EXPORTED_ID, EXPORTED_TIME, MONEY, TEXT, array_of, member
-from dishledger.functions.times import instant, whole_seconds
-from dishledger.operators.checks import REASONS, accepted
-from dishledger.operators.decode import (
+from dishledger.functions.kinds import (
+    EXPORTED_ID,
+    EXPORTED_TIME,
+    MONEY,
+    TEXT,
     Payload,
-    decode,
-    evaluate_once,
-    is_well_formed,
-    screen_payloads,
+    array_of,
+    member,
 )
+from dishledger.functions.times import instant, whole_seconds
+from dishledger.operators.checks import REASONS, accepted
+from dishledger.operators.decode import decode, evaluate_once, is_well_formed, screen_payloads
 from dishledger.operators.dedupe import last_per_key
 from dishledger.operators.ordered import number_rows
 from dishledger.sources.extracts import ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS

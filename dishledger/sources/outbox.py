@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.kinds import BIGINT, INT, MONEY, PLAIN_TIME, TEXT, array_of, column_types
-from dishledger.operators.decode import Payload, screen_payloads, well_formed
+from dishledger.functions.kinds import (
+    BIGINT,
+    INT,
+    MONEY,
+    PLAIN_TIME,
+    TEXT,
+    Payload,
+    array_of,
+    column_types,
+)
+from dishledger.operators.decode import screen_payloads, well_formed
 from dishledger.sources.extracts import BONUS_OUTBOX
 from dishledger.storage.quarantine import keep_original
 

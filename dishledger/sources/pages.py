@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.json_text import canonical_json, parse_as
-from dishledger.functions.kinds import TEXT
+from dishledger.functions.json_text import canonical_json, parse_as, text_field
 from dishledger.operators.checks import REASONS
 from dishledger.operators.decode import evaluate_once
 from dishledger.storage.quarantine import keep_original
@@ -21,10 +20,6 @@ PAGE_SIZE = 50
 _EMPTY_PAGE = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
 
-def _text_field(record: str, name: str) -> str:
-    return TEXT.read(f"try_variant_get({record}, '$.{name}')")
-
-
 def _unfold(pages: DataFrame) -> DataFrame:
     """One row per record. An empty or unreadable page leaves one row without a ``position``."""
     parsed = evaluate_once(pages, parse_as("body", "array<variant>").alias("records"))
@@ -34,11 +29,8 @@ def _unfold(pages: DataFrame) -> DataFrame:
         "if(records is null, body, null) as unreadable_body",
     )
     unfolded = summarized.selectExpr("*", "posexplode_outer(records) as (position, record)")
-    return unfolded.selectExpr(
-        "* except (records)",
-        f"{_text_field('record', '_id')} as object_id",
-        f"{_text_field('record', 'name')} as name",
-    )
+    fields = {"object_id": text_field("record", "_id"), "name": text_field("record", "name")}
+    return unfolded.drop("records").withColumns(fields)
 
 
 def screen_records(pages: DataFrame, required: tuple[str, ...] = ("object_id",)) -> DataFrame:

@@ -4,7 +4,7 @@ Parquet can't be updated in place, and overwriting a folder leaves it broken if
 So every write goes to a new folder, is checked, and only then is named in the table's next
 listing::
 
-    <table>/data/<write>/[_month=2024-03/]*.parquet
+    <table>/data/<write>/[_month=202403/]*.parquet
     <table>/listing/0000000007.json      the folders that make up version 7, by month
     _cursors/<workflow>/0000000003.json
 
@@ -36,14 +36,14 @@ Listing = dict[str, list[str]]
 
 
 def month_label(table: Table) -> Column:
-    """The ``yyyy-MM`` under which each row of ``table`` is stored."""
+    """The ``yyyyMM`` under which each row of ``table`` is stored."""
     if table.month_of is None:
         return F.lit(_WHOLE_TABLE)
-    return F.expr(f"printf('%04d-%02d', year({table.month_of}), month({table.month_of}))")
+    return F.expr(f"string(100 * year({table.month_of}) + month({table.month_of}))")
 
 
 def label_of(day: date) -> str:
-    return f"{day.year:04d}-{day.month:02d}"
+    return str(100 * day.year + day.month)
 
 
 def months_of(table: Table, rows: DataFrame) -> set[str]:
@@ -136,7 +136,7 @@ class Warehouse:
         keep_newer: bool = False,
     ) -> None:
         """Apply ``merge.upsert``, rewriting only the months that hold one of the batch's keys."""
-        batch = checks.conform(batch, table)
+        batch = checks.conform(batch, table).drop(*table.generated)
         with self._lock(table):
             if self.is_empty(table) and update is None:
                 self.append(table, last_per_key(batch, table.key, order_by))
@@ -147,7 +147,7 @@ class Warehouse:
                 if row_count == 0:
                     return
                 touched = months_of(table, merge.matching(self.read(table), batch, table.key))
-            stored = self.read(table, touched)
+            stored = self.read(table, touched).drop(*table.generated)
             merged = merge.upsert(stored, batch, table.key, order_by, update, keep_newer)
             self.replace(table, merged, touched)
 
@@ -168,18 +168,16 @@ class Warehouse:
         """Write and check a new folder. Returns its parts by month and its number of rows."""
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{table.name}/{folder}"
-        layout = [_MONTH] if table.month_of else []
-        rows = checks.conform(rows, table)
+        rows, layout = checks.conform(rows, table), []
         if table.month_of:
-            rows = rows.withColumn(_MONTH, month_label(table))
+            # Rebalancing splits a large month over many files and joins up small ones. Generated
+            # columns are computed anew behind it, so that they don't travel through the shuffle.
+            by_month = rows.withColumn(_MONTH, month_label(table)).hint("rebalance", _MONTH)
+            rows = checks.conform(by_month, table).withColumn(_MONTH, month_label(table))
+            layout = [_MONTH]
         observation = Observation()
-        (
-            # Rebalancing splits a large month over many files and joins up small ones.
-            rows.hint("rebalance", *layout)
-            .observe(observation, F.count("*").alias("rows"), checks.count_invalid(table))
-            .write.partitionBy(*layout)
-            .parquet(path)
-        )
+        rows = rows.observe(observation, F.count("*").alias("rows"), checks.count_invalid(table))
+        rows.write.parquet(path, partitionBy=layout)
         row_count, invalid = observation.get.values()
         if row_count == 0:
             return {}, 0

@@ -39,6 +39,7 @@ class Table:
         key: the columns that identify a row.
         optional: the columns that may be null. All others are required.
         defaults: values for columns that an input lacks altogether.
+        generated: SQL for columns that every write computes from the others.
         month_of: a SQL date or timestamp. If given, the table is stored by that month, and a
             merge rewrites only the months it touches.
     """
@@ -48,6 +49,7 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     defaults: Mapping[str, Any] = field(default_factory=dict)
+    generated: Mapping[str, str] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     month_of: str | None = None
