@@ -53,10 +53,14 @@ def customer_segments(
         outbox.events(Extracts(spark, sources).read(BONUS_OUTBOX), outbox.PAYMENT)
     )
     logs = [F.log1p(name) for name in FEATURES]
-    users, means, deviations = profiles.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    users, different, means, deviations = profiles.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.struct(*logs)),
+        F.array(*map(F.avg, logs)),
+        F.array(*map(F.stddev_pop, logs)),
     ).first()
-    if users == 0:
+    segments = min(segments, different)
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     scaled = [
         (value - mean) / deviation if deviation else F.lit(0.0)
@@ -64,10 +68,8 @@ def customer_segments(
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    starts = [
-        KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment")
-        for seed in range(STARTS)
-    ]
+    kmeans = partial(KMeans, k=segments, initSteps=segments, maxIter=50, tol=5e-3)
+    starts = [kmeans(seed=seed, predictionCol="segment") for seed in range(STARTS)]
     fitted = side_by_side(spark, *[partial(start.fit, points) for start in starts])
     best = min(fitted, key=lambda model: model.summary.trainingCost)
 

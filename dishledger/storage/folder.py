@@ -21,9 +21,10 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def names(self, pattern: str) -> list[str]:
-        """The last path segments of everything that matches a glob, in order."""
+        """Everything that matches a glob, relative to the folder and in order."""
+        depth = pattern.count("/") + 1
         found = self._files.globStatus(self._at(pattern)) or []
-        return [entry.getPath().getName() for entry in found]
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
     def last_name(self, pattern: str) -> str | None:
         found = self._files.globStatus(self._at(pattern))

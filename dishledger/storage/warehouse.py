@@ -84,6 +84,17 @@ class Warehouse:
         before, now = self.listing(table, since), self.listing(table)
         return {month for month in before | now if before.get(month) != now.get(month)}
 
+    def unlisted_folders(self, table: Table, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions uses.
+
+        The warehouse deletes nothing. A retention job can remove these while no load is running.
+        """
+        latest = self.version(table)
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        used = {f for number in kept for month in self.listing(table, number).values() for f in month}
+        unused = [part for part in self._parts(table, "data/*") if part not in used]
+        return [f"{self.path}/{table.name}/{part}" for part in unused]
+
     def read(
         self, table: Table, months: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
@@ -188,8 +199,11 @@ class Warehouse:
             checks.require_integrity(written, table, self.read)
         if not table.month_of:
             return {_WHOLE_TABLE: folder}, row_count
-        parts = self._folder.names(f"{table.name}/{folder}/{_MONTH}=*")
-        return {part.partition("=")[2]: f"{folder}/{part}" for part in parts}, row_count
+        return {part.partition("=")[2]: part for part in self._parts(table, folder)}, row_count
+
+    def _parts(self, table: Table, folder: str) -> list[str]:
+        pattern = f"{table.name}/{folder}" + (f"/{_MONTH}=*" if table.month_of else "")
+        return [name.removeprefix(f"{table.name}/") for name in self._folder.names(pattern)]
 
     def _publish(self, table: Table, listing: Listing, version: int) -> None:
         content = {"schema": table.schema, "folders": listing}

@@ -25,15 +25,18 @@ PRODUCT_SALES = Stream("product_sales", (loads.SALES,))
 COURIER_LEDGER = Stream("courier_ledger", (loads.DELIVERY_TIMES, loads.DELIVERIES, LEDGER.step()))
 RESTAURANT_SETTLEMENT = Stream("restaurant_settlement", (loads.SALES, SETTLEMENT.step()))
 
-STREAMS = (
-    OUTBOX_STAGING,
-    BONUS_ACCOUNTS,
-    COURIER_NAMES,
-    ORDER_DIMENSION,
-    PRODUCT_SALES,
-    COURIER_LEDGER,
-    RESTAURANT_SETTLEMENT,
-)
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        OUTBOX_STAGING,
+        BONUS_ACCOUNTS,
+        COURIER_NAMES,
+        ORDER_DIMENSION,
+        PRODUCT_SALES,
+        COURIER_LEDGER,
+        RESTAURANT_SETTLEMENT,
+    )
+}
 
 REPLAY_BATCHES = 3
 

@@ -50,14 +50,17 @@ def _counted(table: pa.Table) -> Counter:
     )
 
 
-def assert_matches_sql(result: DataFrame, name: str, sources: str | Path) -> None:
+def assert_same_rows(result: pa.Table, wanted: pa.Table) -> None:
+    assert result.column_names == wanted.column_names
+    assert result.schema.types == wanted.schema.types
+    got, want = _counted(result), _counted(wanted)
+    assert got == want, f"unexpected: {list(got - want)[:3]}, missing: {list(want - got)[:3]}"
+
+
+def assert_matches_sql(table: DataFrame, name: str, sources: str | Path) -> None:
+    """Compare the columns that the statement has; a stored table may have more."""
     wanted = expected(name, sources)
-    assert result.columns == wanted.column_names
-    got, want = _counted(result.toArrow()), _counted(wanted)
-    assert {"unexpected": list(got - want), "missing": list(want - got)} == {
-        "unexpected": [],
-        "missing": [],
-    }
+    assert_same_rows(table.select(*wanted.column_names).toArrow(), wanted)
 
 
 def files_under(folder: str) -> set[Path]:

@@ -71,8 +71,8 @@ class Landing:
             if rows or not folder.exists():
                 folder.mkdir(parents=True, exist_ok=True)
                 schema = pa.schema({n: _ARROW_TYPES[t] for n, t in source.columns.items()})
-                file = folder / f"part-{next(self._files):05d}.parquet"
-                pq.write_table(pa.Table.from_pylist(rows, schema), file)
+                pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_draft")
+                (folder / "_draft").rename(folder / f"part-{next(self._files):05d}.parquet")
         return str(self.path)
 
     def add(self, source: str, at: str = START, **values: Any) -> int:
