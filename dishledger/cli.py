@@ -1,4 +1,4 @@
-"""The command line: ``poll``, ``load``, ``stream`` and ``run``. Call it from any scheduler."""
+"""The command line: ``poll``, ``load``, ``stream``, ``run`` and ``compact``."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from dishledger.catalog import JOBS, Job
-from dishledger.plans.full_load import PLANS, warehouse_full_load
+from dishledger.plans.full_load import PLANS, TABLES, warehouse_full_load
 from dishledger.polling.connectors import JdbcDatabase, JsonLinesExport
 from dishledger.polling.paged_service import HttpFetcher, PagedService
 from dishledger.polling.poll import Poll
@@ -51,7 +51,8 @@ def _poll(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     plans = arguments.plan or PLANS
-    totals = warehouse_full_load(spark, arguments.sources, arguments.warehouse, plans, arguments.audit)
+    folders = arguments.sources, arguments.warehouse
+    totals = warehouse_full_load(spark, *folders, plans, arguments.audit)
     totals.show(truncate=False)
 
 
@@ -71,6 +72,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for table in TABLES:
+        warehouse.compact(table, arguments.max_folders)
+        for folder in warehouse.unlisted_folders(table, arguments.keep_versions):
+            print(folder)
+
+
 def _options_of(job: Job) -> dict[str, dict]:
     """The ``argparse`` settings for each of a job's optional parameters."""
     options = {}
@@ -106,6 +115,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; default: stop once caught up")
     stream.set_defaults(command=_stream)
 
+    compact = commands.add_parser("compact", help="join up small folders and list unused ones")
+    compact.add_argument("--warehouse", required=True, help="the warehouse folder")
+    compact.add_argument("--max-folders", type=int, default=32, help="per table and month")
+    compact.add_argument("--keep-versions", type=int, default=100, help="for running readers")
+    compact.set_defaults(command=_compact)
+
     run = commands.add_parser("run", help="run one job or report")
     run.set_defaults(command=_run)
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")

@@ -81,7 +81,8 @@ def array_of(item: Payload) -> Kind:
 
 def _time_text(pattern: str) -> Kind:
     def read(text: str) -> str:
-        return rf"if({text} rlike r'\A(?!0000){pattern}\z', try_cast({text} as timestamp_ntz), null)"
+        matches = rf"{text} rlike r'\A(?!0000){pattern}\z'"
+        return f"if({matches}, try_cast({text} as timestamp_ntz), null)"
 
     return Kind("string", "timestamp_ntz", read)
 

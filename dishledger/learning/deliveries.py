@@ -69,7 +69,9 @@ class TrackRecordModel:
         for factor in _FACTORS:
             record = f"{factor}_record"
             of_factor = records.where(F.col("factor") == factor)
-            of_factor = of_factor.selectExpr(f"level {factor}", f"struct(deliveries, total) {record}")
+            of_factor = of_factor.selectExpr(
+                f"level as {factor}", f"struct(deliveries, total) as {record}"
+            )
             rows = rows.join(of_factor, factor, "left")
             weight = f"{record}.deliveries - {own_count} + {PRIOR_DELIVERIES}"
             features.append(f"coalesce(({record}.total - {own_total}) / ({weight}), 0)")
@@ -78,7 +80,9 @@ class TrackRecordModel:
 
 # Fitting the logarithm keeps predictions positive and aims at the median, not at the long tail.
 DURATION = TrackRecordModel("ln(minutes)", (), LinearRegression, LinearRegressionModel)
-LOW_RATINGS = TrackRecordModel("is_low", ("ln(minutes)",), LogisticRegression, LogisticRegressionModel)
+LOW_RATINGS = TrackRecordModel(
+    "is_low", ("ln(minutes)",), LogisticRegression, LogisticRegressionModel
+)
 
 
 def _examples(spark: SparkSession, sources: str, split_at: datetime) -> tuple[DataFrame, DataFrame]:

@@ -27,7 +27,7 @@ _DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
 
 
 def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
-    """``forecast_orders`` per restaurant and ``day``, from the daily ``orders`` before ``start``."""
+    """``forecast_orders`` per restaurant and ``day``, from the ``orders`` before ``start``."""
     history = daily.withColumn("age", F.datediff(F.lit(start), "day")).where("age > 0")
 
     recent = history.where(F.col("age") <= 7 * PATTERN_WEEKS)

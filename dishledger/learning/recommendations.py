@@ -34,7 +34,7 @@ def _by_popularity(products: DataFrame, name: str, by: list[str]) -> DataFrame:
 
 
 def learn_shelves(lines: DataFrame, bought: DataFrame) -> DataFrame:
-    """Each product's ``shelf``, its ``share`` and ``shelf_place`` there, and its ``overall_place``."""
+    """Each product's ``overall_place``, and its ``shelf`` with ``share`` and ``shelf_place``."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = materialize(_by_popularity(buyers, "overall_place", by=[]))
 

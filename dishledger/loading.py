@@ -44,7 +44,6 @@ class Batch:
     screened: DataFrame
     rows_read: int
     rows_rejected: int
-    low_water: Cursor
     high_water: Cursor
 
     @property
@@ -74,7 +73,6 @@ class Intake:
         metrics = {
             "rows_read": F.count("*"),
             "rows_rejected": F.count_if(checks.is_rejected()),
-            "low_water": self.source.as_cursor(F.min(self.row_key[0])),
             "high_water": self.source.as_cursor(F.max(self.row_key[0])),
         }
         if self.parses:

@@ -179,7 +179,8 @@ def settlement_period_replace(
     shared = (ORDER_INTAKE, PAYMENT_INTAKE, DIM_USERS, DIM_RESTAURANTS, DIM_PRODUCTS)
     given = dict(zip(shared, now.get(*shared), strict=True))
     for intake in (ORDER_INTAKE, PAYMENT_INTAKE):
-        given[intake] = given[intake].where(F.col(intake.source.time_column) < instant(published_at))
+        had_arrived = F.col(intake.source.time_column) < instant(published_at)
+        given[intake] = given[intake].where(had_arrived)
     then = Derivation(extracts, given)
     store = Warehouse(spark, output)
     _, fresh = side_by_side(

@@ -118,7 +118,8 @@ class Mart:
         return Refresh(self.table.name, self.table, store, needs=(self.facts,))
 
     def _months_with_old_names(self, warehouse: Warehouse, payees: DataFrame) -> set[str]:
-        stored = published_rows(warehouse, self.table).withColumnRenamed(self.payee_name, "old_name")
+        published = published_rows(warehouse, self.table)
+        stored = published.withColumnRenamed(self.payee_name, "old_name")
         outdated = self.name(stored, payees).where(f"not old_name <=> {self.payee_name}")
         return months_of(self.table, outdated)
 

@@ -3,7 +3,8 @@
 WITH early_orders AS (
     FROM order_versions AS o
     WHERE fetched_at < '2024-03-10' AND NOT EXISTS (
-        FROM order_queue AS q WHERE q.fetched_at < '2024-03-10' AND miss IS NOT NULL AND q.seq <= o.seq
+        FROM order_queue AS q
+        WHERE q.fetched_at < '2024-03-10' AND miss IS NOT NULL AND q.seq <= o.seq
     )
     QUALIFY seq = max(seq) OVER (PARTITION BY order_key)
 )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishledger.operators.frames import union_all
 from dishledger.table import ForeignKey, Rule, Table
 
 # Screened rows carry this array of texts. It is empty for a row that may be loaded.
@@ -23,10 +23,6 @@ class ValidationError(Exception):
         super().__init__(f"{table.name} fails its checks: {found}")
 
 
-def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, fill_missing), parts)
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Cast and round to the declared types, drop undeclared columns and fill absent ones.
 
@@ -50,7 +46,7 @@ def _broken(table: Table, describe: Callable[[Rule], str]) -> str:
 
 
 def _valid(table: Table) -> str:
-    return " and ".join([f"({rule.condition}) is not false" for rule in table.row_rules] or ["true"])
+    return " and ".join(f"({rule.condition}) is not false" for rule in table.row_rules) or "true"
 
 
 def is_valid(table: Table) -> Column:
@@ -75,9 +71,9 @@ def screen(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def reject_where(screened: DataFrame, condition: Column, reason: str) -> DataFrame:
-    """Add one more reason to the screened rows that meet ``condition``."""
-    extended = F.when(condition, F.array_append(REASONS, reason)).otherwise(F.col(REASONS))
-    return screened.withColumn(REASONS, extended)
+    """Also reject the so far accepted rows that meet ``condition``."""
+    reasons = F.when(~is_rejected() & condition, F.array(F.lit(reason))).otherwise(F.col(REASONS))
+    return screened.withColumn(REASONS, reasons)
 
 
 def is_rejected() -> Column:

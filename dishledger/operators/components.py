@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of node ids. A component is named by one of its nodes.
     """
-    labels = edges.toDF("node", "component").limit(0)
     edges, edge_count = _simple(edges)
+    if edge_count == 0:
+        return edges.toDF("node", "component")
     passes: list[DataFrame] = []
     while edge_count:
         parents = _parents(edges, seed=len(passes))
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = edges.join(parents.toDF("a", "new_a"), "a").join(parents.toDF("b", "new_b"), "b")
         edges, edge_count = _simple(merged.select("new_a", "new_b"))
 
-    labels = passes.pop() if passes else labels
+    labels = passes.pop()
     for parents in reversed(passes):
         resolved = parents.join(labels.toDF("component", "final"), "component", "left")
         labels = materialize(resolved.selectExpr("node", "coalesce(final, component) as component"))

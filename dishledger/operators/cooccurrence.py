@@ -42,7 +42,8 @@ def frequent_pairs(
 
     proposing = in_oversized.join(deferred, ["item", "basket"], "left_anti")
     ordinary = _pairs_of_ordinary(members.where("size is null"))
-    candidates = materialize(_total(ordinary.unionByName(_pairs_by_block(proposing, block_size)), 1))
+    proposed = ordinary.unionByName(_pairs_by_block(proposing, block_size))
+    candidates = materialize(_total(proposed, min_count=1))
     return _total(candidates.unionByName(_probe(candidates, deferred, in_oversized)), min_count)
 
 
@@ -64,9 +65,12 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     """Pairs from oversized baskets, cut into blocks that meet each other in different tasks."""
     block_count = F.ceil(F.col("size") / block_size)
     blocks = members.groupBy(
-        "basket", block_count.alias("blocks"), F.pmod(F.xxhash64("item"), block_count).alias("block")
+        "basket",
+        block_count.alias("blocks"),
+        F.pmod(F.xxhash64("item"), block_count).alias("block"),
     ).agg(F.collect_list("item").alias("items"))
-    visits = blocks.selectExpr("basket", "items as others", "explode(sequence(0, blocks - 1)) block")
+    every_block = "explode(sequence(0, blocks - 1)) as block"
+    visits = blocks.selectExpr("basket", "items as others", every_block)
     met = blocks.join(visits, ["basket", "block"]).selectExpr("explode(items) as item", "others")
     pairs = met.selectExpr("item", "explode(others) as other", "1L as shared")
     return pairs.where("item < other")

@@ -15,26 +15,21 @@ from pyspark.sql import functions as F
 from dishledger.functions.json_text import object_fields
 from dishledger.functions.kinds import INT, Payload, all_fields, object_shape
 from dishledger.operators.checks import REASONS
+from dishledger.operators.frames import evaluate_once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END = "end_of_payload"
 
 
-def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add costly named columns so that later filters read them instead of recomputing them.
-
-    Spark copies a projected expression into every predicate that uses it, which would parse
-    each document once per checked field. Predicates can't move below a generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
-
-
 def _any_spelling(name: str) -> str:
     return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
 
 
 def _without_misquoted_fields(text: str, payload: Payload) -> str:
-    """SQL that blanks the name of each field that is wrongly a string, or wrongly not one."""
+    """SQL that blanks the name of each field that is wrongly a string, or wrongly not one.
+
+    Fields are found by name, so a payload must not use one name for both text and money.
+    """
 
     def blanked(spell: Callable[[str], str]) -> str:
         wrong_start = {True: '[^"]', False: '"'}

@@ -30,7 +30,7 @@ def _one_per_key(
 ) -> DataFrame:
     columns = rows.columns
     values = [name for name in columns if name not in key]
-    if not order_by or not values:
+    if not order_by:
         return rows.dropDuplicates(list(key))
     picked = rows.groupBy(*key).agg(pick(F.struct(*values), F.struct(*order_by)).alias("_row"))
     return picked.selectExpr(*[f"`{n}`" if n in key else f"_row.`{n}`" for n in columns])

@@ -21,19 +21,21 @@ def crossed_effects(
     factors: tuple[str, str],
     value: str,
     penalty: float,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-5,
     max_steps: int = 500,
 ) -> DataFrame:
     """The ``effect`` of each ``factor`` and ``level``.
 
     The effects minimise the squared error of ``value`` against the sum of a row's two effects,
-    plus ``penalty`` times the sum of all squared effects. The search stops once no level's own
-    equation would move its effect by more than ``tolerance``.
+    plus ``penalty`` times the sum of all squared effects. Every effect is within ``tolerance``
+    of its optimum: the equations are diagonally dominant by ``penalty``, so no error exceeds the
+    largest residual divided by it.
     """
     first, second = factors
     cells = rows.groupBy(*factors).agg(F.count("*").alias("weight"), F.sum(value).alias("total"))
     both_ways = f"stack(2, true, `{first}`, `{second}`, false, `{second}`, `{first}`)"
-    links = materialize(cells.selectExpr(f"{both_ways} as (is_first, level, other)", "weight", "total"))
+    links = cells.selectExpr(f"{both_ways} as (is_first, level, other)", "weight", "total")
+    links = materialize(links)
     state = links.groupBy("is_first", "level").agg(
         (F.sum("weight") + float(penalty)).alias("diagonal"),
         F.sum("total").cast("double").alias("residual"),
@@ -46,9 +48,9 @@ def crossed_effects(
             _multiply(state, links),
             norm=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(product * residual / diagonal)"),
-            largest_move=F.expr("coalesce(max(abs(residual / diagonal)), 0d)"),
+            largest=F.expr("coalesce(max(abs(residual)), 0d)"),
         )
-        if sums["largest_move"] <= tolerance:
+        if sums["largest"] <= tolerance * penalty:
             factor = F.when(F.col("is_first"), first).otherwise(second)
             return state.select(factor.alias("factor"), "level", "effect")
         carry = sums["norm"] / previous_norm if step else 0.0

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.operators.dedupe import first_per_key
 
 
 def matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -20,13 +19,6 @@ def unseen(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return batch.join(stored.select(*key), list(key), "left_anti").select(*batch.columns)
 
 
-def insert_absent(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the first row of each unseen key; known keys never change."""
-    return stored.unionByName(unseen(stored, first_per_key(batch, key, order_by), key))
-
-
 def upsert(
     stored: DataFrame,
     batch: DataFrame,

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.operators.checks import union_all
+from dishledger.operators.frames import union_all
 
 
 @dataclass(frozen=True)

@@ -92,5 +92,5 @@ def version_at(rows: DataFrame, versions: DataFrame, key: str, time: str, name:
         F.expr("if(is_current, null, active_to) as _to"),
         F.col("active_from").alias(name),
     )
-    covers = f"`{key}` = _key and (_from <= `{time}`) is not false and (`{time}` < _to) is not false"
+    covers = f"`{key}` = _key and (_from <= `{time}` and `{time}` < _to) is not false"
     return rows.join(spans, F.expr(covers), "left").drop("_key", "_from", "_to")

@@ -7,23 +7,19 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dishledger.functions.money import TOTAL
-from dishledger.functions.times import instant
 from dishledger.loading import Step, run
 from dishledger.marts.refresh import LEDGER, SETTLEMENT
 from dishledger.marts.tables import COURIER_LEDGER, DAILY_SETTLEMENT
-from dishledger.operators.checks import union_all
-from dishledger.session import side_by_side
+from dishledger.operators.frames import union_all
 from dishledger.snowflake import loads as snowflake
 from dishledger.snowflake.tables import FACT_DELIVERIES, FACT_PRODUCT_SALES
-from dishledger.sources.extracts import LOGS, SNAPSHOTS, Extracts
-from dishledger.sources.jobs import last_position_before
+from dishledger.sources.extracts import Extracts
 from dishledger.staging import loads as staging
 from dishledger.storage.warehouse import Warehouse
 
-# Each plan can run alone and on its own schedule. Rows that need another plan's output wait.
+# Each plan can also run alone. Rows that need another plan's output wait.
 PLANS: dict[str, tuple[Step, ...]] = {
     "stage_bonus_system": (staging.BONUS_RANKS, staging.BONUS_USERS, staging.BONUS_EVENTS),
     "stage_order_system": (staging.USERS, staging.MENUS, staging.ORDERS),
@@ -86,15 +82,6 @@ def warehouse_full_load(
     return control_totals(store)
 
 
-def as_landed_before(extracts: Extracts, cutoff: datetime) -> Extracts:
-    """The extracts as they stood at ``cutoff``."""
-    positions = side_by_side(
-        extracts.spark, *[partial(last_position_before, extracts, log, cutoff) for log in LOGS]
-    )
-    visible = {log: ~log.past(position) for log, position in zip(LOGS, positions, strict=True)}
-    return extracts.only(visible | dict.fromkeys(SNAPSHOTS, F.col("fetched_at") < instant(cutoff)))
-
-
 def warehouse_restart(
     spark: SparkSession,
     sources: str,
@@ -110,7 +97,7 @@ def warehouse_restart(
     """
     extracts = Extracts(spark, sources)
     reopen = partial(Warehouse, spark, Warehouse(spark, output).path)
-    run(ALL_STEPS, as_landed_before(extracts, first_run_at), reopen())
+    run(ALL_STEPS, extracts.landed_before(first_run_at), reopen())
 
     marts = (COURIER_LEDGER, DAILY_SETTLEMENT)
     interrupted = [step for step in ALL_STEPS if step.table not in marts]

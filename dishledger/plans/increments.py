@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.times import day_of, instant
 from dishledger.loading import run, typed_intake
-from dishledger.operators import checks, merge, scd2
+from dishledger.operators import merge, scd2
+from dishledger.operators.frames import union_all
 from dishledger.operators.keys import next_ids
 from dishledger.snowflake import dimensions, loads
 from dishledger.snowflake.jobs import business_columns
@@ -131,13 +132,13 @@ def incremental_resume(
                 F.expr("count_if(change = 1) as users_total"),
             )
         )
-    return checks.union_all(entries)
+    return union_all(entries)
 
 
 def batch_high_water(spark: SparkSession, sources: str) -> DataFrame:
     """Each log's rows per day, and the id, time and offset cursors reached by that day's end."""
     extracts = Extracts(spark, sources)
-    arrivals = checks.union_all(
+    arrivals = union_all(
         extracts.scan(log).selectExpr(
             f"'{log.name}' as source", f"{log.cursor_column} as id", f"{log.time_column} as ts"
         )

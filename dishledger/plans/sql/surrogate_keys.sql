@@ -4,5 +4,6 @@ WITH first_arrivals AS (
     WHERE delivery_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY load_number, seq) = 1
 )
-SELECT delivery_id, row_number() OVER (ORDER BY load_number, first_seq) AS id, load_number, first_seq
+SELECT delivery_id, row_number() OVER (ORDER BY load_number, first_seq) AS id,
+       load_number, first_seq
 FROM first_arrivals

@@ -35,7 +35,9 @@ class JdbcDatabase:
         low, high = spark.read.jdbc(self.url, bounds, properties=options).first()
         if low is None:
             return spark.read.jdbc(self.url, table, properties=options).limit(0)
-        rows = spark.read.jdbc(self.url, table, "id", low, high, self.connections, properties=options)
+        rows = spark.read.jdbc(
+            self.url, table, "id", low, high, self.connections, properties=options
+        )
         # The upper bound keeps out rows that are committed while the ranges are being read.
         return rows.where(F.col("id").between(low, high))
 

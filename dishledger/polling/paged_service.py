@@ -89,7 +89,8 @@ class PagedService:
                 while chunk := list(itertools.islice(responses, _RESPONSES_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(chunk, schema=_SCHEMA)
 
-        return spark.range(self.lanes, numPartitions=self.lanes).mapInArrow(read_lanes, _SPARK_SCHEMA)
+        lanes = spark.range(self.lanes, numPartitions=self.lanes)
+        return lanes.mapInArrow(read_lanes, _SPARK_SCHEMA)
 
     def _lane(self, endpoint: str, query: Query, first_offset: int) -> Iterator[dict]:
         for start in itertools.count(first_offset, self.lanes * self.page_size):

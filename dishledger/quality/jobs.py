@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dishledger.functions.json_text import json_type, object_fields
 from dishledger.marts.refresh import LEDGER, SETTLEMENT, Mart
 from dishledger.operators import checks, scd2
-from dishledger.operators.checks import REASONS, accepted, union_all
+from dishledger.operators.checks import REASONS, accepted
 from dishledger.operators.decode import screen_payloads
+from dishledger.operators.frames import union_all
 from dishledger.quality import declarations as declared
 from dishledger.session import side_by_side
 from dishledger.snowflake.derive import snowflake_tables
@@ -32,7 +33,6 @@ from dishledger.sources.extracts import (
     USER_DOCS,
     Extracts,
 )
-from dishledger.sources.jobs import for_each_source, src_table_snapshot
 from dishledger.staging.loads import STAGEABLE_DELIVERIES
 from dishledger.staging.tables import STG_DELIVERIES
 from dishledger.storage.quarantine import ORIGINAL, quarantine
@@ -62,7 +62,7 @@ def check_payloads(spark: SparkSession, sources: str, warehouse: str | None = No
     """The faulty fields of every malformed document and event, which are also quarantined."""
     extracts = Extracts(spark, sources)
     events = extracts.read(BONUS_OUTBOX).withColumnRenamed("event_value", "doc")
-    inputs = [(source, extracts.read(source), shape) for source, shape in documents.PAYLOADS.items()]
+    inputs = [(source, extracts.read(source), documents.PAYLOADS[source]) for source in COLLECTIONS]
     inputs += [
         (BONUS_OUTBOX, events.where(F.col("event_type") == event_type), shape)
         for event_type, shape in outbox.PAYLOADS.items()
@@ -94,7 +94,7 @@ def check_unique(spark: SparkSession, sources: str) -> DataFrame:
     tables = {
         declared.EVENT_ID: extracts.scan(BONUS_OUTBOX),
         declared.STAGED_DELIVERY: stageable.dropDuplicates(list(STG_DELIVERIES.key)),
-        declared.ACCOUNT_USER: src_table_snapshot(spark, sources, BONUS_USERS.name),
+        declared.ACCOUNT_USER: extracts.latest_snapshot(BONUS_USERS),
         declared.ORDER_PRODUCT: outbox.payment_lines(payments),
     }
 
@@ -115,12 +115,15 @@ def _decoded_sources(extracts: Extracts) -> dict[Table, DataFrame]:
     events = extracts.read(BONUS_OUTBOX)
     shared = [
         accepted(documents.screen_users(extracts.read(USER_DOCS))).select("user_id"),
-        accepted(documents.screen_orders(extracts.read(ORDER_DOCS))).select(*declared.ORDERS.columns),
+        accepted(documents.screen_orders(extracts.read(ORDER_DOCS))).select(
+            *declared.ORDERS.columns
+        ),
         outbox.events(events, outbox.PAYMENT).selectExpr(
             *declared.PAYMENTS.columns, "product_payments.product_id as product_ids"
         ),
     ]
-    users, orders, payments = side_by_side(extracts.spark, *[partial(materialize, s) for s in shared])
+    writes = [partial(materialize, rows) for rows in shared]
+    users, orders, payments = side_by_side(extracts.spark, *writes)
     menus = accepted(documents.screen_menus(extracts.read(RESTAURANT_DOCS)))
     return {
         declared.USERS: users,
@@ -187,8 +190,8 @@ def check_mart_rows(
 def feed_scan_audit(spark: SparkSession, sources: str) -> DataFrame:
     """Whether each pass over a paged list was complete, or lost or repeated records."""
     extracts = Extracts(spark, sources)
-    return for_each_source(
-        spark, "feed", PAGED_LISTS, lambda feed: pages.audit_scans(extracts.read(feed))
+    return extracts.for_each(
+        "feed", PAGED_LISTS, lambda feed: pages.audit_scans(extracts.read(feed))
     )
 
 
@@ -201,7 +204,7 @@ def payload_schema_drift(spark: SparkSession, sources: str) -> DataFrame:
     ]
     events = extracts.scan(BONUS_OUTBOX).distinct()
     texts.append(
-        events.selectExpr("'event:' || event_type as payload", "event_ts as ts", "event_value as doc")
+        events.selectExpr("'event:' || event_type payload", "event_ts ts", "event_value doc")
     )
     fields = union_all(texts).select(
         "payload", "ts", F.explode(object_fields("doc")).alias("field", "value")

@@ -9,6 +9,7 @@ from dishledger.functions.money import TOTAL, or_zero
 from dishledger.functions.times import month_start
 from dishledger.operators import checks
 from dishledger.operators.dedupe import last_per_key
+from dishledger.operators.frames import union_all
 from dishledger.operators.ordered import as_of_join, in_order
 from dishledger.sources import outbox
 from dishledger.sources.extracts import BONUS_OUTBOX, BONUS_RANKS, Extracts
@@ -22,7 +23,7 @@ def bonus_balance_reconciliation(spark: SparkSession, sources: str) -> DataFrame
     log = Extracts(spark, sources).read(BONUS_OUTBOX)
     event = ["user_id", *EVENT_ORDER]
     net_grant = outbox.sum_of_lines("bonus_grant") - outbox.sum_of_lines("bonus_payment")
-    timeline = checks.union_all(
+    timeline = union_all(
         [
             outbox.events(log, outbox.PAYMENT).select(*event, net_grant.alias("movement")),
             outbox.events(log, outbox.RANK).selectExpr(*event, "rank_award as movement"),

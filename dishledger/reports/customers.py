@@ -50,7 +50,8 @@ def customer_profile(spark: SparkSession, sources: str, warehouse: str | None =
     )
     extracts = Extracts(spark, sources)
     reports = outbox.events(extracts.read(BONUS_OUTBOX), outbox.BALANCE)
-    balances = last_per_key(reports, ["user_id"], EVENT_ORDER).selectExpr("user_id as id", "balance")
+    latest = last_per_key(reports, ["user_id"], EVENT_ORDER)
+    balances = latest.selectExpr("user_id as id", "balance")
     accounts = (
         first_per_key(extracts.read(BONUS_USERS), ["id"], ["fetched_at"])
         .join(balances, "id", "left")
@@ -142,4 +143,5 @@ def approx_restaurant_customers(
     exported = Extracts(spark, sources).read(ORDER_DOCS)
     orders = closed_orders(exported, "restaurant_id", "user_id", "order_ts")
     store.replace(DAILY_CUSTOMERS, daily_customer_sketches(orders))
-    return customers_per_period(store.read(DAILY_CUSTOMERS), month_start("day").alias("month_start"))
+    month = month_start("day").alias("month_start")
+    return customers_per_period(store.read(DAILY_CUSTOMERS), month)

@@ -109,12 +109,15 @@ def payout_fraud_review(spark: SparkSession, sources: str) -> DataFrame:
         "'courier' as payee_type", "courier_id as payee_id", "courier_reward_sum as reward"
     )
     settled = settlement.daily_pay(sales, orders)
-    rewards = rewards.union(settled.selectExpr("'restaurant'", "restaurant_id", "restaurant_reward_sum"))
+    rewards = rewards.union(
+        settled.selectExpr("'restaurant'", "restaurant_id", "restaurant_reward_sum")
+    )
     stakes = rewards.groupBy(*_PAYEE).agg(F.sum("reward").alias("reward"))
 
     review = score_tallies(materialize(tallies)).join(stakes, _PAYEE, "left")
     review = review.withColumn("lower_risk", -F.col("risk_score"))
-    return number_rows(review, "review_rank", ["lower_risk", "payee_id"], ["payee_type"]).selectExpr(
+    ranked = number_rows(review, "review_rank", ["lower_risk", "payee_id"], by=["payee_type"])
+    return ranked.selectExpr(
         *_PAYEE,
         "review_rank",
         "risk_score",

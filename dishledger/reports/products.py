@@ -46,14 +46,16 @@ def price_history(menus: DataFrame) -> DataFrame:
     cancels the next open, so adding them up leaves only the runs' ends, before any ordering.
     """
     successive = _successive_menus(menus).withColumn("ids", F.col("menu._id"))
-    items = documents.menu_items(successive.withColumn("menu", F.expr(_WITHOUT_REPEATS)).drop("ids"))
+    distinct_items = successive.withColumn("menu", F.expr(_WITHOUT_REPEATS)).drop("ids")
+    items = documents.menu_items(distinct_items)
     offer = [*_LISTING, "product_name", "product_price"]
     edges = items.selectExpr(*offer, "stack(2, active_from, 1, replaced, -1) as (ts, change)")
     ends = edges.groupBy(*offer, "ts").agg(F.sum("change").alias("change")).where("change != 0")
 
     timeline = ends.withColumn("is_open", F.col("ts").isNull())
     opened = F.when(F.col("change") > 0, F.col("ts"))
-    runs = in_order(timeline, ["is_open", "ts", "change"], _LISTING).running_max("active_from", opened)
+    ordered = in_order(timeline, ["is_open", "ts", "change"], by=_LISTING)
+    runs = ordered.running_max("active_from", opened)
     return runs.rows.where("change < 0").select(
         *offer, "active_from", F.coalesce("ts", instant(OPEN_END)).alias("active_to")
     )
@@ -72,7 +74,8 @@ def sales_price_audit(spark: SparkSession, sources: str, warehouse: str | None =
         lambda: snowflake_tables(spark, sources, warehouse, FACT_PRODUCT_SALES, DIM_ORDERS),
         lambda: product_price_history(spark, sources),
     )
-    sold = sales_with_orders(sales, orders).select(*_LISTING, "order_ts", "order_key", "price", "count")
+    sold = sales_with_orders(sales, orders)
+    sold = sold.select(*_LISTING, "order_ts", "order_key", "price", "count")
     offers = history.selectExpr(*_LISTING, "active_from as order_ts", "active_to", "product_price")
     priced = as_of_join(sold, offers, _LISTING, ["order_ts"]).withColumn(
         "menu_price", F.expr("if(order_ts < active_to, product_price, null)")

@@ -2,7 +2,8 @@
 WITH timeline AS (
     SELECT event_id, event_ts, user_id, sum(bonus_grant - bonus_payment) AS movement
     FROM events_bonus_transaction GROUP BY ALL
-    UNION ALL BY NAME SELECT event_id, event_ts, user_id, rank_award AS movement FROM events_user_rank
+    UNION ALL BY NAME
+    SELECT event_id, event_ts, user_id, rank_award AS movement FROM events_user_rank
     UNION ALL BY NAME SELECT *, 0 AS movement FROM events_user_balance
 ), reports AS (
     SELECT *, sum(movement) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS moved

@@ -42,6 +42,9 @@ from dishledger.storage.scratch import materialize_measuring
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
 
+# A negative price rejects one item, not its whole menu, so items have a quarantine of their own.
+MENU_ITEM_QUARANTINE = "menu_items"
+
 
 def _store_users(warehouse: Warehouse, batch: Batch) -> None:
     warehouse.insert_absent(DIM_USERS, dimensions.users(batch.accepted))
@@ -87,7 +90,7 @@ def _store_products(warehouse: Warehouse, batch: Batch) -> int | None:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.insert_absent(DIM_PRODUCTS, usable),
-        lambda: quarantine(warehouse, "menu_items", unusable, ["seq", "position"]),
+        lambda: quarantine(warehouse, MENU_ITEM_QUARANTINE, unusable, ["seq", "position"]),
     )
     return menus.first_miss
 
@@ -109,14 +112,12 @@ def _store_orders(warehouse: Warehouse, batch: Batch) -> int | None:
 def _store_facts(
     warehouse: Warehouse,
     batch: Batch,
-    table: Table,
     pending: Table,
     look_up: Callable[[DataFrame], DataFrame],
     misses: Column,
-    to_facts: Callable[[DataFrame], DataFrame],
+    upsert: Callable[[DataFrame], None],
 ) -> None:
     """Resolve the batch together with the rows left pending, and keep what still misses."""
-    follow_redated_orders(warehouse, table)
     fresh = batch.accepted
     retried = merge.unseen(fresh, warehouse.read(pending).select(*fresh.columns), pending.key)
     looked_up, counted = materialize_measuring(
@@ -125,36 +126,46 @@ def _store_facts(
     if not batch.rows_read and not counted["resolved"]:
         return
     resolution = skip_misses(looked_up, misses)
-    arrival = [name for name in dimensions.ARRIVAL if name in table.columns]
-    warehouse.upsert(table, to_facts(resolution.resolved), arrival, keep_newer=True)
+    upsert(resolution.resolved)
     # A row leaves the pending table only after its fact is stored.
     warehouse.replace(pending, resolution.pending)
 
 
 def _store_deliveries(warehouse: Warehouse, batch: Batch) -> None:
     follow_late_versions(warehouse, FACT_DELIVERIES, COURIER_NAMES)
+    follow_redated_orders(warehouse, FACT_DELIVERIES)
     orders, couriers = warehouse.read(DIM_ORDERS), warehouse.read(DIM_COURIERS)
+
+    def upsert(resolved: DataFrame) -> None:
+        deliveries = facts.deliveries(resolved)
+        warehouse.upsert(FACT_DELIVERIES, deliveries, ["source_seq"], keep_newer=True)
+
     _store_facts(
         warehouse,
         batch,
-        FACT_DELIVERIES,
         PENDING_DELIVERIES,
         look_up=lambda rows: facts.look_up_deliveries(rows, orders, couriers),
         misses=facts.delivery_misses(),
-        to_facts=facts.deliveries,
+        upsert=upsert,
     )
 
 
 def _store_sales(warehouse: Warehouse, batch: Batch) -> None:
+    follow_redated_orders(warehouse, FACT_PRODUCT_SALES)
     orders, products = warehouse.read(DIM_ORDERS), warehouse.read(DIM_PRODUCTS)
+
+    def upsert(resolved: DataFrame) -> None:
+        # The order is part of the key, and stored sales already lie in their order's month.
+        sales, arrival = facts.product_sales(resolved), dimensions.ARRIVAL
+        warehouse.upsert(FACT_PRODUCT_SALES, sales, arrival, keep_newer=True, months_are_fixed=True)
+
     _store_facts(
         warehouse,
         batch,
-        FACT_PRODUCT_SALES,
         PENDING_PAYMENTS,
         look_up=lambda rows: facts.look_up_payments(rows, orders, products),
         misses=facts.payment_misses(),
-        to_facts=facts.product_sales,
+        upsert=upsert,
     )
 
 

@@ -8,4 +8,5 @@ WITH first_seen AS (
 SELECT product_id, product_name, product_price, p.active_from, TIMESTAMP '2099-12-31' AS active_to,
        p.restaurant_id, v.active_from AS restaurant_active_from
 FROM first_seen AS p
-ASOF JOIN restaurant_versions AS v ON p.restaurant_id = v.restaurant_id AND fetched_at >= applies_from
+ASOF JOIN restaurant_versions AS v
+    ON p.restaurant_id = v.restaurant_id AND fetched_at >= applies_from

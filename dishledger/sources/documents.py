@@ -19,11 +19,12 @@ from dishledger.functions.kinds import (
 )
 from dishledger.functions.times import instant, whole_seconds
 from dishledger.operators.checks import REASONS, accepted
-from dishledger.operators.decode import decode, evaluate_once, is_well_formed, screen_payloads
+from dishledger.operators.decode import decode, is_well_formed, screen_payloads
 from dishledger.operators.dedupe import last_per_key
+from dishledger.operators.frames import evaluate_once
 from dishledger.operators.ordered import number_rows
 from dishledger.sources.extracts import ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS
-from dishledger.storage.quarantine import ORIGINAL, keep_original
+from dishledger.storage.quarantine import keep_original
 
 LOOK_BACK = timedelta(days=8)
 BATCH_CAP = 10_000

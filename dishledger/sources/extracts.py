@@ -6,14 +6,18 @@ are append-only logs: a re-read or corrected record is another row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import AMOUNT, FEED_AMOUNT
-from dishledger.session import configure
+from dishledger.functions.times import instant
+from dishledger.operators.frames import union_all
+from dishledger.session import configure, side_by_side
 from dishledger.storage.folder import Folder
 from dishledger.table import Rule, Table, not_negative
 
@@ -143,6 +147,17 @@ class Extracts:
         by_name = {source.name: condition for source, condition in visible.items()}
         return Extracts(self.spark, self.path, self._visible | by_name)
 
+    def landed_before(self, cutoff: datetime) -> Extracts:
+        """The extracts as they stood at ``cutoff``."""
+        ends = side_by_side(self.spark, *[partial(self.position_at, log, cutoff) for log in LOGS])
+        logs = {log: ~log.past(end) for log, end in zip(LOGS, ends, strict=True)}
+        return self.only(logs | dict.fromkeys(SNAPSHOTS, F.col("fetched_at") < instant(cutoff)))
+
+    def position_at(self, log: Source, cutoff: datetime) -> int | None:
+        """Where a log's cursor stood at ``cutoff``, or None if nothing had arrived."""
+        early = self.scan(log).where(F.col(log.time_column) < instant(cutoff))
+        return early.agg(F.max(log.cursor_column)).first()[0]
+
     def scan(self, source: Source, after: Cursor = None) -> DataFrame:
         """The declared columns of the rows past ``after``. The filter reaches the files."""
         rows = self.spark.read.schema(source.schema).parquet(self.location(source))
@@ -162,6 +177,21 @@ class Extracts:
         tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
         return rows.repartition(tasks) if max(files, size // _SPLIT_BYTES) < tasks else rows
 
+    def latest_snapshot(self, source: Source) -> DataFrame:
+        snapshots = self.scan(source)
+        (latest,) = snapshots.agg(F.max("fetched_at")).first()
+        return snapshots.where(F.col("fetched_at") == instant(latest)) if latest else snapshots
+
+    def for_each(
+        self, label: str, sources: Iterable[Source], job: Callable[[Source], DataFrame]
+    ) -> DataFrame:
+        """One job's results for several sources, named in a leading column ``label``."""
+
+        def labelled(source: Source) -> DataFrame:
+            return job(source).select(F.lit(source.name).alias(label), "*")
+
+        return union_all(side_by_side(self.spark, *[partial(labelled, s) for s in sources]))
+
     def stream(self, source: Source, max_files_per_batch: int | None = None) -> DataFrame:
         """The source's folder as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(source.schema).option("recursiveFileLookup", True)

@@ -6,56 +6,32 @@ of ``warehouse``, or of a scratch warehouse if none is given.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dishledger.functions.times import instant
 from dishledger.loading import Intake
-from dishledger.operators.checks import accepted, union_all
-from dishledger.session import side_by_side
+from dishledger.operators.checks import accepted
 from dishledger.sources import deliveries, documents, outbox, pages
 from dishledger.sources.extracts import (
     BONUS_OUTBOX,
-    BONUS_RANKS,
-    BONUS_USERS,
     COLLECTIONS,
     FEED_DELIVERIES,
     ORDER_DOCS,
     PAGED_LISTS,
     RESTAURANT_DOCS,
+    SNAPSHOTS,
     Extracts,
     Source,
 )
 from dishledger.storage.warehouse import Warehouse
 
 
-def for_each_source(
-    spark: SparkSession, label: str, sources: Iterable[Source], job: Callable[[Source], DataFrame]
-) -> DataFrame:
-    """One job's results for several sources, named in a leading column ``label``."""
-
-    def labelled(source: Source) -> DataFrame:
-        return job(source).select(F.lit(source.name).alias(label), "*")
-
-    return union_all(side_by_side(spark, *[partial(labelled, source) for source in sources]))
-
-
-def last_position_before(extracts: Extracts, source: Source, cutoff: datetime) -> int | None:
-    """Where a log's cursor stood at ``cutoff``, or None if nothing had arrived."""
-    early = extracts.scan(source).where(F.col(source.time_column) < instant(cutoff))
-    return early.agg(F.max(source.cursor_column)).first()[0]
-
-
 def src_table_snapshot(spark: SparkSession, sources: str, table: str = "bonus_users") -> DataFrame:
     """The bonus accounts or ranks as the source system last held them, deletes included."""
-    source = {BONUS_USERS.name: BONUS_USERS, BONUS_RANKS.name: BONUS_RANKS}[table]
-    snapshots = Extracts(spark, sources).scan(source)
-    (latest,) = snapshots.agg(F.max("fetched_at")).first()
-    return snapshots.where(F.col("fetched_at") == instant(latest)) if latest else snapshots
+    snapshots = {source.name: source for source in SNAPSHOTS}
+    return Extracts(spark, sources).latest_snapshot(snapshots[table])
 
 
 def src_outbox_incremental(
@@ -68,7 +44,7 @@ def src_outbox_incremental(
     """The outbox events past ``cursor``, or past the cursor as it stood at ``cursor_as_of``."""
     extracts = Extracts(spark, sources)
     if cursor is None:
-        cursor = last_position_before(extracts, BONUS_OUTBOX, cursor_as_of)
+        cursor = extracts.position_at(BONUS_OUTBOX, cursor_as_of)
     cursor = outbox.BEFORE_ALL if cursor is None else cursor
     return outbox.events_after(extracts.scan(BONUS_OUTBOX), cursor, event_type)
 
@@ -86,7 +62,7 @@ def src_document_lookback(
         rows = documents.recently_changed(extracts.read(collection), as_of, look_back)
         return rows.select("object_id", "seq", "update_ts", "doc")
 
-    return for_each_source(spark, "collection", COLLECTIONS, changed)
+    return extracts.for_each("collection", COLLECTIONS, changed)
 
 
 def oldest_n_batch(
@@ -115,7 +91,7 @@ def src_paged_feed(
         placed = pages.with_feed_offset(pages.records(batch.accepted), start_offset)
         return placed.select("scan_id", "seq", "position", "feed_offset", "object_id", "name")
 
-    return for_each_source(spark, "feed", PAGED_LISTS, scanned)
+    return extracts.for_each("feed", PAGED_LISTS, scanned)
 
 
 def src_paged_feed_window(
@@ -141,15 +117,13 @@ def normalize_documents(
         rows = intake.take(extracts.read(collection), store).accepted
         return rows.select("seq", "normalized", "ids_converted", "dates_converted")
 
-    return for_each_source(spark, "collection", COLLECTIONS, normalized)
+    return extracts.for_each("collection", COLLECTIONS, normalized)
 
 
 def json_envelope(spark: SparkSession, sources: str) -> DataFrame:
     """The records of both paged lists as canonical JSON beside their ids."""
     extracts = Extracts(spark, sources)
-    return for_each_source(
-        spark, "feed", PAGED_LISTS, lambda feed: pages.envelopes(extracts.read(feed))
-    )
+    return extracts.for_each("feed", PAGED_LISTS, lambda feed: pages.envelopes(extracts.read(feed)))
 
 
 def explode_menu(spark: SparkSession, sources: str) -> DataFrame:

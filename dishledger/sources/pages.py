@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import canonical_json, parse_as, text_field
 from dishledger.operators.checks import REASONS
-from dishledger.operators.decode import evaluate_once
+from dishledger.operators.frames import evaluate_once
 from dishledger.storage.quarantine import keep_original
 from dishledger.storage.scratch import materialize
 

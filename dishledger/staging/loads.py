@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dishledger.functions.json_text import record_json, unwrap_export
 from dishledger.functions.times import instant
 from dishledger.loading import Batch, Intake, Load, Store, run, typed_intake
-from dishledger.operators import merge
 from dishledger.operators.dedupe import last_per_key
 from dishledger.sources import deliveries, documents, extracts, outbox, pages
 from dishledger.sources.extracts import Extracts, Source
@@ -35,10 +34,7 @@ def _store_accounts(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _store_events(warehouse: Warehouse, batch: Batch) -> None:
-    # Ids rise, so the row-group statistics skip every stored file unless this is a replay.
-    table = tables.STG_BONUS_EVENTS
-    overlap = warehouse.read(table).where(F.col("id") >= batch.low_water)
-    warehouse.append(table, merge.unseen(overlap, batch.accepted.distinct(), table.key))
+    warehouse.insert_absent(tables.STG_BONUS_EVENTS, batch.accepted)
 
 
 def _screen_documents(rows: DataFrame) -> DataFrame:

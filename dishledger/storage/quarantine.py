@@ -29,10 +29,10 @@ def keep_original(screened: DataFrame, text: Column) -> DataFrame:
     return screened.withColumn(ORIGINAL, F.when(is_rejected(), text))
 
 
-def quarantine(warehouse: Warehouse, name: str, screened: DataFrame, key: Sequence[str]) -> int:
-    """Add the rejected rows to quarantine ``name``, each only once, and count the new ones."""
+def quarantine(warehouse: Warehouse, name: str, screened: DataFrame, key: Sequence[str]) -> None:
+    """Add the rejected rows to quarantine ``name``, each only once."""
     rows = rejected(screened).select(record_json(*key).alias("row_key"), REASONS, ORIGINAL)
-    return warehouse.insert_absent(quarantine_table(name), rows)
+    warehouse.insert_absent(quarantine_table(name), rows)
 
 
 def read_quarantine(warehouse: Warehouse, name: str, key: Mapping[str, str]) -> DataFrame:

@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.operators import checks, merge
-from dishledger.operators.dedupe import first_per_key, last_per_key
+from dishledger.operators.dedupe import first_per_key
 from dishledger.session import configure
 from dishledger.storage.folder import Folder
-from dishledger.storage.scratch import materialize_counting, scratch_path
+from dishledger.storage.scratch import materialize_measuring, scratch_path
 from dishledger.table import Table
 
 _MONTH = "_month"
@@ -35,10 +35,8 @@ _WHOLE_TABLE = "all"
 Listing = dict[str, list[str]]
 
 
-def month_label(table: Table) -> Column:
+def _month_label(table: Table) -> Column:
     """The ``yyyyMM`` under which each row of ``table`` is stored."""
-    if table.month_of is None:
-        return F.lit(_WHOLE_TABLE)
     return F.expr(f"string(100 * year({table.month_of}) + month({table.month_of}))")
 
 
@@ -48,7 +46,9 @@ def label_of(day: date) -> str:
 
 def months_of(table: Table, rows: DataFrame) -> set[str]:
     """The stored months that ``rows`` fall into: at most one label per calendar month."""
-    return {month for (month,) in rows.select(month_label(table)).distinct().collect()}
+    if table.month_of is None:
+        return {_WHOLE_TABLE}
+    return {month for (month,) in rows.select(_month_label(table)).distinct().collect()}
 
 
 class Warehouse:
@@ -91,7 +91,8 @@ class Warehouse:
         """
         latest = self.version(table)
         kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = {f for number in kept for month in self.listing(table, number).values() for f in month}
+        listings = [self.listing(table, version) for version in kept]
+        used = {folder for listing in listings for month in listing.values() for folder in month}
         unused = [part for part in self._parts(table, "data/*") if part not in used]
         return [f"{self.path}/{table.name}/{part}" for part in unused]
 
@@ -115,28 +116,31 @@ class Warehouse:
             if self.version(table) == 0:
                 self._publish(table, {}, 1)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number."""
-        return self.replace(table, rows, months=())
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self.replace(table, rows, months=())
 
-    def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> int:
-        """Drop the given months, or all, add ``rows`` in one step, and return their number."""
+    def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> None:
+        """Drop the given months, or all, and add ``rows``, in one step."""
         with self._lock(table):
             version = self.version(table)
             before = self.listing(table, version)
-            written, row_count = self._write(table, rows)
+            written = self._write(table, rows)
             after = {} if months is None else {m: f for m, f in before.items() if m not in months}
             for month, folder in written.items():
                 after[month] = [*after.get(month, []), folder]
             if after != before or version == 0:
                 self._publish(table, after, version + 1)
-            return row_count
 
-    def insert_absent(self, table: Table, batch: DataFrame, order_by: Sequence[str] = ()) -> int:
-        """Add the first row of each unseen key and return their number. Nothing is rewritten."""
+    def insert_absent(self, table: Table, batch: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Add the first row of each unseen key. Known keys never change; nothing is rewritten."""
+        rows = first_per_key(batch, table.key, order_by)
         with self._lock(table):
-            candidates = first_per_key(batch, table.key, order_by)
-            return self.append(table, merge.unseen(self.read(table), candidates, table.key))
+            if not self.is_empty(table):
+                rows, in_key_range = _pinned(rows, table)
+                if in_key_range is None:
+                    return
+                rows = merge.unseen(self.read(table).where(in_key_range), rows, table.key)
+            self.append(table, rows)
 
     def upsert(
         self,
@@ -145,23 +149,33 @@ class Warehouse:
         order_by: Sequence[str] = (),
         update: Sequence[str] | None = None,
         keep_newer: bool = False,
+        months_are_fixed: bool = False,
     ) -> None:
-        """Apply ``merge.upsert``, rewriting only the months that hold one of the batch's keys."""
+        """Apply ``merge.upsert``, rewriting only the months that hold one of the batch's keys.
+
+        ``months_are_fixed`` promises that the batch moves no key to another month, which saves
+        searching the table for its keys.
+        """
         batch = checks.conform(batch, table).drop(*table.generated)
         with self._lock(table):
-            if self.is_empty(table) and update is None:
-                self.append(table, last_per_key(batch, table.key, order_by))
-                return
             touched: set[str] = set()
             if not self.is_empty(table):
-                batch, row_count = materialize_counting(batch)
-                if row_count == 0:
+                batch, in_key_range = _pinned(batch, table)
+                if in_key_range is None:
                     return
-                touched = months_of(table, merge.matching(self.read(table), batch, table.key))
+                known = merge.matching(self.read(table).where(in_key_range), batch, table.key)
+                touched = months_of(table, batch if months_are_fixed else known)
             stored = self.read(table, touched).drop(*table.generated)
             merged = merge.upsert(stored, batch, table.key, order_by, update, keep_newer)
             self.replace(table, merged, touched)
 
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite the months that appends have spread over more than ``max_folders`` folders."""
+        with self._lock(table):
+            listing = self.listing(table)
+            if scattered := [month for month in listing if len(listing[month]) > max_folders]:
+                self.replace(table, self.read(table, scattered), scattered)
+
     def cursor(self, workflow: str, initial: Any = None) -> Any:
         """The value that ``workflow`` saved last."""
         number = self._last_number(f"_cursors/{workflow}")
@@ -175,31 +189,31 @@ class Warehouse:
             number = self._last_number(f"_cursors/{workflow}") + 1
             self._folder.write_json(_numbered(f"_cursors/{workflow}", number), value)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, str], int]:
-        """Write and check a new folder. Returns its parts by month and its number of rows."""
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        """Write and check a new folder, and return its parts by month."""
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.path}/{table.name}/{folder}"
         rows, layout = checks.conform(rows, table), []
         if table.month_of:
-            # Rebalancing splits a large month over many files and joins up small ones. Generated
+            # Rebalancing splits a large day over many files and joins up small ones. Generated
             # columns are computed anew behind it, so that they don't travel through the shuffle.
-            by_month = rows.withColumn(_MONTH, month_label(table)).hint("rebalance", _MONTH)
-            rows = checks.conform(by_month, table).withColumn(_MONTH, month_label(table))
+            by_day = rows.selectExpr("*", f"date({table.month_of}) _day").hint("rebalance", "_day")
+            rows = checks.conform(by_day, table).withColumn(_MONTH, _month_label(table))
             layout = [_MONTH]
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("rows"), checks.count_invalid(table))
         rows.write.parquet(path, partitionBy=layout)
         row_count, invalid = observation.get.values()
         if row_count == 0:
-            return {}, 0
+            return {}
         if invalid or self.audit:
             written = self.spark.read.schema(table.schema).parquet(path)
             if invalid:
                 checks.require_valid(written, table)
             checks.require_integrity(written, table, self.read)
         if not table.month_of:
-            return {_WHOLE_TABLE: folder}, row_count
-        return {part.partition("=")[2]: part for part in self._parts(table, folder)}, row_count
+            return {_WHOLE_TABLE: folder}
+        return {part.partition("=")[2]: part for part in self._parts(table, folder)}
 
     def _parts(self, table: Table, folder: str) -> list[str]:
         pattern = f"{table.name}/{folder}" + (f"/{_MONTH}=*" if table.month_of else "")
@@ -218,5 +232,20 @@ class Warehouse:
         return self._locks.setdefault(table.name, threading.RLock())
 
 
+def _pinned(batch: DataFrame, table: Table) -> tuple[DataFrame, Column | None]:
+    """Write a batch once, and give the range of its leading key column; None if it is empty.
+
+    Ids that rise with time make that range narrow, so Parquet's statistics skip most of a table
+    when it is searched for the batch's keys.
+    """
+    name = table.key[0]
+    bounds = {"low": F.min(name).cast("string"), "high": F.max(name).cast("string")}
+    batch, found = materialize_measuring(batch, **bounds)
+    if found["low"] is None:
+        return batch, None
+    low, high = (F.lit(bound).cast(table.columns[name]) for bound in found.values())
+    return batch, F.col(name).between(low, high)
+
+
 def _numbered(parent: str, number: int) -> str:
     return f"{parent}/{number:010d}.json"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from dishledger.functions.money import AMOUNT
 from dishledger.functions.times import day_of
 from dishledger.loading import Batch, Intake, Load
-from dishledger.operators import merge
-from dishledger.operators.checks import REASONS, union_all
+from dishledger.operators.checks import REASONS
+from dishledger.operators.frames import union_all
 from dishledger.sources import outbox
 from dishledger.sources.extracts import BONUS_OUTBOX
 from dishledger.storage.quarantine import ORIGINAL, read_quarantine
@@ -54,10 +54,7 @@ def _screen_all(rows: DataFrame) -> DataFrame:
 
 
 def _store_events(event_type: str, table: Table, warehouse: Warehouse, batch: Batch) -> None:
-    # Row-group statistics skip the stored events that are too old to be repeated here.
-    overlap = warehouse.read(table).where(F.col("event_id") >= batch.low_water)
-    events = batch.accepted.where(F.col("event_type") == event_type)
-    warehouse.append(table, merge.unseen(overlap, events, table.key))
+    warehouse.insert_absent(table, batch.accepted.where(F.col("event_type") == event_type))
 
 
 _ALL_EVENTS = Intake(_BAD_EVENTS, BONUS_OUTBOX, _screen_all, row_key=tuple(_EVENT_KEY))

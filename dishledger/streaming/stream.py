@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dishledger.loading import Load, Step, run, with_prerequisites
-from dishledger.operators.checks import union_all
+from dishledger.operators.frames import union_all
 from dishledger.session import side_by_side
 from dishledger.sources.extracts import Cursor, Extracts, Source
 from dishledger.storage.scratch import scratch_path

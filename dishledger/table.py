@@ -62,7 +62,8 @@ class Table:
     def row_rules(self) -> tuple[Rule, ...]:
         """The declared rules, after one ``not_null`` rule per required column."""
         required = [name for name in self.columns if name not in self.optional]
-        return (*(Rule(name, f"`{name}` is not null", "not_null") for name in required), *self.rules)
+        not_null = [Rule(name, f"`{name}` is not null", "not_null") for name in required]
+        return (*not_null, *self.rules)
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.name!r})"

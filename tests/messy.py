@@ -99,7 +99,8 @@ class MessyBusiness:
             self._any(TIMES),
         )
         if self.random.random() < 0.1:
-            stageable = {"_id": oid(self._any(ORDERS)), "update_ts": exported_time(self._any(TIMES))}
+            updated = exported_time(self._any(TIMES))
+            stageable = {"_id": oid(self._any(ORDERS)), "update_ts": updated}
             stageable["seen"] = [{"$date": "2024-02-30T00:00:00Z"}, {"by": oid('a"b')}]
             broken = self._any((stageable, json.dumps(stageable)[:-5], "[]", "", {}))
             self.landing.document("order_docs", broken, self._any(TIMES))
@@ -107,7 +108,8 @@ class MessyBusiness:
     def _pages(self) -> None:
         for feed, ids in (("courier_pages", COURIERS), ("restaurant_pages", RESTAURANTS)):
             records = [
-                {"name": self._mostly(NAMES, None, 7), "_id": self._mostly(ids, None, 1), "ok": True}
+                {"name": self._mostly(NAMES, None, 7), "_id": self._mostly(ids, None, 1)}
+                | {"ok": True}
                 for _ in range(self.random.randrange(4))
             ]
             body = self._mostly([records], None, '{"error": "busy"}', '[{"_id": "c', [3, None])

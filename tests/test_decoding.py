@@ -24,7 +24,10 @@ from tests.landing import line, oid
 
 TIME = {"$date": "2024-03-10T02:30:00.120Z"}
 SAMPLES = {
-    "user": (documents.USER, {"_id": oid("u"), "name": "Жё 'Ann'", "login": "a", "update_ts": TIME}),
+    "user": (
+        documents.USER,
+        {"_id": oid("u"), "name": "Жё 'Ann'", "login": "a", "update_ts": TIME},
+    ),
     "order": (
         documents.ORDER,
         {
@@ -64,7 +67,8 @@ SAMPLES = {
 REPLACEMENTS = [
     *("null", "true", "0", "-3", "5.0", "1e2", "1.000005", "-0.000004999", "2147483648"),
     *("9223372036854775808", "99999999999999.999995", "12345678901234.12345", "1e400"),
-    *('""', '"5"', '"1,5"', '"NaN"', '"\\u0416\\ud83d\\ude00"', "[]", "{}", "[1]", "[null]", "[[]]"),
+    *('""', '"5"', '"1,5"', '"NaN"', '"\\u0416\\ud83d\\ude00"'),
+    *("[]", "{}", "[1]", "[null]", "[[]]"),
     *('{"$oid": "x"}', '{"$oid": 5}', '[{"$oid": "x"}]', '"{\\"$oid\\": \\"x\\"}"'),
     *('"2024-02-30T00:00:00Z"', '"2024-02-29T23:59:59.9999999Z"', '"2024-01-01T24:00:00Z"'),
     *('"2024-01-01T00:00:00"', '"2024-01-01T00:00:00+03:00"', '"2024-01-01T00:00:00Z\\n"'),
@@ -84,7 +88,8 @@ def _places(value: Any, path: tuple = ()) -> Iterator[tuple]:
 def _variations(sample: dict) -> Iterator[str]:
     text = json.dumps(sample)
     yield from (text, f" \n{text}\t", json.dumps(sample, indent=1, separators=(" ,", " : ")))
-    yield from (text + " x", text + text, f"{text},{text}", f"[{text}]", text + "]", "", "null", "7")
+    yield from (text + " x", text + text, f"{text},{text}", f"[{text}]", text + "]")
+    yield from ("", "null", "7")
     yield from (text[:length] for length in range(1, len(text), 3))
     yield text[:-1] + "," + text[1:]
     for *parents, key in _places(sample):

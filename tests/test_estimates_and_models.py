@@ -51,11 +51,13 @@ def test_quantiles_are_durations_at_about_the_right_place(spark, sources, timed)
 def test_customer_estimates_are_close_to_the_exact_counts(spark, sources):
     exact = defaultdict(list)
     for order in expected("closed_order_documents", sources).to_pylist():
-        exact[order["restaurant_id"], order["order_ts"].date().replace(day=1)].append(order["user_id"])
+        month = order["order_ts"].date().replace(day=1)
+        exact[order["restaurant_id"], month].append(order["user_id"])
 
     estimates = rows(customers.approx_restaurant_customers(spark, sources))
 
-    assert [row[:3] for row in estimates] == sorted((*key, len(users)) for key, users in exact.items())
+    order_counts = sorted((*key, len(users)) for key, users in exact.items())
+    assert [row[:3] for row in estimates] == order_counts
     for restaurant, month, _, estimate in estimates:
         assert estimate == pytest.approx(len(set(exact[restaurant, month])), rel=0.03, abs=1)
 
@@ -115,7 +117,8 @@ def test_predictions_use_no_held_out_outcome_and_need_training_rows(spark, landi
     landing.delivery("only_example", "o1")
     sources = landing.land()
 
-    assert values(delivery_time_model(spark, sources), "predicted_minutes") == pytest.approx([40] * 3)
+    minutes = values(delivery_time_model(spark, sources), "predicted_minutes")
+    assert minutes == pytest.approx([40] * 3)
     (_, _, rated_low), (_, _, rated_high), _ = rows(low_rating_model(spark, sources))
     assert 0 <= rated_low == rated_high <= 1
 
@@ -138,9 +141,10 @@ def test_the_forecast_beats_repeating_last_week(spark, sources):
 
 def test_the_forecast_of_steady_demand_is_steady_and_ignores_the_future(spark):
     start = date(2024, 3, 4)
-    daily = [("r", start + timedelta(offset), 10 if offset < 0 else 999) for offset in range(-56, 5)]
+    counts = [("r", start + timedelta(day), 10 if day < 0 else 999) for day in range(-56, 5)]
+    daily = frame(spark, "restaurant_id string, day date, orders int", counts)
 
-    predicted = forecast(frame(spark, "restaurant_id string, day date, orders int", daily), start, 7)
+    predicted = forecast(daily, start, days=7)
 
     assert values(predicted, "forecast_orders") == pytest.approx([10] * 7)
 

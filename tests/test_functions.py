@@ -20,7 +20,8 @@ def evaluate(spark, sql_type, inputs, *expressions) -> list:
 
 
 def test_whole_seconds_never_round_up_or_shift(spark):
-    inputs = [ts("2024-03-10 02:30:00.999999"), ts("1969-12-31 23:59:59.5"), ts("9999-12-31 23:59:59.1")]
+    texts = ("2024-03-10 02:30:00.999999", "1969-12-31 23:59:59.5", "9999-12-31 23:59:59.1")
+    inputs = [ts(text) for text in texts]
 
     cut = evaluate(spark, "timestamp_ntz", inputs, times.whole_seconds("x"))
 
@@ -93,7 +94,8 @@ def test_unwrapping_knows_the_calendar(spark):
 
 def test_canonical_json_sorts_by_code_point_at_every_depth(spark):
     record = {"😀": 1, "～": [{"b": None, "a": True}], "￿1": "￿0", "Z": "O'Нил \\ \"", "n": 100}
-    spellings = [json.dumps(record), json.dumps(dict(reversed(record.items()))).replace("100", "1e2")]
+    backwards = json.dumps(dict(reversed(record.items())))
+    spellings = [json.dumps(record), backwards.replace("100", "1e2")]
 
     texts = evaluate(spark, "string", spellings, json_text.canonical_json(F.parse_json("x")))
 

@@ -24,7 +24,11 @@ from tests.messy import MessyBusiness
 @pytest.fixture
 def load(spark, landing, warehouse):
     """Lands what the test has added, and runs steps with all that they need."""
-    return lambda *steps: run(with_prerequisites(*steps), Extracts(spark, landing.land()), warehouse)
+
+    def land_and_run(*steps):
+        run(with_prerequisites(*steps), Extracts(spark, landing.land()), warehouse)
+
+    return land_and_run
 
 
 class LosesCursors(Warehouse):

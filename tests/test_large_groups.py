@@ -70,7 +70,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     rng = random.Random(4)
     nodes = rng.sample(range(10_000), 420)
     chain, star, pairs = nodes[:200], nodes[200:400], list(itertools.batched(nodes[400:], 2))
-    edges = [*itertools.pairwise(chain), *((leaf, star[0]) for leaf in star), *pairs, *pairs, (-1, -1)]
+    spokes = [(leaf, star[0]) for leaf in star]
+    edges = [*itertools.pairwise(chain), *spokes, *pairs, *pairs, (-1, -1)]
 
     members = defaultdict(set)
     for node, component in rows(connected_components(frame(spark, "a int, b int", edges))):
@@ -108,11 +109,13 @@ def test_crossed_effects_solve_the_ridge_equations(spark):
     table = [(rng.choice("aaaabc"), rng.choice("axy"), rng.gauss(0, 1)) for _ in range(150)]
     table += [("apart", "alone", 2.0)]
     levels = sorted({(factor, row[i]) for row in table for i, factor in enumerate(("c", "r"))})
-    design = np.array([[level in (("c", c), ("r", r)) for level in levels] for c, r, _ in table], float)
+    indicators = [[level in (("c", c), ("r", r)) for level in levels] for c, r, _ in table]
+    design = np.array(indicators, float)
     normal = design.T @ design + 5 * np.eye(len(levels))
     wanted = np.linalg.solve(normal, design.T @ [value for *_, value in table])
 
-    found = rows(crossed_effects(frame(spark, "c string, r string, y double", table), ("c", "r"), "y", 5))
+    observed = frame(spark, "c string, r string, y double", table)
+    found = rows(crossed_effects(observed, ("c", "r"), "y", penalty=5))
 
     assert [(factor, level) for factor, level, _ in found] == levels
     assert [effect for *_, effect in found] == pytest.approx(wanted, abs=1e-6)

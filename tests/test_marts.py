@@ -140,7 +140,8 @@ def test_a_january_run_pays_december_once(spark, landing, warehouse):
     for run_date in (date(2024, 1, 1), date(2024, 1, 31)):
         jobs.courier_payout_run(spark, sources, warehouse.path, run_date)
 
-    assert rows(warehouse.read(COURIER_PAYOUTS)) == [("c1", "Ada", 2023, 12, date(2024, 1, 10), 1, 200)]
+    payouts = rows(warehouse.read(COURIER_PAYOUTS))
+    assert payouts == [("c1", "Ada", 2023, 12, date(2024, 1, 10), 1, 200)]
 
 
 def test_restating_from_mid_month_keeps_closed_days_and_drops_emptied_ones(spark, warehouse):
@@ -152,7 +153,8 @@ def test_restating_from_mid_month_keeps_closed_days_and_drops_emptied_ones(spark
     publish(warehouse, DAILY_SETTLEMENT, mart(*[(day, 1) for day in days]))
     january = warehouse.listing(DAILY_SETTLEMENT)["202401"]
 
-    restate_from(warehouse, DAILY_SETTLEMENT, mart(*[(day, 2) for day in days[:3]]), date(2024, 2, 15))
+    fresh = mart(*[(day, 2) for day in days[:3]])
+    restate_from(warehouse, DAILY_SETTLEMENT, fresh, date(2024, 2, 15))
 
     restated = rows(warehouse.read(DAILY_SETTLEMENT), "settlement_date", "orders_total_sum")
     assert [total for _, total in restated] == [1, 1, 2]

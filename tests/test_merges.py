@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.times import OPEN_END
 from dishledger.operators import keys, merge, resolve, scd2
+from dishledger.operators.dedupe import first_per_key
 from tests.helpers import frame, rows, values
 
 ROW = "k string, v string, w string, seq int"
@@ -37,7 +38,8 @@ def test_upsert_tells_what_happened_to_each_key(spark):
 
 @pytest.mark.parametrize(("keep_newer", "winner"), [(False, "late"), (True, "stored")])
 def test_an_older_row_overwrites_unless_newer_rows_are_kept(spark, keep_newer, winner):
-    stored, batch = frame(spark, ROW, [("a", "stored", "", 9)]), frame(spark, ROW, [("a", "late", "", 1)])
+    stored = frame(spark, ROW, [("a", "stored", "", 9)])
+    batch = frame(spark, ROW, [("a", "late", "", 1)])
 
     merged = merge.upsert(stored, batch, ["k"], ["seq"], keep_newer=keep_newer)
 
@@ -48,15 +50,16 @@ def test_split_and_replayed_batches_merge_like_single_rows(spark):
     rng = random.Random(3)
     arrivals = [(rng.choice("abcdefgh"), f"v{n}", f"w{n}", n) for n in range(40)]
     partial, first = {}, {}
-    for key, v, w, seq in arrivals:
-        first.setdefault(key, (key, v, w, seq))
-        partial[key] = (key, v, first[key][2], seq)
+    for k, v, w, seq in arrivals:
+        first.setdefault(k, (k, v, w, seq))
+        partial[k] = (k, v, first[k][2], seq)
 
+    key = ["k"]
     upserted = inserted = frame(spark, ROW, [])
     for part in (arrivals[:5], arrivals[5:], arrivals[5:]):
         batch = frame(spark, ROW, rng.sample(part, len(part)))
-        upserted = merge.upsert(upserted, batch, ["k"], ["seq"], ["v", "seq"], True).drop("action")
-        inserted = merge.insert_absent(inserted, batch, ["k"], ["seq"])
+        upserted = merge.upsert(upserted, batch, key, ["seq"], ["v", "seq"], True).drop("action")
+        inserted = inserted.union(merge.unseen(inserted, first_per_key(batch, key, ["seq"]), key))
 
     assert rows(upserted) == sorted(partial.values())
     assert rows(inserted) == sorted(first.values())
@@ -96,7 +99,8 @@ def test_version_at_with_few_and_with_many_versions(spark, like_a_cluster, versi
     versions = scd2.build_versions(seen, "k", ["name"], ["seq"])
     asked = [("a", day(n)) for n in (-5, 0, 1, 2, 2, 2, 3, 40_000)] + [("unknown", day(1))]
 
-    tied = scd2.version_at(frame(spark, "k string, at timestamp_ntz", asked), versions, "k", "at", "v")
+    questions = frame(spark, "k string, at timestamp_ntz", asked)
+    tied = scd2.version_at(questions, versions, "k", "at", "v")
 
     last = day(2 * version_count - 2)
     assert [v for _, _, v in rows(tied)] == [day(0)] * 3 + [day(2)] * 4 + [last, None]
@@ -105,7 +109,8 @@ def test_version_at_with_few_and_with_many_versions(spark, like_a_cluster, versi
 def test_hash_keys_tell_similar_keys_apart(spark):
     similar = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", ""), ("a", "-")]
 
-    ids = frame(spark, "x string, y string", similar).selectExpr(f"hex({keys.hash_key('x', 'y')}) id")
+    pairs = frame(spark, "x string, y string", similar)
+    ids = pairs.selectExpr(f"hex({keys.hash_key('x', 'y')}) as id")
 
     assert len(set(values(ids, "id"))) == len(similar)
 

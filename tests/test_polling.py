@@ -68,13 +68,15 @@ def test_later_polls_read_only_the_look_back_and_feed_the_ledger(spark, landed,
     stamp = {"update_ts": exported_time("2024-01-20")}
     order = {"final_status": "CLOSED", "restaurant": {"id": oid("r")}, "user": {"id": oid("u")}}
     exports = {
-        "users": {"_id": oid("u"), "name": "U", "login": "u", "update_ts": exported_time("2023-01-01")},
+        "users": {"_id": oid("u"), "name": "U", "login": "u"}
+        | {"update_ts": exported_time("2023-01-01")},
         "restaurants": {"_id": oid("r"), "menu": []} | stamp,
         "orders": {"_id": oid("o"), "date": exported_time("2024-01-20")} | order | stamp,
     }
     for collection, document in exports.items():
         (tmp_path / collection).write_text(json.dumps(document) + "\n")
-    delivery = {"order_id": "o", "courier_id": "c", "delivery_ts": "2024-01-20 01:00:00.5", "sum": 1000}
+    delivery = {"order_id": "o", "courier_id": "c", "sum": 1000}
+    delivery["delivery_ts"] = "2024-01-20 01:00:00.5"
     old = delivery | {"delivery_id": "old", "order_ts": "2024-01-01 00:00:00", "rate": 5}
     new = delivery | {"delivery_id": "new", "order_ts": "2024-01-20 00:00:00", "rate": 5}
 

@@ -80,7 +80,8 @@ def test_joins_on_a_fleet_with_a_third_of_the_rows_are_split(derived, plan_of, s
         }
     )
 
-    for joined in (facts.look_up_deliveries(feed, orders, couriers), ledger.with_delivery_pay(deliveries)):
+    joins = facts.look_up_deliveries(feed, orders, couriers), ledger.with_delivery_pay(deliveries)
+    for joined in joins:
         assert re.search(r"Join\(skew=true\) \[courier_id", plan_of(joined))
 
 

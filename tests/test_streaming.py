@@ -22,7 +22,8 @@ def catch_up(spark, landing, warehouse):
 
     def resume(stream, target=warehouse):
         extracts = Extracts(spark, landing.land())
-        run([step for step in stream.prerequisites if not target.version(step.table)], extracts, target)
+        missing = [step for step in stream.prerequisites if not target.version(step.table)]
+        run(missing, extracts, target)
         stream.start(extracts, target).awaitTermination()
 
     return resume
@@ -35,7 +36,7 @@ class FailsOnTheLedger(Warehouse):
         return super().replace(table, rows, months)
 
 
-def test_a_batch_that_fails_between_facts_and_ledger_is_finished(spark, landing, warehouse, catch_up):
+def test_a_batch_that_fails_before_the_ledger_is_finished(spark, landing, warehouse, catch_up):
     landing.basics().courier("c2")
     landing.order("january", "2024-01-15")
     landing.order("february", "2024-02-15")
@@ -103,7 +104,8 @@ def test_repeats_land_once_however_far_apart(landing, warehouse, catch_up):
 
 def test_a_running_stream_keeps_the_newest_balance_and_rank(spark, landing, warehouse):
     landing.balance(1, 50, at="2024-02-01")
-    query = jobs.BONUS_ACCOUNTS.start(Extracts(spark, landing.land()), warehouse, "100 milliseconds")
+    extracts = Extracts(spark, landing.land())
+    query = jobs.BONUS_ACCOUNTS.start(extracts, warehouse, interval="100 milliseconds")
     try:
         query.processAllAvailable()
         landing.balance(1, 10, at="2024-01-01")

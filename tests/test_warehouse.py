@@ -73,6 +73,18 @@ def test_upsert_rewrites_only_the_months_that_hold_a_changed_key(spark, warehous
     assert warehouse.unlisted_folders(BILLS) == [f"{warehouse.path}/bills/{before['202402'][0]}"]
 
 
+def test_compacting_joins_up_a_months_folders_and_keeps_its_rows(spark, warehouse):
+    table = [("a", JAN, 1), ("b", FEB, 2), ("c", FEB, 3)]
+    for row in table:
+        warehouse.insert_absent(BILLS, bills(spark, row))
+
+    warehouse.compact(BILLS)
+
+    assert rows(warehouse.read(BILLS)) == table
+    assert warehouse.changed_months(BILLS, since=3) == {"202402"}
+    assert len(warehouse.listing(BILLS)["202402"]) == 1
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, warehouse):
     warehouse.replace(BILLS, bills(spark, ("a", JAN, 1)))
     reader = warehouse.read(BILLS)
