@@ -42,7 +42,7 @@ def _poll(spark: SparkSession, arguments: argparse.Namespace) -> None:
     systems = json.loads(Path(arguments.systems).read_text(encoding="utf-8"))
     bonus, orders, delivery = (systems.get(name) for name in ("bonus", "orders", "delivery"))
     now = arguments.now or datetime.now(UTC).replace(tzinfo=None)
-    Poll(Extracts(spark, arguments.sources), now).run(
+    Poll(Extracts(spark, arguments.sources), now, arguments.rescan).run(
         bonus and JdbcDatabase(**bonus),
         orders and JsonLinesExport(**orders),
         delivery and PagedService(HttpFetcher(**delivery), lanes=arguments.lanes),
@@ -103,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     poll.add_argument("--systems", required=True, help="a JSON file with the connections")
     poll.add_argument("--now", type=datetime.fromisoformat, help="the poll's time, in UTC")
     poll.add_argument("--lanes", type=int, default=8, help="parallel requests per paged list")
+    poll.add_argument("--rescan", action="store_true", help="read the lists from their start")
     poll.set_defaults(command=_poll)
 
     load = commands.add_parser("load", parents=[stored], help="bring the warehouse up to date")

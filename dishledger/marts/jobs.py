@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.times import instant
 from dishledger.loading import bring_up_to_date
-from dishledger.marts import ledger, settlement
-from dishledger.marts.refresh import LEDGER, SETTLEMENT, Mart, publish, restate_from
+from dishledger.marts import ledger
+from dishledger.marts.refresh import (
+    ITEMIZED_DELIVERIES,
+    ITEMIZED_SALES,
+    LEDGER,
+    SETTLEMENT,
+    STATEMENTS,
+    Mart,
+    publish,
+    restate_from,
+)
 from dishledger.marts.tables import (
     COURIER_LEDGER,
     COURIER_PAYOUTS,
     DAILY_SETTLEMENT,
     LEGACY_LEDGER,
-    MONTHLY_SETTLEMENT,
-    WIDE_DELIVERIES,
-    WIDE_SALES,
     held_back,
 )
 from dishledger.operators import checks, merge
@@ -42,7 +48,7 @@ from dishledger.storage.warehouse import Warehouse, label_of
 
 
 def _current(
-    mart: Mart, spark: SparkSession, sources: str, warehouse: str | None, strict: bool
+    mart: Mart, spark: SparkSession, sources: str, warehouse: str | None, strict: bool = False
 ) -> DataFrame:
     if warehouse is not None:
         return bring_up_to_date(spark, sources, warehouse, mart.step(strict)).read(mart.table)
@@ -72,7 +78,7 @@ def courier_ledger_as_coded(
 ) -> DataFrame:
     """The ledger as it was computed for past payments. It is upserted, so no row ever leaves."""
     deliveries, couriers = snowflake_tables(spark, sources, warehouse, *LEDGER.inputs)
-    rows = ledger.with_courier_name(ledger.legacy_monthly_pay(deliveries, couriers), couriers)
+    rows = LEDGER.named(ledger.legacy_monthly_pay(deliveries, couriers), couriers)
     screened = materialize(checks.screen(rows, LEGACY_LEDGER))
     store = Warehouse(spark, warehouse)
     side_by_side(
@@ -107,30 +113,21 @@ def restaurant_settlement_monthly(
     spark: SparkSession, sources: str, warehouse: str | None = None
 ) -> DataFrame:
     """Each restaurant's monthly statement: orders, bonuses, fee, amount owed and due date."""
-    inputs = snowflake_tables(spark, sources, warehouse, *SETTLEMENT.inputs)
-    store = Warehouse(spark, warehouse)
-    publish(store, MONTHLY_SETTLEMENT, settlement.monthly_statements(*inputs))
-    return store.read(MONTHLY_SETTLEMENT)
+    return _current(STATEMENTS, spark, sources, warehouse)
 
 
 def join_sales_snowflake(
     spark: SparkSession, sources: str, warehouse: str | None = None
 ) -> DataFrame:
     """The sales facts as one wide table, for analysts who don't want to join."""
-    inputs = snowflake_tables(spark, sources, warehouse, *SETTLEMENT.inputs, DIM_PRODUCTS)
-    store = Warehouse(spark, warehouse)
-    store.replace(WIDE_SALES, settlement.itemize(*inputs))
-    return store.read(WIDE_SALES)
+    return _current(ITEMIZED_SALES, spark, sources, warehouse).drop("restaurant_active_from")
 
 
 def join_delivery_snowflake(
     spark: SparkSession, sources: str, warehouse: str | None = None
 ) -> DataFrame:
     """The ledger item by item: every delivery with the pay that it earns."""
-    inputs = snowflake_tables(spark, sources, warehouse, *LEDGER.inputs)
-    store = Warehouse(spark, warehouse)
-    store.replace(WIDE_DELIVERIES, ledger.itemize(*inputs))
-    return store.read(WIDE_DELIVERIES)
+    return _current(ITEMIZED_DELIVERIES, spark, sources, warehouse).drop("courier_active_from")
 
 
 def mart_refresh(
@@ -158,9 +155,9 @@ def mart_refresh(
         lambda: materialize(LEDGER.compute(*now.get(*LEDGER.inputs))),
     )
     fresh = fresh.where(checks.is_valid(COURIER_LEDGER))
-    actions = merge.upsert(store.read(COURIER_LEDGER), fresh, COURIER_LEDGER.key)
-    store.upsert(COURIER_LEDGER, fresh)
-    return actions.replace("kept", "stale", "action")
+    merged = materialize(merge.upsert(store.read(COURIER_LEDGER), fresh, COURIER_LEDGER.key))
+    store.upsert(COURIER_LEDGER, merged.where("action in ('inserted', 'updated')"))
+    return merged.replace("kept", "stale", "action")
 
 
 def settlement_period_replace(

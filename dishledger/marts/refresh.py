@@ -1,22 +1,37 @@
-"""Publishing marts, and keeping the two stored marts current month by month."""
+"""Publishing marts, and keeping them current month by month."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.loading import Load, Refresh
 from dishledger.marts import ledger, settlement
-from dishledger.marts.tables import COURIER_LEDGER, DAILY_SETTLEMENT, held_back
-from dishledger.operators import checks
+from dishledger.marts.tables import (
+    COURIER_LEDGER,
+    DAILY_SETTLEMENT,
+    MONTHLY_SETTLEMENT,
+    WIDE_DELIVERIES,
+    WIDE_SALES,
+    held_back,
+)
+from dishledger.operators import checks, merge
 from dishledger.session import side_by_side
 from dishledger.snowflake import loads
-from dishledger.snowflake.tables import DIM_COURIERS, DIM_ORDERS, DIM_RESTAURANTS
-from dishledger.snowflake.upkeep import follow_redated_orders
+from dishledger.snowflake.dimensions import with_current_name, with_version_name
+from dishledger.snowflake.tables import (
+    COURIER_NAMES,
+    DIM_ORDERS,
+    DIM_PRODUCTS,
+    RESTAURANT_NAMES,
+    NameHistory,
+)
+from dishledger.snowflake.upkeep import follow_redated_orders, renamed_since
 from dishledger.storage.scratch import materialize
 from dishledger.storage.warehouse import Warehouse, label_of, months_of
 from dishledger.table import Table
@@ -34,6 +49,9 @@ def publish(
     Rows that fail the mart's checks are held back in its quarantine. With ``strict`` they raise
     ``ValidationError`` instead, before anything is written.
     """
+    if not mart.rules:
+        warehouse.replace(mart, rows, months)
+        return
     screened = materialize(checks.screen(checks.conform(rows, mart), mart))
     if strict:
         checks.require_valid(screened, mart)
@@ -64,64 +82,65 @@ def restate_from(warehouse: Warehouse, mart: Table, fresh: DataFrame, first_open
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart that is computed per order month.
+    """A table in which each order month depends on that month's facts alone.
 
     Attributes:
         facts: the load of its fact table.
-        dimensions: further inputs of ``figures``. Like the facts, they are kept by order month.
+        dimensions: further inputs of ``figures``. Each is kept by order month, or is insert-only.
         figures: computes the mart's rows, except for the payee's name.
-        payees: the dimension from which ``name`` adds that name.
+        payees: the name history from which ``naming`` adds that name.
     """
 
     table: Table
     facts: Load
     dimensions: tuple[Table, ...]
     figures: Callable[..., DataFrame]
-    payees: Table
-    payee_name: str
-    name: Callable[[DataFrame, DataFrame], DataFrame]
+    payees: NameHistory
+    naming: Callable[[DataFrame, DataFrame, NameHistory], DataFrame]
 
     @property
     def inputs(self) -> tuple[Table, ...]:
         """The tables that ``compute`` takes, in order."""
-        return (self.facts.table, *self.dimensions, self.payees)
+        return (self.facts.table, *self.dimensions, self.payees.versions)
 
     def compute(self, *inputs: DataFrame) -> DataFrame:
         """All rows of the mart, whether or not they pass its checks."""
-        *monthly, payees = inputs
-        return checks.conform(self.name(self.figures(*monthly), payees), self.table)
+        *measured, versions = inputs
+        return self.named(self.figures(*measured), versions)
 
-    def refresh(self, warehouse: Warehouse, strict: bool = False) -> None:
-        """Restate the months in which an input changed since the last refresh."""
-        follow_redated_orders(warehouse, self.facts.table)
-        seen = warehouse.cursor(self.table.name, {})
-        versions = {table.name: warehouse.version(table) for table in self.inputs}
-        if versions == seen:
-            return
-        monthly = self.inputs[:-1]
-        months = set().union(*(warehouse.changed_months(t, seen.get(t.name, 0)) for t in monthly))
-        figures = self.figures(*[warehouse.read(table, months) for table in monthly])
-        payees = warehouse.read(self.payees)
-        if seen and seen[self.payees.name] != versions[self.payees.name]:
-            # A rename changes no figure, so those months are renamed without reading their facts.
-            renamed = self._months_with_old_names(warehouse, payees) - months
-            stored = published_rows(warehouse, self.table, renamed)
-            figures, months = figures.unionByName(stored.drop(self.payee_name)), months | renamed
-        if months:
-            publish(warehouse, self.table, self.name(figures, payees), months, strict)
-        warehouse.save_cursor(self.table.name, versions)
+    def named(self, figures: DataFrame, versions: DataFrame) -> DataFrame:
+        return checks.conform(self.naming(figures, versions, self.payees), self.table)
 
     def step(self, strict: bool = False) -> Refresh:
-        def store(warehouse: Warehouse) -> None:
-            self.refresh(warehouse, strict)
+        refresh = partial(self.refresh, strict=strict)
+        return Refresh(self.table.name, self.table, refresh, needs=(self.facts,))
 
-        return Refresh(self.table.name, self.table, store, needs=(self.facts,))
-
-    def _months_with_old_names(self, warehouse: Warehouse, payees: DataFrame) -> set[str]:
-        published = published_rows(warehouse, self.table)
-        stored = published.withColumnRenamed(self.payee_name, "old_name")
-        outdated = self.name(stored, payees).where(f"not old_name <=> {self.payee_name}")
-        return months_of(self.table, outdated)
+    def refresh(self, warehouse: Warehouse, strict: bool = False) -> None:
+        """Restate the months in which an input changed since the last refresh."""
+        follow_redated_orders(warehouse, self.facts.table)
+        now = {table.name: warehouse.version(table) for table in self.inputs}
+        seen = warehouse.cursor(self.table.name, dict.fromkeys(now, 0))
+        *measured, payees = self.inputs
+        changes = [warehouse.changed_months(t, seen[t.name]) for t in measured if t.month_of]
+        changed = set().union(*changes)
+        # A rename changes no figure, so these months are renamed without reading their facts.
+        renamed = self._months_with_old_names(warehouse, seen[payees.name]) - changed
+        if changed or renamed:
+            inputs = [warehouse.read(t, changed if t.month_of else None) for t in measured]
+            kept = published_rows(warehouse, self.table, renamed).drop(self.payees.name)
+            figures = self.figures(*inputs).select(*kept.columns).union(kept)
+            rows = self.named(figures, warehouse.read(payees))
+            publish(warehouse, self.table, rows, changed | renamed, strict)
+        warehouse.save_cursor(self.table.name, now)
+
+    def _months_with_old_names(self, warehouse: Warehouse, seen: int) -> set[str]:
+        renamed = renamed_since(warehouse, self.payees, seen)
+        if renamed is None:
+            return set()
+        theirs = merge.matching(published_rows(warehouse, self.table), renamed, [self.payees.key])
+        theirs = theirs.withColumnRenamed(self.payees.name, "old_name")
+        compared = self.naming(theirs, warehouse.read(self.payees.versions), self.payees)
+        return months_of(self.table, compared.where(f"not old_name <=> {self.payees.name}"))
 
 
 LEDGER = Mart(
@@ -129,9 +148,8 @@ LEDGER = Mart(
     facts=loads.DELIVERIES,
     dimensions=(),
     figures=ledger.monthly_pay,
-    payees=DIM_COURIERS,
-    payee_name="courier_name",
-    name=ledger.with_courier_name,
+    payees=COURIER_NAMES,
+    naming=with_current_name,
 )
 
 SETTLEMENT = Mart(
@@ -139,7 +157,18 @@ SETTLEMENT = Mart(
     facts=loads.SALES,
     dimensions=(DIM_ORDERS,),
     figures=settlement.daily_pay,
-    payees=DIM_RESTAURANTS,
-    payee_name="restaurant_name",
-    name=settlement.with_version_name,
+    payees=RESTAURANT_NAMES,
+    naming=with_version_name,
+)
+
+STATEMENTS = replace(
+    SETTLEMENT, table=MONTHLY_SETTLEMENT, figures=settlement.monthly_pay, naming=with_current_name
+)
+
+ITEMIZED_SALES = replace(
+    SETTLEMENT, table=WIDE_SALES, dimensions=(DIM_ORDERS, DIM_PRODUCTS), figures=settlement.itemize
+)
+
+ITEMIZED_DELIVERIES = replace(
+    LEDGER, table=WIDE_DELIVERIES, figures=ledger.with_delivery_pay, naming=with_version_name
 )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.money import payable, platform_fee
 from dishledger.functions.times import day_of, nth_working_day
-from dishledger.operators import scd2
 from dishledger.sources.documents import CLOSED
 
 # A month's statement is paid by this working day of the next month.
@@ -44,29 +43,18 @@ def daily_pay(sales: DataFrame, orders: DataFrame) -> DataFrame:
     return _settle(closed_sales(sales, orders), grain, F.sum("count"))
 
 
-def with_version_name(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Add the name of the restaurant version that each row is tied to, even a closed one."""
-    names = restaurants.withColumnRenamed("active_from", "restaurant_active_from")
-    return rows.join(names.select(*_VERSION, "restaurant_name"), _VERSION, "left")
-
-
-def monthly_statements(sales: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def monthly_pay(sales: DataFrame, orders: DataFrame) -> DataFrame:
     """Pay per restaurant and month, across renames, with the day it is due."""
     year = F.year("order_ts").alias("settlement_year")
     month = F.month("order_ts").alias("settlement_month")
     grain = ["restaurant_id", year, month]
     settled = _settle(closed_sales(sales, orders), grain, F.count_distinct("order_key"))
     next_month = F.expr("add_months(make_date(settlement_year, settlement_month, 1), 1)")
-    names = scd2.current(restaurants).select("restaurant_id", "restaurant_name")
-    return settled.join(names, "restaurant_id", "left").withColumn(
-        "pay_by", nth_working_day(next_month, PAY_BY_WORKING_DAY)
-    )
+    return settled.withColumn("pay_by", nth_working_day(next_month, PAY_BY_WORKING_DAY))
 
 
-def itemize(
-    sales: DataFrame, orders: DataFrame, restaurants: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Every sales fact with its order, date, restaurant version and product."""
-    named = with_version_name(sales_with_orders(sales, orders), restaurants)
-    wide = named.join(products.select("product_id", "product_name"), "product_id")
+def itemize(sales: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sales fact with its order, date and product."""
+    names = products.select("product_id", "product_name")
+    wide = sales_with_orders(sales, orders).join(names, "product_id")
     return wide.withColumn("order_date", day_of("order_ts"))

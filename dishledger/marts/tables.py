@@ -90,6 +90,7 @@ MONTHLY_SETTLEMENT = Table(
         "pay_by": "date",
     },
     key=("restaurant_id", "settlement_year", "settlement_month"),
+    rules=not_negative(*_RESTAURANT_SALES),
     month_of=_SETTLEMENT_MONTH,
 )
 
@@ -108,6 +109,7 @@ WIDE_SALES = Table(
         "total_sum": AMOUNT,
         "bonus_payment": AMOUNT,
         "bonus_grant": AMOUNT,
+        "restaurant_active_from": "timestamp_ntz",
     },
     key=("order_key", "product_id"),
     month_of="order_date",
@@ -127,6 +129,7 @@ WIDE_DELIVERIES = Table(
         "tip_sum": FEED_AMOUNT,
         "pay_share": "decimal(3,2)",
         "delivery_pay": "decimal(18,7)",
+        "courier_active_from": "timestamp_ntz",
     },
     key=("delivery_id",),
     month_of="order_ts",

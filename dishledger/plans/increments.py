@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dishledger.functions.times import day_of, instant
 from dishledger.loading import run, typed_intake
 from dishledger.operators import merge, scd2
+from dishledger.operators.dedupe import last_per_key
 from dishledger.operators.frames import union_all
 from dishledger.operators.keys import next_ids
 from dishledger.snowflake import dimensions, loads
@@ -24,6 +25,7 @@ from dishledger.snowflake.tables import COURIER_NAMES, DIM_COURIERS, DIM_USERS
 from dishledger.sources import deliveries
 from dishledger.sources.extracts import COURIER_PAGES, FEED_DELIVERIES, LOGS, USER_DOCS, Extracts
 from dishledger.sources.outbox import BEFORE_ALL
+from dishledger.storage.scratch import materialize
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
 
@@ -67,10 +69,11 @@ def merge_upsert(
     intake = typed_intake(LATEST_DELIVERIES.name, keyed_rows)
     feed = intake.take(Extracts(spark, sources).read(FEED_DELIVERIES), store).accepted
     earlier, later = _split(feed, "fetched_at", split_at)
-    store.upsert(LATEST_DELIVERIES, earlier, order_by=["seq"])
-    before = store.read(LATEST_DELIVERIES)
-    store.upsert(LATEST_DELIVERIES, later, order_by=["seq"])
-    return merge.upsert(before, later, LATEST_DELIVERIES.key, order_by=["seq"]).drop("seq")
+    store.replace(LATEST_DELIVERIES, last_per_key(earlier, LATEST_DELIVERIES.key, ["seq"]))
+    stored = store.read(LATEST_DELIVERIES)
+    merged = materialize(merge.upsert(stored, later, LATEST_DELIVERIES.key, order_by=["seq"]))
+    store.replace(LATEST_DELIVERIES, merged)
+    return merged.drop("seq")
 
 
 def merge_scd2(

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.json_text import parse_as
+from dishledger.functions.json_text import parse_as, record_json
 from dishledger.functions.times import instant
+from dishledger.operators import merge
 from dishledger.operators.checks import conform
 from dishledger.operators.decode import decode
+from dishledger.operators.dedupe import last_per_key
 from dishledger.operators.ordered import number_rows
 from dishledger.polling.connectors import Database, DocumentStore
 from dishledger.polling.paged_service import PagedService, Query
@@ -44,12 +46,14 @@ DELIVERIES_ENDPOINT = "deliveries"
 class Poll:
     """Lands what the source systems hold at ``now``, which becomes the rows' ``fetched_at``.
 
-    A source's first poll reads its whole history. Later ones read past the last id, or re-read
-    the source's look-back to catch late changes.
+    A source's first poll reads its whole history. Later ones go on from the last id or offset, or
+    re-read the source's look-back and land what has changed. Only a list that is read from its
+    start shows renames, so ask for a ``rescan`` now and then.
     """
 
     landing: Extracts
     now: datetime
+    rescan: bool = False
 
     def run(
         self,
@@ -84,12 +88,15 @@ class Poll:
         if last is not None:
             # Documents without a readable time are landed too, so that they reach the quarantine.
             too_old = F.col("update_ts") <= instant(self.now - documents.LOOK_BACK)
-            dated = dated.where(~too_old.eqNullSafe(True))
+            landed = decode(self._recent(source, documents.LOOK_BACK), "doc", documents.ENVELOPE)
+            dated = _changes(dated.where(~too_old.eqNullSafe(True)), landed, "_id", F.col("doc"))
         self._land(source, _with_seq(dated, ["update_ts", "_id"], last))
 
-    def paged_list(self, service: PagedService, source: Source, start_offset: int = 0) -> None:
-        """Scan a list. Only a scan from offset 0 shows renames; a later start finds newcomers."""
-        last = self._last_position(source)
+    def paged_list(self, service: PagedService, source: Source) -> None:
+        last, start_offset = self._last_position(source), 0
+        if last is not None and not self.rescan:
+            end_page = self.landing.scan(source).where(F.col("seq") == last)
+            start_offset = end_page.first().page_offset
         query = {"sort_field": "_id", "sort_direction": "asc"}
         responses = self._scan(service, LIST_ENDPOINTS[source], query, start_offset)
         numbered = _with_seq(responses, ["page_offset", "attempt"], last)
@@ -112,6 +119,9 @@ class Poll:
                 for name, field in fields.items()
             }
         )
+        if last is not None:
+            landed = self._recent(source, deliveries.LOOK_BACK + timedelta(days=1))
+            typed = _changes(typed, landed, "delivery_id", record_json(*fields))
         self._land(source, _with_seq(typed.drop("record"), ["page_offset", "place"], last))
 
     def _scan(
@@ -132,6 +142,9 @@ class Poll:
             return None
         return self.landing.scan(source).agg(F.max(source.cursor_column)).first()[0]
 
+    def _recent(self, source: Source, span: timedelta) -> DataFrame:
+        return self.landing.scan(source).where(F.col("fetched_at") >= instant(self.now - span))
+
     def _land(self, source: Source, rows: DataFrame) -> None:
         """Add the rows to the source's extract, unless an earlier try of this poll has."""
         folder, name = self._folder(source), f"poll={self.now:%Y%m%dT%H%M%S}"
@@ -144,5 +157,12 @@ class Poll:
         folder.publish(draft, name)
 
 
+def _changes(fresh: DataFrame, landed: DataFrame, key: str, content: Column) -> DataFrame:
+    """Drop the rows whose ``content`` only repeats the last landed row of their key."""
+    digest = F.sha2(content, 256).alias("_digest")
+    known = landed.select(F.coalesce(key, digest).alias(key), "seq", digest)
+    return merge.unseen(last_per_key(known, [key], ["seq"]), fresh.select("*", digest), ["_digest"])
+
+
 def _with_seq(rows: DataFrame, order_by: list[str], last: int | None) -> DataFrame:
     return number_rows(rows, "seq", order_by, first=(last or 0) + 1)

@@ -19,6 +19,7 @@ ACCOUNTING_DELIVERIES = Table(
         "courier_key": "bigint",
     },
     key=("seq",),
+    optional=("delivery_id", "order_ts", "rate", "order_sum", "tip_sum", "courier_key"),
     defaults={"order_sum": 0, "tip_sum": 0, "order_processing_fee": 0},
 )
 

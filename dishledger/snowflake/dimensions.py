@@ -44,6 +44,18 @@ def tie_to_version(rows: DataFrame, versions: DataFrame, history: NameHistory) -
     return scd2.version_at(untied, versions, history.key, "fetched_at", history.version_start)
 
 
+def with_current_name(rows: DataFrame, versions: DataFrame, history: NameHistory) -> DataFrame:
+    """Add each key's name of today, so that a rename splits nothing."""
+    return rows.join(scd2.current(versions).select(history.key, history.name), history.key, "left")
+
+
+def with_version_name(rows: DataFrame, versions: DataFrame, history: NameHistory) -> DataFrame:
+    """Add the name of the version that each row is tied to, even a closed one."""
+    version = [history.key, history.version_start]
+    names = versions.withColumnRenamed("active_from", history.version_start)
+    return rows.join(names.select(*version, history.name), version, "left")
+
+
 def timestamps(rows: DataFrame, column: str) -> DataFrame:
     """The distinct seconds of ``column`` in the years that the time dimension covers."""
     seconds = rows.where(in_calendar(column).condition).select(whole_seconds(column).alias("ts"))

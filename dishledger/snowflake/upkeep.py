@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.operators import merge
@@ -23,12 +24,11 @@ def _follow(
 ) -> None:
     """Call ``catch_up`` with the version of ``parent`` that ``table`` last agreed with."""
     workflow = f"{table.name}_follows_{parent.name}"
-    seen, current = warehouse.cursor(workflow, 0), warehouse.version(parent)
-    if seen == current:
-        return
-    if not warehouse.is_empty(table):
-        catch_up(seen)
-    warehouse.save_cursor(workflow, current)
+    with warehouse.lock(table):
+        seen, current = warehouse.cursor(workflow, 0), warehouse.version(parent)
+        if seen != current and not warehouse.is_empty(table):
+            catch_up(seen)
+        warehouse.save_cursor(workflow, current)
 
 
 def follow_redated_orders(warehouse: Warehouse, facts: Table) -> None:
@@ -43,20 +43,28 @@ def follow_redated_orders(warehouse: Warehouse, facts: Table) -> None:
     _follow(warehouse, facts, DIM_ORDERS, catch_up)
 
 
+def renamed_since(warehouse: Warehouse, history: NameHistory, version: int) -> DataFrame | None:
+    """The keys that the dimension had in ``version`` and whose history differs now, if any."""
+    if version in (0, warehouse.version(history.versions)):
+        return None
+    columns = [*history.versions.key, history.name]
+    now = warehouse.read(history.versions).select(*columns)
+    before = warehouse.read(history.versions, version=version).select(*columns)
+    differing = now.union(before).groupBy(*columns).count().where("count = 1").select(history.key)
+    keys, key_count = materialize_counting(merge.matching(differing, before, [history.key]))
+    return keys if key_count else None
+
+
 def follow_late_versions(warehouse: Warehouse, table: Table, history: NameHistory) -> None:
     """Re-tie rows whose restaurant or courier turns out to have been renamed before they came."""
 
     def catch_up(seen: int) -> None:
-        versions = warehouse.read(history.versions)
-        now = versions.select(*history.versions.key)
-        before = warehouse.read(history.versions, version=seen).select(*history.versions.key)
-        differing = now.union(before).groupBy(*history.versions.key).count().where("count = 1")
-        changed, key_count = materialize_counting(merge.matching(differing, before, [history.key]))
-        if key_count == 0:
+        renamed = renamed_since(warehouse, history, seen)
+        if renamed is None:
             return
-        affected = merge.matching(warehouse.read(table), changed, [history.key])
+        affected = merge.matching(warehouse.read(table), renamed, [history.key])
         affected = affected.withColumn("tied_to", F.col(history.version_start))
-        retied = tie_to_version(affected, versions, history)
+        retied = tie_to_version(affected, warehouse.read(history.versions), history)
         warehouse.upsert(table, retied.where(F.col("tied_to") != F.col(history.version_start)))
 
     _follow(warehouse, table, history.versions, catch_up)

@@ -110,9 +110,13 @@ class Warehouse:
             return checks.conform(self.spark.range(0).select(), table).limit(0)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def lock(self, table: Table) -> threading.RLock:
+        """Loads that run side by side take turns on a table they both write."""
+        return self._locks.setdefault(table.name, threading.RLock())
+
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
-        with self._lock(table):
+        with self.lock(table):
             if self.version(table) == 0:
                 self._publish(table, {}, 1)
 
@@ -121,7 +125,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> None:
         """Drop the given months, or all, and add ``rows``, in one step."""
-        with self._lock(table):
+        with self.lock(table):
             version = self.version(table)
             before = self.listing(table, version)
             written = self._write(table, rows)
@@ -134,7 +138,7 @@ class Warehouse:
     def insert_absent(self, table: Table, batch: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Add the first row of each unseen key. Known keys never change; nothing is rewritten."""
         rows = first_per_key(batch, table.key, order_by)
-        with self._lock(table):
+        with self.lock(table):
             if not self.is_empty(table):
                 rows, in_key_range = _pinned(rows, table)
                 if in_key_range is None:
@@ -157,7 +161,7 @@ class Warehouse:
         searching the table for its keys.
         """
         batch = checks.conform(batch, table).drop(*table.generated)
-        with self._lock(table):
+        with self.lock(table):
             touched: set[str] = set()
             if not self.is_empty(table):
                 batch, in_key_range = _pinned(batch, table)
@@ -171,7 +175,7 @@ class Warehouse:
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
         """Rewrite the months that appends have spread over more than ``max_folders`` folders."""
-        with self._lock(table):
+        with self.lock(table):
             listing = self.listing(table)
             if scattered := [month for month in listing if len(listing[month]) > max_folders]:
                 self.replace(table, self.read(table, scattered), scattered)
@@ -227,10 +231,6 @@ class Warehouse:
         name = self._folder.last_name(f"{parent}/*.json")
         return int(name.removesuffix(".json")) if name else 0
 
-    def _lock(self, table: Table) -> threading.RLock:
-        """Loads that run side by side take turns on a table they both write."""
-        return self._locks.setdefault(table.name, threading.RLock())
-
 
 def _pinned(batch: DataFrame, table: Table) -> tuple[DataFrame, Column | None]:
     """Write a batch once, and give the range of its leading key column; None if it is empty.

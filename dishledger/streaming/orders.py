@@ -1,7 +1,8 @@
 """The order load for streams.
 
 A batch load holds its cursor in front of the first order that can't load and reads on from there
-next time. A stream can't go back, so it stores the waiting orders instead.
+next time. A stream can't go back, so it stores the waiting orders instead. Order documents must
+reach it in batches of rising ``seq``, as polls land them; users may come at any pace.
 """
 
 from __future__ import annotations

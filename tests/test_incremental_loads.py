@@ -8,7 +8,13 @@ from datetime import date, timedelta
 import pytest
 
 from dishledger.loading import run, with_prerequisites
-from dishledger.marts.refresh import LEDGER, SETTLEMENT
+from dishledger.marts.refresh import (
+    ITEMIZED_DELIVERIES,
+    ITEMIZED_SALES,
+    LEDGER,
+    SETTLEMENT,
+    STATEMENTS,
+)
 from dishledger.plans.full_load import ALL_STEPS, PLANS, TABLES
 from dishledger.snowflake import loads, tables
 from dishledger.sources.extracts import Extracts
@@ -43,18 +49,26 @@ class LosesCursors(Warehouse):
 def test_any_series_of_runs_ends_like_one_full_load(spark, landing, warehouse):
     business = MessyBusiness(landing, seed=2)
     audited = Warehouse(spark, warehouse.path, audit=True)
-    run(ALL_STEPS, Extracts(spark, business.trade(volume=2)), warehouse)
+    extras = {
+        "restaurant_settlement_monthly": STATEMENTS.step(),
+        "join_sales_snowflake": ITEMIZED_SALES.step(),
+        "join_delivery_snowflake": ITEMIZED_DELIVERIES.step(),
+    }
+    everything = [*ALL_STEPS, *extras.values()]
+    run(everything, Extracts(spark, business.trade(volume=2)), warehouse)
 
     with pytest.raises(ConnectionError):
         run(ALL_STEPS, Extracts(spark, business.trade()), LosesCursors(spark, warehouse.path))
     extracts = Extracts(spark, business.close())
     run(PLANS["delivery_snowflake"], extracts, warehouse)
-    run(ALL_STEPS, extracts, audited)
+    run(everything, extracts, audited)
 
     for table in TABLES:
         assert_matches_sql(warehouse.read(table), table.name, extracts.path)
+    for statement, step in extras.items():
+        assert_matches_sql(warehouse.read(step.table), statement, extracts.path)
     settled = files_under(warehouse.path)
-    run(ALL_STEPS, extracts, warehouse)
+    run(everything, extracts, warehouse)
     assert files_under(warehouse.path) == settled
 
 
@@ -134,6 +148,21 @@ def test_a_redated_order_restates_its_two_months_and_no_other(spark, landing, wa
     assert [warehouse.listing(mart.table)["202312"] for mart in marts] == december
 
 
+def test_a_rename_alone_reaches_old_months_of_the_ledger(landing, warehouse, load):
+    landing.basics().courier("c2", "Bo")
+    for courier, day in (("c1", "2023-12-15"), ("c2", "2024-01-15")):
+        landing.order(day, day)
+        landing.delivery(day, day, courier)
+    load(LEDGER.step())
+
+    landing.courier("c1", "Ada Lane", at="2024-06-01")
+    load(LEDGER.step())
+
+    assert values(warehouse.read(LEDGER.table), "courier_name") == ["Ada Lane", "Bo"]
+    assert warehouse.changed_months(LEDGER.table, since=1) == {"202312"}
+    assert warehouse.version(tables.FACT_DELIVERIES) == 1
+
+
 def test_events_land_once_even_if_the_cursor_is_wound_back(spark, landing, warehouse):
     for event_id in (5, 5, 0, -1):
         landing.event("promo", "not json", "2024-02-01", event_id)

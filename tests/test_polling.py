@@ -64,34 +64,51 @@ def test_a_page_that_stays_unreadable_lands_nothing(landed):
     assert landed.scan(extracts.COURIER_PAGES).isEmpty()
 
 
-def test_later_polls_read_only_the_look_back_and_feed_the_ledger(spark, landed, tmp_path):
-    stamp = {"update_ts": exported_time("2024-01-20")}
+def test_a_list_resumes_at_its_end_until_a_rescan_shows_the_rename(spark, landed):
+    couriers = [{"_id": "c1", "name": "Ada"}]
+    renamed = [{"_id": "c1", "name": "Ada Lane"}, {"_id": "c2", "name": "Bo"}]
+
+    for day, listed, rescan in ((1, couriers, False), (2, renamed, False), (3, renamed, True)):
+        poll = Poll(landed, ts(f"2024-01-0{day}"), rescan)
+        poll.paged_list(service({"couriers": listed}), extracts.COURIER_PAGES)
+
+    read = rows(src_paged_feed(spark, landed.path), "seq", "name")
+    assert [name for _, name in read] == ["Ada", "Bo", "Ada Lane", "Bo"]
+
+
+def test_later_polls_land_the_look_backs_changes_and_feed_the_ledger(spark, landed, tmp_path):
+    recent, long_ago = ({"update_ts": exported_time(day)} for day in ("2024-01-20", "2023-01-01"))
     order = {"final_status": "CLOSED", "restaurant": {"id": oid("r")}, "user": {"id": oid("u")}}
-    exports = {
-        "users": {"_id": oid("u"), "name": "U", "login": "u"}
-        | {"update_ts": exported_time("2023-01-01")},
-        "restaurants": {"_id": oid("r"), "menu": []} | stamp,
-        "orders": {"_id": oid("o"), "date": exported_time("2024-01-20")} | order | stamp,
-    }
-    for collection, document in exports.items():
-        (tmp_path / collection).write_text(json.dumps(document) + "\n")
-    delivery = {"order_id": "o", "courier_id": "c", "sum": 1000}
-    delivery["delivery_ts"] = "2024-01-20 01:00:00.5"
-    old = delivery | {"delivery_id": "old", "order_ts": "2024-01-01 00:00:00", "rate": 5}
-    new = delivery | {"delivery_id": "new", "order_ts": "2024-01-20 00:00:00", "rate": 5}
-
-    for now, tip in (("2024-01-21", 0), ("2024-01-22", 100), ("2024-01-22", 100)):
+    order |= {"_id": oid("o"), "date": exported_time("2024-01-20")}
+
+    def delivery(name: str, day: str, tip: int) -> dict:
+        ids = {"delivery_id": name, "order_id": "o", "courier_id": "c"}
+        times = {"order_ts": f"{day} 00:00:00", "delivery_ts": f"{day} 01:00:00.5"}
+        return ids | times | {"rate": 5, "sum": 1000, "tip_sum": tip}
+
+    for now, change in (("2024-01-21", 0), ("2024-01-22", 100), ("2024-01-22", 100)):
+        exports = {
+            "users": {"_id": oid("u"), "name": "U", "login": "u", "note": change} | long_ago,
+            "restaurants": {"_id": oid("r"), "menu": []} | recent,
+            "orders": order | {"note": change} | recent,
+        }
+        for collection, document in exports.items():
+            (tmp_path / collection).write_text(json.dumps(document) + "\n")
         lists = {
             "couriers": [{"_id": "c", "name": "Ada"}],
             "restaurants": [{"_id": "r", "name": "Bistro"}],
-            "deliveries": [old | {"tip_sum": tip}, new | {"tip_sum": tip}],
+            "deliveries": [
+                delivery("old", "2024-01-01", tip=change),
+                delivery("same", "2024-01-19", tip=0),
+                delivery("new", "2024-01-20", tip=change),
+            ],
         }
         Poll(landed, ts(now)).run(orders=JsonLinesExport(str(tmp_path)), delivery=service(lists))
 
     feed = landed.scan(extracts.FEED_DELIVERIES)
-    assert rows(feed, "seq", "delivery_id") == [(1, "old"), (2, "new"), (3, "new")]
-    assert [landed.scan(source).count() for source in extracts.COLLECTIONS] == [1, 2, 2]
-    assert values(courier_ledger(spark, landed.path), "courier_reward_sum") == [2 * 200 + 95]
+    assert rows(feed, "seq", "delivery_id") == [(1, "old"), (2, "same"), (3, "new"), (4, "new")]
+    assert [landed.scan(source).count() for source in extracts.COLLECTIONS] == [1, 1, 2]
+    assert values(courier_ledger(spark, landed.path), "courier_reward_sum") == [3 * 200 + 95]
 
 
 def test_the_outbox_is_read_in_ranges_past_the_last_landed_id(spark, landed):
