@@ -81,10 +81,16 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _options_of(job: Job) -> dict[str, dict]:
-    """The ``argparse`` settings for each of a job's optional parameters."""
+    """The ``argparse`` settings for each of a job's optional parameters.
+
+    Dates are always required here, so that nobody pays or closes a period by default.
+    """
     options = {}
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        if parser := _PARSERS.get(parameter.annotation.removesuffix(" | None")):
+        parser = _PARSERS.get(parameter.annotation.removesuffix(" | None"))
+        if parser and isinstance(parameter.default, date):
+            options[parameter.name] = {**parser, "required": True}
+        elif parser:
             shown = None if parameter.default is None else "default: %(default)s"
             options[parameter.name] = {**parser, "default": parameter.default, "help": shown}
     return options

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import object_fields
 from dishledger.functions.kinds import INT, Payload, all_fields, object_shape
-from dishledger.operators.checks import REASONS
+from dishledger.operators.checks import REASONS, reject_where
 from dishledger.operators.frames import evaluate_once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -91,4 +91,6 @@ def screen_payloads(rows: DataFrame, text: str, payload: Payload) -> DataFrame:
     usable = is_well_formed(payload)
     decoded = _decode(rows, text, payload).withColumn("_sent", F.when(~usable, object_fields(text)))
     reasons = F.when(usable, F.array()).otherwise(diagnosis).alias(REASONS)
-    return evaluate_once(decoded, reasons).drop("_framed", "_sent")
+    screened = evaluate_once(decoded, reasons).drop("_framed", "_sent")
+    # Should the two readings ever disagree, the row is quarantined rather than failing a load.
+    return reject_where(screened, ~usable, "$: invalid")

@@ -33,7 +33,8 @@ def bonus_balance_reconciliation(spark: SparkSession, sources: str) -> DataFrame
     )
     # The events after one report, up to and including the next, form a statement.
     report = F.when(F.col("balance").isNotNull(), F.struct("event_id", "balance"))
-    stamped = in_order(timeline, EVENT_ORDER, by=["user_id"]).latest("opening", report, False)
+    ordered = in_order(timeline, EVENT_ORDER, by=["user_id"])
+    stamped = ordered.latest("opening", report, inclusive=False)
     statements = stamped.rows.groupBy("user_id", "opening").agg(
         F.sum("movement").alias("moved"), F.max(report).alias("closing")
     )

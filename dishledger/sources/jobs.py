@@ -27,6 +27,8 @@ from dishledger.sources.extracts import (
 )
 from dishledger.storage.warehouse import Warehouse
 
+DEFAULT_CURSOR_TIME = datetime(2024, 3, 1)
+
 
 def src_table_snapshot(spark: SparkSession, sources: str, table: str = "bonus_users") -> DataFrame:
     """The bonus accounts or ranks as the source system last held them, deletes included."""
@@ -39,12 +41,12 @@ def src_outbox_incremental(
     sources: str,
     cursor: int | None = None,
     event_type: str | None = None,
-    cursor_as_of: datetime = datetime(2024, 3, 1),
+    cursor_as_of: datetime | None = None,
 ) -> DataFrame:
-    """The outbox events past ``cursor``, or past the cursor as it stood at ``cursor_as_of``."""
+    """The outbox events past ``cursor``, or else past the cursor as of ``cursor_as_of``."""
     extracts = Extracts(spark, sources)
     if cursor is None:
-        cursor = extracts.position_at(BONUS_OUTBOX, cursor_as_of)
+        cursor = extracts.position_at(BONUS_OUTBOX, cursor_as_of or DEFAULT_CURSOR_TIME)
     cursor = outbox.BEFORE_ALL if cursor is None else cursor
     return outbox.events_after(extracts.scan(BONUS_OUTBOX), cursor, event_type)
 

@@ -178,3 +178,14 @@ def test_every_corruption_is_read_as_python_reads_it(spark, name):
     wrong = {text: got for text, got in outcomes.items() if got != _expected(text, payload)}
     assert not wrong
     assert any(isinstance(got, dict) for got in outcomes.values())
+
+
+def test_a_repeated_field_never_lets_a_half_read_payload_through(spark):
+    payload, sample = SAMPLES["menu"]
+    good = json.dumps(sample)[1:-1]
+    extras = [f'"{name}": {value}' for name in payload for value in (*REPLACEMENTS, "[1, {}]")]
+    texts = [(f"{{{a}, {b}}}",) for extra in extras for a, b in ((extra, good), (good, extra))]
+
+    screened = screen_payloads(frame(spark, "text string", texts), "text", payload).collect()
+
+    assert all(row.reasons or None not in [row[name] for name in payload] for row in screened)
