@@ -20,7 +20,7 @@ from dishledger.marts.tables import (
     WIDE_SALES,
     held_back,
 )
-from dishledger.operators import checks, merge
+from dishledger.operators import checks
 from dishledger.session import side_by_side
 from dishledger.snowflake import loads
 from dishledger.snowflake.dimensions import with_current_name, with_version_name
@@ -137,7 +137,7 @@ class Mart:
         renamed = renamed_since(warehouse, self.payees, seen)
         if renamed is None:
             return set()
-        theirs = merge.matching(published_rows(warehouse, self.table), renamed, [self.payees.key])
+        theirs = published_rows(warehouse, self.table).join(renamed, self.payees.key, "left_semi")
         theirs = theirs.withColumnRenamed(self.payees.name, "old_name")
         compared = self.naming(theirs, warehouse.read(self.payees.versions), self.payees)
         return months_of(self.table, compared.where(f"not old_name <=> {self.payees.name}"))

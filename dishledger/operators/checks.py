@@ -54,10 +54,6 @@ def is_valid(table: Table) -> Column:
     return F.expr(_valid(table))
 
 
-def count_invalid(table: Table) -> Column:
-    return F.expr(f"count_if(not ({_valid(table)})) as invalid")
-
-
 def violations(rows: DataFrame, table: Table) -> DataFrame:
     """One copy of a row per rule that it breaks, named in ``column_name`` and ``rule``."""
     broken = _broken(table, lambda r: f"struct('{r.column}' as column_name, '{r.name}' as rule)")

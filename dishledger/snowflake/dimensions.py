@@ -28,9 +28,9 @@ def screen_names(list_pages: DataFrame) -> DataFrame:
 
 
 def sightings(accepted: DataFrame, history: NameHistory) -> DataFrame:
-    """List records as sightings of a name, at the time their page was fetched."""
+    """The name that each poll last saw for each id."""
     listed = pages.records(accepted).select("object_id", "name", "fetched_at", "seq", "position")
-    return listed.toDF(*history.sightings.columns)
+    return last_per_key(listed.toDF(*history.sightings.columns), history.versions.key, ARRIVAL)
 
 
 def name_versions(seen: DataFrame, history: NameHistory) -> DataFrame:

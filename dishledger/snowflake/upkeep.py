@@ -50,8 +50,9 @@ def renamed_since(warehouse: Warehouse, history: NameHistory, version: int) -> D
     columns = [*history.versions.key, history.name]
     now = warehouse.read(history.versions).select(*columns)
     before = warehouse.read(history.versions, version=version).select(*columns)
-    differing = now.union(before).groupBy(*columns).count().where("count = 1").select(history.key)
-    keys, key_count = materialize_counting(merge.matching(differing, before, [history.key]))
+    differing = now.union(before).groupBy(*columns).count().where("count = 1")
+    known = merge.matching(differing.select(history.key).distinct(), before, [history.key])
+    keys, key_count = materialize_counting(known)
     return keys if key_count else None
 
 
@@ -62,7 +63,7 @@ def follow_late_versions(warehouse: Warehouse, table: Table, history: NameHistor
         renamed = renamed_since(warehouse, history, seen)
         if renamed is None:
             return
-        affected = merge.matching(warehouse.read(table), renamed, [history.key])
+        affected = warehouse.read(table).join(renamed, history.key, "left_semi")
         affected = affected.withColumn("tied_to", F.col(history.version_start))
         retied = tie_to_version(affected, warehouse.read(history.versions), history)
         warehouse.upsert(table, retied.where(F.col("tied_to") != F.col(history.version_start)))

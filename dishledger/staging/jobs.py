@@ -113,8 +113,8 @@ def lookup_by_key(spark: SparkSession, sources: str, rating: int = 1) -> DataFra
     """The staged state of every delivery that was ever given ``rating``, for complaint review."""
     feed = Extracts(spark, sources).read(FEED_DELIVERIES)
     stageable = feed.where(checks.is_valid(loads.STAGEABLE_DELIVERIES))
-    wanted = merge.matching(stageable, feed.where(F.col("rate") == rating), STG_DELIVERIES.key)
-    return loads.staged_deliveries(wanted).drop("delivery_json")
+    staged = loads.staged_deliveries(stageable).drop("delivery_json")
+    return merge.matching(staged, feed.where(F.col("rate") == rating), STG_DELIVERIES.key)
 
 
 def lookback_replay(

@@ -14,10 +14,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.storage.folder import Folder
+from dishledger.storage.measuring import write_measuring
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -68,9 +69,7 @@ def materialize_measuring(
     rows: DataFrame, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with aggregates taken during the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return write_measuring(rows, scratch_path(rows.sparkSession, "rows"), metrics)
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -19,13 +19,14 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.operators import checks, merge
 from dishledger.operators.dedupe import first_per_key
 from dishledger.session import configure
 from dishledger.storage.folder import Folder
+from dishledger.storage.measuring import write_measuring
 from dishledger.storage.scratch import materialize_measuring, scratch_path
 from dishledger.table import Table
 
@@ -204,16 +205,13 @@ class Warehouse:
             by_day = rows.selectExpr("*", f"date({table.month_of}) _day").hint("rebalance", "_day")
             rows = checks.conform(by_day, table).withColumn(_MONTH, _month_label(table))
             layout = [_MONTH]
-        observation = Observation()
-        rows = rows.observe(observation, F.count("*").alias("rows"), checks.count_invalid(table))
-        rows.write.parquet(path, partitionBy=layout)
-        row_count, invalid = observation.get.values()
-        if row_count == 0:
+        metrics = {"rows": F.count("*"), "invalid": F.count_if(~checks.is_valid(table))}
+        written, counted = write_measuring(rows, path, metrics, layout)
+        if counted["rows"] == 0:
             return {}
-        if invalid or self.audit:
-            written = self.spark.read.schema(table.schema).parquet(path)
-            if invalid:
-                checks.require_valid(written, table)
+        if counted["invalid"]:
+            checks.require_valid(written, table)
+        if self.audit:
             checks.require_integrity(written, table, self.read)
         if not table.month_of:
             return {_WHOLE_TABLE: folder}

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from dishledger.operators import checks
 from dishledger.operators.checks import ValidationError
+from dishledger.storage import measuring
 from dishledger.storage.folder import Folder
-from dishledger.storage.scratch import materialize, scratch_scope
+from dishledger.storage.scratch import (
+    materialize,
+    materialize_measuring,
+    scratch_path,
+    scratch_scope,
+)
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import ForeignKey, Table, not_negative
 from tests.helpers import frame, rows, values
@@ -147,6 +156,22 @@ def test_a_second_writer_cannot_overwrite_a_listing(spark, tmp_path):
     assert folder.read_json("listing/1.json") == "first"
 
 
+def test_metrics_are_read_from_the_files_if_spark_drops_their_event(spark, monkeypatch):
+    monkeypatch.setattr(measuring, "DELIVERY_TIMEOUT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda self: time.sleep(2)))
+
+    _, measured = materialize_measuring(spark.range(5), largest=F.max("id"))
+
+    assert measured == {"largest": 4}
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
 def test_a_scope_removes_its_own_results_and_no_others(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
