@@ -54,7 +54,7 @@ def _current(
         return bring_up_to_date(spark, sources, warehouse, mart.step(strict)).read(mart.table)
     # No later run resumes a scratch warehouse, so nothing but the mart itself is stored there.
     store = Warehouse(spark)
-    inputs = Derivation(Extracts(spark, sources)).get(*mart.inputs)
+    inputs = Derivation(Extracts(spark, sources), reread=mart.reread).get(*mart.inputs)
     publish(store, mart.table, mart.compute(*inputs), strict=strict)
     return store.read(mart.table)
 
@@ -179,12 +179,12 @@ def settlement_period_replace(
         had_arrived = F.col(intake.source.time_column) < instant(published_at)
         given[intake] = given[intake].where(had_arrived)
     then = Derivation(extracts, given)
+    restated = F.col("settlement_date") >= F.lit(first_open)
     store = Warehouse(spark, output)
     _, fresh = side_by_side(
         spark,
         lambda: publish(store, DAILY_SETTLEMENT, SETTLEMENT.compute(*then.get(*SETTLEMENT.inputs))),
-        lambda: SETTLEMENT.compute(*now.get(*SETTLEMENT.inputs)),
+        lambda: materialize(SETTLEMENT.compute(*now.get(*SETTLEMENT.inputs)).where(restated)),
     )
     restate_from(store, DAILY_SETTLEMENT, fresh, first_open)
-    restated = F.col("settlement_date") >= F.lit(first_open)
     return store.read(DAILY_SETTLEMENT).withColumn("restated", restated)

@@ -28,6 +28,7 @@ from dishledger.snowflake.tables import (
     COURIER_NAMES,
     DIM_ORDERS,
     DIM_PRODUCTS,
+    FACT_DELIVERIES,
     RESTAURANT_NAMES,
     NameHistory,
 )
@@ -89,6 +90,7 @@ class Mart:
         dimensions: further inputs of ``figures``. Each is kept by order month, or is insert-only.
         figures: computes the mart's rows, except for the payee's name.
         payees: the name history from which ``naming`` adds that name.
+        reread: the inputs that ``figures`` goes through more than once.
     """
 
     table: Table
@@ -97,6 +99,7 @@ class Mart:
     figures: Callable[..., DataFrame]
     payees: NameHistory
     naming: Callable[[DataFrame, DataFrame, NameHistory], DataFrame]
+    reread: tuple[Table, ...] = ()
 
     @property
     def inputs(self) -> tuple[Table, ...]:
@@ -170,5 +173,9 @@ ITEMIZED_SALES = replace(
 )
 
 ITEMIZED_DELIVERIES = replace(
-    LEDGER, table=WIDE_DELIVERIES, figures=ledger.with_delivery_pay, naming=with_version_name
+    LEDGER,
+    table=WIDE_DELIVERIES,
+    figures=ledger.with_delivery_pay,
+    naming=with_version_name,
+    reread=(FACT_DELIVERIES,),
 )

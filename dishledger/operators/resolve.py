@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.operators.frames import union_all
+from dishledger.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -72,4 +73,5 @@ def count_unknown_members(
         .groupBy(group_key)
         .agg(F.count("*").cast("int").alias(name))
     )
-    return groups.join(misses, group_key, "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    counted = groups.join(materialize(misses), group_key, "left")
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)))

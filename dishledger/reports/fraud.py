@@ -99,8 +99,10 @@ def score_tallies(tallies: DataFrame) -> DataFrame:
 
 def payout_fraud_review(spark: SparkSession, sources: str) -> DataFrame:
     """Every courier and restaurant, ranked by ``risk_score``, with reasons and the pay at stake."""
-    feed, payments, deliveries, sales, orders = Derivation(Extracts(spark, sources)).get(
-        DELIVERY_INTAKE, PAYMENT_INTAKE, FACT_DELIVERIES, FACT_PRODUCT_SALES, DIM_ORDERS
+    facts = (FACT_DELIVERIES, FACT_PRODUCT_SALES)
+    derivation = Derivation(Extracts(spark, sources), reread=facts)
+    feed, payments, orders, deliveries, sales = derivation.get(
+        DELIVERY_INTAKE, PAYMENT_INTAKE, DIM_ORDERS, *facts
     )
     tallies = courier_tallies(deliveries, feed).unionByName(
         restaurant_tallies(sales, orders, payments)

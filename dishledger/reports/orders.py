@@ -12,6 +12,8 @@ from dishledger.snowflake.derive import snowflake_tables
 from dishledger.snowflake.tables import DIM_ORDERS, FACT_DELIVERIES, FACT_PRODUCT_SALES
 from dishledger.sources.documents import CLOSED
 
+_INPUTS = (DIM_ORDERS, FACT_PRODUCT_SALES, FACT_DELIVERIES)
+
 # Wide enough for any total, and narrow enough that a difference keeps all seven places.
 _UNROUNDED = "decimal(35,7)"
 
@@ -26,9 +28,7 @@ def order_reconciliation(
     spark: SparkSession, sources: str, warehouse: str | None = None
 ) -> DataFrame:
     """Whether each order's status, payments and deliveries agree."""
-    orders, sales, deliveries = snowflake_tables(
-        spark, sources, warehouse, DIM_ORDERS, FACT_PRODUCT_SALES, FACT_DELIVERIES
-    )
+    orders, sales, deliveries = snowflake_tables(spark, sources, warehouse, *_INPUTS)
     delivered = deliveries.groupBy("order_key").agg(
         F.sum("order_sum").alias("delivered_total"), F.count("*").alias("delivery_count")
     )
@@ -61,7 +61,7 @@ def platform_margin_rollup(
 ) -> DataFrame:
     """Fees less courier pay: per restaurant and month (level 0), per month (1) and in all (2)."""
     orders, sales, deliveries = snowflake_tables(
-        spark, sources, warehouse, DIM_ORDERS, FACT_PRODUCT_SALES, FACT_DELIVERIES
+        spark, sources, warehouse, *_INPUTS, reread=[FACT_DELIVERIES]
     )
     pay = with_delivery_pay(deliveries).groupBy("order_key").agg(F.sum("delivery_pay").alias("pay"))
     fee = F.when(F.col("order_status") == CLOSED, platform_fee(F.col("sales_total")))

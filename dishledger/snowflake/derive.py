@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +65,39 @@ _RECIPES: dict[Table, tuple[Callable[..., DataFrame], list[Node]]] = {
     FACT_DELIVERIES: (_deliveries, [loads.DELIVERY_INTAKE, DIM_ORDERS, DIM_COURIERS]),
     FACT_PRODUCT_SALES: (_sales, [loads.PAYMENT_INTAKE, DIM_ORDERS, DIM_PRODUCTS]),
 }
-_READ_TWICE = (loads.MENU_INTAKE, loads.ORDER_INTAKE, loads.PAYMENT_INTAKE)
+
+# Results that are read once and so are not written. Facts left this way also keep their
+# partitioning for the join or aggregation that follows.
+_READ_ONCE = {
+    loads.USER_INTAKE,
+    loads.RESTAURANTS.intake,
+    loads.COURIERS.intake,
+    loads.DELIVERY_INTAKE,
+    FACT_DELIVERIES,
+    FACT_PRODUCT_SALES,
+}
 
 
 class Derivation:
     """Computes what a full load would store, without its cursors, quarantine or surrogate keys.
 
     Each table is computed once, and independent ones side by side. Asking for an ``Intake``
-    gives its accepted rows. Results that are ``given`` stand in for the computed ones.
+    gives its accepted rows.
+
+    Args:
+        given: results that stand in for the computed ones.
+        reread: facts that the caller will read more than once, and that are worth writing.
     """
 
-    def __init__(self, extracts: Extracts, given: Mapping[Node, DataFrame] | None = None) -> None:
+    def __init__(
+        self,
+        extracts: Extracts,
+        given: Mapping[Node, DataFrame] | None = None,
+        reread: Collection[Table] = (),
+    ) -> None:
         self._extracts = extracts
         self._results = dict(given or {})
+        self._unwritten = _READ_ONCE - set(reread)
         self._locks: dict[Node, threading.Lock] = {}
 
     def get(self, *nodes: Node) -> list[DataFrame]:
@@ -86,30 +106,33 @@ class Derivation:
     def _once(self, node: Node) -> DataFrame:
         with self._locks.setdefault(node, threading.Lock()):
             if node not in self._results:
-                compute = self._accepted if isinstance(node, Intake) else self._table
-                self._results[node] = compute(node)
+                rows = self._accepted(node) if isinstance(node, Intake) else self._table(node)
+                self._results[node] = rows if node in self._unwritten else materialize(rows)
             return self._results[node]
 
     def _accepted(self, intake: Intake) -> DataFrame:
-        rows = checks.accepted(intake.screen(self._extracts.read(intake.source))).drop(ORIGINAL)
-        return materialize(rows) if intake in _READ_TWICE else rows
+        return checks.accepted(intake.screen(self._extracts.read(intake.source))).drop(ORIGINAL)
 
     def _table(self, table: Table) -> DataFrame:
         build, inputs = _RECIPES[table]
         business = [name for name in table.columns if name not in table.generated]
-        return materialize(build(*self.get(*inputs)).selectExpr(*business))
+        return build(*self.get(*inputs)).selectExpr(*business)
 
 
 def snowflake_tables(
-    spark: SparkSession, sources: str, warehouse: str | None, *tables: Table
+    spark: SparkSession,
+    sources: str,
+    warehouse: str | None,
+    *tables: Table,
+    reread: Collection[Table] = (),
 ) -> list[DataFrame]:
     """The given dimensions and facts as of everything that has landed in ``sources``.
 
     With a ``warehouse`` folder they are brought up to date there, which costs only the new rows.
-    Without one they are derived from the whole extracts.
+    Without one they come from a ``Derivation`` over the whole extracts.
     """
     if warehouse is None:
-        return Derivation(Extracts(spark, sources)).get(*tables)
+        return Derivation(Extracts(spark, sources), reread=reread).get(*tables)
     steps = [load for load in loads.ALL if load.table in tables]
     store = bring_up_to_date(spark, sources, warehouse, *steps)
     return [store.read(table) for table in tables]

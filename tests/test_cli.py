@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from dishledger.catalog import JOBS
@@ -12,8 +14,10 @@ from dishledger.staging.tables import STG_ORDER_USERS
 from tests.helpers import rows, values
 
 
-def test_every_job_explains_itself(capsys):
+def test_every_job_is_listed_and_explains_itself(capsys):
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name in JOBS:
+        assert f"| `{name}` |" in listed
         with pytest.raises(SystemExit, match="0"):
             main(["run", name, "--help"])
         assert "--sources" in capsys.readouterr().out

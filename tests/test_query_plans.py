@@ -38,7 +38,7 @@ def extracts(spark, data_dir) -> Extracts:
 
 @pytest.fixture(scope="module")
 def derived(extracts) -> Derivation:
-    return Derivation(extracts)
+    return Derivation(extracts, reread=[FACT_DELIVERIES])
 
 
 def test_cursor_and_type_reach_the_files_and_a_payload_is_parsed_once(extracts, plan_of, settings):
