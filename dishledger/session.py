@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     # A warehouse load compiles several hundred plans and repeats them on every run.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Spark sizes a join side by its Parquet files, which are several times smaller than its rows.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
