@@ -43,11 +43,14 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value, indent=1, sort_keys=True).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(value, indent=1, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)

@@ -39,10 +39,14 @@ def _application_folder(spark: SparkSession, checkpoint_dir: str) -> str:
     return Folder(spark, checkpoint_dir).make_temporary("dishledger").path
 
 
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder that lasts as long as the application."""
+    return _application_folder(spark, _checkpoint_dir(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path. It lasts until the enclosing ``scratch_scope`` or the application ends."""
-    parent = _scope.get() or _application_folder(spark, _checkpoint_dir(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
