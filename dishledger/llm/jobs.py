@@ -8,15 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.llm import token_counts
+from dishledger.llm.approximation_search import build_approximation_file, fixed_point
+from dishledger.llm.collision_dedup import CollisionSearch, near_duplicate_vectors
+from dishledger.llm.curriculum import Curriculum, plan_curriculum, rotating
+from dishledger.llm.identifiers import PATTERNS
 from dishledger.llm.line_dedup import remove_repeated_lines
 from dishledger.llm.pieces import encode_pieces
 from dishledger.llm.rows import whole_text
+from dishledger.llm.sanitize import TERM, sanitize
 from dishledger.llm.simhash import simhash_groups
 from dishledger.llm.suffix_dedup import remove_repeated_strings
+from dishledger.llm.toxicity import ToxicityModel, train_toxicity
 from dishledger.storage.folder import Folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -24,6 +30,11 @@ PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+TOXIC_FROM = 0.5
+
+# Weights at the start, middle and end of training. Their means are 3, 1 and 2, and the heavy
+# sources give way to the light ones over time.
+SOURCE_SCHEDULES = ((4, 3, 2), (0.5, 1, 1.5), (1.5, 2, 2.5))
 
 _BYTES_PER_TASK = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
@@ -46,6 +57,49 @@ def _texts(spark: SparkSession, corpus: str) -> DataFrame:
     return read_table(spark, corpus, "documents").select("doc_id", "text")
 
 
+def held_out() -> Column:
+    """The fifth of the documents whose labels are never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, corpus: str) -> ToxicityModel:
+    """Train on ``documents`` with the corpus's labels that aren't held out."""
+    labels = read_table(documents.sparkSession, corpus, "labels")
+    return train_toxicity(documents, labels.where(~held_out()))
+
+
+def training_curriculum(documents: DataFrame) -> Curriculum:
+    """A mix of 150% of the words, with no document used more than twice."""
+    return plan_curriculum(documents, rotating(*SOURCE_SCHEDULES), share=1.5, max_epochs=2)
+
+
+def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's identifiers and revealing terms, and its text without them."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    identifiers = F.filter("spans", lambda span: span["kind"] != TERM)
+    return sanitize(_texts(spark, corpus)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        "sanitized",
+    )
+
+
+def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
+    """How many words the training mix takes of each document, and where they first come."""
+    documents = read_table(spark, corpus, "documents").select("doc_id", "text", "source")
+    summary = training_curriculum(documents).summary()
+    return summary.withColumn("first_position", F.get("positions", 0)).drop("positions")
+
+
 def document_token_counts(
     spark: SparkSession, corpus: str, tokenizers: str | None = None
 ) -> DataFrame:
@@ -60,12 +114,34 @@ def document_token_counts(
     )
 
 
+def nearest_vectors(spark: SparkSession, corpus: str) -> DataFrame:
+    """The ten highest inner products, in fixed point, for every hundredth vector id."""
+    embeddings = read_table(spark, corpus, "embeddings")
+    vectors = embeddings.select("vec_id", fixed_point(F.col("embedding"), 1024).alias("vector"))
+    return build_approximation_file(vectors).neighbours(F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.98, and its group."""
+    embeddings = read_table(spark, corpus, "embeddings").select("vec_id", "embedding", "label")
+    groups = near_duplicate_vectors(embeddings, CollisionSearch(threshold=0.98))
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
 def repeated_lines(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document without the three-line passages that earlier ones hold."""
     cleaned = remove_repeated_lines(_texts(spark, corpus), window=3)
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out."""
+    documents = _texts(spark, corpus)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = toxicity_model(documents, corpus).score(documents)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
 def repeated_strings(spark: SparkSession, corpus: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur more than once."""
     return remove_repeated_strings(_texts(spark, corpus), length=200).select(

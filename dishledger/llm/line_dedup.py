@@ -28,6 +28,23 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     different texts under one id are ordered by their hash. Rows that repeat both id and text are
     one document and get the same result. A document that loses every line keeps its row.
     """
+    rows = _shortened(documents, window)
+    return unpack(
+        rows,
+        text=F.col("text"),
+        n_lines=F.size("lines").cast("long"),
+        n_removed_lines=covered_length(F.col("removed")),
+        removed_lines=F.col("removed"),
+    )
+
+
+def without_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
+    """``remove_repeated_lines`` that changes ``text`` and adds no column."""
+    return unpack(_shortened(documents, window), text=F.col("text"))
+
+
+def _shortened(documents: DataFrame, window: int) -> DataFrame:
+    """The packed rows with their ``lines``, the ``removed`` ranges and the ``text`` that is left."""
     if window < 1:
         raise ValueError("A window has at least one line.")
     packed = pack(documents, document=document_key(), text=F.col("text"))
@@ -54,12 +71,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
         F.coalesce("covered", F.expr(NO_SPANS)).alias("removed"),
     )
     kept = F.flatten(F.transform(gaps(removed, F.size(lines)), lambda gap: items_in(lines, gap)))
-    return unpack(
-        rows,
-        text=F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text),
-        n_lines=F.size(lines).cast("long"),
-        n_removed_lines=covered_length(removed),
-        removed_lines=removed,
+    return rows.withColumn(
+        "text", F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text)
     )
 
 
