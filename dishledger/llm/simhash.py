@@ -125,7 +125,9 @@ def _sharded(fingerprints: DataFrame, max_distance: int, max_rows: int) -> DataF
             return union_all([*settled, rows])
         flagged = materialize(rows.join(crowded.withColumn("crowded", F.lit(True)), _SHARD, "left"))
         settled.append(flagged.where("crowded is null").drop("crowded"))
-        rows = entries(flagged.where("crowded"), _finer_masks(F.col("mask"), max_distance + 1))
+        finer = _finer_masks(F.col("mask"), max_distance + 1)
+        # Two shards can be refined into the same one.
+        rows = entries(flagged.where("crowded"), finer).distinct()
 
 
 def _byte_masks(max_distance: int) -> list[int]:
