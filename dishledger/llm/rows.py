@@ -45,9 +45,11 @@ def pack(rows: DataFrame, /, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, /, **results: Column) -> DataFrame:
     """The columns that ``pack`` put away, with ``results`` in place of or after them."""
     names = packed.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    columns |= {name: column.alias(name) for name, column in results.items()}
-    return packed.select(*columns.values())
+    columns = {name.lower(): (name, F.col("row")[name]) for name in names}
+    columns |= {name: (name, column) for name, column in results.items()}
+    names, values = zip(*columns.values(), strict=True)
+    # The names come last, or an expression could take one of them for a working column.
+    return packed.select(*(value.alias(f"_{n}") for n, value in enumerate(values))).toDF(*names)
 
 
 @contextmanager
