@@ -16,6 +16,7 @@ import numpy as np
 # negative and on a positive, and how often each class occurs.
 _PRIOR_FIRING = np.array([0.01, 0.3])
 _PRIOR_DOCUMENTS = np.array([9.0, 1.0])
+_MIN_CORRELATION = 0.25
 _MAX_ROUNDS = 100
 
 
@@ -33,16 +34,29 @@ class LabelModel:
         firing = self.class_shares[:, None] * self.single[:, :, 1]
         return firing[1] / firing.sum(axis=0)
 
+    @property
+    def correlations(self) -> np.ndarray:
+        """Between each two voters, once the class is accounted for."""
+        firing = self.single[:, :, 1]
+        by_class = self.joint[:, :, 1, :, 1] - firing[:, :, None] * firing[:, None, :]
+        covariance = np.tensordot(self.class_shares, by_class, axes=1)
+        deviations = np.sqrt(self.class_shares @ (firing * (1 - firing)))
+        return covariance / np.outer(deviations, deviations)
+
     @property
     def correlated_pairs(self) -> list[tuple[int, int]]:
-        """The edges of the dependency tree."""
+        """The edges of the dependency tree whose voters clearly echo each other.
+
+        Weaker edges would let the fit explain real agreement away as a habit of the negatives.
+        """
         information = np.einsum("c,ciajb->ij", self.class_shares, self.joint * self._log_lift)
         reached, edges = np.arange(len(information)) == 0, []
         while not reached.all():
             crossing = np.where(reached[:, None] & ~reached, information, -np.inf)
             edges.append(divmod(int(crossing.argmax()), len(reached)))
             reached[edges[-1][1]] = True
-        return edges
+        correlations = self.correlations
+        return [edge for edge in edges if correlations[edge] >= _MIN_CORRELATION]
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of 0s and 1s."""
