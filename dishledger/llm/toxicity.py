@@ -2,7 +2,7 @@
 
 After Ratner et al., "Data programming: creating large training sets, quickly", 2016:
 
-1. Sixteen voters look at every document: hand-written lexicons and patterns, and lexicons of
+1. Fourteen voters look at every document: hand-written lexicons and patterns, and lexicons of
    words and stems mined from a labelled sample, which bring in languages nobody wrote lists for.
 2. A generative label model learns from all votes how accurate and how correlated the voters are.
 3. A logistic regression learns from all documents, with the model's posteriors as soft labels.
@@ -175,7 +175,7 @@ def _written_voters(vocabulary: Sequence[str]) -> dict[str, list[int]]:
 
 
 def _label(profiles: DataFrame, voters: Mapping[str, Sequence[int]]) -> tuple[LabelModel, DataFrame]:
-    """Fit the label model, and add its ``posterior``. There are at most 2^16 patterns of votes."""
+    """Fit the label model, and add its ``posterior``. There are at most 2^14 patterns of votes."""
     voted = profiles.withColumn("votes", F.array_join(_votes(voters).cast("array<string>"), ""))
     counted = voted.groupBy("votes", "toxic").agg(F.sum("documents").alias("documents")).collect()
     votes = np.array([list(row.votes) for row in counted], int).reshape(-1, len(voters))
