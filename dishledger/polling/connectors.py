@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,11 @@ class Database(Protocol):
 
 
 class DocumentStore(Protocol):
-    def read(self, spark: SparkSession, collection: str) -> DataFrame:
-        """A collection as extended JSON text, in one column ``doc``."""
+    def read(self, spark: SparkSession, collection: str, since: datetime | None) -> DataFrame:
+        """A collection as extended JSON text, in one column ``doc``.
+
+        Documents that were last updated at or before ``since`` (UTC) may be left out.
+        """
 
 
 @dataclass(frozen=True)
@@ -48,5 +52,9 @@ class JsonLinesExport:
 
     folder: str
 
-    def read(self, spark: SparkSession, collection: str) -> DataFrame:
-        return spark.read.text(f"{self.folder}/{collection}").toDF("doc").where("doc != ''")
+    def read(self, spark: SparkSession, collection: str, since: datetime | None) -> DataFrame:
+        """A file that was written before ``since`` can hold no later update, and isn't opened."""
+        reader = spark.read
+        if since:
+            reader = reader.options(modifiedAfter=since.isoformat("T", "seconds"), timeZone="UTC")
+        return reader.text(f"{self.folder}/{collection}").toDF("doc").where("doc != ''")

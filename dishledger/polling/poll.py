@@ -11,6 +11,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +42,30 @@ COLLECTIONS = {
 LIST_ENDPOINTS = {extracts.COURIER_PAGES: "couriers", extracts.RESTAURANT_PAGES: "restaurants"}
 DELIVERIES_ENDPOINT = "deliveries"
 
+# Delivery records as they were sent, where a field had to be landed as null.
+UNREADABLE_DELIVERIES = Source(
+    "unreadable_deliveries",
+    {"fetched_at": "timestamp_ntz", "fields": "array<string>", "record": "string"},
+)
+
+_POLL_FOLDER = "poll=%Y%m%dT%H%M%S"
+
 
 @dataclass(frozen=True)
 class Poll:
     """Lands what the source systems hold at ``now``, which becomes the rows' ``fetched_at``.
 
     A source's first poll reads its whole history. Later ones go on from the last id or offset, or
-    re-read the source's look-back and land what has changed. Only a list that is read from its
-    start shows renames, so ask for a ``rescan`` now and then.
+    re-read from a look-back before the source's last poll, however long ago that was, and land
+    what has changed. Renames and corrections older than the look-back show only in a ``rescan``,
+    which reads everything, so ask for one now and then.
     """
 
     landing: Extracts
     now: datetime
     rescan: bool = False
+    document_look_back: timedelta = documents.LOOK_BACK
+    delivery_look_back: timedelta = deliveries.LOOK_BACK
 
     def run(
         self,
@@ -83,13 +95,15 @@ class Poll:
 
     def collection(self, store: DocumentStore, source: Source) -> None:
         last = self._last_position(source)
-        exported = store.read(self.landing.spark, COLLECTIONS[source])
+        since = self._since(source, self.document_look_back)
+        exported = store.read(self.landing.spark, COLLECTIONS[source], since)
         dated = decode(exported, "doc", documents.ENVELOPE)
-        if last is not None:
+        if since:
             # Documents without a readable time are landed too, so that they reach the quarantine.
-            too_old = F.col("update_ts") <= instant(self.now - documents.LOOK_BACK)
-            landed = decode(self._recent(source, documents.LOOK_BACK), "doc", documents.ENVELOPE)
-            dated = _changes(dated.where(~too_old.eqNullSafe(True)), landed, "_id", F.col("doc"))
+            dated = dated.where(~(F.col("update_ts") <= instant(since)).eqNullSafe(True))
+        if last is not None:
+            landed = decode(self._landed(source, since), "doc", documents.ENVELOPE)
+            dated = _changes(dated, landed, "_id", F.col("doc"))
         self._land(source, _with_seq(dated, ["update_ts", "_id"], last))
 
     def paged_list(self, service: PagedService, source: Source) -> None:
@@ -107,8 +121,9 @@ class Poll:
         last = self._last_position(source)
         midnight = datetime.combine(self.now.date(), time())
         query = {"sort_field": "date", "sort_direction": "asc", "to": str(midnight)}
-        if last is not None:
-            query["from"] = str(midnight - deliveries.LOOK_BACK)
+        if since := self._since(source, self.delivery_look_back):
+            since = datetime.combine(since.date(), time())
+            query["from"] = str(since)
         records = self._scan(service, DELIVERIES_ENDPOINT, query).select(
             "page_offset", F.posexplode(parse_as("body", "array<variant>")).alias("place", "record")
         )
@@ -119,8 +134,9 @@ class Poll:
                 for name, field in fields.items()
             }
         )
+        self._land(UNREADABLE_DELIVERIES, _unreadable(typed, fields))
         if last is not None:
-            landed = self._recent(source, deliveries.LOOK_BACK + timedelta(days=1))
+            landed = self._landed(source, since)
             typed = _changes(typed, landed, "delivery_id", record_json(*fields))
         self._land(source, _with_seq(typed.drop("record"), ["page_offset", "place"], last))
 
@@ -142,13 +158,19 @@ class Poll:
             return None
         return self.landing.scan(source).agg(F.max(source.cursor_column)).first()[0]
 
-    def _recent(self, source: Source, span: timedelta) -> DataFrame:
-        return self.landing.scan(source).where(F.col("fetched_at") >= instant(self.now - span))
+    def _since(self, source: Source, look_back: timedelta) -> datetime | None:
+        """From when on a source is read again; None for all of it."""
+        last_poll = None if self.rescan else self._folder(source).last_name("poll=*")
+        return last_poll and datetime.strptime(last_poll, _POLL_FOLDER) - look_back
+
+    def _landed(self, source: Source, since: datetime | None) -> DataFrame:
+        rows = self.landing.scan(source)
+        return rows.where(F.col("fetched_at") >= instant(since)) if since else rows
 
     def _land(self, source: Source, rows: DataFrame) -> None:
         """Add the rows to the source's extract, unless an earlier try of this poll has."""
-        folder, name = self._folder(source), f"poll={self.now:%Y%m%dT%H%M%S}"
-        if folder.last_name(name):
+        folder, name = self._folder(source), self.now.strftime(_POLL_FOLDER)
+        if folder.exists(name):
             return
         rows = rows.toDF(*[column.lower() for column in rows.columns])
         draft = f"_drafts/{uuid.uuid4().hex}"
@@ -157,6 +179,15 @@ class Poll:
         folder.publish(draft, name)
 
 
+def _unreadable(typed: DataFrame, fields: dict[str, str]) -> DataFrame:
+    def lost(name: str, field: str) -> Column:
+        sent = F.try_variant_get("record", f"$.{field}", "string")
+        return F.when(F.isnull(name) & sent.isNotNull(), F.lit(field))
+
+    failed = F.array_compact(F.array(*starmap(lost, fields.items()))).alias("fields")
+    return typed.select(failed, F.to_json("record").alias("record")).where("size(fields) > 0")
+
+
 def _changes(fresh: DataFrame, landed: DataFrame, key: str, content: Column) -> DataFrame:
     """Drop the rows whose ``content`` only repeats the last landed row of their key."""
     digest = F.sha2(content, 256).alias("_digest")

@@ -16,6 +16,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._switches: dict[str, int] = {}
 
     def _at(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
@@ -35,6 +36,34 @@ class Folder:
         summary = self._files.getContentSummary(self._at(""))
         return summary.getFileCount(), summary.getLength()
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def file_stamp(self) -> str | None:
+        """If the path is a single file, a text that changes whenever the file does."""
+        status = self._files.getFileStatus(self._at(""))
+        return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
+    def current(self, name: str, initial: Any = None) -> Any:
+        """The JSON value that ``name`` was last switched to."""
+        number = self._last_switch(name)
+        return self.read_json(_numbered(name, number)) if number else initial
+
+    def switch(self, name: str, value: Any) -> None:
+        """Give ``name`` a new value. Few file systems replace a file atomically, so one is added."""
+        self.write_json(_numbered(name, self._last_switch(name) + 1), value)
+
+    def _last_switch(self, name: str) -> int:
+        """Probe in growing steps from the last number seen, which needs no listing."""
+        number, step = self._switches.get(name, 0), 1
+        while step:
+            if self.exists(_numbered(name, number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._switches[name] = number
+        return number
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._at(name))
         try:
@@ -80,3 +109,7 @@ class TemporaryFolder:
     def remove(self) -> None:
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
+
+
+def _numbered(name: str, number: int) -> str:
+    return f"{name}/{number:010d}.json"

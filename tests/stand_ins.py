@@ -1,8 +1,4 @@
-"""Stand-ins for the live systems, built from the given tables, and one poll against them.
-
-There is no network here and no server may be started. The library's poll does all of its own
-work (parallel paging on executors, numbering, landing); only the far ends are replaced.
-"""
+"""Stand-ins for the live systems, which hold the last state of a sample landing folder."""
 
 from __future__ import annotations
 
@@ -18,14 +14,13 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import record_json
 from dishledger.operators.dedupe import last_per_key
-from dishledger.operators.frames import union_all
 from dishledger.operators.ordered import number_rows
 from dishledger.polling import poll
 from dishledger.polling.connectors import JsonLinesExport
 from dishledger.polling.paged_service import PagedService
 from dishledger.session import side_by_side
 from dishledger.sources import deliveries, documents, pages
-from dishledger.sources.extracts import BONUS_OUTBOX, FEED_DELIVERIES, SOURCES, Extracts
+from dishledger.sources.extracts import BONUS_OUTBOX, FEED_DELIVERIES, Extracts
 from dishledger.sources.jobs import src_table_snapshot
 from dishledger.storage.scratch import scratch_path
 
@@ -39,12 +34,12 @@ READ_AHEAD = 20_000
 class TablesAsDatabase:
     """The bonus database as the last snapshots and the outbox show it."""
 
-    sf_dir: str
+    sources: str
 
     def read(self, spark: SparkSession, table: str, after_id: int | None = None) -> DataFrame:
         if table == poll.OUTBOX_TABLE:
-            return Extracts(spark, self.sf_dir).scan(BONUS_OUTBOX, after_id).distinct()
-        return src_table_snapshot(spark, self.sf_dir, f"bonus_{table}").drop("fetched_at")
+            return Extracts(spark, self.sources).scan(BONUS_OUTBOX, after_id).distinct()
+        return src_table_snapshot(spark, self.sources, f"bonus_{table}").drop("fetched_at")
 
 
 class FilesAsService:
@@ -67,9 +62,9 @@ class FilesAsService:
         return "[" + ",".join(page.to_pylist()) + "]"
 
 
-def stand_in_systems(spark: SparkSession, sf_dir: str) -> tuple:
+def stand_in_systems(spark: SparkSession, sources: str) -> tuple:
     """The three systems, holding the last state of every record in the tables."""
-    tables = Extracts(spark, sf_dir)
+    tables = Extracts(spark, sources)
     store, service = scratch_path(spark, "store"), scratch_path(spark, "service")
 
     def export(source, collection):
@@ -100,14 +95,4 @@ def stand_in_systems(spark: SparkSession, sf_dir: str) -> tuple:
         *[functools.partial(export, *pair) for pair in poll.COLLECTIONS.items()],
         *[functools.partial(serve_list, *pair) for pair in poll.LIST_ENDPOINTS.items()],
     )
-    return TablesAsDatabase(sf_dir), JsonLinesExport(store), PagedService(FilesAsService(service))
-
-
-def src_live_polling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Poll the stand-ins once and count what landed in each of the nine extracts."""
-    landing = Extracts(spark, scratch_path(spark, "landing"))
-    poll.Poll(landing, POLLED_AT).run(*stand_in_systems(spark, sf_dir))
-    return union_all(
-        landing.scan(source).selectExpr(f"'{source.name}' as source", "count(*) as rows_landed")
-        for source in SOURCES
-    )
+    return TablesAsDatabase(sources), JsonLinesExport(store), PagedService(FilesAsService(service))

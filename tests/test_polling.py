@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 
@@ -13,13 +14,14 @@ from pyspark.errors import PythonException
 from dishledger.marts.jobs import courier_ledger
 from dishledger.polling.connectors import JdbcDatabase, JsonLinesExport
 from dishledger.polling.paged_service import HttpFetcher, PagedService
-from dishledger.polling.poll import Poll
+from dishledger.polling.poll import UNREADABLE_DELIVERIES, Poll
 from dishledger.quality.jobs import feed_scan_audit
 from dishledger.sources import extracts
 from dishledger.sources.extracts import Extracts
 from dishledger.sources.jobs import src_paged_feed
-from tests.helpers import frame, rows, values
+from tests.helpers import assert_same_rows, expected, frame, rows, values
 from tests.landing import exported_time, oid, ts
+from tests.stand_ins import POLLED_AT, stand_in_systems
 
 
 def service(lists: dict[str, list[dict]], max_page: int = 50, failures: int = 0) -> PagedService:
@@ -111,6 +113,59 @@ def test_later_polls_land_the_look_backs_changes_and_feed_the_ledger(spark, land
     assert values(courier_ledger(spark, landed.path), "courier_reward_sum") == [3 * 200 + 95]
 
 
+def test_a_gap_between_polls_loses_nothing_and_a_rescan_reads_everything(landed, tmp_path):
+    def poll(now: str, *days: str, rescan: bool = False) -> list[int]:
+        users = [{"_id": oid(day), "update_ts": exported_time(day)} for day in days]
+        (tmp_path / "users").write_text("\n".join(map(json.dumps, users)))
+        polling = Poll(landed, ts(now), rescan)
+        polling.collection(JsonLinesExport(str(tmp_path)), extracts.USER_DOCS)
+        polling.deliveries(service({"deliveries": [{"delivery_id": d, "order_ts": d} for d in days]}))
+        return [landed.scan(each).count() for each in (extracts.USER_DOCS, extracts.FEED_DELIVERIES)]
+
+    days = "2023-12-31", "2024-01-02", "2023-06-01"
+
+    assert poll("2024-01-01", days[0]) == [1, 1]
+    assert poll("2024-01-12", *days) == [2, 2]
+    assert poll("2024-01-13", *days, rescan=True) == [3, 3]
+
+
+def test_export_files_from_before_the_look_back_are_not_opened(spark, tmp_path):
+    (tmp_path / "users").mkdir()
+    for name in ("old", "new"):
+        (tmp_path / "users" / name).write_text(name)
+    os.utime(tmp_path / "users" / "old", (0, 0))
+
+    exported = JsonLinesExport(str(tmp_path)).read(spark, "users", since=ts("2020-01-01"))
+
+    assert values(exported, "doc") == ["new"]
+
+
+def test_a_delivery_with_an_unreadable_field_is_kept_as_it_was_sent(landed):
+    records = [{"delivery_id": "d1", "rate": "five", "sum": None}, {"delivery_id": "d2", "rate": 5}]
+
+    Poll(landed, ts("2024-01-01")).deliveries(service({"deliveries": records}))
+
+    ((fields, record),) = rows(landed.scan(UNREADABLE_DELIVERIES), "fields", "record")
+    assert (fields, json.loads(record)) == (["rate"], records[0])
+    assert values(landed.scan(extracts.FEED_DELIVERIES), "rate") == [None, 5]
+
+
+def test_a_poll_of_all_systems_lands_the_state_that_they_hold(spark, data_dir, tmp_path):
+    sample = str(data_dir / "sf0.001")
+
+    Poll(Extracts(spark, str(tmp_path)), POLLED_AT).run(*stand_in_systems(spark, sample))
+
+    arrival = {"source_seq", "source_position", "update_ts", "fetched_at", "action"}
+    for name in (
+        *("stg_bonus_events", "src_table_snapshot", "merge_upsert"),
+        *("stg_order_users", "stg_order_restaurants", "stg_order_orders"),
+        *("stg_delivery_couriers", "stg_delivery_restaurants"),
+    ):
+        polled, original = expected(name, tmp_path), expected(name, sample)
+        content = [column for column in original.column_names if column not in arrival]
+        assert_same_rows(polled.select(content), original.select(content))
+
+
 def test_the_outbox_is_read_in_ranges_past_the_last_landed_id(spark, landed):
     # Derby ships with Spark and runs inside the test's own JVM.
     url = "jdbc:derby:memory:bonus;create=true"
