@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_OF_TEXT = "dishledger: end of text"
+# Drawn anew in every process, so that no text can bring its own end marker along.
+_END_OF_TEXT = f"end_{secrets.token_hex(8)}"
 
 # A day of the Gregorian calendar, leap years included, and a time of day.
 _DAY = (

@@ -72,6 +72,8 @@ class TrackRecordModel:
             of_factor = of_factor.selectExpr(
                 f"level as {factor}", f"struct(deliveries, total) as {record}"
             )
+            # A day has 24 hours, so shuffling on them would fill only 24 tasks.
+            of_factor = F.broadcast(of_factor) if factor == "order_hour" else of_factor
             rows = rows.join(of_factor, factor, "left")
             weight = f"{record}.deliveries - {own_count} + {PRIOR_DELIVERIES}"
             features.append(f"coalesce(({record}.total - {own_total}) / ({weight}), 0)")

@@ -19,7 +19,6 @@ from dishledger.sources.extracts import ORDER_DOCS, Extracts
 from dishledger.storage.scratch import materialize
 
 HALF_LIFE_DAYS = 28
-PATTERN_WEEKS = 16
 # The pattern starts from this many orders on every weekday, so thin data gives a flat one.
 PATTERN_PRIOR = 20
 
@@ -30,8 +29,9 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     """``forecast_orders`` per restaurant and ``day``, from the ``orders`` before ``start``."""
     history = daily.withColumn("age", F.datediff(F.lit(start), "day")).where("age > 0")
 
-    recent = history.where(F.col("age") <= 7 * PATTERN_WEEKS)
-    by_weekday = dict(recent.groupBy(F.weekday("day")).agg(F.sum("orders")).collect())
+    # Whole weeks fade together, so that no weekday gains from being the most recent.
+    faded = F.col("orders") * F.pow(_DECAY, F.expr("7 * ((age - 1) div 7)"))
+    by_weekday = dict(history.groupBy(F.weekday("day")).agg(F.sum(faded)).collect())
     counts = [by_weekday.get(weekday, 0) + PATTERN_PRIOR for weekday in range(7)]
     pattern = F.lit([7 * count / sum(counts) for count in counts])
 

@@ -53,14 +53,18 @@ def customer_segments(
         outbox.events(Extracts(spark, sources).read(BONUS_OUTBOX), outbox.PAYMENT)
     )
     logs = [F.log1p(name) for name in FEATURES]
-    users, different, means, deviations = profiles.agg(
-        F.count("*"),
-        F.approx_count_distinct(F.struct(*logs)),
-        F.array(*map(F.avg, logs)),
-        F.array(*map(F.stddev_pop, logs)),
+    users, means, deviations = profiles.agg(
+        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    segments = min(segments, different)
+    folder = ModelFolder(spark, output)
+    folder.save_json("scaling", {"log1p_of": FEATURES, "means": means, "deviations": deviations})
+    total_variation = users * sum(1 for deviation in deviations if deviation)
+
+    # There can't be more segments than different profiles.
+    segments = profiles.select(*logs).distinct().limit(segments).count()
     if segments < 2:
+        folder.save_json("centres", [[0.0] * len(FEATURES)] * segments)
+        folder.report(unexplained_share=float(total_variation > 0))
         return profiles.withColumn("segment", F.lit(0))
     scaled = [
         (value - mean) / deviation if deviation else F.lit(0.0)
@@ -73,9 +77,6 @@ def customer_segments(
     fitted = side_by_side(spark, *[partial(start.fit, points) for start in starts])
     best = min(fitted, key=lambda model: model.summary.trainingCost)
 
-    folder = ModelFolder(spark, output)
-    folder.save_json("scaling", {"log1p_of": FEATURES, "means": means, "deviations": deviations})
     folder.save_json("centres", [centre.tolist() for centre in best.clusterCenters()])
-    total_variation = users * sum(1 for deviation in deviations if deviation)
     folder.report(unexplained_share=best.summary.trainingCost / max(total_variation, 1))
     return best.transform(points).drop("features")

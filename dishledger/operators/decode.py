@@ -7,6 +7,7 @@ closed here: it converts between text and numbers, and it ignores what follows t
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from dishledger.operators.checks import REASONS, reject_where
 from dishledger.operators.frames import evaluate_once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END = "end_of_payload"
+# Drawn anew in every process, so that no payload can bring its own end marker along.
+_END = f"end_{secrets.token_hex(8)}"
 
 
 def _any_spelling(name: str) -> str:

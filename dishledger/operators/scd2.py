@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishledger.functions.times import OPEN_END, instant
@@ -80,15 +80,30 @@ def version_at(rows: DataFrame, versions: DataFrame, key: str, time: str, name:
     """Add ``name``: the ``active_from`` of the key's version at ``time``; null for unknown keys.
 
     A key's first version also covers all earlier times. ``versions`` should be a written table,
-    which lets Spark split the join partition of a popular key.
+    which lets Spark split the join partition of a popular key. Only the rows of keys with
+    very many versions are sorted instead.
     """
-    starts = F.when(F.col("version_number") > 1, F.col("active_from"))
-    if not versions.where(F.col("version_number") > _FEW_VERSIONS).isEmpty():
-        changes = versions.select(key, starts.alias(time), F.col("active_from").alias(name))
-        return as_of_join(rows, changes, [key], [time])
+    restless = versions.where(F.col("version_number") == _FEW_VERSIONS + 1).select(key)
+    if restless.isEmpty():
+        return _by_spans(rows, versions, key, time, name)
+
+    def split(table: DataFrame) -> list[DataFrame]:
+        return [table.join(restless, key, how) for how in ("left_anti", "left_semi")]
+
+    (usual_rows, other_rows), (few, many) = split(rows), split(versions)
+    changes = many.select(key, _covers_from().alias(time), F.col("active_from").alias(name))
+    sorted_in = as_of_join(other_rows, changes, [key], [time])
+    return _by_spans(usual_rows, few, key, time, name).union(sorted_in).select(*rows.columns, name)
+
+
+def _covers_from() -> Column:
+    return F.when(F.col("version_number") > 1, F.col("active_from"))
+
+
+def _by_spans(rows: DataFrame, versions: DataFrame, key: str, time: str, name: str) -> DataFrame:
     spans = versions.select(
         F.col(key).alias("_key"),
-        starts.alias("_from"),
+        _covers_from().alias("_from"),
         F.expr("if(is_current, null, active_to) as _to"),
         F.col("active_from").alias(name),
     )

@@ -17,7 +17,7 @@ from dishledger.functions.kinds import (
     array_of,
     member,
 )
-from dishledger.functions.times import instant, whole_seconds
+from dishledger.functions.times import day_of, instant, whole_seconds
 from dishledger.operators.checks import REASONS, accepted
 from dishledger.operators.decode import decode, is_well_formed, screen_payloads
 from dishledger.operators.dedupe import last_per_key
@@ -25,6 +25,7 @@ from dishledger.operators.frames import evaluate_once
 from dishledger.operators.ordered import number_rows
 from dishledger.sources.extracts import ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS
 from dishledger.storage.quarantine import keep_original
+from dishledger.storage.scratch import materialize
 
 LOOK_BACK = timedelta(days=8)
 BATCH_CAP = 10_000
@@ -120,8 +121,15 @@ def recently_changed(
 def oldest_first(versions: DataFrame, cap: int = BATCH_CAP) -> DataFrame:
     """The ``cap`` least recently updated documents, numbered in ``batch_position``."""
     order = ["update_ts", "object_id"]
-    numbered = number_rows(versions.orderBy(*order).limit(cap), "batch_position", order)
-    return numbered.withColumn("batch_position", F.col("batch_position").cast("int"))
+    versions, day = materialize(versions), day_of("update_ts")
+    # Counts per calendar day tell how far the batch reaches, so that only those days are sorted.
+    left, last_day = cap, None
+    for last_day, count in sorted(versions.groupBy(day).count().collect()):
+        if (left := left - count) <= 0:
+            break
+    numbered = number_rows(versions.where(day <= F.lit(last_day)), "batch_position", order)
+    position = F.col("batch_position")
+    return numbered.where(position <= cap).withColumn("batch_position", position.cast("int"))
 
 
 def screen_normalized(documents: DataFrame) -> DataFrame:
