@@ -1,4 +1,4 @@
-"""The command line: ``poll``, ``load``, ``stream``, ``run`` and ``compact``."""
+"""The command line: ``poll``, ``load``, ``stream``, ``run`` and ``unused``."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from dishledger.polling.paged_service import HttpFetcher, PagedService
 from dishledger.polling.poll import Poll
 from dishledger.session import build_session
 from dishledger.sources.extracts import Extracts
+from dishledger.storage.folder import Folder
 from dishledger.storage.warehouse import Warehouse
 from dishledger.streaming.jobs import STREAMS
 
@@ -42,7 +43,8 @@ def _poll(spark: SparkSession, arguments: argparse.Namespace) -> None:
     systems = json.loads(Path(arguments.systems).read_text(encoding="utf-8"))
     bonus, orders, delivery = (systems.get(name) for name in ("bonus", "orders", "delivery"))
     now = arguments.now or datetime.now(UTC).replace(tzinfo=None)
-    Poll(Extracts(spark, arguments.sources), now, arguments.rescan).run(
+    look_backs = arguments.document_look_back, arguments.delivery_look_back
+    Poll(Extracts(spark, arguments.sources), now, arguments.rescan, *look_backs).run(
         bonus and JdbcDatabase(**bonus),
         orders and JsonLinesExport(**orders),
         delivery and PagedService(HttpFetcher(**delivery), lanes=arguments.lanes),
@@ -58,8 +60,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     landing, warehouse = Extracts(spark, arguments.sources), Warehouse(spark, arguments.warehouse)
-    query = STREAMS[arguments.name].start(landing, warehouse, arguments.interval)
-    query.awaitTermination()
+    stream = STREAMS[arguments.name]
+    stream.start(landing, warehouse, arguments.interval, arguments.max_files).awaitTermination()
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -72,12 +74,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     for table in TABLES:
-        warehouse.compact(table, arguments.max_folders)
-        for folder in warehouse.unlisted_folders(table, arguments.keep_versions):
-            print(folder)
+        folder = Folder(spark, f"{warehouse.path}/{table.name}")
+        used = set().union(*warehouse.listing(table).values())
+        for name in folder.names("data/*/*=*"):
+            if name not in used:
+                print(f"{folder.path}/{name}")
 
 
 def _options_of(job: Job) -> dict[str, dict]:
@@ -109,7 +113,10 @@ def build_parser() -> argparse.ArgumentParser:
     poll.add_argument("--systems", required=True, help="a JSON file with the connections")
     poll.add_argument("--now", type=datetime.fromisoformat, help="the poll's time, in UTC")
     poll.add_argument("--lanes", type=int, default=8, help="parallel requests per paged list")
-    poll.add_argument("--rescan", action="store_true", help="read the lists from their start")
+    poll.add_argument("--rescan", action="store_true", help="read every source from its start")
+    for name in ("document_look_back", "delivery_look_back"):
+        option, default = f"--{name.replace('_', '-')}", getattr(Poll, name)
+        poll.add_argument(option, **_PARSERS["timedelta"], default=default)
     poll.set_defaults(command=_poll)
 
     load = commands.add_parser("load", parents=[stored], help="bring the warehouse up to date")
@@ -120,13 +127,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", parents=[stored], help="follow the landing folder")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; default: stop once caught up")
+    stream.add_argument("--max-files", type=int, default=1000, help="per source and micro-batch")
     stream.set_defaults(command=_stream)
 
-    compact = commands.add_parser("compact", help="join up small folders and list unused ones")
-    compact.add_argument("--warehouse", required=True, help="the warehouse folder")
-    compact.add_argument("--max-folders", type=int, default=32, help="per table and month")
-    compact.add_argument("--keep-versions", type=int, default=100, help="for running readers")
-    compact.set_defaults(command=_compact)
+    unused = commands.add_parser("unused", help="list the folders that a retention job may remove")
+    unused.add_argument("--warehouse", required=True, help="the warehouse folder")
+    unused.set_defaults(command=_unused)
 
     run = commands.add_parser("run", help="run one job or report")
     run.set_defaults(command=_run)

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(19,5)"
 FEED_AMOUNT = "decimal(14,5)"
 PAYABLE = "decimal(14,2)"
+WIDE_PAYABLE = "decimal(28,2)"
 TOTAL = "decimal(38,5)"
 
+# The first amount that no longer fits ``PAYABLE``.
+PAYABLE_LIMIT = 10**12
+
 # What the platform keeps of every order.
 PLATFORM_FEE = Decimal("0.25")
 
@@ -30,11 +34,8 @@ def platform_fee(amount: Column) -> Column:
 
 
 def payable(amount: Column) -> Column:
-    """Round half away from zero to two places.
-
-    An amount too large for a mart becomes null, which the mart's checks then hold back.
-    """
-    return amount.try_cast(PAYABLE)
+    """Round half away from zero to two places, keeping every digit of even the largest amount."""
+    return amount.cast(WIDE_PAYABLE)
 
 
 def or_zero(value: Column | str) -> Column:

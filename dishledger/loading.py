@@ -112,6 +112,8 @@ class Load:
         store: merges a batch. It may return a position to hold the cursor in front of.
         needs: the steps that must have stored their rows first.
         start: the cursor before the first run; everything is read if it is None.
+        staged_by: a load that stores every source row unchanged, to read from in place of the
+            extract.
     """
 
     workflow: str
@@ -120,6 +122,7 @@ class Load:
     store: Store
     needs: tuple[Step, ...] = ()
     start: Cursor = None
+    staged_by: Load | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -168,7 +171,7 @@ class _Run:
 
     def start_load(self, load: Load, save_cursor: bool) -> Future:
         cursor = self._warehouse.cursor(load.workflow, load.start)
-        reading, quarantining = self._start_intake(load.intake, cursor)
+        reading, quarantining = self._start_intake(load, cursor)
 
         def store() -> int | None:
             batch = reading.result()
@@ -188,15 +191,24 @@ class _Run:
 
         return self._pool.start(finish, self._start_storing(load, store))
 
-    def _start_intake(self, intake: Intake, cursor: Cursor) -> tuple[Future, Future]:
+    def _start_intake(self, load: Load, cursor: Cursor) -> tuple[Future, Future]:
         """Loads that stand at the same cursor of the same intake share one batch."""
+        intake = load.intake
         if (intake, cursor) not in self._intakes:
             start = self._pool.start
-            reading = start(lambda: intake.read(self._reader.read(intake.source, cursor)))
+            reading = start(lambda: intake.read(self._new_rows(load, cursor)))
             quarantining = start(lambda: intake.quarantine(reading.result(), self._warehouse))
             self._intakes[intake, cursor] = reading, quarantining
         return self._intakes[intake, cursor]
 
+    def _new_rows(self, load: Load, cursor: Cursor) -> DataFrame:
+        if load.staged_by is None:
+            return self._reader.read(load.intake.source, cursor)
+        if load.staged_by in self._stored:
+            self._stored[load.staged_by].result()
+        staged = self._warehouse.read(load.staged_by.table)
+        return staged if cursor is None else staged.where(load.intake.source.past(cursor))
+
     def _start_storing(self, step: Step, store: Callable[[], int | None]) -> Future:
         upstream = [self._stored[needed] for needed in step.needs if needed in self._stored]
 

@@ -21,6 +21,7 @@ from dishledger.marts.refresh import (
     SETTLEMENT,
     STATEMENTS,
     Mart,
+    hold_back,
     publish,
     restate_from,
 )
@@ -43,14 +44,22 @@ from dishledger.snowflake.tables import (
     DIM_USERS,
 )
 from dishledger.sources.extracts import Extracts
+from dishledger.storage.layout import month_part
 from dishledger.storage.scratch import materialize
-from dishledger.storage.warehouse import Warehouse, label_of
+from dishledger.storage.warehouse import Warehouse
 
 
 def _current(
-    mart: Mart, spark: SparkSession, sources: str, warehouse: str | None, strict: bool = False
+    mart: Mart,
+    spark: SparkSession,
+    sources: str,
+    warehouse: str | None,
+    strict: bool = False,
+    first_open: date | None = None,
 ) -> DataFrame:
     if warehouse is not None:
+        if first_open:
+            mart.close_before(Warehouse(spark, warehouse), first_open)
         return bring_up_to_date(spark, sources, warehouse, mart.step(strict)).read(mart.table)
     # No later run resumes a scratch warehouse, so nothing but the mart itself is stored there.
     store = Warehouse(spark)
@@ -60,17 +69,31 @@ def _current(
 
 
 def courier_ledger(
-    spark: SparkSession, sources: str, warehouse: str | None = None, strict: bool = False
+    spark: SparkSession,
+    sources: str,
+    warehouse: str | None = None,
+    strict: bool = False,
+    first_open: date | None = None,
 ) -> DataFrame:
-    """What each courier is owed per month under the documented rating tiers."""
-    return _current(LEDGER, spark, sources, warehouse, strict)
+    """What each courier is owed per month under the documented rating tiers.
+
+    ``first_open`` closes the stored months that begin before it, for this and all later runs.
+    """
+    return _current(LEDGER, spark, sources, warehouse, strict, first_open)
 
 
 def restaurant_settlement_daily(
-    spark: SparkSession, sources: str, warehouse: str | None = None, strict: bool = False
+    spark: SparkSession,
+    sources: str,
+    warehouse: str | None = None,
+    strict: bool = False,
+    first_open: date | None = None,
 ) -> DataFrame:
-    """What each restaurant is owed per day for its closed orders."""
-    return _current(SETTLEMENT, spark, sources, warehouse, strict)
+    """What each restaurant is owed per day for its closed orders.
+
+    ``first_open`` closes the stored days before it, for this and all later runs.
+    """
+    return _current(SETTLEMENT, spark, sources, warehouse, strict, first_open)
 
 
 def courier_ledger_as_coded(
@@ -84,7 +107,7 @@ def courier_ledger_as_coded(
     side_by_side(
         spark,
         lambda: store.upsert(LEGACY_LEDGER, checks.accepted(screened)),
-        lambda: store.replace(held_back(LEGACY_LEDGER), checks.rejected(screened)),
+        lambda: hold_back(store, held_back(LEGACY_LEDGER), screened),
     )
     return store.read(LEGACY_LEDGER)
 
@@ -95,18 +118,20 @@ def courier_payout_run(
     warehouse: str | None = None,
     run_date: date = date(2024, 4, 10),
 ) -> DataFrame:
-    """The payment list for the month before ``run_date``. A rerun replaces that month's list."""
+    """The payment list for the month before ``run_date``. A rerun replaces that month's list.
+
+    A courier whose ledger row fails a check is held back in ``quarantine/courier_payouts``.
+    """
     deliveries, couriers = snowflake_tables(spark, sources, warehouse, *LEDGER.inputs)
-    month = ledger.paid_month(run_date)
-    ordered_at = F.col("order_ts")
-    in_month = (ordered_at >= instant(month)) & (ordered_at < instant(run_date.replace(day=1)))
-    owed = LEDGER.compute(deliveries.where(in_month), couriers)
-    payments = owed.where(checks.is_valid(COURIER_LEDGER)).withColumn(
-        "payout_date", F.lit(run_date.replace(day=ledger.PAY_DAY))
-    )
+    month = [month_part(ledger.paid_month(run_date))]
+    owed = LEDGER.compute(deliveries.where(ledger.in_paid_month(run_date)), couriers)
+    screened = materialize(checks.screen(owed, COURIER_LEDGER))
+    pay_day = F.lit(run_date.replace(day=ledger.PAY_DAY))
+    payments = checks.accepted(screened).withColumn("payout_date", pay_day)
     store = Warehouse(spark, warehouse)
-    store.replace(COURIER_PAYOUTS, payments, [label_of(month)])
-    return store.read(COURIER_PAYOUTS, [label_of(month)])
+    hold_back(store, held_back(COURIER_LEDGER, COURIER_PAYOUTS.name), screened, month)
+    store.replace(COURIER_PAYOUTS, payments, month)
+    return store.read(COURIER_PAYOUTS, month)
 
 
 def restaurant_settlement_monthly(
@@ -130,6 +155,12 @@ def join_delivery_snowflake(
     return _current(ITEMIZED_DELIVERIES, spark, sources, warehouse).drop("courier_active_from")
 
 
+def _publish_once(store: Warehouse, mart: Mart, inputs: Derivation) -> None:
+    """A mart that is already stored is never set back to an earlier state."""
+    if store.version(mart.table) == 0:
+        publish(store, mart.table, mart.compute(*inputs.get(*mart.inputs)))
+
+
 def mart_refresh(
     spark: SparkSession,
     sources: str,
@@ -138,8 +169,9 @@ def mart_refresh(
 ) -> DataFrame:
     """What the deliveries fetched since ``published_at`` do to the ledger as it stood then.
 
-    That ledger is written to ``output`` and the fresh one upserted into it. ``action`` is
-    ``inserted``, ``updated``, ``unchanged``, or ``stale`` for a row that lost all its deliveries.
+    That ledger is written to ``output``, unless one is stored there, and the fresh one upserted
+    into it. ``action`` is ``inserted``, ``updated``, ``unchanged``, or ``stale`` for a row without
+    a fresh one. Fresh rows that fail a check are held back in the ledger's quarantine.
     """
     extracts = Extracts(spark, sources)
     now = Derivation(extracts)
@@ -151,10 +183,11 @@ def mart_refresh(
     store = Warehouse(spark, output)
     _, fresh = side_by_side(
         spark,
-        lambda: publish(store, COURIER_LEDGER, LEDGER.compute(*then.get(*LEDGER.inputs))),
+        lambda: _publish_once(store, LEDGER, then),
         lambda: materialize(LEDGER.compute(*now.get(*LEDGER.inputs))),
     )
-    fresh = fresh.where(checks.is_valid(COURIER_LEDGER))
+    hold_back(store, held_back(COURIER_LEDGER), checks.screen(fresh, COURIER_LEDGER))
+    fresh = checks.conform(fresh.where(checks.is_valid(COURIER_LEDGER)), COURIER_LEDGER)
     merged = materialize(merge.upsert(store.read(COURIER_LEDGER), fresh, COURIER_LEDGER.key))
     store.upsert(COURIER_LEDGER, merged.where("action in ('inserted', 'updated')"))
     return merged.replace("kept", "stale", "action")
@@ -170,6 +203,7 @@ def settlement_period_replace(
     """Write the settlement as of ``published_at`` to ``output``, then restate its open days.
 
     Days before ``first_open`` are closed: late orders and corrections no longer change them.
+    A settlement that is already stored in ``output`` is only restated.
     """
     extracts = Extracts(spark, sources)
     now = Derivation(extracts)
@@ -183,8 +217,8 @@ def settlement_period_replace(
     store = Warehouse(spark, output)
     _, fresh = side_by_side(
         spark,
-        lambda: publish(store, DAILY_SETTLEMENT, SETTLEMENT.compute(*then.get(*SETTLEMENT.inputs))),
+        lambda: _publish_once(store, SETTLEMENT, then),
         lambda: materialize(SETTLEMENT.compute(*now.get(*SETTLEMENT.inputs)).where(restated)),
     )
-    restate_from(store, DAILY_SETTLEMENT, fresh, first_open)
+    restate_from(store, DAILY_SETTLEMENT, fresh, SETTLEMENT.close_before(store, first_open))
     return store.read(DAILY_SETTLEMENT).withColumn("restated", restated)

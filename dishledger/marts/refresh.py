@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
@@ -19,6 +20,7 @@ from dishledger.marts.tables import (
     WIDE_DELIVERIES,
     WIDE_SALES,
     held_back,
+    widened,
 )
 from dishledger.operators import checks
 from dishledger.session import side_by_side
@@ -32,11 +34,14 @@ from dishledger.snowflake.tables import (
     RESTAURANT_NAMES,
     NameHistory,
 )
-from dishledger.snowflake.upkeep import follow_redated_orders, renamed_since
+from dishledger.snowflake.upkeep import follow_redated_orders, renames_after
+from dishledger.storage.layout import month_of_day_part, month_part, parts_of
 from dishledger.storage.scratch import materialize
-from dishledger.storage.warehouse import Warehouse, label_of, months_of
+from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def publish(
     warehouse: Warehouse,
@@ -53,16 +58,28 @@ def publish(
     if not mart.rules:
         warehouse.replace(mart, rows, months)
         return
-    screened = materialize(checks.screen(checks.conform(rows, mart), mart))
+    screened = materialize(checks.screen(checks.conform(rows, widened(mart)), mart))
     if strict:
         checks.require_valid(screened, mart)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.replace(mart, checks.accepted(screened), months),
-        lambda: warehouse.replace(held_back(mart), checks.rejected(screened), months),
+        lambda: hold_back(warehouse, held_back(mart), screened, months),
     )
 
 
+def hold_back(
+    warehouse: Warehouse,
+    quarantine: Table,
+    screened: DataFrame,
+    months: Collection[str] | None = None,
+) -> None:
+    """Record the rows that a job leaves out because they fail a mart's checks, and warn of them."""
+    warehouse.replace(quarantine, checks.rejected(screened), months)
+    if not warehouse.is_empty(quarantine):
+        log.warning("Rows are held back in %s/%s", warehouse.path, quarantine.name)
+
+
 def published_rows(
     warehouse: Warehouse, mart: Table, months: Collection[str] | None = None
 ) -> DataFrame:
@@ -71,14 +88,22 @@ def published_rows(
     return warehouse.read(mart, months).unionByName(held)
 
 
-def restate_from(warehouse: Warehouse, mart: Table, fresh: DataFrame, first_open: date) -> None:
-    """Replace the periods from ``first_open`` on. Earlier ones stay as they were published."""
-    is_open = F.expr(mart.month_of) >= F.lit(first_open)
-    boundary = label_of(first_open)
-    stored_months = warehouse.listing(mart) | warehouse.listing(held_back(mart))
-    closed_days = published_rows(warehouse, mart, [boundary]).where(~is_open)
-    rows = checks.conform(fresh, mart).where(is_open).unionByName(closed_days)
-    publish(warehouse, mart, rows, [month for month in stored_months if month >= boundary])
+def restate_from(
+    warehouse: Warehouse,
+    mart: Table,
+    fresh: DataFrame,
+    first_open: date,
+    months: Collection[str] | None = None,
+    strict: bool = False,
+) -> None:
+    """``publish`` only the periods from ``first_open`` on. Earlier ones stay as they were."""
+    is_open, boundary = F.expr(mart.month_of) >= F.lit(first_open), month_part(first_open)
+    if months is None:
+        months = warehouse.listing(mart) | warehouse.listing(held_back(mart))
+    months = [month for month in months if month >= boundary]
+    closed_days = published_rows(warehouse, mart, {boundary} & set(months)).where(~is_open)
+    rows = checks.conform(fresh, widened(mart)).where(is_open).unionByName(closed_days)
+    publish(warehouse, mart, rows, months, strict)
 
 
 @dataclass(frozen=True)
@@ -87,7 +112,7 @@ class Mart:
 
     Attributes:
         facts: the load of its fact table.
-        dimensions: further inputs of ``figures``. Each is kept by order month, or is insert-only.
+        dimensions: further inputs of ``figures``. Each is kept by order day, or is insert-only.
         figures: computes the mart's rows, except for the payee's name.
         payees: the name history from which ``naming`` adds that name.
         reread: the inputs that ``figures`` goes through more than once.
@@ -112,38 +137,61 @@ class Mart:
         return self.named(self.figures(*measured), versions)
 
     def named(self, figures: DataFrame, versions: DataFrame) -> DataFrame:
-        return checks.conform(self.naming(figures, versions, self.payees), self.table)
+        return checks.conform(self.naming(figures, versions, self.payees), widened(self.table))
 
     def step(self, strict: bool = False) -> Refresh:
         refresh = partial(self.refresh, strict=strict)
         return Refresh(self.table.name, self.table, refresh, needs=(self.facts,))
 
+    def close_before(self, warehouse: Warehouse, first_open: date) -> date:
+        """Keep all later refreshes from changing earlier periods. Closed ones never reopen."""
+        first_open = max(first_open, self.first_open(warehouse) or first_open)
+        warehouse.save_cursor(f"{self.table.name}_first_open", first_open.isoformat())
+        return first_open
+
+    def first_open(self, warehouse: Warehouse) -> date | None:
+        saved = warehouse.cursor(f"{self.table.name}_first_open")
+        return saved and date.fromisoformat(saved)
+
     def refresh(self, warehouse: Warehouse, strict: bool = False) -> None:
-        """Restate the months in which an input changed since the last refresh."""
+        """Restate the open months in which an input changed since the last refresh."""
         follow_redated_orders(warehouse, self.facts.table)
         now = {table.name: warehouse.version(table) for table in self.inputs}
         seen = warehouse.cursor(self.table.name, dict.fromkeys(now, 0))
         *measured, payees = self.inputs
-        changes = [warehouse.changed_months(t, seen[t.name]) for t in measured if t.month_of]
-        changed = set().union(*changes)
+        days = [warehouse.changed_parts(t, seen[t.name]) for t in measured if t.day_of]
+        changed = set(map(month_of_day_part, set().union(*days)))
         # A rename changes no figure, so these months are renamed without reading their facts.
         renamed = self._months_with_old_names(warehouse, seen[payees.name]) - changed
+        # Nothing is closed before it has been published once.
+        if first_open := warehouse.version(self.table) and self.first_open(warehouse):
+            closed = {month for month in changed | renamed if month < month_part(first_open)}
+            changed, renamed = changed - closed, renamed - closed
         if changed or renamed:
-            inputs = [warehouse.read(t, changed if t.month_of else None) for t in measured]
+            inputs = [_in_months(warehouse, table, changed) for table in measured]
             kept = published_rows(warehouse, self.table, renamed).drop(self.payees.name)
             figures = self.figures(*inputs).select(*kept.columns).union(kept)
             rows = self.named(figures, warehouse.read(payees))
-            publish(warehouse, self.table, rows, changed | renamed, strict)
+            if first_open:
+                restate_from(warehouse, self.table, rows, first_open, changed | renamed, strict)
+            else:
+                publish(warehouse, self.table, rows, changed | renamed, strict)
         warehouse.save_cursor(self.table.name, now)
 
     def _months_with_old_names(self, warehouse: Warehouse, seen: int) -> set[str]:
-        renamed = renamed_since(warehouse, self.payees, seen)
-        if renamed is None:
+        renames = renames_after(warehouse, self.payees, seen)
+        if renames is None:
             return set()
-        theirs = published_rows(warehouse, self.table).join(renamed, self.payees.key, "left_semi")
+        published = published_rows(warehouse, self.table)
+        theirs = published.join(renames.keys, self.payees.key, "left_semi")
         theirs = theirs.withColumnRenamed(self.payees.name, "old_name")
         compared = self.naming(theirs, warehouse.read(self.payees.versions), self.payees)
-        return months_of(self.table, compared.where(f"not old_name <=> {self.payees.name}"))
+        return parts_of(self.table, compared.where(f"not old_name <=> {self.payees.name}"))
+
+
+def _in_months(warehouse: Warehouse, table: Table, months: Collection[str]) -> DataFrame:
+    days = {day for day in warehouse.listing(table) if month_of_day_part(day) in months}
+    return warehouse.read(table, days if table.day_of else None)
 
 
 LEDGER = Mart(

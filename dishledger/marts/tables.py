@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
-from dishledger.functions.money import AMOUNT, FEED_AMOUNT, PAYABLE
+from dishledger.functions.money import AMOUNT, FEED_AMOUNT, PAYABLE, PAYABLE_LIMIT, WIDE_PAYABLE
 from dishledger.operators.checks import REASONS
 from dishledger.table import Rule, Table, not_negative
 
@@ -33,6 +34,16 @@ _RESTAURANT_SALES = {
     "order_processing_fee": PAYABLE,
 }
 
+OVERFLOW = "overflow"
+
+
+def _fitting(columns: Mapping[str, str]) -> tuple[Rule, ...]:
+    amounts = [name for name, sql_type in columns.items() if sql_type == PAYABLE]
+    return tuple(Rule(name, f"abs({name}) < {PAYABLE_LIMIT}", OVERFLOW) for name in amounts)
+
+
+_SALES_FIT = _fitting(_RESTAURANT_SALES | {"restaurant_reward_sum": PAYABLE})
+
 COURIER_LEDGER = Table(
     "courier_ledger",
     _COURIER_MONTH | _COURIER_FIGURES,
@@ -41,6 +52,7 @@ COURIER_LEDGER = Table(
         Rule("settlement_year", "settlement_year between 2023 and 2499", "year_range"),
         Rule("settlement_month", "settlement_month between 1 and 12"),
         *not_negative(*_COURIER_FIGURES),
+        *_fitting(_COURIER_FIGURES),
     ),
     month_of=_SETTLEMENT_MONTH,
 )
@@ -74,6 +86,7 @@ DAILY_SETTLEMENT = Table(
         ),
         Rule("restaurant_reward_sum", "restaurant_reward_sum >= 0", "negative_reward"),
         *not_negative(*_RESTAURANT_SALES),
+        *_SALES_FIT,
     ),
     month_of="settlement_date",
 )
@@ -90,7 +103,7 @@ MONTHLY_SETTLEMENT = Table(
         "pay_by": "date",
     },
     key=("restaurant_id", "settlement_year", "settlement_month"),
-    rules=not_negative(*_RESTAURANT_SALES),
+    rules=(*not_negative(*_RESTAURANT_SALES), *_SALES_FIT),
     month_of=_SETTLEMENT_MONTH,
 )
 
@@ -136,12 +149,21 @@ WIDE_DELIVERIES = Table(
 )
 
 
-def held_back(mart: Table) -> Table:
-    """The quarantine of a mart: the rows that fail its checks, with their reasons."""
+def widened(mart: Table) -> Table:
+    """A mart's columns with room for any amount, as its rows are before they are checked."""
+    columns = {n: WIDE_PAYABLE if kind == PAYABLE else kind for n, kind in mart.columns.items()}
+    return replace(mart, columns=columns)
+
+
+def held_back(mart: Table, job: str | None = None) -> Table:
+    """The rows that fail a mart's checks, in full and with their reasons.
+
+    A ``job`` that builds on the mart without publishing it keeps them under its own name.
+    """
     return replace(
         mart,
-        name=f"quarantine/{mart.name}",
-        columns={**mart.columns, REASONS: "array<string>"},
+        name=f"quarantine/{job or mart.name}",
+        columns={**widened(mart).columns, REASONS: "array<string>"},
         optional=tuple(mart.columns),
         rules=(),
     )

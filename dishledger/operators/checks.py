@@ -92,14 +92,16 @@ def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
 def missing_parents(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:
     """Each ``missing_key`` that has no parent, with the ``row_count`` referring to it.
 
-    Both sides are reduced to distinct keys first, so a popular key joins as one row.
+    Both sides are reduced to distinct keys first, so a popular key joins as one row. Only the
+    parents that are referred to go on, so checking a small batch shuffles no large parent table.
     """
     referring = (
         rows.where(F.col(foreign_key.column).isNotNull())
         .groupBy(F.col(foreign_key.column).alias("missing_key"))
         .agg(F.count("*").alias("row_count"))
     )
-    known = parents.select(F.col(foreign_key.parent_column).alias("missing_key")).distinct()
+    keys = parents.select(F.col(foreign_key.parent_column).alias("missing_key"))
+    known = keys.join(referring, "missing_key", "left_semi").distinct()
     return referring.join(known, "missing_key", "left_anti")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def matching(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``, once each. A key with a null matches nothing."""
     return rows.join(keys.select(*key).distinct(), list(key), "left_semi").select(*rows.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -19,6 +20,14 @@ from dishledger.sources.extracts import Extracts
 from dishledger.staging import loads as staging
 from dishledger.storage.warehouse import Warehouse
 
+# Staging keeps every outbox event, so the sales are decoded from there. The other dimensions and
+# facts need arrivals that staging overwrites, and read the landed extracts.
+_STAGED_SALES = replace(
+    snowflake.SALES,
+    staged_by=staging.BONUS_EVENTS,
+    needs=(*snowflake.SALES.needs, staging.BONUS_EVENTS),
+)
+
 # Each plan can also run alone. Rows that need another plan's output wait.
 PLANS: dict[str, tuple[Step, ...]] = {
     "stage_bonus_system": (staging.BONUS_RANKS, staging.BONUS_USERS, staging.BONUS_EVENTS),
@@ -30,11 +39,11 @@ PLANS: dict[str, tuple[Step, ...]] = {
         snowflake.ORDER_TIMES,
         snowflake.PRODUCTS,
         snowflake.ORDERS,
-        snowflake.SALES,
+        _STAGED_SALES,
     ),
     "delivery_snowflake": (snowflake.COURIERS, snowflake.DELIVERY_TIMES, snowflake.DELIVERIES),
     "courier_ledger": (LEDGER.step(),),
-    "restaurant_settlement": (SETTLEMENT.step(),),
+    "restaurant_settlement": (replace(SETTLEMENT, facts=_STAGED_SALES).step(),),
 }
 
 ALL_STEPS = tuple(step for steps in PLANS.values() for step in steps)

@@ -34,6 +34,7 @@ LATEST_DELIVERIES = Table(
     {name: FEED_DELIVERIES.columns[name] for name in ("delivery_id", *deliveries.VALUES, "seq")},
     key=("delivery_id",),
     optional=deliveries.VALUES,
+    day_of="order_ts",
 )
 
 DELIVERY_IDS = Table(
@@ -72,7 +73,7 @@ def merge_upsert(
     store.replace(LATEST_DELIVERIES, last_per_key(earlier, LATEST_DELIVERIES.key, ["seq"]))
     stored = store.read(LATEST_DELIVERIES)
     merged = materialize(merge.upsert(stored, later, LATEST_DELIVERIES.key, order_by=["seq"]))
-    store.replace(LATEST_DELIVERIES, merged)
+    store.upsert(LATEST_DELIVERIES, merged.where("action != 'kept'"), keys_repeat=False)
     return merged.drop("seq")
 
 

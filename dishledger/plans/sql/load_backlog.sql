@@ -32,16 +32,19 @@ WITH list_loads(feed, load) AS (
 ), everything AS (
     SELECT load, 'quarantined' AS state, reason FROM quarantined
     UNION ALL
-    SELECT 'fact_deliveries', 'pending', if(order_missing, 'unknown_order', 'unknown_courier')
-    FROM resolve_skip_miss
+    SELECT 'fact_deliveries', 'pending', 'unknown_order' FROM resolve_skip_miss WHERE order_missing
+    UNION ALL
+    SELECT 'fact_deliveries', 'pending', 'unknown_courier'
+    FROM resolve_skip_miss WHERE courier_missing
     UNION ALL
     SELECT 'fact_product_sales', 'pending', outcome
-    FROM resolve_all_or_nothing WHERE outcome LIKE 'unknown%'
+    FROM resolve_all_or_nothing WHERE outcome = 'unknown_order'
+    UNION ALL
+    SELECT 'fact_product_sales', 'pending', 'unknown_product'
+    FROM resolve_all_or_nothing WHERE outcome LIKE 'unknown%' AND unknown_lines > 0
     UNION ALL
-    SELECT 'dim_orders', 'queued', 'past_cursor'
-    FROM order_docs WHERE seq >= (SELECT min(blocked_by_seq) FROM order_queue)
+    SELECT 'dim_orders', 'queued', 'past_cursor' FROM order_queue WHERE blocked_by_seq IS NOT NULL
     UNION ALL
-    SELECT 'dim_products', 'queued', 'past_cursor'
-    FROM restaurant_docs WHERE seq >= (SELECT min(blocked_by_seq) FROM menu_queue)
+    SELECT 'dim_products', 'queued', 'past_cursor' FROM menu_queue WHERE blocked_by_seq IS NOT NULL
 )
 SELECT *, count(*) AS row_count FROM everything GROUP BY ALL

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.loading import Load, bring_up_to_date
+from dishledger.operators import merge
 from dishledger.operators.checks import REASONS
 from dishledger.operators.frames import union_all
 from dishledger.snowflake import loads
 from dishledger.snowflake.tables import PENDING_DELIVERIES, PENDING_PAYMENTS
 from dishledger.sources.extracts import Extracts
-from dishledger.storage.quarantine import quarantine_table
+from dishledger.storage.quarantine import quarantine_table, read_quarantine
 from dishledger.storage.warehouse import Warehouse
+from dishledger.table import Table
 
 # The loads that stop at a miss, and the tables of those that set a miss aside.
 _QUEUES = (loads.PRODUCTS, loads.ORDERS)
 _PENDING = (
-    (loads.DELIVERIES, PENDING_DELIVERIES, "unknown_courier"),
-    (loads.SALES, PENDING_PAYMENTS, "unknown_product"),
+    (loads.DELIVERIES, PENDING_DELIVERIES, {"unknown_courier": "courier_missing"}),
+    (loads.SALES, PENDING_PAYMENTS, {"unknown_product": "unknown_lines > 0"}),
 )
 
 
@@ -26,7 +30,8 @@ def unloaded_rows(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` per ``load``, ``state`` and ``reason``, from stored state alone.
 
     ``state`` is ``quarantined``, ``pending`` for a row that misses a dimension, or ``queued`` for
-    one past a cursor that is held. A row with several reasons counts under each.
+    a sound one past a cursor that is held. A row is in one state, and counts under each of its
+    reasons.
     """
 
     def entries(rows: DataFrame, load: str, state: str, reason: str) -> DataFrame:
@@ -34,23 +39,22 @@ def unloaded_rows(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
 
     def queued(load: Load) -> DataFrame:
         unread = extracts.scan(load.intake.source, warehouse.cursor(load.workflow))
-        return entries(unread, load.workflow, "queued", "'past_cursor'")
+        rejected = read_quarantine(warehouse, load.intake.name, {"seq": "bigint"})
+        sound = merge.unseen(rejected, unread, ["seq"])
+        return entries(sound, load.workflow, "queued", "'past_cursor'")
+
+    def pending(load: Load, table: Table, more_reasons: dict[str, str]) -> DataFrame:
+        reasons = {"unknown_order": "order_missing"} | more_reasons
+        listed = ", ".join(f"if({applies}, '{reason}', null)" for reason, applies in reasons.items())
+        each = f"explode(array_compact(array({listed})))"
+        return entries(warehouse.read(table), load.workflow, "pending", each)
 
     names = {load.intake.name for load in loads.ALL} | {loads.MENU_ITEM_QUARANTINE}
     quarantined = [
         entries(warehouse.read(quarantine_table(name)), name, "quarantined", f"explode({REASONS})")
         for name in sorted(names)
     ]
-    pending = [
-        entries(
-            warehouse.read(table),
-            load.workflow,
-            "pending",
-            f"if(order_missing, 'unknown_order', '{otherwise}')",
-        )
-        for load, table, otherwise in _PENDING
-    ]
-    everything = union_all([*quarantined, *pending, *map(queued, _QUEUES)])
+    everything = union_all([*quarantined, *starmap(pending, _PENDING), *map(queued, _QUEUES)])
     return everything.groupBy("load", "state", "reason").agg(F.count("*").alias("row_count"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import json_type, object_fields
+from dishledger.functions.money import PAYABLE
 from dishledger.marts.refresh import LEDGER, SETTLEMENT, Mart
 from dishledger.operators import checks, scd2
 from dishledger.operators.checks import REASONS, accepted
@@ -158,7 +159,8 @@ def check_mart_rows(
     """The ledger and settlement rows that fail a check, and the money held back with them.
 
     With ``strict``, any such row raises, exactly as a strict refresh of that mart would. The
-    stored marts are not changed either way.
+    stored marts are not changed either way. A reward that overflows its column shows as null; the
+    mart's quarantine has it in full.
     """
     needed = (*LEDGER.inputs, *SETTLEMENT.inputs)
     tables = dict(zip(needed, snowflake_tables(spark, sources, warehouse, *needed), strict=True))
@@ -178,7 +180,7 @@ def check_mart_rows(
             f"{payee}_active_from as payee_active_from",
             "period_start",
             "rule",
-            f"{payee}_reward_sum as reward_sum",
+            f"try_cast({payee}_reward_sum as {PAYABLE}) as reward_sum",
         )
 
     couriers = scd2.current(tables[DIM_COURIERS])

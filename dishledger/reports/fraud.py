@@ -7,6 +7,8 @@ further above everyone else's than chance and the ordinary spread between payees
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,13 +99,19 @@ def score_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def payout_fraud_review(spark: SparkSession, sources: str) -> DataFrame:
-    """Every courier and restaurant, ranked by ``risk_score``, with reasons and the pay at stake."""
+def payout_fraud_review(
+    spark: SparkSession, sources: str, run_date: date = date(2024, 4, 10)
+) -> DataFrame:
+    """The payees of the month before ``run_date``, ranked by that month's ``risk_score``.
+
+    ``reward_sum`` is what each is about to be paid for it.
+    """
     facts = (FACT_DELIVERIES, FACT_PRODUCT_SALES)
     derivation = Derivation(Extracts(spark, sources), reread=facts)
     feed, payments, orders, deliveries, sales = derivation.get(
         DELIVERY_INTAKE, PAYMENT_INTAKE, DIM_ORDERS, *facts
     )
+    deliveries, sales = (rows.where(ledger.in_paid_month(run_date)) for rows in (deliveries, sales))
     tallies = courier_tallies(deliveries, feed).unionByName(
         restaurant_tallies(sales, orders, payments)
     )

@@ -28,7 +28,7 @@ from dishledger.snowflake.tables import (
     RESTAURANT_NAMES,
     NameHistory,
 )
-from dishledger.snowflake.upkeep import follow_late_versions, follow_redated_orders
+from dishledger.snowflake.upkeep import follow_late_versions, follow_redated_orders, record_renames
 from dishledger.sources import documents
 from dishledger.sources.extracts import (
     BONUS_OUTBOX,
@@ -37,8 +37,9 @@ from dishledger.sources.extracts import (
     RESTAURANT_DOCS,
     USER_DOCS,
 )
+from dishledger.storage.layout import parts_of
 from dishledger.storage.quarantine import quarantine
-from dishledger.storage.scratch import materialize_measuring
+from dishledger.storage.scratch import materialize, materialize_measuring
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
 
@@ -52,19 +53,28 @@ def _store_users(warehouse: Warehouse, batch: Batch) -> None:
 
 def _store_names(history: NameHistory, warehouse: Warehouse, batch: Batch) -> None:
     seen = dimensions.sightings(batch.accepted, history)
-    versions = scd2.merge_versions(
-        warehouse.read(history.versions),
+    buckets = parts_of(history.versions, seen) if warehouse.version(history.versions) else set()
+    before = warehouse.read(history.versions, buckets)
+    after = scd2.merge_versions(
+        before,
         seen,
         history.key,
         [history.name],
         dimensions.ARRIVAL,
         skip_unchanged=True,
-        earlier_sightings=warehouse.read(history.sightings),
+        earlier_sightings=warehouse.read(history.sightings, buckets),
     )
+
+    def store_versions(versions: DataFrame) -> None:
+        if buckets:
+            versions = materialize(versions)
+            record_renames(warehouse, history, before, versions)
+        warehouse.replace(history.versions, versions, buckets)
+
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.append(history.sightings, seen),
-        lambda: warehouse.replace(history.versions, versions),
+        lambda: warehouse.insert_absent(history.sightings, seen),
+        lambda: store_versions(after),
     )
 
 
@@ -101,7 +111,7 @@ def store_order_queue(warehouse: Warehouse, queue: DataFrame) -> Resolution:
     restaurants = warehouse.read(DIM_RESTAURANTS)
     resolution = dimensions.resolve_orders(queue, warehouse.read(DIM_USERS), restaurants)
     orders = dimensions.orders(resolution.resolved, restaurants)
-    warehouse.upsert(DIM_ORDERS, orders, ["source_seq"], keep_newer=True)
+    warehouse.upsert(DIM_ORDERS, orders, ["source_seq"], keep_newer=True, keys_repeat=False)
     return resolution
 
 
@@ -132,13 +142,13 @@ def _store_facts(
 
 
 def _store_deliveries(warehouse: Warehouse, batch: Batch) -> None:
-    follow_late_versions(warehouse, FACT_DELIVERIES, COURIER_NAMES)
     follow_redated_orders(warehouse, FACT_DELIVERIES)
+    follow_late_versions(warehouse, FACT_DELIVERIES, COURIER_NAMES)
     orders, couriers = warehouse.read(DIM_ORDERS), warehouse.read(DIM_COURIERS)
 
     def upsert(resolved: DataFrame) -> None:
-        deliveries = facts.deliveries(resolved)
-        warehouse.upsert(FACT_DELIVERIES, deliveries, ["source_seq"], keep_newer=True)
+        rows = facts.deliveries(resolved)
+        warehouse.upsert(FACT_DELIVERIES, rows, ["source_seq"], keep_newer=True, keys_repeat=False)
 
     _store_facts(
         warehouse,
@@ -155,9 +165,11 @@ def _store_sales(warehouse: Warehouse, batch: Batch) -> None:
     orders, products = warehouse.read(DIM_ORDERS), warehouse.read(DIM_PRODUCTS)
 
     def upsert(resolved: DataFrame) -> None:
-        # The order is part of the key, and stored sales already lie in their order's month.
+        # The order is part of the key, and stored sales already lie in their order's day.
         sales, arrival = facts.product_sales(resolved), dimensions.ARRIVAL
-        warehouse.upsert(FACT_PRODUCT_SALES, sales, arrival, keep_newer=True, months_are_fixed=True)
+        warehouse.upsert(
+            FACT_PRODUCT_SALES, sales, arrival, keep_newer=True, keys_stay=True, keys_repeat=False
+        )
 
     _store_facts(
         warehouse,

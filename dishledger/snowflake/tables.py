@@ -20,11 +20,14 @@ from dishledger.sources.extracts import (
 )
 from dishledger.table import ForeignKey, Rule, Table, not_negative
 
+_NAME_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class NameHistory:
     """A dimension of names over time, the list that feeds it, and the log of its sightings.
 
+    ``renames`` records whose history each version of the dimension changed, and from when on.
     Other tables name one of its versions by the columns ``key`` and ``version_start``.
     """
 
@@ -34,6 +37,7 @@ class NameHistory:
     feed: Source
     versions: Table
     sightings: Table
+    renames: Table
 
     @property
     def version_id(self) -> str:
@@ -56,8 +60,10 @@ def _name_history(entity: str, feed: Source) -> NameHistory:
             {"id": "binary"} | sighting | span | origin,
             key=(key, "active_from"),
             generated={"id": hash_key(key, "active_from")},
+            buckets=_NAME_BUCKETS,
         ),
-        Table(f"sightings/{entity}s", sighting | origin),
+        Table(f"sightings/{entity}s", sighting | origin, (key, *origin), buckets=_NAME_BUCKETS),
+        Table(f"renames/{entity}s", {key: "string", "since": "timestamp_ntz", "version": "int"}),
     )
 
 
@@ -144,10 +150,10 @@ DIM_ORDERS = Table(
         ForeignKey("order_time", "timestamp_ref", DIM_TIMESTAMPS),
         ForeignKey("order_restaurant", "restaurant_ref", DIM_RESTAURANTS),
     ),
-    month_of="order_ts",
+    day_of="order_ts",
 )
 
-# Both facts carry their order's time and are stored by its month, as the marts are.
+# Both facts carry their order's time and are stored by its day, as the orders are.
 FACT_DELIVERIES = Table(
     "fact_deliveries",
     {
@@ -178,7 +184,7 @@ FACT_DELIVERIES = Table(
         ForeignKey("delivery_courier", "courier_ref", DIM_COURIERS),
         ForeignKey("delivery_time", "timestamp_ref", DIM_TIMESTAMPS),
     ),
-    month_of="order_ts",
+    day_of="order_ts",
 )
 
 FACT_PRODUCT_SALES = Table(
@@ -204,7 +210,7 @@ FACT_PRODUCT_SALES = Table(
         ForeignKey("sale_order", "order_ref", DIM_ORDERS),
         ForeignKey("sale_product", "product_ref", DIM_PRODUCTS),
     ),
-    month_of="order_ts",
+    day_of="order_ts",
 )
 
 PENDING_DELIVERIES = Table(

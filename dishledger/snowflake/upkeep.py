@@ -7,18 +7,32 @@ the sources lag behind each other. Each looks only at what changed since it last
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.operators import merge
 from dishledger.snowflake.dimensions import tie_to_version
 from dishledger.snowflake.tables import DIM_ORDERS, NameHistory
-from dishledger.storage.scratch import materialize_counting
+from dishledger.storage.scratch import materialize_measuring
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
 
 
+@dataclass(frozen=True)
+class Renames:
+    """The keys whose history changed, and the earliest time at which one did."""
+
+    keys: DataFrame
+    since: Column
+
+    def may_retie(self, rows: DataFrame) -> DataFrame:
+        """Their rows from that time on. The filter lets Parquet skip all older files."""
+        recent = rows.where(F.col("fetched_at") >= self.since)
+        return merge.matching(recent, self.keys, self.keys.columns)
+
+
 def _follow(
     warehouse: Warehouse, table: Table, parent: Table, catch_up: Callable[[int], None]
 ) -> None:
@@ -32,38 +46,49 @@ def _follow(
 
 
 def follow_redated_orders(warehouse: Warehouse, facts: Table) -> None:
-    """Give the facts of re-dated orders the new time, which may move them to another month."""
+    """Give the facts of re-dated orders the new time, which may move them to another day."""
 
     def catch_up(seen: int) -> None:
-        months = warehouse.changed_months(DIM_ORDERS, seen)
-        times = warehouse.read(DIM_ORDERS, months).selectExpr("order_key", "order_ts as new_ts")
-        moved = warehouse.read(facts, months).join(times, "order_key").where("order_ts != new_ts")
+        days = warehouse.changed_parts(DIM_ORDERS, seen)
+        times = warehouse.read(DIM_ORDERS, days).selectExpr("order_key", "order_ts as new_ts")
+        moved = warehouse.read(facts, days).join(times, "order_key").where("order_ts != new_ts")
         warehouse.upsert(facts, moved.withColumn("order_ts", F.col("new_ts")))
 
     _follow(warehouse, facts, DIM_ORDERS, catch_up)
 
 
-def renamed_since(warehouse: Warehouse, history: NameHistory, version: int) -> DataFrame | None:
-    """The keys that the dimension had in ``version`` and whose history differs now, if any."""
-    if version in (0, warehouse.version(history.versions)):
+def record_renames(
+    warehouse: Warehouse, history: NameHistory, before: DataFrame, after: DataFrame
+) -> None:
+    """Note the known keys whose history the dimension's next version is about to change."""
+    # A key's first version also covers all earlier times.
+    since = F.expr("if(version_number = 1, timestamp_ntz'1900-01-01', active_from) as since")
+    columns = [*history.versions.key, history.name, since]
+    both = before.select(*columns).union(after.select(*columns))
+    differing = both.groupBy(*both.columns).count().where("count = 1")
+    renamed = differing.groupBy(history.key).agg(F.min("since").alias("since"))
+    renamed = renamed.withColumn("version", F.lit(warehouse.version(history.versions) + 1))
+    warehouse.append(history.renames, merge.matching(renamed, before, [history.key]))
+
+
+def renames_after(warehouse: Warehouse, history: NameHistory, version: int) -> Renames | None:
+    """What the dimension's versions after ``version`` changed about known keys, if anything."""
+    if version in (0, warehouse.version(history.versions)) or warehouse.is_empty(history.renames):
         return None
-    columns = [*history.versions.key, history.name]
-    now = warehouse.read(history.versions).select(*columns)
-    before = warehouse.read(history.versions, version=version).select(*columns)
-    differing = now.union(before).groupBy(*columns).count().where("count = 1")
-    known = merge.matching(differing.select(history.key).distinct(), before, [history.key])
-    keys, key_count = materialize_counting(known)
-    return keys if key_count else None
+    recorded = warehouse.read(history.renames).where(F.col("version") > version)
+    keys, found = materialize_measuring(recorded, since=F.min("since").cast("string"))
+    since = found["since"]
+    return since and Renames(keys.select(history.key), F.lit(since).cast("timestamp_ntz"))
 
 
 def follow_late_versions(warehouse: Warehouse, table: Table, history: NameHistory) -> None:
     """Re-tie rows whose restaurant or courier turns out to have been renamed before they came."""
 
     def catch_up(seen: int) -> None:
-        renamed = renamed_since(warehouse, history, seen)
-        if renamed is None:
+        renames = renames_after(warehouse, history, seen)
+        if renames is None:
             return
-        affected = warehouse.read(table).join(renamed, history.key, "left_semi")
+        affected = renames.may_retie(warehouse.read(table))
         affected = affected.withColumn("tied_to", F.col(history.version_start))
         retied = tie_to_version(affected, warehouse.read(history.versions), history)
         warehouse.upsert(table, retied.where(F.col("tied_to") != F.col(history.version_start)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dishledger.functions.json_text import record_json, unwrap_export
 from dishledger.functions.times import instant
 from dishledger.loading import Batch, Intake, Load, Store, run, typed_intake
+from dishledger.operators import merge
 from dishledger.operators.dedupe import last_per_key
 from dishledger.sources import deliveries, documents, extracts, outbox, pages
 from dishledger.sources.extracts import Extracts, Source
@@ -34,7 +35,9 @@ def _store_accounts(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _store_events(warehouse: Warehouse, batch: Batch) -> None:
-    warehouse.insert_absent(tables.STG_BONUS_EVENTS, batch.accepted)
+    # Ids rise with time, so one shuffle on their range brings both copies and months together.
+    ranged = batch.accepted.withColumn("id_range", F.shiftright("id", 14)).repartition("id_range")
+    warehouse.insert_absent(tables.STG_BONUS_EVENTS, ranged.dropDuplicates(["id_range", "id"]))
 
 
 def _screen_documents(rows: DataFrame) -> DataFrame:
@@ -76,7 +79,9 @@ def staged_deliveries(feed: DataFrame) -> DataFrame:
 
 def _store_deliveries(warehouse: Warehouse, batch: Batch) -> None:
     rows = staged_deliveries(batch.accepted)
-    warehouse.upsert(tables.STG_DELIVERIES, rows, ["source_seq"], keep_newer=True)
+    warehouse.upsert(
+        tables.STG_DELIVERIES, rows, ["source_seq"], keep_newer=True, keys_repeat=False
+    )
 
 
 def _typed_load(table: Table, source: Source, store: Store, start: int | None = None) -> Load:
@@ -116,6 +121,9 @@ def stage_documents(
 ) -> None:
     """Stage a collection from its cursor, or catch up on a part of it and leave the cursor alone.
 
+    The options only choose documents. Every arrival of a chosen document is merged, and every row
+    that can't be staged is quarantined.
+
     Args:
         as_of: take only documents that changed within ``look_back`` before this time.
         cap: take only this many of the oldest unstaged documents. The next call goes on.
@@ -123,16 +131,19 @@ def stage_documents(
     if as_of is None and cap is None:
         run([load], landed, warehouse)
         return
-    source = load.intake.source
-    if as_of is None:
-        changed = documents.changed_after(landed.read(source), since=None)
-    else:
-        changed = documents.recently_changed(landed.read(source), as_of, look_back)
+    rows, recent = landed.read(load.intake.source), F.lit(True)
+    if as_of is not None:
+        rows = rows.where(F.col("fetched_at") <= instant(as_of))
+        recent = F.col("update_ts") > instant(as_of - look_back)
+    batch = load.intake.take(rows, warehouse)
+    versions = batch.accepted.selectExpr("_id as object_id", "seq", "update_ts")
+    chosen = last_per_key(versions, ["object_id"], ["seq"]).where(recent)
     if cap is not None:
         staged = warehouse.read(load.table).select("object_id", "source_seq")
-        behind = changed.join(staged, "object_id", "left").where("(seq <= source_seq) is not true")
-        changed = documents.oldest_first(behind, cap)
-    load.store(warehouse, load.intake.take(changed.select(*source.columns), warehouse))
+        behind = chosen.join(staged, "object_id", "left").where("(seq <= source_seq) is not true")
+        chosen = documents.oldest_first(behind, cap)
+    arrivals = merge.matching(batch.screened, chosen.selectExpr("object_id as _id"), ["_id"])
+    load.store(warehouse, replace(batch, screened=arrivals))
 
 
 def stage_deliveries(

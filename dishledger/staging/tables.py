@@ -13,23 +13,26 @@ STG_BONUS_RANKS = Table(
     "stg_bonus_ranks", BONUS_RANKS.columns, key=("id",), rules=BONUS_RANKS.rules
 )
 STG_BONUS_USERS = Table("stg_bonus_users", BONUS_USERS.columns, key=("id",))
-STG_BONUS_EVENTS = Table("stg_bonus_events", BONUS_OUTBOX.columns, key=("id",), month_of="event_ts")
-
-
-def _documents(name: str) -> Table:
-    """``update_ts`` is that of a document's first arrival, so its month never changes."""
-    columns = {
-        "object_id": "string",
-        "object_value": "string",
-        "update_ts": "timestamp_ntz",
-        "source_seq": "bigint",
-    }
-    return Table(name, columns, key=("object_id",), month_of="update_ts")
+STG_BONUS_EVENTS = Table(
+    "stg_bonus_events",
+    BONUS_OUTBOX.columns,
+    key=("id",),
+    month_of="event_ts",
+    arrives_clustered=True,
+)
 
+_DOCUMENT = {
+    "object_id": "string",
+    "object_value": "string",
+    "update_ts": "timestamp_ntz",
+    "source_seq": "bigint",
+}
 
-STG_ORDER_USERS = _documents("stg_order_users")
-STG_ORDER_RESTAURANTS = _documents("stg_order_restaurants")
-STG_ORDER_ORDERS = _documents("stg_order_orders")
+# Users and menus change at any age. An order changes soon after its first arrival, whose time
+# ``update_ts`` keeps.
+STG_ORDER_USERS = Table("stg_order_users", _DOCUMENT, key=("object_id",), buckets=64)
+STG_ORDER_RESTAURANTS = Table("stg_order_restaurants", _DOCUMENT, key=("object_id",), buckets=64)
+STG_ORDER_ORDERS = Table("stg_order_orders", _DOCUMENT, key=("object_id",), day_of="update_ts")
 
 
 def _listed(name: str, entity: str) -> Table:
@@ -40,7 +43,7 @@ def _listed(name: str, entity: str) -> Table:
         "source_seq": "bigint",
         "source_position": "int",
     }
-    return Table(name, columns, key=(f"{entity}_id",))
+    return Table(name, columns, key=(f"{entity}_id",), buckets=16)
 
 
 STG_DELIVERY_COURIERS = _listed("stg_delivery_couriers", "courier")
@@ -59,5 +62,5 @@ STG_DELIVERIES = Table(
         "source_seq": "bigint",
     },
     key=("order_id", "delivery_id", "courier_id"),
-    month_of="order_ts",
+    day_of="order_ts",
 )

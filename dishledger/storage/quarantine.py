@@ -32,7 +32,7 @@ def keep_original(screened: DataFrame, text: Column) -> DataFrame:
 def quarantine(warehouse: Warehouse, name: str, screened: DataFrame, key: Sequence[str]) -> None:
     """Add the rejected rows to quarantine ``name``, each only once."""
     rows = rejected(screened).select(record_json(*key).alias("row_key"), REASONS, ORIGINAL)
-    warehouse.insert_absent(quarantine_table(name), rows)
+    warehouse.insert_absent(quarantine_table(name), rows.dropDuplicates(["row_key"]))
 
 
 def read_quarantine(warehouse: Warehouse, name: str, key: Mapping[str, str]) -> DataFrame:

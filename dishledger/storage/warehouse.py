@@ -1,12 +1,11 @@
 """A folder of Parquet tables and load cursors.
 
-Parquet can't be updated in place, and overwriting a folder leaves it broken if the job stops.
-So every write goes to a new folder, is checked, and only then is named in the table's next
-listing::
+Overwriting a Parquet folder leaves it broken if the job stops. So a write goes to new folders, one
+per day, month or key bucket, is checked, and then the table's listing is switched over to them::
 
-    <table>/data/<write>/[_month=202403/]*.parquet
-    <table>/listing/0000000007.json      the folders that make up version 7, by month
-    _cursors/<workflow>/0000000003.json
+    <table>/data/<write>/_part=20240328/*.parquet
+    <table>/listing/      the current folders of each part, and when each part last changed
+    _cursors/<workflow>/
 
 A run that stops therefore leaves every table whole. One writer per warehouse is assumed.
 """
@@ -16,7 +15,6 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Collection, Sequence
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,30 +24,12 @@ from dishledger.operators import checks, merge
 from dishledger.operators.dedupe import first_per_key
 from dishledger.session import configure
 from dishledger.storage.folder import Folder
+from dishledger.storage.layout import PART, laid_out, parts_of
 from dishledger.storage.measuring import write_measuring
 from dishledger.storage.scratch import materialize_measuring, scratch_path
 from dishledger.table import Table
 
-_MONTH = "_month"
-_WHOLE_TABLE = "all"
-
-Listing = dict[str, list[str]]
-
-
-def _month_label(table: Table) -> Column:
-    """The ``yyyyMM`` under which each row of ``table`` is stored."""
-    return F.expr(f"string(100 * year({table.month_of}) + month({table.month_of}))")
-
-
-def label_of(day: date) -> str:
-    return str(100 * day.year + day.month)
-
-
-def months_of(table: Table, rows: DataFrame) -> set[str]:
-    """The stored months that ``rows`` fall into: at most one label per calendar month."""
-    if table.month_of is None:
-        return {_WHOLE_TABLE}
-    return {month for (month,) in rows.select(_month_label(table)).distinct().collect()}
+_NO_LISTING = {"version": 0, "folders": {}, "changed_in": {}}
 
 
 class Warehouse:
@@ -68,43 +48,25 @@ class Warehouse:
 
     def version(self, table: Table) -> int:
         """How often the table has changed; 0 if it doesn't exist."""
-        return self._last_number(f"{table.name}/listing")
+        return self._state(table)["version"]
+
+    def listing(self, table: Table) -> dict[str, list[str]]:
+        """The table's data folders by part, relative to the table. No other folder is in use."""
+        return self._state(table)["folders"]
 
-    def listing(self, table: Table, version: int | None = None) -> Listing:
-        """The table's data folders by month, relative to the table."""
-        version = self.version(table) if version is None else version
-        if version == 0:
-            return {}
-        return self._folder.read_json(_numbered(f"{table.name}/listing", version))["folders"]
+    def changed_parts(self, table: Table, since: int) -> set[str]:
+        """The parts that rows entered, left or changed in after version ``since``."""
+        return {part for part, last in self._state(table)["changed_in"].items() if last > since}
 
     def is_empty(self, table: Table) -> bool:
         return not self.listing(table)
 
-    def changed_months(self, table: Table, since: int) -> set[str]:
-        """The months that rows entered, left or changed in after version ``since``."""
-        before, now = self.listing(table, since), self.listing(table)
-        return {month for month in before | now if before.get(month) != now.get(month)}
-
-    def unlisted_folders(self, table: Table, keep_versions: int = 1) -> list[str]:
-        """The data folders that none of the last ``keep_versions`` versions uses.
-
-        The warehouse deletes nothing. A retention job can remove these while no load is running.
-        """
-        latest = self.version(table)
-        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        listings = [self.listing(table, version) for version in kept]
-        used = {folder for listing in listings for month in listing.values() for folder in month}
-        unused = [part for part in self._parts(table, "data/*") if part not in used]
-        return [f"{self.path}/{table.name}/{part}" for part in unused]
-
-    def read(
-        self, table: Table, months: Collection[str] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The table's rows, or those of some months. Later writes don't affect the result."""
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some parts. Later writes don't affect the result."""
         paths = [
             f"{self.path}/{table.name}/{folder}"
-            for month, folders in self.listing(table, version).items()
-            if months is None or month in months
+            for part, folders in self.listing(table).items()
+            if parts is None or part in parts
             for folder in folders
         ]
         if not paths:
@@ -117,28 +79,20 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
-        with self.lock(table):
-            if self.version(table) == 0:
-                self._publish(table, {}, 1)
+        self._switch(table, dropped=(), added={})
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, months=())
+        self.replace(table, rows, parts=())
 
-    def replace(self, table: Table, rows: DataFrame, months: Collection[str] | None = None) -> None:
-        """Drop the given months, or all, and add ``rows``, in one step."""
+    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Drop the given parts, or all, and add ``rows``, in one step."""
         with self.lock(table):
-            version = self.version(table)
-            before = self.listing(table, version)
-            written = self._write(table, rows)
-            after = {} if months is None else {m: f for m, f in before.items() if m not in months}
-            for month, folder in written.items():
-                after[month] = [*after.get(month, []), folder]
-            if after != before or version == 0:
-                self._publish(table, after, version + 1)
+            added = self._write(table, rows)
+            self._switch(table, self.listing(table) if parts is None else parts, added)
 
     def insert_absent(self, table: Table, batch: DataFrame, order_by: Sequence[str] = ()) -> None:
-        """Add the first row of each unseen key. Known keys never change; nothing is rewritten."""
-        rows = first_per_key(batch, table.key, order_by)
+        """Add each unseen key's first row by ``order_by``; without one, keys must not repeat."""
+        rows = first_per_key(batch, table.key, order_by) if order_by else batch
         with self.lock(table):
             if not self.is_empty(table):
                 rows, in_key_range = _pinned(rows, table)
@@ -154,80 +108,74 @@ class Warehouse:
         order_by: Sequence[str] = (),
         update: Sequence[str] | None = None,
         keep_newer: bool = False,
-        months_are_fixed: bool = False,
+        keys_stay: bool = False,
+        keys_repeat: bool = True,
     ) -> None:
-        """Apply ``merge.upsert``, rewriting only the months that hold one of the batch's keys.
+        """Apply ``merge.upsert``, rewriting only the parts that hold one of the batch's keys.
 
-        ``months_are_fixed`` promises that the batch moves no key to another month, which saves
-        searching the table for its keys.
+        ``keys_stay`` promises that the batch moves no key to another day, which saves searching
+        the table for its keys. Unless ``keys_repeat``, a batch of new keys isn't grouped again.
         """
-        batch = checks.conform(batch, table).drop(*table.generated)
+        rows = checks.conform(batch, table).drop(*table.generated)
         with self.lock(table):
             touched: set[str] = set()
             if not self.is_empty(table):
-                batch, in_key_range = _pinned(batch, table)
+                rows, in_key_range = _pinned(rows, table)
                 if in_key_range is None:
                     return
-                known = merge.matching(self.read(table).where(in_key_range), batch, table.key)
-                touched = months_of(table, batch if months_are_fixed else known)
-            stored = self.read(table, touched).drop(*table.generated)
-            merged = merge.upsert(stored, batch, table.key, order_by, update, keep_newer)
-            self.replace(table, merged, touched)
-
-    def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite the months that appends have spread over more than ``max_folders`` folders."""
-        with self.lock(table):
-            listing = self.listing(table)
-            if scattered := [month for month in listing if len(listing[month]) > max_folders]:
-                self.replace(table, self.read(table, scattered), scattered)
+                searched = parts_of(table, rows) if keys_stay or table.buckets else None
+                stored = self.read(table, searched).where(in_key_range)
+                touched = parts_of(table, merge.matching(stored, rows, table.key))
+            if touched or keys_repeat:
+                stored = self.read(table, touched).drop(*table.generated)
+                rows = merge.upsert(stored, rows, table.key, order_by, update, keep_newer)
+            self.replace(table, rows, touched)
 
     def cursor(self, workflow: str, initial: Any = None) -> Any:
         """The value that ``workflow`` saved last."""
-        number = self._last_number(f"_cursors/{workflow}")
-        if number == 0:
-            return initial
-        return self._folder.read_json(_numbered(f"_cursors/{workflow}", number))
+        return self._folder.current(f"_cursors/{workflow}", initial)
 
     def save_cursor(self, workflow: str, value: Any) -> None:
         """Save a JSON value for ``workflow``. Call it after the data it describes is stored."""
         if value != self.cursor(workflow):
-            number = self._last_number(f"_cursors/{workflow}") + 1
-            self._folder.write_json(_numbered(f"_cursors/{workflow}", number), value)
+            self._folder.switch(f"_cursors/{workflow}", value)
+
+    def _state(self, table: Table) -> dict[str, Any]:
+        return self._folder.current(f"{table.name}/listing", _NO_LISTING)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write and check a new folder, and return its parts by month."""
+        """Write and check new folders, and return them by part."""
         folder = f"data/{uuid.uuid4().hex}"
+        metrics = {
+            "parts": F.array_join(F.collect_set(PART), " "),
+            "invalid": F.count_if(~checks.is_valid(table)),
+        }
         path = f"{self.path}/{table.name}/{folder}"
-        rows, layout = checks.conform(rows, table), []
-        if table.month_of:
-            # Rebalancing splits a large day over many files and joins up small ones. Generated
-            # columns are computed anew behind it, so that they don't travel through the shuffle.
-            by_day = rows.selectExpr("*", f"date({table.month_of}) _day").hint("rebalance", "_day")
-            rows = checks.conform(by_day, table).withColumn(_MONTH, _month_label(table))
-            layout = [_MONTH]
-        metrics = {"rows": F.count("*"), "invalid": F.count_if(~checks.is_valid(table))}
-        written, counted = write_measuring(rows, path, metrics, layout)
-        if counted["rows"] == 0:
-            return {}
-        if counted["invalid"]:
-            checks.require_valid(written, table)
-        if self.audit:
-            checks.require_integrity(written, table, self.read)
-        if not table.month_of:
-            return {_WHOLE_TABLE: folder}
-        return {part.partition("=")[2]: part for part in self._parts(table, folder)}
+        written, found = write_measuring(laid_out(table, rows), path, metrics, [PART])
+        parts = found["parts"].split()
 
-    def _parts(self, table: Table, folder: str) -> list[str]:
-        pattern = f"{table.name}/{folder}" + (f"/{_MONTH}=*" if table.month_of else "")
-        return [name.removeprefix(f"{table.name}/") for name in self._folder.names(pattern)]
+        def parents(parent: Table) -> DataFrame:
+            # A row that is stored under its parent's day can only refer to that day.
+            same_days = table.day_of and table.day_of == parent.day_of
+            return self.read(parent, parts if same_days else None)
 
-    def _publish(self, table: Table, listing: Listing, version: int) -> None:
-        content = {"schema": table.schema, "folders": listing}
-        self._folder.write_json(_numbered(f"{table.name}/listing", version), content)
+        if found["invalid"]:
+            checks.require_valid(written, table)
+        if self.audit and parts:
+            checks.require_integrity(written, table, parents)
+        return {part: f"{folder}/{PART}={part}" for part in parts}
 
-    def _last_number(self, parent: str) -> int:
-        name = self._folder.last_name(f"{parent}/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+    def _switch(self, table: Table, dropped: Collection[str], added: dict[str, str]) -> None:
+        with self.lock(table):
+            before = self._state(table)
+            folders = {part: f for part, f in before["folders"].items() if part not in dropped}
+            changed = added.keys() | before["folders"].keys() - folders.keys()
+            folders |= {part: [*folders.get(part, []), new] for part, new in added.items()}
+            if changed or before["version"] == 0:
+                version = before["version"] + 1
+                changed_in = before["changed_in"] | dict.fromkeys(changed, version)
+                after = {"version": version, "folders": folders, "changed_in": changed_in}
+                self._folder.switch(f"{table.name}/listing", after)
 
 
 def _pinned(batch: DataFrame, table: Table) -> tuple[DataFrame, Column | None]:
@@ -243,7 +191,3 @@ def _pinned(batch: DataFrame, table: Table) -> tuple[DataFrame, Column | None]:
         return batch, None
     low, high = (F.lit(bound).cast(table.columns[name]) for bound in found.values())
     return batch, F.col(name).between(low, high)
-
-
-def _numbered(parent: str, number: int) -> str:
-    return f"{parent}/{number:010d}.json"

@@ -14,6 +14,7 @@ from dishledger.operators.checks import REASONS
 from dishledger.operators.frames import union_all
 from dishledger.sources import outbox
 from dishledger.sources.extracts import BONUS_OUTBOX
+from dishledger.storage.layout import parts_of
 from dishledger.storage.quarantine import ORIGINAL, read_quarantine
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
@@ -30,6 +31,7 @@ BONUS_ACCOUNTS = Table(
     {"user_id": "bigint"} | _BALANCE | _RANK,
     key=("user_id",),
     optional=(*_BALANCE, *_RANK),
+    buckets=64,
 )
 
 _EVENT_KEY = {"event_id": "bigint", "event_ts": "timestamp_ntz", "event_type": "string"}
@@ -54,7 +56,8 @@ def _screen_all(rows: DataFrame) -> DataFrame:
 
 
 def _store_events(event_type: str, table: Table, warehouse: Warehouse, batch: Batch) -> None:
-    warehouse.insert_absent(table, batch.accepted.where(F.col("event_type") == event_type))
+    events = batch.accepted.where(F.col("event_type") == event_type)
+    warehouse.insert_absent(table, events.dropDuplicates(["event_id"]))
 
 
 _ALL_EVENTS = Intake(_BAD_EVENTS, BONUS_OUTBOX, _screen_all, row_key=tuple(_EVENT_KEY))
@@ -101,13 +104,14 @@ def _screen_account_events(rows: DataFrame) -> DataFrame:
 
 def _store_accounts(warehouse: Warehouse, batch: Batch) -> None:
     """Keep the latest balance and the latest rank, each by event time and then id."""
-    stored = warehouse.read(BONUS_ACCOUNTS)
+    buckets = parts_of(BONUS_ACCOUNTS, batch.accepted)
+    stored = warehouse.read(BONUS_ACCOUNTS, buckets)
     latest = (
         stored.unionByName(batch.accepted.select(*stored.columns))
         .groupBy("user_id")
         .agg(F.max(F.struct(*_BALANCE)).alias("b"), F.max(F.struct(*_RANK)).alias("r"))
     )
-    warehouse.replace(BONUS_ACCOUNTS, latest.select("user_id", "b.*", "r.*"))
+    warehouse.replace(BONUS_ACCOUNTS, latest.select("user_id", "b.*", "r.*"), buckets)
 
 
 ACCOUNTS = Load(

@@ -1,7 +1,8 @@
 """The streams, and one back-fill job for each.
 
 To follow a landing folder, call ``start`` on a stream. A job replays the landed history through
-its stream in ``batches`` micro-batches and returns the stored result.
+its stream in ``batches`` micro-batches and returns the stored result. Given a ``warehouse``, it
+goes on where the last call stopped.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dishledger.marts.refresh import LEDGER, SETTLEMENT
 from dishledger.snowflake import loads
 from dishledger.snowflake.jobs import business_columns
 from dishledger.snowflake.tables import DIM_COURIERS, DIM_ORDERS, FACT_PRODUCT_SALES
-from dishledger.sources.extracts import Extracts
+from dishledger.sources.extracts import ORDER_DOCS, Extracts
 from dishledger.storage.warehouse import Warehouse
 from dishledger.streaming import bonus, orders
 from dishledger.streaming.stream import Stream
@@ -20,7 +21,9 @@ from dishledger.streaming.stream import Stream
 OUTBOX_STAGING = Stream("outbox_staging", tuple(bonus.EVENTS_BY_TYPE.values()))
 BONUS_ACCOUNTS = Stream("bonus_accounts", (bonus.ACCOUNTS,))
 COURIER_NAMES = Stream("courier_names", (loads.COURIERS,))
-ORDER_DIMENSION = Stream("order_dimension", (loads.USERS, loads.ORDER_TIMES, orders.ORDERS))
+ORDER_DIMENSION = Stream(
+    "order_dimension", (loads.USERS, loads.ORDER_TIMES, orders.ORDERS), ordered=(ORDER_DOCS,)
+)
 PRODUCT_SALES = Stream("product_sales", (loads.SALES,))
 COURIER_LEDGER = Stream("courier_ledger", (loads.DELIVERY_TIMES, loads.DELIVERIES, LEDGER.step()))
 RESTAURANT_SETTLEMENT = Stream("restaurant_settlement", (loads.SALES, SETTLEMENT.step()))

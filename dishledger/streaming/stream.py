@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +17,7 @@ from dishledger.loading import Load, Step, run, with_prerequisites
 from dishledger.operators.frames import union_all
 from dishledger.session import side_by_side
 from dishledger.sources.extracts import Cursor, Extracts, Source
-from dishledger.storage.scratch import scratch_path
+from dishledger.storage.folder import Folder
 from dishledger.storage.warehouse import Warehouse
 
 
@@ -31,10 +34,14 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class Stream:
-    """Load steps that run on every micro-batch of their sources."""
+    """Load steps that run on every micro-batch of their sources.
+
+    The sources in ``ordered`` must reach the steps in batches of rising ``seq``.
+    """
 
     name: str
     steps: tuple[Step, ...]
+    ordered: tuple[Source, ...] = ()
 
     @property
     def sources(self) -> list[Source]:
@@ -51,19 +58,66 @@ class Stream:
         warehouse: Warehouse,
         interval: str | None = None,
         max_files_per_batch: int | None = None,
-        checkpoint: str | None = None,
     ) -> StreamingQuery:
-        """Follow the landing folder, going on from the checkpoint (by default the warehouse's).
+        """Follow the landing folder, going on from the progress saved in the warehouse.
 
         With an ``interval`` such as ``"15 minutes"`` the query keeps running. Without one it
         stops when it has caught up.
         """
+        inputs = {s: self._in_place(landing, s, max_files_per_batch) for s in self.sources}
+        return self._start(inputs, warehouse, "following", interval)
+
+    def replay(
+        self, history: Extracts, warehouse: Warehouse, batches: int, order_by: str | None = None
+    ) -> None:
+        """Back-fill: feed what has already landed through the stream, in about ``batches`` batches.
 
+        Progress is saved in the warehouse, so a later call goes on where this one stopped. A
+        folder of files is streamed in place. Only an extract that is one single file is cut up
+        first, by rising ``order_by`` or else its cursor column.
+        """
+        spark = warehouse.spark
+        pieces = Extracts(spark, f"{self._folder(warehouse)}/pieces")
+
+        def prepare(source: Source) -> DataFrame:
+            landing = history
+            if stamp := Folder(spark, history.location(source)).file_stamp():
+                # Spreading the rows over the cores would also mix up their order.
+                rows = history.scan(source) if source in self.ordered else history.read(source)
+                _cut_up(rows, source, pieces, stamp, order_by, batches)
+                landing = pieces
+            files = len(_landed_files(landing, source).inputFiles())
+            return self._in_place(landing, source, math.ceil(files / batches))
+
+        _, *inputs = side_by_side(
+            spark,
+            partial(run, self.prerequisites, history, warehouse),
+            *[partial(prepare, source) for source in self.sources],
+        )
+        by_source = dict(zip(self.sources, inputs, strict=True))
+        self._start(by_source, warehouse, "replaying").awaitTermination()
+
+    def _in_place(self, landing: Extracts, source: Source, max_files: int | None) -> DataFrame:
+        """Files that must come in order, but weren't written in order, share one batch."""
+        if max_files and source in self.ordered and not _files_are_in_order(landing, source):
+            max_files = None
+        return landing.stream(source, max_files)
+
+    def _folder(self, warehouse: Warehouse) -> str:
+        return f"{warehouse.path}/streams/{self.name}"
+
+    def _start(
+        self,
+        inputs: Mapping[Source, DataFrame],
+        warehouse: Warehouse,
+        checkpoint: str,
+        interval: str | None = None,
+    ) -> StreamingQuery:
         def apply(rows: DataFrame, batch_id: int) -> None:
             run(self.steps, MicroBatch(rows), warehouse, leave_cursors=self.steps)
 
         def tagged(source: Source) -> DataFrame:
-            return landing.stream(source, max_files_per_batch).selectExpr(
+            return inputs[source].selectExpr(
                 *[f"{'struct(*)' if s is source else 'null'} as {s.name}" for s in self.sources]
             )
 
@@ -71,39 +125,46 @@ class Stream:
         return (
             union_all(tagged(source) for source in self.sources)
             .writeStream.foreachBatch(apply)
-            .option("checkpointLocation", checkpoint or f"{warehouse.path}/_streams/{self.name}")
+            .option("checkpointLocation", f"{self._folder(warehouse)}/{checkpoint}")
             .trigger(**trigger)
             .start()
         )
 
-    def replay(
-        self, history: Extracts, warehouse: Warehouse, batches: int, order_by: str | None = None
-    ) -> None:
-        """Back-fill: feed extracts that have already landed through the stream, oldest first.
 
-        The history is landed again in ``batches`` parts of rising ``order_by``, by default each
-        source's cursor column. The query stops after every part and resumes from its checkpoint.
-        """
-        spark = warehouse.spark
-        landing = Extracts(spark, scratch_path(spark, "landing"))
-        checkpoint = scratch_path(spark, "checkpoint")
-        _, *parts = side_by_side(
-            spark,
-            partial(run, self.prerequisites, history, warehouse),
-            *[partial(_ranges, history, source, order_by, batches) for source in self.sources],
-        )
-        for ranges in zip(*parts, strict=True):
-            for source, in_range in zip(self.sources, ranges, strict=True):
-                arriving = history.read(source).where(in_range)
-                arriving.write.mode("append").parquet(landing.location(source))
-            self.start(landing, warehouse, checkpoint=checkpoint).awaitTermination()
+def _cut_up(
+    rows: DataFrame, source: Source, pieces: Extracts, name: str, order_by: str | None, count: int
+) -> None:
+    """Land ``rows`` in ``count`` pieces, oldest first, unless an earlier call has."""
+    folder, draft = Folder(pieces.spark, pieces.location(source)), f"_drafts/{uuid.uuid4().hex}"
+    if not folder.exists(name):
+        for number, in_range in enumerate(_ranges(rows, source, order_by, count)):
+            rows.where(in_range).write.parquet(f"{folder.path}/{draft}/{number}")
+        folder.publish(draft, name)
+
+
+def _landed_files(landing: Extracts, source: Source) -> DataFrame:
+    reader = landing.spark.read.schema(source.schema)
+    return reader.parquet(landing.location(source), recursiveFileLookup=True)
+
+
+def _files_are_in_order(landing: Extracts, source: Source) -> bool:
+    """Whether later files hold only later rows, as they do when each poll lands one."""
+    rows = _landed_files(landing, source)
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min("seq").alias("first"), F.max("seq").alias("last")
+    )
+    # The window sees one row per file.
+    by_arrival, written = Window.orderBy("first"), F.col("file_modification_time")
+    overlaps = F.lag("last").over(by_arrival) > F.col("first")
+    overtakes = F.lag(written).over(by_arrival) >= written
+    return files.withColumn("wrong", overlaps | overtakes).where("wrong").isEmpty()
 
 
-def _ranges(history: Extracts, source: Source, order_by: str | None, count: int) -> list[Column]:
+def _ranges(rows: DataFrame, source: Source, order_by: str | None, count: int) -> list[Column]:
     """Conditions that cut a source into ``count`` consecutive parts of about equal size."""
     name = order_by or source.cursor_column
     quantiles = F.percentile_approx(name, [part / count for part in range(1, count + 1)])
-    (cuts,) = history.scan(source).agg(quantiles.cast("array<string>")).first()
+    (cuts,) = rows.agg(quantiles.cast("array<string>")).first()
     inner = (cuts or [None] * count)[:-1]
     past = [F.col(name) > F.lit(cut).cast(source.columns[name]) for cut in inner]
     return [low & ~high for low, high in pairwise([F.lit(True), *past, F.lit(False)])]

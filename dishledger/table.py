@@ -40,8 +40,10 @@ class Table:
         optional: the columns that may be null. All others are required.
         defaults: values for columns that an input lacks altogether.
         generated: SQL for columns that every write computes from the others.
-        month_of: a SQL date or timestamp. If given, the table is stored by that month, and a
-            merge rewrites only the months it touches.
+        day_of, month_of: a SQL date or timestamp to store the table by. A merge rewrites only
+            the days or months that it touches.
+        buckets: or else, into how many parts a hash of the first key column splits it.
+        arrives_clustered: its load leaves rows of one period together, so writes don't shuffle.
     """
 
     name: str
@@ -52,7 +54,10 @@ class Table:
     generated: Mapping[str, str] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    day_of: str | None = None
     month_of: str | None = None
+    buckets: int | None = None
+    arrives_clustered: bool = False
 
     @property
     def schema(self) -> str:

@@ -201,7 +201,7 @@ def test_a_profile_counts_each_orders_last_payment_with_lines(spark, landing):
     assert profiles == [(2, 2, 1, 25), (4, 0, 1, 0)]
 
 
-def test_the_fraud_review_finds_planted_manipulation(spark, landing):
+def test_the_fraud_review_finds_manipulation_in_the_month_being_paid(spark, landing):
     rng = random.Random(9)
     landing.basics()
     for number in range(12):
@@ -215,8 +215,14 @@ def test_the_fraud_review_finds_planted_manipulation(spark, landing):
         landing.delivery(order, order, courier, rate=rng.choice((3, 4, 5)))
         if rng.random() < (0.7 if courier == "c5" else 0.03):
             landing.delivery(order, order, courier, rate=5)
-
-    review = payout_fraud_review(spark, landing.land())
+    # In December, which has been paid, only another courier's ratings were raised.
+    landing.order("december", "2023-12-15")
+    for number in range(900):
+        courier = "c5" if number > 100 else "c6"
+        for rate in (3, 5 if courier == "c6" else 3):
+            landing.delivery(f"d{number}", "december", courier, rate)
+
+    review = payout_fraud_review(spark, landing.land(), run_date=ts("2024-02-10").date())
 
     flagged = rows(review.where("reasons != ''"), "payee_id", "review_rank", "reasons")
     assert [row[:2] for row in flagged] == [("c5", 1), ("r7", 1)]

@@ -6,6 +6,7 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from dishledger.loading import run, with_prerequisites
 from dishledger.marts.refresh import (
@@ -16,10 +17,11 @@ from dishledger.marts.refresh import (
     STATEMENTS,
 )
 from dishledger.plans.full_load import ALL_STEPS, PLANS, TABLES
+from dishledger.plans.status import load_backlog
 from dishledger.snowflake import loads, tables
-from dishledger.sources.extracts import Extracts
+from dishledger.sources.extracts import BONUS_OUTBOX, Extracts
 from dishledger.staging import jobs as staging
-from dishledger.staging.tables import STG_BONUS_EVENTS
+from dishledger.staging.tables import STG_BONUS_EVENTS, STG_DELIVERIES, STG_ORDER_ORDERS
 from dishledger.storage.quarantine import read_quarantine
 from dishledger.storage.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, files_under, rows, values
@@ -159,7 +161,7 @@ def test_a_rename_alone_reaches_old_months_of_the_ledger(landing, warehouse, loa
     load(LEDGER.step())
 
     assert values(warehouse.read(LEDGER.table), "courier_name") == ["Ada Lane", "Bo"]
-    assert warehouse.changed_months(LEDGER.table, since=1) == {"202312"}
+    assert warehouse.changed_parts(LEDGER.table, since=1) == {"202312"}
     assert warehouse.version(tables.FACT_DELIVERIES) == 1
 
 
@@ -189,6 +191,68 @@ def test_a_capped_look_back_works_through_the_oldest_documents(spark, landing, w
     assert [stage(), stage()] == [["a", "b"], ["a", "b", "c"]]
 
 
+@pytest.mark.parametrize("option", [{"cap": 100}, {"as_of": ts("2024-01-12")}])
+def test_an_option_that_does_not_bind_changes_nothing(spark, landing, warehouse, option):
+    landing.user("u1", at="2024-01-01")
+    broken = landing.document("user_docs", "{", at="2024-01-02")
+    last = landing.user("u1", "new login", at="2024-01-05")
+
+    staged = staging.stg_order_users(spark, landing.land(), warehouse.path, **option)
+
+    assert rows(staged, "update_ts", "source_seq") == [(ts("2024-01-01"), last)]
+    quarantined = read_quarantine(warehouse, "stg_order_users", {"seq": "bigint"})
+    assert values(quarantined, "seq") == [broken]
+
+
+def test_an_increment_rewrites_only_the_days_that_it_touches(landing, warehouse, load):
+    def trade(day: str, tip: int = 0) -> None:
+        landing.order(day, day, at=day)
+        landing.delivery(day, day, ordered=day, tip=tip, at=day)
+        landing.payment(day, line("p1", 100 + tip))
+
+    by_day = [STG_ORDER_ORDERS, STG_DELIVERIES, tables.DIM_ORDERS]
+    by_day += [tables.FACT_DELIVERIES, tables.FACT_PRODUCT_SALES]
+    steps = [step for step in ALL_STEPS if step.table in by_day]
+    landing.basics()
+    for day in ("2024-01-10", "2024-01-11", "2024-01-12"):
+        trade(day)
+    load(*steps)
+
+    trade("2024-01-11", tip=5)
+    trade("2024-01-13")
+    load(*steps)
+
+    for table in by_day:
+        assert warehouse.changed_parts(table, since=1) == {"20240111", "20240113"}
+        assert warehouse.read(table).count() == 4
+
+
+def test_the_full_load_takes_its_sales_from_the_staged_events(spark, landing, warehouse):
+    landing.basics().order("o1")
+    landing.payment("o1", line("p1"))
+    staging.stg_bonus_events(spark, landing.land(), warehouse.path)
+
+    without_outbox = Extracts(spark, landing.land()).only({BONUS_OUTBOX: F.lit(False)})
+    run(PLANS["order_snowflake"], without_outbox, warehouse)
+
+    assert values(warehouse.read(tables.FACT_PRODUCT_SALES), "product_id") == ["p1"]
+
+
+def test_the_backlog_puts_each_row_in_one_state_and_under_all_its_reasons(spark, landing):
+    landing.basics().order("waiting", user="unknown")
+    landing.document("order_docs", "{")
+    landing.delivery("d1", "waiting", courier="unknown")
+    landing.payment("waiting", line("p1"))
+
+    assert rows(load_backlog(spark, landing.land())) == [
+        ("dim_orders", "quarantined", "$: not_json", 1),
+        ("dim_orders", "queued", "past_cursor", 1),
+        ("fact_deliveries", "pending", "unknown_courier", 1),
+        ("fact_deliveries", "pending", "unknown_order", 1),
+        ("fact_product_sales", "pending", "unknown_order", 1),
+    ]
+
+
 def test_a_run_date_stages_the_week_before_its_midnight(spark, landing):
     midnight = ts("2024-03-15")
     for number, back in enumerate(map(timedelta, (7.00001, 7, 0.00001, 0))):

@@ -12,7 +12,8 @@ from dishledger.marts.refresh import publish, restate_from
 from dishledger.marts.tables import COURIER_LEDGER, COURIER_PAYOUTS, DAILY_SETTLEMENT, held_back
 from dishledger.operators.checks import ValidationError
 from dishledger.quality.jobs import check_mart_rows
-from tests.helpers import frame, rows, values
+from dishledger.reports.couriers import courier_pay_rule_gap, courier_payout_adjustments
+from tests.helpers import files_under, frame, rows, values
 from tests.landing import line, money, ts
 
 DELIVERY = (
@@ -159,3 +160,63 @@ def test_restating_from_mid_month_keeps_closed_days_and_drops_emptied_ones(spark
     restated = rows(warehouse.read(DAILY_SETTLEMENT), "settlement_date", "orders_total_sum")
     assert [total for _, total in restated] == [1, 1, 2]
     assert warehouse.listing(DAILY_SETTLEMENT)["202401"] == january
+
+
+def test_an_overflowing_fleet_is_held_back_in_full_and_never_clawed_back(spark, landing, warehouse):
+    landing.basics().courier("fleet")
+    landing.order("o1")
+    landing.delivery("small", "o1")
+    for number in range(1001):
+        fetched = "2024-01-16" if number < 1000 else "2024-03-01"
+        landing.delivery(f"d{number}", "o1", "fleet", total=999_999_999, at=fetched)
+    folders = landing.land(), warehouse.path
+
+    payouts = jobs.courier_payout_run(spark, *folders, date(2024, 2, 10))
+
+    assert values(payouts, "courier_id") == ["c1"]
+    assert rows(courier_payout_adjustments(spark, *folders)) == []
+    assert values(courier_pay_rule_gap(spark, *folders), "courier_id") == ["c1"]
+    assert values(jobs.mart_refresh(spark, *folders), "courier_id") == ["c1"]
+    for job in ("courier_payouts", "courier_payout_adjustments", "courier_pay_rule_gap", None):
+        held = warehouse.read(held_back(COURIER_LEDGER, job))
+        assert rows(held.select("courier_id", "orders_total_sum", "reasons").distinct()) == [
+            ("fleet", 1001 * 999_999_999, ["orders_total_sum: overflow"])
+        ]
+
+
+def test_a_refresh_tells_each_rows_fate_and_never_sets_the_ledger_back(spark, landing, warehouse):
+    landing.basics().order("o1")
+    for courier in ("same", "tipped", "left", "new"):
+        landing.courier(courier)
+    for courier in ("same", "tipped", "left"):
+        landing.delivery(courier, "o1", courier)
+    landing.delivery("tipped", "o1", "tipped", tip=100, at="2024-03-10")
+    landing.delivery("left", "o1", "new", at="2024-03-10")
+
+    refreshed = jobs.mart_refresh(spark, landing.land(), warehouse.path)
+    settled = files_under(warehouse.path)
+    jobs.mart_refresh(spark, landing.land(), warehouse.path)
+
+    assert rows(refreshed, "courier_id", "courier_reward_sum", "action") == [
+        ("left", 200, "stale"),
+        ("new", 200, "inserted"),
+        ("same", 200, "unchanged"),
+        ("tipped", 295, "updated"),
+    ]
+    assert files_under(warehouse.path) == settled
+
+
+@pytest.mark.parametrize("job", [jobs.settlement_period_replace, jobs.restaurant_settlement_daily])
+def test_a_late_correction_leaves_closed_periods_alone(spark, landing, warehouse, job):
+    landing.basics().order("closed", "2024-01-15")
+    landing.order("open", "2024-03-05")
+    totals, january = [], []
+    for cost in (100, 555):
+        landing.payment("closed", line("p1", cost), at="2024-03-09")
+        landing.payment("open", line("p1", cost), at="2024-03-09")
+        mart = job(spark, landing.land(), warehouse.path, first_open=date(2024, 3, 1))
+        totals.append([total for _, total in rows(mart, "settlement_date", "orders_total_sum")])
+        january.append(warehouse.listing(DAILY_SETTLEMENT)["202401"])
+
+    assert totals == [[100, 100], [100, 555]]
+    assert january[0] == january[1]

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dishledger.loading import run
 from dishledger.marts.tables import COURIER_LEDGER, DAILY_SETTLEMENT
-from dishledger.snowflake.tables import DIM_COURIERS, DIM_ORDERS
+from dishledger.snowflake.tables import COURIER_NAMES, DIM_COURIERS, DIM_ORDERS
 from dishledger.sources.extracts import Extracts
 from dishledger.storage.warehouse import Warehouse
 from dishledger.streaming import bonus, jobs
 from dishledger.streaming.orders import WAITING_ORDERS
-from tests.helpers import rows, values
+from tests.helpers import assert_matches_sql, files_under, rows, values
 from tests.landing import line
 
 
@@ -30,10 +32,45 @@ def catch_up(spark, landing, warehouse):
 
 
 class FailsOnTheLedger(Warehouse):
-    def replace(self, table, rows, months=None):
+    def replace(self, table, rows, parts=None):
         if table is COURIER_LEDGER:
             raise ConnectionError("stopped")
-        return super().replace(table, rows, months)
+        return super().replace(table, rows, parts)
+
+
+class StopsInTheSecondBatch(Warehouse):
+    def replace(self, table, rows, parts=None):
+        if table is DIM_COURIERS and self.version(table):
+            raise ConnectionError("stopped")
+        return super().replace(table, rows, parts)
+
+
+def test_a_stopped_job_goes_on_and_a_repeated_one_adds_nothing(spark, data_dir, warehouse):
+    sources = str(data_dir / "sf0.001")
+    stopping = StopsInTheSecondBatch(spark, warehouse.path)
+    with pytest.raises(StreamingQueryException):
+        jobs.COURIER_NAMES.replay(Extracts(spark, sources), stopping, 3, "fetched_at")
+    commits = Path(warehouse.path, "streams/courier_names/replaying/commits")
+    first_commit = (commits / "0").stat().st_mtime_ns
+
+    assert_matches_sql(jobs.stream_scd2(spark, sources, warehouse.path), "dim_couriers", sources)
+    settled = files_under(warehouse.path)
+    jobs.stream_scd2(spark, sources, warehouse.path)
+
+    sightings = rows(warehouse.read(COURIER_NAMES.sightings))
+    assert sorted(file.name for file in commits.glob("[0-9]*")) == ["0", "1", "2"]
+    assert (commits / "0").stat().st_mtime_ns == first_commit
+    assert len(sightings) == len(set(sightings))
+    assert files_under(warehouse.path) == settled
+
+
+def test_a_folder_of_files_is_streamed_in_place(spark, landing, warehouse):
+    for month, name in ((1, "Ada"), (2, "Ada Lane")):
+        landing.courier("c1", name, at=f"2024-0{month}-01")
+        names = jobs.stream_scd2(spark, landing.land(), warehouse.path)
+
+    assert values(names, "courier_name") == ["Ada", "Ada Lane"]
+    assert not list(Path(warehouse.path, "streams").rglob("*.parquet"))
 
 
 def test_a_batch_that_fails_before_the_ledger_is_finished(spark, landing, warehouse, catch_up):

@@ -78,20 +78,35 @@ def test_upsert_rewrites_only_the_months_that_hold_a_changed_key(spark, warehous
     assert rows(warehouse.read(BILLS)) == [("a", JAN, 1), ("b", MAR, 5), ("c", MAR, 3)]
     assert after["202401"] == before["202401"]
     assert after["202403"][:1] == before["202403"]
-    assert warehouse.changed_months(BILLS, since=1) == {"202402", "202403"}
-    assert warehouse.unlisted_folders(BILLS) == [f"{warehouse.path}/bills/{before['202402'][0]}"]
+    assert warehouse.changed_parts(BILLS, since=1) == {"202402", "202403"}
 
 
-def test_compacting_joins_up_a_months_folders_and_keeps_its_rows(spark, warehouse):
-    table = [("a", JAN, 1), ("b", FEB, 2), ("c", FEB, 3)]
-    for row in table:
-        warehouse.insert_absent(BILLS, bills(spark, row))
+@pytest.mark.parametrize("layout", [{"day_of": "day"}, {"buckets": 16}])
+def test_an_upsert_of_one_key_rewrites_one_day_or_bucket(spark, warehouse, layout):
+    table = replace(BILLS, month_of=None, **layout)
+    stored = [(f"k{day}", date(2024, 1, day), day) for day in range(10, 20)]
+    warehouse.upsert(table, bills(spark, *stored))
+    before = warehouse.listing(table)
 
-    warehouse.compact(BILLS)
+    warehouse.upsert(table, bills(spark, (*stored[0][:2], 0)))
 
-    assert rows(warehouse.read(BILLS)) == table
-    assert warehouse.changed_months(BILLS, since=3) == {"202402"}
-    assert len(warehouse.listing(BILLS)["202402"]) == 1
+    (changed,) = warehouse.changed_parts(table, since=1)
+    assert len(before) > 5
+    assert warehouse.listing(table) | {changed: None} == before | {changed: None}
+    assert rows(warehouse.read(table)) == [(*stored[0][:2], 0), *stored[1:]]
+
+
+def test_an_audit_reads_only_the_parents_days(spark, warehouse, monkeypatch):
+    parent = Table("parent", {"id": "int", "day": "date"}, key=("id",), day_of="day")
+    key = ForeignKey("bill_parent", "amount", parent)
+    child = replace(BILLS, month_of=None, day_of="day", foreign_keys=(key,))
+    audited, asked = Warehouse(spark, warehouse.path, audit=True), []
+    warehouse.append(parent, frame(spark, parent.schema, [(1, JAN), (2, FEB)]))
+    monkeypatch.setattr(audited, "read", lambda *args: asked.append(args) or warehouse.read(*args))
+
+    audited.append(child, bills(spark, ("a", FEB, 2)))
+
+    assert asked == [(parent, ["20240201"])]
 
 
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, warehouse):
