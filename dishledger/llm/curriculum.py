@@ -18,7 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.rows import dropping_shuffle_files, pack, unpack, whole_text, wide_hash
+from dishledger.llm.rows import (
+    dropping_shuffle_files,
+    growing,
+    pack,
+    unpack,
+    whole_text,
+    wide_hash,
+)
 from dishledger.llm.spans import running
 from dishledger.operators.ordered import in_order, number_rows
 from dishledger.storage.scratch import materialize
@@ -56,7 +63,7 @@ class Curriculum:
     def documents(self) -> DataFrame:
         """The input's rows and columns in training order, one row per use."""
         rows = self._packed.select("content", "row").dropDuplicates(["content"])
-        used = self._draws.select("content", "position").join(rows, "content")
+        used = growing(self._draws.select("content", "position")).join(rows, "content")
         return unpack(used.orderBy("position"))
 
 

@@ -52,6 +52,14 @@ def unpack(packed: DataFrame, /, **results: Column) -> DataFrame:
     return packed.select(*(value.alias(f"_{n}") for n, value in enumerate(values))).toDF(*names)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that it is joined alike at every size.
+
+    Spark would judge it by its Parquet files, which for lists are a fraction of the rows' size.
+    """
+    return rows.hint("merge")
+
+
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each write in the block as soon as that write has ended.

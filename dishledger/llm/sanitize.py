@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.identifiers import entity, find_identifiers, matches
-from dishledger.llm.rows import dropping_shuffle_files, pack, unpack
+from dishledger.llm.rows import dropping_shuffle_files, growing, pack, unpack
 from dishledger.llm.spans import items_in, running, span, using
 from dishledger.operators.frames import evaluate_once
 from dishledger.storage.scratch import materialize
@@ -60,7 +60,7 @@ def sanitize(
             .where(F.col("disclosed") > max_disclosure * F.col("information"))
             .select("entity", "form")
         )
-        verdicts = materialize(_replacements(near, revealing))
+        verdicts = growing(materialize(_replacements(near, growing(revealing))))
 
     identifier_spans = F.transform(
         "identifiers", lambda each: _masked(each, F.format_string("[%S]", each["kind"]))
@@ -139,8 +139,8 @@ def _disclosures(texts: DataFrame, marked: DataFrame, near: DataFrame) -> DataFr
     )
     prior = F.col("with_entity") / max(texts.count(), 1)
     return (
-        together.join(materialize(documents_per(marked, entities, "entity")), "entity")
-        .join(materialize(documents_per(texts, forms, "form")), "form")
+        together.join(growing(materialize(documents_per(marked, entities, "entity"))), "entity")
+        .join(growing(materialize(documents_per(texts, forms, "form"))), "form")
         .withColumn("information", -F.log2(prior))
         .withColumn("disclosed", F.log2(F.col("together") / F.col("with_form") / prior))
     )

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dishledger.llm.links import join_trees, smallest_reachable
-from dishledger.llm.rows import document_key, dropping_shuffle_files, pack, unpack, whole_text
+from dishledger.llm.rows import (
+    document_key,
+    dropping_shuffle_files,
+    growing,
+    pack,
+    unpack,
+    whole_text,
+)
 from dishledger.llm.workers import map_small_groups, run_starts, sliced_udf
 from dishledger.operators.frames import union_all
 from dishledger.storage.scratch import materialize, materialize_counting
@@ -57,7 +64,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``simhash_groups``: that with the smallest id, nulls last."""
     groups = _grouped(documents, shingle_words, max_distance, name="document")
-    leaders = groups.where("document = component_id").select("document")
+    leaders = growing(groups.where("document = component_id").select("document"))
     kept = pack(documents, document=document_key()).join(leaders, "document", "left_semi")
     return unpack(kept.dropDuplicates(["document"]))
 
