@@ -51,11 +51,14 @@ def sliced_udf(
 ) -> Callable[[Column], Column]:
     """A column function that calls ``compute`` on bounded slices of whole texts or lists."""
     ship_library(spark)
+    # Larger batches would only wait in memory, on both sides of the pipe.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_LENGTH)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch):
                 yield compute(batch[part])
+        pa.default_memory_pool().release_unused()
 
     # The results are repeatable; the flag only keeps Spark from calling it once per use.
     return F.arrow_udf(run, result_type).asNondeterministic()
