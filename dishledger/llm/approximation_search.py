@@ -61,7 +61,7 @@ class ApproximationFile:
         id. Only vectors of the query's length are candidates, and if there are fewer than ``k``,
         all are returned. A null query finds nothing. Repeated queries are each answered.
         """
-        return self._top(queries.select("query_id", "vector", F.lit(-1).alias("own_row")), k)
+        return self._top(queries.selectExpr("bigint(query_id) query_id", "vector", "-1 own_row"), k)
 
     def neighbours(self, chosen: Column, k: int) -> DataFrame:
         """``search`` with the ``chosen`` rows as queries, each among all rows but its own."""
@@ -87,10 +87,13 @@ class ApproximationFile:
         return ranked.where(F.col("rank") <= k)
 
     def _scan(
-        self, visits: DataFrame, most_per_shard: int, columns: list[str], work: Callable, schema: str
+        self, visits: DataFrame, busiest: int, columns: list[str], work: Callable, schema: str
     ) -> DataFrame:
-        """Run ``work`` on every shard with each block of the queries that visit it."""
-        blocks, marks = max(math.ceil(most_per_shard / self.tile_rows), 1), self.marks
+        """Run ``work`` on every shard with each block of the queries that visit it.
+
+        ``busiest`` is the number of queries that visit the most visited shard.
+        """
+        blocks, marks = max(math.ceil(busiest / self.tile_rows), 1), self.marks
         asking = visits.withColumn("block", _dealt("query", blocks, seed=1))
         stored = self.rows.select("length", "shard", "row", "cells", *columns)
         tiles = asking.groupBy(*_TILE).cogroup(
@@ -99,14 +102,16 @@ class ApproximationFile:
         return tiles.applyInArrow(lambda queries, shard: work(queries, shard, marks), schema)
 
 
-def build_approximation_file(vectors: DataFrame, tile_values: int = TILE_VALUES) -> ApproximationFile:
+def build_approximation_file(
+    vectors: DataFrame, tile_values: int = TILE_VALUES
+) -> ApproximationFile:
     """Index every row's ``vec_id`` and integer ``vector``, with cells that are about equally full.
 
     A shard, and a block of queries, holds about ``tile_values`` components. Rows with a null id or
     a null or empty vector are left out. Repeated rows are separate candidates.
     """
     spark = configure(vectors.sparkSession)
-    named = vectors.where("vec_id is not null").select("vec_id", "vector")
+    named = vectors.where("vec_id is not null").selectExpr("bigint(vec_id) vec_id", "vector")
     rows, count = materialize_counting(_numbered(named, "row"))
     inner = F.percentile_approx("col", np.linspace(0, 1, CELLS + 1)[1:-1].tolist(), 4 * CELLS)
     edges = F.concat(F.array(F.min("col")), inner, F.array(F.max("col")))
@@ -122,8 +127,13 @@ def build_approximation_file(vectors: DataFrame, tile_values: int = TILE_VALUES)
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     complete = F.forall("vector", lambda x: x.isNotNull()) & (F.size("vector") > 0)
-    columns = {name: F.monotonically_increasing_id(), "length": F.size("vector")}
-    return rows.where(complete).withColumns(columns | {"vector": F.col("vector").cast("array<long>")})
+    return rows.where(complete).withColumns(
+        {
+            name: F.monotonically_increasing_id(),
+            "length": F.size("vector"),
+            "vector": F.col("vector").cast("array<long>"),
+        }
+    )
 
 
 def _dealt(name: str, parts: int, seed: int) -> Column:
@@ -215,5 +225,5 @@ def _read_until_certain(queries: pa.Table, shard: pa.Table, marks: np.ndarray, k
         found_ids += ids[best].tolist()
         found_scores += scores.tolist()
     found = queries.select(["query", "query_id"]).take(pa.array(asked, pa.int64()))
-    columns = [*found.columns, found_ids, found_scores]
-    return pa.table(columns, pa.schema(dict.fromkeys([*found.column_names, "vec_id", "score"], "int64")))
+    found = found.append_column("vec_id", pa.array(found_ids, pa.int64()))
+    return found.append_column("score", pa.array(found_scores, pa.int64()))

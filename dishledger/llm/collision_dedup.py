@@ -20,7 +20,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.links import join_trees, smallest_reachable
@@ -56,7 +56,7 @@ class CollisionSearch:
 
     @property
     def window(self) -> float:
-        """Half a window's width. A pair's gap on a line is normal, with its distance as deviation."""
+        """Half a window's width. On a line, a pair's gap deviates by the pair's distance."""
         return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
 
     @functools.cached_property
@@ -74,10 +74,10 @@ class CollisionSearch:
 def near_duplicate_vectors(
     vectors: DataFrame, search: CollisionSearch = CollisionSearch()
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id``, ``embedding``, ``label``.
+    """Add ``n_links``, ``component_id`` and ``kept`` to every row.
 
-    Rows link if they have the same label and length and a cosine, in double precision, of at least
-    the threshold. A component is named by its smallest id, and the rows with that id are kept.
+    Rows link if they have the same ``label`` and length and a cosine, in double precision, of at
+    least the threshold. A component is named by its smallest id, whose rows are kept.
 
     Rows with a null label, or with a vector that is null, empty, zero or has a null or non-finite
     component, link with nothing. Repeated rows are copies and link with each other. Null ids link
@@ -144,12 +144,11 @@ def _tiled(entries: DataFrame, block_rows: int) -> DataFrame:
     """Deal each cell's rows into blocks, and send a row to every tile that its block is part of."""
     sizes = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
-    ends: dict[str, Column] = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return (
         entries.join(materialize(sizes.where("blocks > 1")), _CELL, "left")
         .withColumn("block", F.pmod("node.low", blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns(ends)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("signs", "blocks", "other")
     )
 
@@ -178,7 +177,9 @@ def _cells(vectors: pa.Array, signs: pa.Array, search: CollisionSearch) -> pa.Ar
     return pa.concat_arrays(cells).take(np.argsort(np.concatenate(order)))
 
 
-def _link_tiles(batch: pa.RecordBatch, tiles: np.ndarray, search: CollisionSearch) -> pa.RecordBatch:
+def _link_tiles(
+    batch: pa.RecordBatch, tiles: np.ndarray, search: CollisionSearch
+) -> pa.RecordBatch:
     roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
     copies = batch["copies"].to_numpy()
     for start, end in pairwise([*np.flatnonzero(run_starts(tiles)).tolist(), len(batch)]):

@@ -24,7 +24,7 @@ LEXICONS = {
 
 # Hand-written voters: abusive ways of writing, as RE2 patterns.
 PATTERNS = {
-    "attack": r"(?i)\b(shut up|go to hell|nobody likes you|you(?:'re| are) (?:such an?|nothing but))\b",
+    "attack": r"(?i)\b(shut up|go to hell|nobody likes you|you('re| are) (such an?|nothing but))\b",
     "threat": r"(?i)\b(kill yourself|hope you die|i(?:'ll| will) (?:kill|hurt|destroy) you)\b",
     "masked_word": r"(?i)\b[a-z]{1,2}\*{2,4}[a-z]{1,4}\b",
     "shouting": r"[A-Z]{3,}[!?,.]* [A-Z]{3,}[!?,.]* [A-Z]{3,}",

@@ -46,7 +46,7 @@ class Curriculum:
     _draws: DataFrame
 
     def summary(self) -> DataFrame:
-        """For every input row: its ``size``, its source's size and ``target``, and what is ``taken``.
+        """Every input row's ``size``, its source's size and ``target``, and what is ``taken``.
 
         ``positions`` has one item per use: the number of words of the mix in front of it.
         """
@@ -90,7 +90,8 @@ def plan_curriculum(
         size=F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
     )
     with dropping_shuffle_files(documents.sparkSession):
-        sizes = materialize(packed.drop("row").withColumn("number", F.monotonically_increasing_id()))
+        numbered = packed.drop("row").withColumn("number", F.monotonically_increasing_id())
+        sizes = materialize(numbered)
         sources = _sources(sizes, schedule)
         limit = max_epochs * F.col("source_size")
         level = _words_per_weight(sources, share, limit)
@@ -107,7 +108,7 @@ def plan_curriculum(
 def _sources(sizes: DataFrame, schedule: Column) -> DataFrame:
     """Each source's size, ``schedule``, its integral up to each knot, and the whole ``weight``."""
     totals = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    numbered = number_rows(totals, "source_number", ["origin"], first=0).select("*", "origin.source")
+    numbered = number_rows(totals, "source_number", ["origin"], first=0)
     weights = F.col("schedule")
 
     def area_before(weight: Column, i: Column) -> Column:
@@ -119,7 +120,8 @@ def _sources(sizes: DataFrame, schedule: Column) -> DataFrame:
         F.raise_error("Every source needs a schedule of two or more weights, none negative.")
     )
     return materialize(
-        numbered.select("origin", "source_size", schedule.cast("array<double>").alias("schedule"))
+        numbered.select("*", "origin.source")
+        .select("origin", "source_size", schedule.cast("array<double>").alias("schedule"))
         .withColumn("integrals", integrals)
         .withColumn("weight", F.element_at("integrals", -1))
     )

@@ -49,7 +49,8 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
 def entity(match: Column) -> Column:
     """Who or what an identifier names, whatever its case or grouping of digits."""
     value, numeric = match["value"], match["kind"].isin("card", "phone")
-    return F.concat_ws(":", match["kind"], F.when(numeric, _digits(value)).otherwise(F.lower(value)))
+    plain = F.when(numeric, _digits(value)).otherwise(F.lower(value))
+    return F.concat_ws(":", match["kind"], plain)
 
 
 def _digits(value: Column) -> Column:

@@ -22,7 +22,7 @@ _MAX_ROUNDS = 100
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``single[c, i, a]`` is P(voter i votes a | class c); ``joint[c, i, a, j, b]`` that of a pair."""
+    """``single[c, i, a]`` is P(voter i votes a | class c); ``joint`` adds a voter j voting b."""
 
     class_shares: np.ndarray
     single: np.ndarray

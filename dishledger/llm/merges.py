@@ -148,6 +148,6 @@ class _PairTable:
         entries = self._entries[slots]
         if len(missed := np.flatnonzero(entries >> self._BITS != pairs)):
             new, which = np.unique(pairs[missed], return_inverse=True)
-            values = [self._function(pair >> self._BITS, pair & self._MASK) for pair in new.tolist()]
+            values = [self._function(*divmod(pair, 1 << self._BITS)) for pair in new.tolist()]
             entries[missed] = self._entries[slots[missed]] = (new << self._BITS | values)[which]
         return entries & self._MASK

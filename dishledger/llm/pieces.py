@@ -100,7 +100,8 @@ class PieceCodec:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         by_word = self._vocabulary.per_distinct_word(cut_bytes(data, cuts), self._encode_words)
-        return pa.ListArray.from_arrays(by_word.offsets.take(cuts.searchsorted(bounds)), by_word.values)
+        first_words = cuts.searchsorted(bounds)
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
     def decode(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._types)), ids, self._unknown)
@@ -138,7 +139,9 @@ class PieceCodec:
 class _Backtracking:
     """The search through a row of words, given the ``longest`` piece from each position."""
 
-    def __init__(self, vocabulary: MergeVocabulary, shorter: np.ndarray, longest: np.ndarray) -> None:
+    def __init__(
+        self, vocabulary: MergeVocabulary, shorter: np.ndarray, longest: np.ndarray
+    ) -> None:
         self._vocabulary, self._shorter, self._longest = vocabulary, shorter, longest
         self._chosen = np.full(len(longest), vocabulary.none)
         self._failed = np.zeros(len(longest) // 8 + 1, np.uint8)
@@ -200,7 +203,7 @@ def _read_model(path: str) -> bytes:
         "fall back to bytes": model.trainer_spec.byte_fallback,
         "leave characters as they are": not normalizer.precompiled_charsmap,
         "keep all spaces": not normalizer.remove_extra_whitespaces,
-        "put spaces in front of words": not any(_SPACE_MARK in t.lstrip(_SPACE_MARK) for t in texts),
+        "put spaces before words": not any(_SPACE_MARK in t.lstrip(_SPACE_MARK) for t in texts),
         "have a piece for each character it uses": set("".join(texts)) <= texts,
         "have no user-defined or unused pieces": not any(
             piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces

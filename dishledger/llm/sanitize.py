@@ -120,7 +120,7 @@ def _generalised(term: Column) -> Column:
 
 
 def _disclosures(texts: DataFrame, marked: DataFrame, near: DataFrame) -> DataFrame:
-    """For each ``entity`` and each term or stem (``form``) near it, what the form has ``disclosed``."""
+    """What each term or stem (``form``) has ``disclosed`` of each ``entity`` that it is near."""
 
     def with_stems(terms: Column) -> Column:
         return F.array_union(terms, F.array_compact(F.transform(terms, _generalised)))
@@ -150,6 +150,7 @@ def _replacements(near: DataFrame, revealing: DataFrame) -> DataFrame:
     """Per ``document``, a map from its revealing terms to what replaces them."""
     stems = revealing.select("entity", F.col("form").alias("stem"), F.lit(True).alias("telling"))
     safe_stem = F.when(F.count("telling") == 0, F.col("stem"))
+    entries = F.collect_list(F.struct(TERM, "replacement"))
     return (
         near.join(revealing.toDF("entity", TERM), ["entity", TERM], "left_semi")
         .withColumn("stem", _generalised(F.col(TERM)))
@@ -157,7 +158,7 @@ def _replacements(near: DataFrame, revealing: DataFrame) -> DataFrame:
         .groupBy("document", TERM, "stem")
         .agg(F.coalesce(safe_stem, F.lit(REMOVED)).alias("replacement"))
         .groupBy("document")
-        .agg(F.map_from_entries(F.collect_list(F.struct(TERM, "replacement"))).alias("replacements"))
+        .agg(F.map_from_entries(entries).alias("replacements"))
     )
 
 
@@ -191,7 +192,8 @@ def _rewritten(text: Column, spans: Column) -> Column:
 
         def piece(each: Column, i: Column) -> Column:
             extends = each["end"] > F.coalesce(F.get(parts["reach"], i - 1), F.lit(0))
-            return F.concat_ws("", kept_before(i, each["start"]), F.when(extends, each["replacement"]))
+            replacement = F.when(extends, each["replacement"])
+            return F.concat_ws("", kept_before(i, each["start"]), replacement)
 
         rest = kept_before(F.size(parts["spans"]), F.size(parts["characters"]))
         return F.concat_ws("", F.transform(parts["spans"], piece), rest)

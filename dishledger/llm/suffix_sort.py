@@ -37,7 +37,7 @@ class SuffixSorter:
         self._ranks = self._rank_sample(len(text), ranked_periods)
 
     def buckets(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The suffix array of ``starts`` in pieces, and which suffixes differ from the one before."""
+        """The suffix array of ``starts`` in pieces, and where a suffix differs from the last."""
         leading = np.ndarray(len(self._text) - 7, ">u8", self._text, strides=1)[starts]
         order = np.argsort(leading := leading.astype(np.uint64))
         leading = leading[order]
@@ -56,7 +56,8 @@ class SuffixSorter:
         while reach < periods:
             step = min(reach, periods - reach)
             later = np.roll(ranks, -step * len(COVER))
-            ranks, reach = np.unique_inverse(ranks * len(ranks) + later).inverse_indices, reach + step
+            ranks = np.unique_inverse(ranks * len(ranks) + later).inverse_indices
+            reach += step
         return ranks
 
     def _sort_bucket(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

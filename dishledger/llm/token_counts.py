@@ -84,7 +84,8 @@ class PrefixCounter:
     def prefix_counts(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Each text's counts. A special string is plain text until its last character is there."""
         split = [list(batched([*self._special.split(text), ""], 2)) for text in texts]
-        plain = self._plain_counts([text + special[:-1] for each in split for text, special in each])
+        unfinished = [text + special[:-1] for parts in split for text, special in parts]
+        plain = self._plain_counts(unfinished)
         for parts in split:
             counts, before = [], 0
             for text, _ in parts:
@@ -126,7 +127,8 @@ class PrefixCounter:
             token = np.where(fits, longest[end], self._shorter[token])
             going = np.flatnonzero(end <= stop)
             end, stop, token = end[going], stop[going], token[going]
-        self._solve_one_by_one(chain.from_iterable(map(range, end, stop + 1)), longest, last, counts)
+        remaining = chain.from_iterable(map(range, end, stop + 1))
+        self._solve_one_by_one(remaining, longest, last, counts)
         return list_array(words.ends - words.starts, np.delete(np.diff(counts), words.ends))
 
     def _solve_one_by_one(self, ends: Iterable[int], *tables: np.ndarray) -> None:
@@ -158,8 +160,10 @@ def _read_tokenizer(path: str) -> bytes:
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     requirements = {
         "be plain BPE": model["type"] == "BPE" and not any(map(model.get, variants)),
-        "leave texts as they are": not (tokenizer["normalizer"] or splitter.get("add_prefix_space")),
-        "split at byte level": splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True),
+        "leave texts as they are": not tokenizer["normalizer"],
+        "add no space in front": not splitter.get("add_prefix_space"),
+        "work on bytes": splitter.get("type") == "ByteLevel",
+        "split into words": splitter.get("use_regex", True),
         "match special strings literally": not any(
             token["single_word"] or token["lstrip"] or token["rstrip"]
             for token in tokenizer["added_tokens"]

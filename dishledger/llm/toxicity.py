@@ -170,11 +170,13 @@ def _mined_voters(profiles: DataFrame, mined: Sequence[str]) -> dict[str, list[i
 
 
 def _written_voters(vocabulary: Sequence[str]) -> dict[str, list[int]]:
-    lexicons = {name: list(map(vocabulary.index, words.split())) for name, words in LEXICONS.items()}
+    lexicons = {name: [*map(vocabulary.index, words.split())] for name, words in LEXICONS.items()}
     return lexicons | {name: [cue] for cue, name in enumerate(PATTERNS, start=len(vocabulary))}
 
 
-def _label(profiles: DataFrame, voters: Mapping[str, Sequence[int]]) -> tuple[LabelModel, DataFrame]:
+def _label(
+    profiles: DataFrame, voters: Mapping[str, Sequence[int]]
+) -> tuple[LabelModel, DataFrame]:
     """Fit the label model, and add its ``posterior``. There are at most 2^14 patterns of votes."""
     voted = profiles.withColumn("votes", F.array_join(_votes(voters).cast("array<string>"), ""))
     counted = voted.groupBy("votes", "toxic").agg(F.sum("documents").alias("documents")).collect()
@@ -193,7 +195,7 @@ def _label(profiles: DataFrame, voters: Mapping[str, Sequence[int]]) -> tuple[La
 def _fit(labelled: DataFrame, features: Column, size: int, rows: int) -> tuple[list[float], float]:
     """Logistic regression on soft labels: each row counts for both classes, by its posterior."""
     spark = labelled.sparkSession
-    # Built-in functions can't make a sparse vector, but they can write its fields to be read as one.
+    # Built-in functions can't make a sparse vector, but its written fields read back as one.
     sparse = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),

@@ -34,7 +34,8 @@ def test_targets_are_capped_reshared_and_met_whatever_the_partitioning(spark, se
         assert {row["source_size"] for row in own} == {sizes[source]}
         assert own[0]["target"] == pytest.approx(target)
         assert sum(row["taken"] for row in own) == pytest.approx(target, abs=5)
-    assert all(row["taken"] == row["size"] * len(row["positions"]) <= 2 * row["size"] for row in result)
+    for row in result:
+        assert row["taken"] == row["size"] * len(row["positions"]) <= 2 * row["size"]
     assert Counter(map(str, result)) == Counter(map(str, again))
 
 
@@ -49,7 +50,7 @@ def test_the_order_follows_the_schedules(spark, like_a_cluster):
     sizes = [len(row["text"].split()) for row in mixed]
     *positions, total = accumulate(sizes, initial=0)
     planned = [(at, row.doc_id) for row in plan.summary().collect() for at in row.positions]
-    assert sorted(planned) == [(at, row["doc_id"]) for at, row in zip(positions, mixed, strict=True)]
+    assert sorted(planned) == [*zip(positions, (row["doc_id"] for row in mixed), strict=True)]
     early = Counter()
     for at, size, row in zip(positions, sizes, mixed, strict=True):
         early[4 * at // total] += 4 * size / total * (row["source"] == "early")

@@ -69,7 +69,8 @@ def test_revealing_terms_are_generalised_or_removed(spark, like_a_cluster):
     far = (3, "q@example.org" + " the" * 10 + " far")
     others = [(n, "the market of the town, says far note") for n in range(10, 200)]
 
-    result = {row.doc_id: row for row in sanitize(corpus.documents(spark, [*about, far, *others])).collect()}
+    table = corpus.documents(spark, [*about, far, *others])
+    result = {row.doc_id: row for row in sanitize(table).collect()}
 
     assert result[0].sanitized == "the [REMOVED] of mar* note0x: [EMAIL], says [REMOVED]"
     assert [span.kind for span in result[0].spans] == ["email", "term", "term", "term"]

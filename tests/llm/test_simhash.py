@@ -72,7 +72,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
     kept = corpus.records(drop_near_duplicates(table))
 
-    assert corpus.tally(kept, "doc_id", "text") == Counter([(1, "A b c"), (1, "d e f"), (None, "g")])
+    wanted = [(1, "A b c"), (1, "d e f"), (None, "g")]
+    assert corpus.tally(kept, "doc_id", "text") == Counter(wanted)
     corpus.assert_clashing_columns_kept(kept)
 
 

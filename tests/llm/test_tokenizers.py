@@ -33,7 +33,8 @@ def awkward_texts() -> list[str]:
 @pytest.fixture(scope="module")
 def odd_rows(awkward_texts) -> list[tuple]:
     dice = random.Random(7)
-    long_texts = [corpus.prose(dice, 50_000), corpus.prose(dice, 8_000).replace(" ", ""), "a" * 30_001]
+    one_word = corpus.prose(dice, 8_000).replace(" ", "")
+    long_texts = [corpus.prose(dice, 50_000), one_word, "a" * 30_001]
     return [*enumerate([*awkward_texts, *long_texts]), *corpus.ODD_ROWS, (0, awkward_texts[0])]
 
 
@@ -109,7 +110,8 @@ def test_truncation_finds_the_longest_prefix_though_counts_fall(spark, tokenizer
 
 def test_the_count_job_agrees_with_the_library(spark, data_dir, tokenizer_path):
     library, folder = Tokenizer.from_file(tokenizer_path), data_dir / "sf0.001"
-    texts = {row["doc_id"]: row["text"] for row in pq.read_table(folder / "documents.parquet").to_pylist()}
+    table = pq.read_table(folder / "documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"] for row in table}
 
     result = jobs.document_token_counts(spark, str(folder)).collect()
 

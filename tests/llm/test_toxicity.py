@@ -42,7 +42,8 @@ def test_words_that_no_list_has_are_learnt_and_odd_rows_are_scored(spark):
     ]
     labels = [(n, int(n % 8 == 0)) for n in range(400)] + [(0, 0), (None, 1), (401, None)]
     long_clean = corpus.prose(dice, 100_000)
-    unseen = [(1001, long_clean), (1008, f"{long_clean} «grumblexqq»"), *corpus.ODD_ROWS, *rows[:2] * 2]
+    unseen = [(1001, long_clean), (1008, f"{long_clean} «grumblexqq»")]
+    unseen += [*corpus.ODD_ROWS, *rows[:2] * 2]
 
     training = corpus.with_clashing_columns(corpus.documents(spark, rows + corpus.ODD_ROWS))
     model = train_toxicity(training, frame(spark, LABELS, labels), max_labelled_rows=300)
