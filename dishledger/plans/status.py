@@ -45,7 +45,7 @@ def unloaded_rows(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
 
     def pending(load: Load, table: Table, more_reasons: dict[str, str]) -> DataFrame:
         reasons = {"unknown_order": "order_missing"} | more_reasons
-        listed = ", ".join(f"if({applies}, '{reason}', null)" for reason, applies in reasons.items())
+        listed = ", ".join(f"if({holds}, '{name}', null)" for name, holds in reasons.items())
         each = f"explode(array_compact(array({listed})))"
         return entries(warehouse.read(table), load.workflow, "pending", each)
 

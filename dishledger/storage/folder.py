@@ -50,7 +50,7 @@ class Folder:
         return self.read_json(_numbered(name, number)) if number else initial
 
     def switch(self, name: str, value: Any) -> None:
-        """Give ``name`` a new value. Few file systems replace a file atomically, so one is added."""
+        """Give ``name`` a new value, in a new file: few file systems replace one atomically."""
         self.write_json(_numbered(name, self._last_switch(name) + 1), value)
 
     def _last_switch(self, name: str) -> int:

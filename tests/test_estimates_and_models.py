@@ -190,6 +190,27 @@ def test_segments_are_compact_and_match_the_saved_centres(spark, sources, tmp_pa
         assert (nearest == users.segment).mean() > 0.98
 
 
+def test_the_weekday_pattern_is_learned_from_history_of_any_age(spark):
+    monday = date(2024, 3, 4)
+    long_ago = ("r", monday - timedelta(weeks=20), 100_000)
+    daily = frame(spark, "restaurant_id string, day date, orders long", [long_ago])
+
+    week = forecast(daily, monday, 7)
+
+    (_, on_monday), (_, on_tuesday), *_ = rows(week, "day", "forecast_orders")
+    assert on_monday > 10 * on_tuesday
+
+
+def test_a_single_profile_still_gives_a_saved_model(spark, landing, tmp_path):
+    landing.payment("o1", line("a", 10))
+
+    customer_segments(spark, landing.land(), str(tmp_path / "model"))
+
+    saved = ModelFolder(spark, str(tmp_path / "model"))
+    assert saved.load_json("centres") == [[0, 0, 0]]
+    assert saved.load_json("scaling")["means"] == pytest.approx(np.log1p([0, 1, 10]))
+
+
 def test_a_profile_counts_each_orders_last_payment_with_lines(spark, landing):
     landing.payment("o1", line("a", 10), user=1, at="2024-01-01")
     landing.payment("o1", line("a", 20), line("b", 5), user=2, at="2024-01-03 23:59:59")

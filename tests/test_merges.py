@@ -106,6 +106,21 @@ def test_version_at_with_few_and_with_many_versions(spark, like_a_cluster, versi
     assert [v for _, _, v in rows(tied)] == [day(0)] * 3 + [day(2)] * 4 + [last, None]
 
 
+def test_one_long_history_sends_only_its_own_rows_through_the_sort(spark, monkeypatch):
+    long_history = [("a", str(n), day(n), n) for n in range(150)]
+    versions = scd2.build_versions(
+        frame(spark, SIGHTING, [*long_history, ("b", "", day(0), 0)]), "k", ["name"], ["seq"]
+    )
+    questions = frame(spark, "at timestamp_ntz, k string", [(day(7), "a"), (day(7), "b")])
+    as_of_join, sent = scd2.as_of_join, []
+    monkeypatch.setattr(scd2, "as_of_join", lambda *args: sent.append(args[0]) or as_of_join(*args))
+
+    tied = scd2.version_at(questions, versions, "k", "at", "v")
+
+    assert rows(tied) == [(day(7), "a", day(7)), (day(7), "b", day(0))]
+    assert [values(table, "k") for table in sent] == [["a"]]
+
+
 def test_hash_keys_tell_similar_keys_apart(spark):
     similar = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", ""), ("a", "-")]
 

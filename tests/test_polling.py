@@ -119,8 +119,9 @@ def test_a_gap_between_polls_loses_nothing_and_a_rescan_reads_everything(landed,
         (tmp_path / "users").write_text("\n".join(map(json.dumps, users)))
         polling = Poll(landed, ts(now), rescan)
         polling.collection(JsonLinesExport(str(tmp_path)), extracts.USER_DOCS)
-        polling.deliveries(service({"deliveries": [{"delivery_id": d, "order_ts": d} for d in days]}))
-        return [landed.scan(each).count() for each in (extracts.USER_DOCS, extracts.FEED_DELIVERIES)]
+        deliveries = [{"delivery_id": day, "order_ts": day} for day in days]
+        polling.deliveries(service({"deliveries": deliveries}))
+        return [landed.scan(s).count() for s in (extracts.USER_DOCS, extracts.FEED_DELIVERIES)]
 
     days = "2023-12-31", "2024-01-02", "2023-06-01"
 

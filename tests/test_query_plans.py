@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
 
+from dishledger.functions.times import instant
+from dishledger.loading import run, with_prerequisites
 from dishledger.marts import ledger
 from dishledger.reports.products import top_products_monthly
-from dishledger.snowflake import facts
+from dishledger.snowflake import facts, loads
 from dishledger.snowflake.derive import Derivation
 from dishledger.snowflake.loads import DELIVERY_INTAKE
 from dishledger.snowflake.tables import DIM_COURIERS, DIM_ORDERS, FACT_DELIVERIES
+from dishledger.snowflake.upkeep import Renames
 from dishledger.sources import outbox
 from dishledger.sources.extracts import BONUS_OUTBOX, Extracts
+from dishledger.staging import loads as staging
+from dishledger.storage import warehouse as storage
 from dishledger.storage.scratch import materialize
 
 
@@ -85,6 +91,36 @@ def test_joins_on_a_fleet_with_a_third_of_the_rows_are_split(derived, plan_of, s
         assert re.search(r"Join\(skew=true\) \[courier_id", plan_of(joined))
 
 
+def test_a_first_load_groups_each_key_once(extracts, warehouse, monkeypatch):
+    steps = [staging.BONUS_EVENTS, staging.DELIVERIES, loads.ORDERS, *loads.FACTS]
+    keys = ["id_range", "order_id", "order_key", "delivery_id", "order_key"]
+    laid_out, shuffles = storage.laid_out, {}
+
+    def recording(table, rows):
+        written = laid_out(table, rows)
+        if table in [step.table for step in steps]:
+            plan = written._jdf.queryExecution().executedPlan().toString()
+            shuffles[table] = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+        return written
+
+    monkeypatch.setattr(storage, "laid_out", recording)
+    run(with_prerequisites(*steps), extracts.landed_before(datetime(2023, 10, 5)), warehouse)
+
+    for step, key in zip(steps, keys, strict=True):
+        assert shuffles[step.table].count(key) == 1
+    assert shuffles[staging.BONUS_EVENTS.table] == ["id_range"]
+
+
+def test_a_rename_reads_only_the_files_from_its_time_on(derived, plan_of, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    couriers, deliveries = derived.get(DIM_COURIERS, FACT_DELIVERIES)
+    renames = Renames(couriers.select("courier_id"), instant(datetime(2024, 4, 1)))
+
+    plan = plan_of(renames.may_retie(deliveries))
+
+    assert "GreaterThanOrEqual(fetched_at,2024-04-01T00:00)" in plan
+
+
 def test_best_sellers_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(top_products_monthly(spark, str(data_dir / "sf0.001")))
 
