@@ -149,11 +149,22 @@ class Receipt:
 
 
 def with_prerequisites(*steps: Step) -> list[Step]:
-    """The steps and all that they need, each once and after its own needs."""
-    ordered: dict[Step, None] = {}
+    """The steps and all that they need, each once and after its own needs.
+
+    A given step stands in for any needed step of the same workflow.
+    """
+    given = {step.workflow: step for step in steps}
+    ordered: dict[str, Step] = {}
+
+    def add(step: Step) -> None:
+        step = given.get(step.workflow, step)
+        for needed in step.needs:
+            add(needed)
+        ordered.setdefault(step.workflow, step)
+
     for step in steps:
-        ordered |= dict.fromkeys([*with_prerequisites(*step.needs), step])
-    return list(ordered)
+        add(step)
+    return list(ordered.values())
 
 
 class _Run:
@@ -163,7 +174,7 @@ class _Run:
         self._reader = reader
         self._warehouse = warehouse
         self._pool = pool
-        self._stored: dict[Step, Future] = {}
+        self._stored: dict[str, Future] = {}
         self._intakes: dict[tuple[Intake, Cursor], tuple[Future, Future]] = {}
 
     def start_refresh(self, step: Refresh) -> Future:
@@ -204,13 +215,13 @@ class _Run:
     def _new_rows(self, load: Load, cursor: Cursor) -> DataFrame:
         if load.staged_by is None:
             return self._reader.read(load.intake.source, cursor)
-        if load.staged_by in self._stored:
-            self._stored[load.staged_by].result()
+        if staging := self._stored.get(load.staged_by.workflow):
+            staging.result()
         staged = self._warehouse.read(load.staged_by.table)
         return staged if cursor is None else staged.where(load.intake.source.past(cursor))
 
     def _start_storing(self, step: Step, store: Callable[[], int | None]) -> Future:
-        upstream = [self._stored[needed] for needed in step.needs if needed in self._stored]
+        upstream = [self._stored[n.workflow] for n in step.needs if n.workflow in self._stored]
 
         def store_after_needs() -> int | None:
             for needed in upstream:
@@ -219,8 +230,8 @@ class _Run:
             self._warehouse.create(step.table)
             return outcome
 
-        self._stored[step] = self._pool.start(store_after_needs)
-        return self._stored[step]
+        self._stored[step.workflow] = self._pool.start(store_after_needs)
+        return self._stored[step.workflow]
 
 
 def run(
