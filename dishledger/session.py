@@ -23,7 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Spark sizes a join side by its Parquet files, which are several times smaller than its rows.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # A table has a folder per day. Listing a year of them is quicker than starting a job for it.
+    # Tables have a folder per day. Even a small write to many of them is worth several tasks,
+    # and listing a year of them is quicker than starting a job for it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

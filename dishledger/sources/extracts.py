@@ -170,10 +170,11 @@ class Extracts:
     def read(self, source: Source, after: Cursor = None) -> DataFrame:
         """``scan``, spread over idle cores if it holds JSON in too few files to be split."""
         rows = self.scan(source, after)
-        if not source.holds_json:
-            return rows
-        files, size = Folder(self.spark, self.location(source)).size()
         cores = self.spark.sparkContext.defaultParallelism
+        folder = Folder(self.spark, self.location(source))
+        if not source.holds_json or not (found := folder.size_if_fewer_files_than(cores)):
+            return rows
+        files, size = found
         tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
         return rows.repartition(tasks) if max(files, size // _SPLIT_BYTES) < tasks else rows
 

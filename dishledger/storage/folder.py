@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,10 +32,18 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def size(self) -> tuple[int, int]:
-        """The number of files under the folder, and their bytes."""
-        summary = self._files.getContentSummary(self._at(""))
-        return summary.getFileCount(), summary.getLength()
+    def size_if_fewer_files_than(self, limit: int) -> tuple[int, int] | None:
+        """The number of data files under the folder and their bytes. A large one isn't walked."""
+        sizes, waiting = [], [self._files.getFileStatus(self._at(""))]
+        while waiting and len(sizes) < limit:
+            status = waiting.pop()
+            if status.isFile():
+                sizes.append(status.getLen())
+                continue
+            entries = self._files.listStatus(status.getPath())
+            visible = (each for each in entries if each.getPath().getName()[0] not in "_.")
+            waiting += islice(visible, limit)
+        return (len(sizes), sum(sizes)) if len(sizes) < limit else None
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
