@@ -30,6 +30,7 @@ from dishledger.storage.scratch import materialize, materialize_counting
 CELLS = 256
 TILE_VALUES = 1 << 21
 
+_MIN_SHARD_ROWS = 256
 _QUERIES_AT_ONCE = 64
 _TILE = ["length", "shard", "block"]
 
@@ -119,7 +120,9 @@ def build_approximation_file(
     marks = np.array([edges for _, edges in sorted(by_dimension)], float).reshape(-1, CELLS + 1)
 
     tile_rows = max(tile_values // max(len(marks), 1), 1)
-    shards = max(math.ceil(count / tile_rows), 1)
+    # A small file is cut finer than memory demands, so that all cores get work.
+    for_the_cores = min(4 * spark.sparkContext.defaultParallelism, count // _MIN_SHARD_ROWS)
+    shards = max(math.ceil(count / tile_rows), for_the_cores, 1)
     cells = sliced_udf(spark, functools.partial(_cells, marks=marks), "binary")(F.col("vector"))
     indexed = rows.withColumns({"cells": cells, "shard": _dealt("row", shards, seed=0)})
     return ApproximationFile(materialize(indexed), marks, shards, tile_rows)

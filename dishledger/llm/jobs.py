@@ -44,8 +44,9 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     """A table of the corpus. One that is too small for Spark to split is spread over the cores."""
     path = f"{corpus}/{name}.parquet"
     table = spark.read.parquet(path)
-    files, size = Folder(spark, path).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    files, size = Folder(spark, path).size_if_fewer_files_than(cores) or (cores, 0)
+    tasks = min(cores, size // _BYTES_PER_TASK)
     return table.repartition(tasks) if files < tasks and size < _ROW_GROUP_BYTES else table
 
 

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.rows import document_key, dropping_shuffle_files, pack, unpack
-from dishledger.llm.spans import NO_SPANS, covered_length, gaps, merged, span
+from dishledger.llm.rows import document_key, dropping_shuffle_files, growing, pack, unpack
+from dishledger.llm.spans import NO_SPANS, covered_length, gaps, merged, span, using
 from dishledger.llm.suffix_sort import PERIOD, SuffixSorter
 from dishledger.llm.workers import (
     joined_bytes,
@@ -67,20 +67,24 @@ def remove_repeated_strings(
         removed = materialize(listed).select("owner", merged(F.col("spans")).alias("spans"))
 
     rows = evaluate_once(
-        packed.join(removed, "owner", "left"),
+        packed.join(growing(removed), "owner", "left"),
         content.alias("content"),
         F.coalesce("spans", F.expr(NO_SPANS)).alias("removed"),
     )
-    kept = F.transform(
-        gaps(F.col("removed"), F.length("content")),
-        lambda gap: F.substring("content", gap["start"] + 1, gap["end"] - gap["start"]),
-    )
     return unpack(
         rows,
         removed_spans=F.col("removed"),
         n_removed=covered_length(F.col("removed")),
-        kept=F.array_join(kept.cast("array<string>"), "").cast("binary"),
+        kept=using(F.col("content"), lambda bound: _without(bound, F.col("removed"))),
+    )
+
+
+def _without(content: Column, spans: Column) -> Column:
+    pieces = F.transform(
+        gaps(spans, F.length(content)),
+        lambda gap: F.substring(content, gap["start"] + 1, gap["end"] - gap["start"]),
     )
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
 def _repeated_spans(
