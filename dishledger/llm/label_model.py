@@ -17,7 +17,7 @@ import numpy as np
 _PRIOR_FIRING = np.array([0.01, 0.3])
 _PRIOR_DOCUMENTS = np.array([9.0, 1.0])
 _MIN_CORRELATION = 0.25
-_MAX_ROUNDS = 100
+_MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def fit_label_model(
     boost = max(documents[~labelled].sum() / max(documents[labelled].sum(), 1), 1)
     weights = documents * np.where(labelled, boost, 1)
     belief = np.where(labelled, known, guess)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         model = _estimate(votes, weights * np.stack([1 - belief, belief]))
         belief, before = np.where(labelled, known, model.posterior(votes)), belief
         if np.allclose(belief, before, atol=1e-5):

@@ -113,7 +113,7 @@ class _Automaton:
         """The longest token in front of each position. None reaches over a ``spare`` byte.
 
         All positions start at the root and step on while their state changes, so the number of
-        rounds is the length of the longest token, however long the words are.
+        passes is the length of the longest token, however long the words are.
         """
         in_word = np.ones(len(data), bool)
         in_word[spare] = False
