@@ -62,9 +62,14 @@ class Stream:
         """Follow the landing folder, going on from the progress saved in the warehouse.
 
         With an ``interval`` such as ``"15 minutes"`` the query keeps running. Without one it
-        stops when it has caught up.
+        stops when it has caught up. A running query can't know the order of files to come, so
+        ``max_files_per_batch`` then spares the ``ordered`` sources.
         """
-        inputs = {s: self._in_place(landing, s, max_files_per_batch) for s in self.sources}
+        spared = dict.fromkeys(self.ordered if interval else ())
+        inputs = {
+            source: self._in_place(landing, source, spared.get(source, max_files_per_batch))
+            for source in self.sources
+        }
         return self._start(inputs, warehouse, "following", interval)
 
     def replay(
