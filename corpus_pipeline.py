@@ -46,10 +46,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ids, and whether they decode to its text again."""
-    model = jobs.tokenizer_file(jobs.PIECE_MODEL)
-    return encode_pieces(docs, model, decoded=True).select(
-        *("doc_id", "source", "ids"),
+    """Each row's SentencePiece ids, and whether they decode to its text again.
+
+    The mix lies in training order in its numbered files, but Spark reads files in any order.
+    Sorting by ``training_order`` restores it.
+    """
+    file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1)
+    place_in_files = F.struct(
+        file_number.try_cast("long").alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    placed = docs.select("doc_id", "source", "text", place_in_files.alias("training_order"))
+    return encode_pieces(placed, jobs.tokenizer_file(jobs.PIECE_MODEL), decoded=True).select(
+        *("doc_id", "source", "training_order", "ids"),
         F.size("ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
