@@ -109,7 +109,8 @@ def build_approximation_file(
     """Index every row's ``vec_id`` and integer ``vector``, with cells that are about equally full.
 
     A shard, and a block of queries, holds about ``tile_values`` components. Rows with a null id or
-    a null or empty vector are left out. Repeated rows are separate candidates.
+    a null or empty vector are left out. Repeated rows are separate candidates, other columns are
+    ignored, and an empty table gives a file in which nothing is found.
     """
     spark = configure(vectors.sparkSession)
     named = vectors.where("vec_id is not null").selectExpr("bigint(vec_id) vec_id", "vector")

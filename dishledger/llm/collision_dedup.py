@@ -81,7 +81,8 @@ def near_duplicate_vectors(
 
     Rows with a null label, or with a vector that is null, empty, zero or has a null or non-finite
     component, link with nothing. Repeated rows are copies and link with each other. Null ids link
-    too, but name no component and are never kept.
+    too, but name no component and are never kept. An empty table stays empty, and input columns
+    named like the three results are replaced.
     """
     values = F.col("embedding").cast("array<double>")
     largest = F.array_max(F.transform(values, lambda x: F.abs(x)))

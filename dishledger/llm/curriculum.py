@@ -79,7 +79,9 @@ def plan_curriculum(
 
     Words are runs of anything but ASCII white space. Texts without words, null ones included,
     have size 0 and are never taken. The null source is a source. Repeated rows are separate
-    documents, and ids may be null. The plan depends only on the rows' content and the ``seed``.
+    documents, and ids may be null. The plan depends only on the rows' content and the ``seed``;
+    documents that are due at the same time go by source. Long texts are never cut, an empty table
+    gives an empty mix, and other columns of any name pass through to ``Curriculum.documents``.
     """
     everything = F.struct("*").cast("string")
     packed = pack(

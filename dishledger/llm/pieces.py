@@ -32,7 +32,9 @@ def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False)
     """Add ``ids``, each whole text's pieces without begin or end ids.
 
     With ``decoded``, also add a column of that name: the ids decoded again in the same pass.
-    A null or empty text has no ids. Every row is encoded on its own, repeated ones too.
+    A null or empty text has no ids. Every row is encoded on its own, however long, and repeated ones
+    too. Merges of equal score go from the left. An empty table stays empty, and input columns named
+    like the results are replaced.
     """
     model = _read_model(model_path)
 

@@ -55,7 +55,7 @@ def unpack(packed: DataFrame, /, **results: Column) -> DataFrame:
 def growing(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the corpus, so that it is joined alike at every size.
 
-    Spark would judge it by its Parquet files, which for lists are a fraction of the rows' size.
+    Spark would size it by its Parquet files, which for lists are a fraction of the rows' size.
     """
     return rows.hint("merge")
 

@@ -44,6 +44,8 @@ def sanitize(
 
     A null text is empty. Every row counts as a document and gets its own result, repeated rows
     and null ids included. An entity that is in every document has no information to disclose.
+    Long texts are searched whole, an empty table stays empty, and input columns named like the two
+    results are replaced.
     """
     text = F.coalesce(F.col("row")["text"], F.lit(""))
     scanned = evaluate_once(pack(documents), find_identifiers(text).alias("identifiers"))
@@ -60,7 +62,7 @@ def sanitize(
             .where(F.col("disclosed") > max_disclosure * F.col("information"))
             .select("entity", "form")
         )
-        verdicts = growing(materialize(_replacements(near, growing(revealing))))
+        masks = growing(materialize(_replacements(near, growing(revealing))))
 
     identifier_spans = F.transform(
         "identifiers", lambda each: _masked(each, F.format_string("[%S]", each["kind"]))
@@ -69,7 +71,7 @@ def sanitize(
         _term_spans(tokens, F.col("replacements"))
     )
     found = evaluate_once(
-        marked.join(verdicts, "document", "left"),
+        marked.join(masks, "document", "left"),
         F.concat(identifier_spans, term_spans).alias("spans"),
     )
     changed = unpack(found, spans=F.col("spans"), sanitized=_rewritten(text, F.col("spans")))

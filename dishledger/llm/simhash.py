@@ -52,7 +52,8 @@ def simhash_groups(
     A text of fewer words than a shingle is one shingle. Null, empty and blank texts have the
     fingerprint zero, which links like any other. Repeated rows each get their row. Null ids link
     too, but name no component; one of nothing but null ids has a null id. Other columns are left
-    out, so that no text is shuffled.
+    out, so that no text is shuffled. A bit that is set in just half the shingles is 0. Long texts
+    count whole, and an empty table has no groups.
     """
     groups = _grouped(documents, shingle_words, max_distance)
     fingerprint = F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint")

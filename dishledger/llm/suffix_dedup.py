@@ -53,7 +53,8 @@ def remove_repeated_strings(
     a character.
 
     A null text is empty, and texts shorter than ``length`` stay whole. Repeated rows are copies
-    of each other. Ids may be null or repeated.
+    of each other. Ids may be null or repeated. Long texts are searched whole, an empty table stays
+    empty, and input columns named like the three results are replaced.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"Repeats are at least {2 * PERIOD} bytes long.")

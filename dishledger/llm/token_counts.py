@@ -32,7 +32,8 @@ def with_prefix_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``prefix_tokens``: item n is the token count of the first n characters, encoded alone.
 
     No begin or end token is counted, and a special string in a text is one token. A null or empty
-    text gives ``[0]``. Every row is counted on its own, repeated ones too. Nothing is shuffled.
+    text gives ``[0]``. Every row is counted on its own, whole, and repeated ones too. An empty
+    table stays empty, and an input column of that name is replaced. Nothing is shuffled.
     """
     tokenizer = _read_tokenizer(tokenizer_path)
 

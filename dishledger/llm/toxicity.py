@@ -51,7 +51,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole text is toxic. Nothing else is looked at.
 
-        Null and empty texts get the score of any text without cues.
+        Null and empty texts get the score of any text without cues. Long texts are read whole, and
+        equal texts score alike. An empty table stays empty, and an input ``score`` is replaced.
         """
         return unpack(self._scored(documents), score=F.col("score"))
 
@@ -77,6 +78,7 @@ def train_toxicity(
 
     Labels with a null id or value are ignored, and an id that is labelled both ways is toxic.
     Copies of a text count once for mining. Without labels, the hand-written voters work alone.
+    Without documents, the model passes every text. Other columns of either table are ignored.
     """
     texts = documents.select("doc_id", "text")
     with dropping_shuffle_files(documents.sparkSession):

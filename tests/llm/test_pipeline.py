@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -14,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, toxic int"
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, like_a_cluster):
     dice = random.Random(17)
     texts = {n: corpus.prose(dice, 60) for n in range(80)}
     # The insults are made up for the test.
@@ -31,7 +32,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, str(tmp_path)))
-        after[name] = corpus.records(docs)
+        files = sorted(docs.inputFiles())
+        after[name] = [row for file in files for row in pq.read_table(file).to_pylist()]
 
     ids = {name: [row["doc_id"] for row in kept] for name, kept in after.items()}
     shortened = {row["doc_id"]: (row["text"], row["n_chars"]) for row in after["line_dedup"]}
@@ -42,9 +44,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert set(ids["line_dedup"]) - set(ids["simhash_dedup"]) == {31, 9002, 9003}
     assert set(ids["mixing"]) <= set(ids["simhash_dedup"])
     assert len(ids["mixing"]) > 1.3 * len(ids["simhash_dedup"])
-    assert sorted(row["ids"] for row in after["sentencepiece"]) == sorted(
-        library.encode(row["text"]) for row in after["mixing"]
-    )
+    in_order = sorted(after["sentencepiece"], key=lambda row: [*row["training_order"].values()])
+    assert [row["ids"] for row in in_order] == [library.encode(r["text"]) for r in after["mixing"]]
     assert all(row["round_trips"] for row in after["sentencepiece"])
 
 
