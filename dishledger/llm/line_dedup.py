@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.rows import document_key, pack, unpack, whole_text, wide_hash
+from dishledger.llm.rows import document_key, growing, pack, unpack, whole_text, wide_hash
 from dishledger.llm.spans import NO_SPANS, covered_length, gaps, items_in, merged, span
 from dishledger.operators.frames import evaluate_once
 from dishledger.storage.scratch import materialize
@@ -26,7 +26,9 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     Null and empty texts have no lines and stay as they are, as do texts shorter than a window.
     A window of nothing but blank lines is layout and never counts. Null ids come last, and
     different texts under one id are ordered by their hash. Rows that repeat both id and text are
-    one document and get the same result. A document that loses every line keeps its row.
+    one document and get the same result. A document that loses every line keeps its row. Long
+    texts are searched whole, an empty table stays empty, and input columns named like the results
+    are replaced.
     """
     rows = _shortened(documents, window)
     return unpack(
@@ -44,7 +46,7 @@ def without_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
 
 def _shortened(documents: DataFrame, window: int) -> DataFrame:
-    """The packed rows with their ``lines``, the ``removed`` ranges and the ``text`` that is left."""
+    """The packed rows with their ``lines``, the ``removed`` ranges and the remaining ``text``."""
     if window < 1:
         raise ValueError("A window has at least one line.")
     packed = pack(documents, document=document_key(), text=F.col("text"))
@@ -57,7 +59,7 @@ def _shortened(documents: DataFrame, window: int) -> DataFrame:
     )
     covering = F.sort_array(F.collect_set(span(F.col("line"), F.col("line") + window)))
     later = materialize(
-        windows.join(materialize(repeated.drop("occurrences")), "hash")
+        windows.join(growing(materialize(repeated.drop("occurrences"))), "hash")
         .where(place != F.col("first"))
         .groupBy("document")
         .agg(covering.alias("windows"))
@@ -66,7 +68,7 @@ def _shortened(documents: DataFrame, window: int) -> DataFrame:
 
     text, lines, removed = F.col("row")["text"], F.col("lines"), F.col("removed")
     rows = evaluate_once(
-        packed.drop("text").join(covered, "document", "left"),
+        packed.drop("text").join(growing(covered), "document", "left"),
         _lines(text).alias("lines"),
         F.coalesce("covered", F.expr(NO_SPANS)).alias("removed"),
     )
