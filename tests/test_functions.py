@@ -51,7 +51,7 @@ def test_a_fee_on_the_widest_total_is_rounded_only_once(spark):
 
     fees = evaluate(spark, money.TOTAL, totals, money.payable(money.platform_fee(F.col("x"))))
 
-    assert fees == [0, Decimal("0.01"), Decimal("-0.01"), None]
+    assert fees == [0, Decimal("0.01"), Decimal("-0.01"), 25 * 10**11]
 
 
 def test_only_one_whole_json_object_is_an_object(spark):
