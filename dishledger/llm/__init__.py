@@ -1,7 +1,7 @@
 """Preparing text and embeddings for language-model training.
 
-Text operators take a DataFrame with ``doc_id`` and ``text``; vector operators one with ``vec_id``
-and ``embedding``. Unless an operator says otherwise, it returns every input row with its other
-columns untouched, and a result column replaces an input column of the same name. Texts of any
-length are processed whole, and an empty table gives an empty result.
+Text operators take a DataFrame with an integer ``doc_id`` and a ``text``; vector operators one with
+an integer ``vec_id`` and an ``embedding``. Unless an operator says otherwise, it returns every
+input row with its other columns untouched, and a result column replaces an input column of the
+same name. Texts of any length are processed whole, and an empty table gives an empty result.
 """

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.links import join_trees, smallest_reachable
-from dishledger.llm.rows import dropping_shuffle_files, pack, unpack, wide_hash
+from dishledger.llm.rows import WIDE_HASH, dropping_shuffle_files, pack, unpack, wide_hash
 from dishledger.llm.workers import list_array, map_small_groups, matrix, run_starts, ship_library
 from dishledger.operators.frames import union_all
 from dishledger.storage.scratch import materialize, materialize_measuring
@@ -33,7 +33,6 @@ _WINDOW_DEVIATIONS = 2.0
 _CUTS_AT_ONCE = 4
 _VALUES_AT_ONCE = 1 << 21
 _CELL = ["label", "length", "cut", "cell"]
-_NODE = "struct<high: long, low: long>"
 
 
 @dataclass(frozen=True)
@@ -131,7 +130,7 @@ def _linked(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
 
     def link(rows: DataFrame) -> DataFrame:
         work = functools.partial(_link_tiles, search=search)
-        key, schema = [*_CELL, "low", "high"], f"node {_NODE}, root {_NODE}, links long"
+        key, schema = [*_CELL, "low", "high"], f"node {WIDE_HASH}, root {WIDE_HASH}, links long"
         tiled = _tiled(rows, 2 * search.cell_rows)
         return materialize(map_small_groups(tiled, key, work, schema, search.cell_rows))
 

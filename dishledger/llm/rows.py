@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from dishledger.session import configure
 
+# Keys have the nullable fields that they come back from Parquet with. A join would otherwise cast
+# one side, and shuffle rows again that are already grouped by the key.
+WIDE_HASH = "struct<high: long, low: long>"
+_DOCUMENT_KEY = "struct<unnamed: boolean, id: long, hash: long>"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,16 +28,12 @@ def document_key() -> Column:
 
     Rows with the same id and the same text share a key.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").alias("id"),
-        F.xxhash64("text").alias("hash"),
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(_DOCUMENT_KEY)
 
 
 def wide_hash(*values: Column | str) -> Column:
     """A 128-bit hash; 64 bits collide once there are a few billion values."""
-    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    return F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values)).cast(WIDE_HASH)
 
 
 def pack(rows: DataFrame, /, **working: Column) -> DataFrame:
