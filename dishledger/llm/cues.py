@@ -1,4 +1,4 @@
-"""What toxicity is judged on: a text's words, their stems, and a few patterns."""
+"""What toxicity is judged on: a text's words and stems, how closely they follow, and patterns."""
 
 from __future__ import annotations
 
@@ -31,14 +31,21 @@ PATTERNS = {
     "exclaiming": r"[!?]{3}",
 }
 
+# Voters for so many listed words within so many words. A long text holds a listed word or two by
+# chance, but abuse comes in bursts, however long the text around it is.
+BURSTS = {"two_close": (2, 100), "three_close": (3, 300)}
+
+# The cues that are numbered behind the vocabulary.
+HABITS = (*PATTERNS, *BURSTS)
+
 STEM_LENGTHS = (4, 5, 6, 7)
 
 _MARKS_TO_SPACES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def find_cues(texts: pa.Array, vocabulary: Sequence[str]) -> pa.Array:
-    """Each text's cues in rising order: indexes into ``vocabulary`` followed by ``PATTERNS``."""
-    known, size = pa.array(vocabulary, pa.string()), len(vocabulary) + len(PATTERNS)
+    """Each text's cues in rising order: indexes into ``vocabulary`` followed by ``HABITS``."""
+    known, size = pa.array(vocabulary, pa.string()), len(vocabulary) + len(HABITS)
     rows, words, spellings = _words(texts)
     cues = np.column_stack([pc.index_in(terms, known).fill_null(-1) for terms in _terms(spellings)])
     telling = np.flatnonzero((cues >= 0).any(axis=1)[words])
@@ -46,6 +53,10 @@ def find_cues(texts: pa.Array, vocabulary: Sequence[str]) -> pa.Array:
     found = [(rows[telling, None] * size + cues)[cues >= 0]]
     for cue, pattern in enumerate(PATTERNS.values(), start=len(vocabulary)):
         found.append(np.flatnonzero(pc.match_substring_regex(texts, pattern)) * size + cue)
+    for cue, (count, reach) in enumerate(BURSTS.values(), start=size - len(BURSTS)):
+        first, last = telling[: 1 - count], telling[count - 1 :]
+        close = (rows[first] == rows[last]) & (last - first < reach)
+        found.append(rows[first[close]] * size + cue)
     rows, cues = np.divmod(_distinct(np.concatenate(found)), size)
     return list_array(np.bincount(rows, minlength=len(texts)), cues.astype(np.int32))
 

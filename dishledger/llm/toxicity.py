@@ -2,8 +2,8 @@
 
 After Ratner et al., "Data programming: creating large training sets, quickly", 2016:
 
-1. Fourteen voters look at every document: hand-written lexicons and patterns, and lexicons of
-   words and stems mined from a labelled sample, which bring in languages nobody wrote lists for.
+1. Thirteen voters look at every document: hand-written lexicons and patterns, words and stems mined
+   from a labelled sample, which bring in languages nobody wrote lists for, and bursts of either.
 2. A generative label model learns from all votes how accurate and how correlated the voters are.
 3. A logistic regression learns from all documents, with the model's posteriors as soft labels.
 
@@ -12,7 +12,6 @@ No text is shuffled but the sample's. Documents with the same cues are counted,
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -24,16 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dishledger.llm.cues import LEXICONS, PATTERNS, STEM_LENGTHS, count_terms, find_cues
+from dishledger.llm.cues import HABITS, LEXICONS, PATTERNS
 from dishledger.llm.label_model import LabelModel, fit_label_model
-from dishledger.llm.rows import dropping_shuffle_files, pack, unpack, whole_text
-from dishledger.llm.workers import ship_library, sliced_udf
-from dishledger.storage.scratch import materialize, materialize_counting, scratch_path
+from dishledger.llm.lexicon import cues_of_text, mine_lexicon
+from dishledger.llm.rows import dropping_shuffle_files, pack, unpack
+from dishledger.storage.scratch import (
+    materialize,
+    materialize_counting,
+    scratch_path,
+    scratch_scope,
+)
 
 MAX_LABELLED_ROWS = 50_000
-MAX_MINED_TERMS = 4096
 
-_MIN_NOMINATIONS = 2
 _PENALTY = 0.1
 _TRAINING_ROWS_PER_TASK = 200_000
 
@@ -64,7 +66,7 @@ class ToxicityModel:
         weights = _constant(self.weights, "array<double>")
         features = _features(self.voters, _cue_count(self.vocabulary))
         logit = F.aggregate(features, F.lit(self.intercept), lambda total, at: total + weights[at])
-        rows = pack(documents, cues=_cues(documents, self.vocabulary))
+        rows = pack(documents, cues=cues_of_text(documents.sparkSession, self.vocabulary))
         return rows.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
@@ -80,18 +82,18 @@ def train_toxicity(
     Copies of a text count once for mining. Without labels, the hand-written voters work alone.
     Without documents, the model passes every text. Other columns of either table are ignored.
     """
-    texts = documents.select("doc_id", "text")
-    with dropping_shuffle_files(documents.sparkSession):
+    spark, texts = documents.sparkSession, documents.select("doc_id", "text")
+    with scratch_scope(spark), dropping_shuffle_files(spark):
         sample = F.broadcast(materialize(_label_sample(labels, max_labelled_rows)))
-        mined = _mine_terms(texts.join(sample, "doc_id"))
+        mined = mine_lexicon(texts.join(sample, "doc_id"))
         vocabulary = list(dict.fromkeys([*mined, *" ".join(LEXICONS.values()).split()]))
-        found = texts.select("doc_id", _cues(texts, vocabulary).alias("cues"))
+        found = texts.select("doc_id", cues_of_text(spark, vocabulary).alias("cues"))
         profiles, count = materialize_counting(
             found.join(sample, "doc_id", "left")
             .groupBy("cues", "toxic")
             .agg(F.count("*").alias("documents"))
         )
-        voters = _mined_voters(profiles, mined) | _written_voters(vocabulary)
+        voters = _voters(vocabulary, mined)
         label_model, weakly_labelled = _label(profiles, voters)
         features = _features(voters, _cue_count(vocabulary))
         size = _cue_count(vocabulary) + len(voters)
@@ -104,12 +106,7 @@ def _constant(values: Sequence, data_type: str) -> Column:
 
 
 def _cue_count(vocabulary: Sequence[str]) -> int:
-    return len(vocabulary) + len(PATTERNS)
-
-
-def _cues(documents: DataFrame, vocabulary: Sequence[str]) -> Column:
-    find = functools.partial(find_cues, vocabulary=vocabulary)
-    return sliced_udf(documents.sparkSession, find, "array<int>")(F.make_valid_utf8(whole_text()))
+    return len(vocabulary) + len(HABITS)
 
 
 def _votes(voters: Mapping[str, Sequence[int]]) -> Column:
@@ -132,54 +129,21 @@ def _label_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     return thinned.orderBy(draw, "doc_id").limit(max_rows)
 
 
-def _mine_terms(labelled: DataFrame) -> list[str]:
-    """The words and stems that surely lean towards toxic texts, the surest first."""
-    ship_library(labelled.sparkSession)
-    base_rate = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    text = F.make_valid_utf8(whole_text()).alias("text")
-    distinct = labelled.groupBy(text).agg(F.max("toxic").alias("toxic"))
-    partial = distinct.mapInArrow(count_terms, "term string, documents long, toxic long")
-    toxic, seen = F.sum("toxic"), F.sum("documents")
-    # The lower end of Wilson's interval for the toxic share, at two standard deviations.
-    sure_share = (toxic + 2 - 2 * F.sqrt(toxic * (seen - toxic) / seen + 1)) / (seen + 4)
-    leaning = partial.groupBy("term").agg(sure_share.alias("share"))
-    leaning = leaning.where(F.col("share") > base_rate + (1 - base_rate) / 4)
-    return [row.term for row in leaning.orderBy(F.desc("share"), "term").take(MAX_MINED_TERMS)]
-
-
-def _mined_voters(profiles: DataFrame, mined: Sequence[str]) -> dict[str, list[int]]:
-    """One lexicon of words and one per stem length, each as short as the toxic texts allow.
-
-    Every toxic text nominates its surest term of each kind. Terms that merely accompany a surer
-    one, as a text's rare words do in its near copies, are never nominated.
-    """
-    kinds = [f"mined_stems_{len(t) - 1}" if t.endswith("*") else "mined_words" for t in mined]
-    kind = F.get(_constant(kinds, "array<string>"), "cue")
-    nominated = (
-        profiles.where("toxic = 1")
-        .select("cues", "documents", F.explode("cues").alias("cue"))
-        .where(F.col("cue") < len(mined))
-        .groupBy("cues", "documents", kind)
-        .agg(F.min("cue").alias("cue"))
-        .groupBy("cue")
-        .agg(F.sum("documents").alias("nominations"))
-        .where(F.col("nominations") >= _MIN_NOMINATIONS)
-    )
-    voters = {name: [] for name in ["mined_words", *(f"mined_stems_{n}" for n in STEM_LENGTHS)]}
-    for cue, _ in sorted(nominated.collect()):
-        voters[kinds[cue]].append(cue)
-    return voters
-
-
-def _written_voters(vocabulary: Sequence[str]) -> dict[str, list[int]]:
-    lexicons = {name: [*map(vocabulary.index, words.split())] for name, words in LEXICONS.items()}
-    return lexicons | {name: [cue] for cue, name in enumerate(PATTERNS, start=len(vocabulary))}
+def _voters(vocabulary: Sequence[str], mined: Sequence[str]) -> dict[str, list[int]]:
+    """The cues that make each voter fire."""
+    lexicons = {
+        "mined_words": [term for term in mined if not term.endswith("*")],
+        "mined_stems": [term for term in mined if term.endswith("*")],
+        **{name: words.split() for name, words in LEXICONS.items()},
+    }
+    voters = {name: [*map(vocabulary.index, terms)] for name, terms in lexicons.items()}
+    return voters | {name: [cue] for cue, name in enumerate(HABITS, start=len(vocabulary))}
 
 
 def _label(
     profiles: DataFrame, voters: Mapping[str, Sequence[int]]
 ) -> tuple[LabelModel, DataFrame]:
-    """Fit the label model, and add its ``posterior``. There are at most 2^14 patterns of votes."""
+    """Fit the label model, and add its ``posterior``. There are at most 2^13 patterns of votes."""
     voted = profiles.withColumn("votes", F.array_join(_votes(voters).cast("array<string>"), ""))
     counted = voted.groupBy("votes", "toxic").agg(F.sum("documents").alias("documents")).collect()
     votes = np.array([list(row.votes) for row in counted], int).reshape(-1, len(voters))

@@ -7,11 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from dishledger.llm import jobs
+from dishledger.llm.cues import HABITS, find_cues
 from dishledger.llm.label_model import fit_label_model
+from dishledger.llm.lexicon import mine_lexicon
 from dishledger.llm.toxicity import train_toxicity
 from tests.helpers import frame
 from tests.llm import corpus
@@ -34,6 +37,39 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]])) < 0.05
 
 
+def test_a_burst_needs_listed_words_close_together_in_one_text():
+    texts = {
+        "zork": [],
+        "Zork, zork": ["two_close"],
+        "zork" + " and" * 98 + " zork": ["two_close"],
+        "zork" + " and" * 99 + " zork": [],
+        "and " * 5000 + "zork zorkish zork": ["two_close", "three_close"],
+        "": [],
+    }
+
+    found = find_cues(pa.array(texts), ["zork", "zork*"]).to_pylist()
+
+    assert [[HABITS[cue - 2] for cue in cues if cue >= 2] for cues in found] == [*texts.values()]
+
+
+def test_the_lexicon_has_one_stem_for_many_endings_and_no_bystanders(spark):
+    dice = random.Random(17)
+    endings = ["a", "e", "i", "o", "u"] * 8
+    toxic = [f"{corpus.prose(dice, 5)} grumb{ending} snarf" for ending in endings]
+    near_copies = [f"grumba snarf bystander {n}" for n in range(30)]
+    clean = [corpus.prose(dice, 20) + " grumpy snarl" for _ in range(300)]
+    rows = [(text, 1) for text in toxic + near_copies] + [(text, 0) for text in [*clean, None]]
+
+    assert mine_lexicon(frame(spark, "text string, toxic int", rows)) == ["snarf", "grumb*"]
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_a_sample_of_one_class_gives_no_lexicon(spark, toxic):
+    rows = [(f"snarf {n}", toxic) for n in range(20)]
+
+    assert mine_lexicon(frame(spark, "text string, toxic int", rows)) == []
+
+
 def test_words_that_no_list_has_are_learnt_and_odd_rows_are_scored(spark):
     dice = random.Random(15)
     rows = [
