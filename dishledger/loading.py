@@ -8,9 +8,10 @@ between is simply run again.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,16 @@ from dishledger.operators import checks
 from dishledger.session import JobPool
 from dishledger.sources.extracts import Cursor, Extracts, Source
 from dishledger.storage.quarantine import ORIGINAL, keep_original, quarantine
-from dishledger.storage.scratch import materialize_measuring, scratch_scope
+from dishledger.storage.scratch import materialize, materialize_measuring, scratch_scope
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
 
 log = logging.getLogger(__name__)
 
-# To read, to quarantine, to store and to save the cursor.
-_THREADS_PER_STEP = 4
+# To parse, to read, to quarantine, to store and to save the cursor.
+_THREADS_PER_STEP = 5
+
+Screen = Callable[[DataFrame], DataFrame]
 
 
 class Reader(Protocol):
@@ -51,6 +54,14 @@ class Batch:
         return checks.accepted(self.screened).drop(ORIGINAL)
 
 
+@dataclass(frozen=True)
+class SharedParse:
+    """An intake's screening in two steps. Intakes in one run do the same ``parse`` only once."""
+
+    parse: Screen
+    finish: Screen
+
+
 @dataclass(frozen=True, eq=False)
 class Intake:
     """How a source's rows become a ``Batch``.
@@ -60,13 +71,15 @@ class Intake:
         screen: gives at least one typed row per source row, with ``reasons`` and ``original``.
         row_key: identifies a screened row. The first column carries the source's cursor.
         parses: whether screening is costly enough to write its result once.
+        shared: how it screens beside another intake of the same source.
     """
 
     name: str
     source: Source
-    screen: Callable[[DataFrame], DataFrame]
+    screen: Screen
     row_key: tuple[str, ...] = ("seq",)
     parses: bool = True
+    shared: SharedParse | None = None
 
     def read(self, rows: DataFrame) -> Batch:
         screened = self.screen(rows)
@@ -170,12 +183,17 @@ def with_prerequisites(*steps: Step) -> list[Step]:
 class _Run:
     """One pass of steps over a warehouse. Steps must be started after those that they need."""
 
-    def __init__(self, reader: Reader, warehouse: Warehouse, pool: JobPool) -> None:
+    def __init__(
+        self, steps: Iterable[Step], reader: Reader, warehouse: Warehouse, pool: JobPool
+    ) -> None:
         self._reader = reader
         self._warehouse = warehouse
         self._pool = pool
         self._stored: dict[str, Future] = {}
         self._intakes: dict[tuple[Intake, Cursor], tuple[Future, Future]] = {}
+        self._parsed: dict[tuple[Screen, Cursor], Future] = {}
+        intakes = {step.intake for step in steps if isinstance(step, Load)}
+        self._sharers = Counter(intake.shared.parse for intake in intakes if intake.shared)
 
     def start_refresh(self, step: Refresh) -> Future:
         return self._start_storing(step, lambda: step.store(self._warehouse))
@@ -207,11 +225,21 @@ class _Run:
         intake = load.intake
         if (intake, cursor) not in self._intakes:
             start = self._pool.start
-            reading = start(lambda: intake.read(self._new_rows(load, cursor)))
+            reading = self._start_reading(load, cursor)
             quarantining = start(lambda: intake.quarantine(reading.result(), self._warehouse))
             self._intakes[intake, cursor] = reading, quarantining
         return self._intakes[intake, cursor]
 
+    def _start_reading(self, load: Load, cursor: Cursor) -> Future:
+        start, shared = self._pool.start, load.intake.shared
+        if shared is None or self._sharers[shared.parse] == 1:
+            return start(lambda: load.intake.read(self._new_rows(load, cursor)))
+        if (parsing := self._parsed.get((shared.parse, cursor))) is None:
+            parsing = start(lambda: materialize(shared.parse(self._new_rows(load, cursor))))
+            self._parsed[shared.parse, cursor] = parsing
+        rest = replace(load.intake, screen=shared.finish, parses=False)
+        return start(lambda: rest.read(parsing.result()))
+
     def _new_rows(self, load: Load, cursor: Cursor) -> DataFrame:
         if load.staged_by is None:
             return self._reader.read(load.intake.source, cursor)
@@ -249,7 +277,7 @@ def run(
     ordered = [step for step in with_prerequisites(*chosen) if step in chosen]
     spark = warehouse.spark
     with scratch_scope(spark), JobPool(spark, _THREADS_PER_STEP * len(ordered)) as pool:
-        running = _Run(reader, warehouse, pool)
+        running = _Run(ordered, reader, warehouse, pool)
         started = {
             step: running.start_load(step, save_cursor=step not in leave_cursors)
             if isinstance(step, Load)

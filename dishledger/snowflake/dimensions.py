@@ -64,7 +64,12 @@ def timestamps(rows: DataFrame, column: str) -> DataFrame:
 
 def screen_order_queue(order_documents: DataFrame) -> DataFrame:
     """Reject malformed orders, and those dated outside the time dimension."""
-    screened = documents.screen_orders(order_documents.withColumn("_text", F.col("doc")))
+    return as_order_queue(documents.screen_documents(order_documents, documents.ORDER))
+
+
+def as_order_queue(screened: DataFrame) -> DataFrame:
+    """``screen_order_queue`` for documents that are parsed already."""
+    screened = documents.as_orders(screened.withColumn("_text", F.col("doc")))
     undatable = ~F.expr(in_calendar("order_ts").condition)
     screened = checks.reject_where(screened, undatable, "date: range")
     return keep_original(screened, F.col("_text")).drop("_text")

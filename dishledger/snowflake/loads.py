@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.loading import Batch, Intake, Load, typed_intake
+from dishledger.loading import Batch, Intake, Load, Screen, SharedParse, typed_intake
 from dishledger.operators import merge, scd2
 from dishledger.operators.resolve import Resolution, skip_misses
 from dishledger.session import side_by_side
@@ -36,6 +36,7 @@ from dishledger.sources.extracts import (
     ORDER_DOCS,
     RESTAURANT_DOCS,
     USER_DOCS,
+    Source,
 )
 from dishledger.storage.layout import parts_of
 from dishledger.storage.quarantine import quarantine
@@ -187,9 +188,18 @@ def _name_load(history: NameHistory) -> Load:
     return Load(name, history.versions, intake, partial(_store_names, history))
 
 
-USER_INTAKE = Intake("dim_users", USER_DOCS, documents.screen_users)
-MENU_INTAKE = Intake("dim_products", RESTAURANT_DOCS, documents.screen_menus)
-ORDER_INTAKE = Intake("dim_orders", ORDER_DOCS, dimensions.screen_order_queue)
+def _document_intake(name: str, collection: Source, screen: Screen, finish: Screen) -> Intake:
+    shared = SharedParse(documents.SHARED_PARSES[collection], finish)
+    return Intake(name, collection, screen, shared=shared)
+
+
+USER_INTAKE = _document_intake("dim_users", USER_DOCS, documents.screen_users, documents.as_users)
+MENU_INTAKE = _document_intake(
+    "dim_products", RESTAURANT_DOCS, documents.screen_menus, documents.as_menus
+)
+ORDER_INTAKE = _document_intake(
+    "dim_orders", ORDER_DOCS, dimensions.screen_order_queue, dimensions.as_order_queue
+)
 DELIVERY_INTAKE = typed_intake("fact_deliveries", FEED_DELIVERIES)
 PAYMENT_INTAKE = Intake("fact_product_sales", BONUS_OUTBOX, facts.screen_payments, ("event_id",))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from dishledger.operators.dedupe import last_per_key
 from dishledger.operators.frames import evaluate_once
 from dishledger.operators.ordered import number_rows
 from dishledger.sources.extracts import ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS
-from dishledger.storage.quarantine import keep_original
+from dishledger.storage.quarantine import ORIGINAL, keep_original
 from dishledger.storage.scratch import materialize
 
 LOOK_BACK = timedelta(days=8)
@@ -54,25 +55,57 @@ def screen_documents(documents: DataFrame, payload: Payload) -> DataFrame:
     return keep_original(screen_payloads(documents, "doc", payload), F.col("doc"))
 
 
-def screen_users(documents: DataFrame) -> DataFrame:
+def screen_with_envelope(documents: DataFrame, payload: Payload) -> DataFrame:
+    """``screen_documents``, plus the struct ``envelope``: what screening for ``ENVELOPE`` gives.
+
+    A well-formed document has a good envelope, so only rejected ones are parsed again.
+    """
+    screened = screen_documents(documents, payload).select(F.struct("*").alias("_typed"), ORIGINAL)
+    typed, names = F.col("_typed"), [*ENVELOPE, REASONS]
+    known = F.struct(*[typed[name].alias(name) for name in names])
+    envelope = F.when(F.size(typed[REASONS]) == 0, known).otherwise(F.struct(*names))
+    again = screen_payloads(screened, ORIGINAL, ENVELOPE)
+    return again.select("_typed.*", envelope.alias("envelope"))
+
+
+# The one parse of each collection that serves both staging and the dimensions.
+SHARED_PARSES = {
+    source: partial(screen_with_envelope, payload=payload) for source, payload in PAYLOADS.items()
+}
+
+_UNTYPED = ("doc", "envelope")
+
+
+def as_users(screened: DataFrame) -> DataFrame:
     names = {"_id": "user_id", "name": "user_name", "login": "user_login"}
-    return screen_documents(documents, USER).withColumnsRenamed(names).drop("doc", "update_ts")
+    return screened.withColumnsRenamed(names).drop(*_UNTYPED, "update_ts")
 
 
-def screen_menus(documents: DataFrame) -> DataFrame:
-    screened = screen_documents(documents, RESTAURANT)
-    return screened.withColumnRenamed("_id", "restaurant_id").drop("doc")
+def as_menus(screened: DataFrame) -> DataFrame:
+    return screened.withColumnRenamed("_id", "restaurant_id").drop(*_UNTYPED)
 
 
-def screen_orders(documents: DataFrame) -> DataFrame:
+def as_orders(screened: DataFrame) -> DataFrame:
     names = {
         "_id": "order_key",
         "final_status": "order_status",
         "restaurant": "restaurant_id",
         "user": "user_id",
     }
-    screened = screen_documents(documents, ORDER).withColumnsRenamed(names)
-    return screened.withColumn("order_ts", whole_seconds("date")).drop("doc", "date", "update_ts")
+    dated = screened.withColumnsRenamed(names).withColumn("order_ts", whole_seconds("date"))
+    return dated.drop(*_UNTYPED, "date", "update_ts")
+
+
+def screen_users(documents: DataFrame) -> DataFrame:
+    return as_users(screen_documents(documents, USER))
+
+
+def screen_menus(documents: DataFrame) -> DataFrame:
+    return as_menus(screen_documents(documents, RESTAURANT))
+
+
+def screen_orders(documents: DataFrame) -> DataFrame:
+    return as_orders(screen_documents(documents, ORDER))
 
 
 def current_orders(documents: DataFrame, *columns: str) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import record_json, unwrap_export
 from dishledger.functions.times import instant
-from dishledger.loading import Batch, Intake, Load, Store, run, typed_intake
+from dishledger.loading import Batch, Intake, Load, SharedParse, Store, run, typed_intake
 from dishledger.operators import merge
 from dishledger.operators.dedupe import last_per_key
 from dishledger.sources import deliveries, documents, extracts, outbox, pages
 from dishledger.sources.extracts import Extracts, Source
 from dishledger.staging import tables
+from dishledger.storage.quarantine import keep_original
 from dishledger.storage.warehouse import Warehouse
 from dishledger.table import Table
 
@@ -41,7 +42,15 @@ def _store_events(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _screen_documents(rows: DataFrame) -> DataFrame:
-    screened = documents.screen_documents(rows, documents.ENVELOPE)
+    return _with_plain_json(documents.screen_documents(rows, documents.ENVELOPE))
+
+
+def _screen_parsed(parsed: DataFrame) -> DataFrame:
+    screened = parsed.select("seq", "fetched_at", "doc", "envelope.*")
+    return _with_plain_json(keep_original(screened, F.col("doc")))
+
+
+def _with_plain_json(screened: DataFrame) -> DataFrame:
     return screened.withColumn("object_value", unwrap_export(F.col("doc"))).drop("doc")
 
 
@@ -89,7 +98,8 @@ def _typed_load(table: Table, source: Source, store: Store, start: int | None =
 
 
 def _document_load(table: Table, collection: Source) -> Load:
-    intake = Intake(table.name, collection, _screen_documents)
+    shared = SharedParse(documents.SHARED_PARSES[collection], _screen_parsed)
+    intake = Intake(table.name, collection, _screen_documents, shared=shared)
     return Load(table.name, table, intake, partial(_store_documents, table))
 
 
