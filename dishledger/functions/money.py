@@ -29,6 +29,17 @@ def share_of(amount: Column, share: Decimal) -> Column:
     return amount.cast(_MULTIPLIABLE) * F.lit(share)
 
 
+def percent_of(amount: Column, percent: Column) -> Column:
+    """``percent`` of ``amount``, rounded once to five places, half away from zero.
+
+    One product would pass 38 digits and be rounded twice, so the share's whole part and its
+    fraction are multiplied apart.
+    """
+    amount, share = amount.cast("decimal(25,5)"), percent * F.lit(Decimal("0.01"))
+    whole, fraction = (share - share % 1).cast("decimal(12,0)"), (share % 1).cast("decimal(7,7)")
+    return (amount * whole + (amount * fraction).cast(TOTAL)).cast(TOTAL)
+
+
 def platform_fee(amount: Column) -> Column:
     return share_of(amount, PLATFORM_FEE)
 

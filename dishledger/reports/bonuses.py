@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dishledger.functions.money import TOTAL, or_zero
+from dishledger.functions.money import TOTAL, or_zero, percent_of
 from dishledger.functions.times import month_start
 from dishledger.operators import checks
-from dishledger.operators.dedupe import last_per_key
+from dishledger.operators.dedupe import first_per_key, last_per_key
 from dishledger.operators.frames import union_all
 from dishledger.operators.ordered import as_of_join, in_order
 from dishledger.sources import outbox
@@ -112,3 +112,46 @@ def sales_by_rank(spark: SparkSession, sources: str) -> DataFrame:
     return totals.join(ranks, "rank_id", "left").select(
         "month_start", *ranks.columns, "user_count", *sums.values()
     )
+
+
+def bonus_grant_audit(spark: SparkSession, sources: str) -> DataFrame:
+    """Each order's granted bonuses against those that the account's earlier spending had earned.
+
+    An order counts with its first payment that has lines, as that is what the grant was made on.
+    The earned rank is the highest one reached under the rules of that moment, whatever rank the
+    account was given; of equal ones, that with the smallest id. If none is reached, the rank, the
+    expected grant and the gap are null.
+    """
+    extracts = Extracts(spark, sources)
+    payments = outbox.events(extracts.read(BONUS_OUTBOX), outbox.PAYMENT)
+    cash = outbox.sum_of_lines("product_cost") - outbox.sum_of_lines("bonus_payment")
+    totals = payments.where(F.size("product_payments") > 0).select(
+        *("order_id", "user_id", *EVENT_ORDER),
+        cash.cast(TOTAL).alias("cash_paid"),
+        outbox.sum_of_lines("bonus_grant").cast(TOTAL).alias("granted"),
+    )
+    orders = in_order(first_per_key(totals, ["order_id"], ["event_id"]), EVENT_ORDER, ["user_id"])
+    spending = orders.running_sum("spent_before", F.col("cash_paid"), inclusive=False).rows
+    ruled = as_of_join(spending, _rank_ladders(extracts.read(BONUS_RANKS)), [], ["event_ts"])
+
+    earned = F.get(F.filter("ladder", lambda rank: rank["threshold"] <= F.col("spent_before")), 0)
+    expected = percent_of(F.col("cash_paid"), earned["bonus_percent"])
+    return ruled.select(
+        *("order_id", "user_id", "cash_paid", "granted"),
+        F.col("spent_before").cast(TOTAL),
+        earned["id"].alias("earned_rank_id"),
+        expected.alias("expected_grant"),
+    ).withColumn("grant_gap", (F.col("granted") - F.col("expected_grant")).cast(TOTAL))
+
+
+def _rank_ladders(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's ranks as a ``ladder``, the highest first, in force from ``event_ts`` on.
+
+    The earliest snapshot also covers all times before it, so its time is null, which sorts first.
+    """
+    (earliest,) = snapshots.agg(F.min("fetched_at").cast("string")).first()
+    fetched_at, threshold = F.col("fetched_at"), F.col("min_payment_threshold")
+    since = F.when(fetched_at > F.lit(earliest).cast("timestamp_ntz"), fetched_at)
+    rank = F.struct((-threshold).alias("step"), "id", threshold.alias("threshold"), "bonus_percent")
+    ladder = F.sort_array(F.collect_set(rank)).alias("ladder")
+    return snapshots.groupBy(since.alias("event_ts")).agg(ladder)

@@ -172,8 +172,10 @@ class Landing:
     def account(self, account_id: int, user: str, at: str = START) -> None:
         self.add("bonus_users", at, id=account_id, order_user_id=user)
 
-    def rank(self, rank_id: int, name: str, percent: float = 5, at: str = START) -> None:
-        amounts = {"bonus_percent": money(percent), "min_payment_threshold": money(0)}
+    def rank(
+        self, rank_id: int, name: str, percent: float = 5, at: str = START, threshold: float = 0
+    ) -> None:
+        amounts = {"bonus_percent": money(percent), "min_payment_threshold": money(threshold)}
         self.add("bonus_ranks", at, id=rank_id, name=name, **amounts)
 
     def basics(self) -> Landing:

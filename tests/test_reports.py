@@ -15,7 +15,7 @@ from dishledger.snowflake.jobs import late_dimension_retry
 from dishledger.sources.jobs import src_table_snapshot
 from dishledger.staging.jobs import lookback_replay
 from tests.helpers import rows
-from tests.landing import START, exported_time, line, oid, ts
+from tests.landing import START, exported_time, line, money, oid, ts
 
 JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
 
@@ -265,3 +265,25 @@ def test_the_snapshot_of_the_ranks_shows_renames_and_deletes(landing, report):
     landing.rank(1, "Copper", at="2024-02-01")
 
     assert report(src_table_snapshot, "id", "name", table="bonus_ranks") == [(1, "Copper")]
+
+
+def test_grants_are_audited_by_earlier_spending_under_the_rules_of_the_day(landing, report):
+    landing.rank(1, "base", 5, at="2024-01-05")
+    for rank, percent in ((3, 20), (2, 10)):
+        landing.rank(rank, "tied", percent, at="2024-01-05", threshold=100)
+    landing.rank(4, "only", 49.99999, at="2024-02-01", threshold=150)
+    landing.payment("o1", at="2024-01-01")
+    landing.payment("o1", line("p1", 90, paid=10, bonus_grant=5), line("p1", 20), at="2024-01-02")
+    landing.payment("o1", line("p1", 9000), at="2024-01-03")
+    landing.payment("o2", line("p1", 50, bonus_grant=2), at="2024-01-31 23:59:59")
+    landing.payment("o3", line("p1", 0.00001), at="2024-02-01")
+    landing.payment("o4", line("p1", 70, bonus_grant=1), user=2, at="2024-02-01")
+    landing.payment("o5", line("p1", -0.0001), user=3, at="2024-01-06")
+
+    assert report(bonuses.bonus_grant_audit) == [
+        ("o1", 1, 100, 5, 0, 1, 5, 0),
+        ("o2", 1, 50, 2, 100, 2, 5, -3),
+        ("o3", 1, money("0.00001"), 0, 150, 4, 0, 0),
+        ("o4", 2, 70, 1, 0, None, None, None),
+        ("o5", 3, money("-0.0001"), 0, 0, 1, money("-0.00001"), money("0.00001")),
+    ]
