@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from dishledger.learning import deliveries, demand, recommendations, segments
 from dishledger.marts import jobs as marts
-from dishledger.plans import full_load, increments, status
+from dishledger.plans import change_feed, full_load, increments, status
 from dishledger.quality import jobs as quality
 from dishledger.reports import bonuses, couriers, customers, fraud, orders, products
 from dishledger.snowflake import jobs as snowflake
@@ -21,7 +21,8 @@ from dishledger.streaming import jobs as streaming
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(full_load, status, marts, staging, snowflake, sources, increments, quality, streaming),
+    *(full_load, change_feed, status),
+    *(marts, staging, snowflake, sources, increments, quality, streaming),
     *(couriers, orders, bonuses, products, customers, fraud),
     *(deliveries, demand, recommendations, segments),
 )

@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from dishledger.catalog import JOBS, Job
+from dishledger.plans.change_feed import load_increment, reported_folders
 from dishledger.plans.full_load import PLANS, TABLES, warehouse_full_load
 from dishledger.polling.connectors import JdbcDatabase, JsonLinesExport
 from dishledger.polling.paged_service import HttpFetcher, PagedService
@@ -58,6 +59,13 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     totals.show(truncate=False)
 
 
+def _increment(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.audit)
+    changes = load_increment(Extracts(spark, arguments.sources), warehouse)
+    counts = changes.groupBy("table_name").pivot("action", ["inserted", "updated", "deleted"])
+    counts.count().fillna(0).orderBy("table_name").show(len(TABLES), truncate=False)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     landing, warehouse = Extracts(spark, arguments.sources), Warehouse(spark, arguments.warehouse)
     stream = STREAMS[arguments.name]
@@ -78,7 +86,7 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     for table in TABLES:
         folder = Folder(spark, f"{warehouse.path}/{table.name}")
-        used = set().union(*warehouse.listing(table).values())
+        used = reported_folders(warehouse, table).union(warehouse.folders(table))
         for name in folder.names("data/*/*=*"):
             if name not in used:
                 print(f"{folder.path}/{name}")
@@ -124,6 +132,10 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--audit", action=argparse.BooleanOptionalAction, default=True)
     load.set_defaults(command=_load)
 
+    increment = commands.add_parser("increment", parents=[stored], help="load, and list changes")
+    increment.add_argument("--audit", action=argparse.BooleanOptionalAction, default=True)
+    increment.set_defaults(command=_increment)
+
     stream = commands.add_parser("stream", parents=[stored], help="follow the landing folder")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; default: stop once caught up")

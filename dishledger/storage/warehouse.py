@@ -54,6 +54,15 @@ class Warehouse:
         """The table's data folders by part, relative to the table. No other folder is in use."""
         return self._state(table)["folders"]
 
+    def folders(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
+        """The folders in use, or those of some parts, relative to the table."""
+        return [
+            folder
+            for part, folders in self.listing(table).items()
+            if parts is None or part in parts
+            for folder in folders
+        ]
+
     def changed_parts(self, table: Table, since: int) -> set[str]:
         """The parts that rows entered, left or changed in after version ``since``."""
         return {part for part, last in self._state(table)["changed_in"].items() if last > since}
@@ -63,12 +72,10 @@ class Warehouse:
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Later writes don't affect the result."""
-        paths = [
-            f"{self.path}/{table.name}/{folder}"
-            for part, folders in self.listing(table).items()
-            if parts is None or part in parts
-            for folder in folders
-        ]
+        return self.read_folders(table, self.folders(table, parts))
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        paths = [f"{self.path}/{table.name}/{folder}" for folder in folders]
         if not paths:
             return checks.conform(self.spark.range(0).select(), table).limit(0)
         return self.spark.read.schema(table.schema).parquet(*paths)

@@ -32,14 +32,20 @@ def values(table: DataFrame, column: str) -> list:
     return [value for (value,) in rows(table, column)]
 
 
+def connect(sources: str | Path) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a landing folder's extracts as views."""
+    connection = duckdb.connect()
+    for source in SOURCES:
+        path = Path(sources) / f"{source.name}.parquet"
+        files = path / "**" / "*.parquet" if path.is_dir() else path
+        columns = ", ".join(source.columns)
+        connection.sql(f"CREATE VIEW {source.name} AS SELECT {columns} FROM '{files}'")
+    return connection
+
+
 def expected(name: str, sources: str | Path) -> pa.Table:
     """The result of one of the library's DuckDB statements on a landing folder."""
-    with duckdb.connect() as connection:
-        for source in SOURCES:
-            path = Path(sources) / f"{source.name}.parquet"
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            columns = ", ".join(source.columns)
-            connection.sql(f"CREATE VIEW {source.name} AS SELECT {columns} FROM '{files}'")
+    with connect(sources) as connection:
         return connection.sql(expected_sql(name)).to_arrow_table()
 
 
