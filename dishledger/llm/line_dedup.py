@@ -1,16 +1,20 @@
 """Removing passages of lines that the corpus has shown before, with built-in functions only.
 
-Only the hashes of windows are grouped, and their first places are found by partial aggregation,
-so boilerplate that a third of all documents share meets in no single task.
+Partial aggregation finds the first place of each window's hash. A document is then told only which
+of its windows come first, and takes all others for repeats. Nothing is ever joined on a hash, so
+boilerplate that a third of all documents share costs one shuffled row per task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.rows import document_key, growing, pack, unpack, whole_text, wide_hash
-from dishledger.llm.spans import NO_SPANS, covered_length, gaps, items_in, merged, span
+from dishledger.llm.rows import document_key, growing, pack, unpack, wide_hash
+from dishledger.llm.spans import covered_length, gaps, items_in, merged, span, using
 from dishledger.operators.frames import evaluate_once
 from dishledger.storage.scratch import materialize
 
@@ -49,29 +53,21 @@ def _shortened(documents: DataFrame, window: int) -> DataFrame:
     """The packed rows with their ``lines``, the ``removed`` ranges and the remaining ``text``."""
     if window < 1:
         raise ValueError("A window has at least one line.")
-    packed = pack(documents, document=document_key(), text=F.col("text"))
-    windows = materialize(_hashed_windows(packed, window))
-    place = F.struct("document", "line")
-    repeated = (
-        windows.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
-    covering = F.sort_array(F.collect_set(span(F.col("line"), F.col("line") + window)))
-    later = materialize(
-        windows.join(growing(materialize(repeated.drop("occurrences"))), "hash")
-        .where(place != F.col("first"))
-        .groupBy("document")
-        .agg(covering.alias("windows"))
-    )
-    covered = later.select("document", merged(F.col("windows")).alias("covered"))
-
+    packed = pack(documents, document=document_key())
     text, lines, removed = F.col("row")["text"], F.col("lines"), F.col("removed")
-    rows = evaluate_once(
-        packed.drop("text").join(growing(covered), "document", "left"),
-        _lines(text).alias("lines"),
-        F.coalesce("covered", F.expr(NO_SPANS)).alias("removed"),
+    originals = materialize(
+        _hashed_windows(evaluate_once(packed, _lines(text).alias("lines")), window)
+        .groupBy("hash")
+        .agg(F.min(F.struct("document", "line")).alias("first"))
+        .groupBy("first.document")
+        .agg(F.collect_list("first.line").alias("originals"))
     )
+
+    rows = packed.join(growing(originals), "document", "left")
+    rows = evaluate_once(rows, _lines(text).alias("lines"))
+    repeats = F.array_except(_window_starts(lines, window), F.coalesce("originals", F.array()))
+    covered = F.transform(repeats, lambda start: span(start, start + window))
+    rows = evaluate_once(rows, using(covered, merged).alias("removed"))
     kept = F.flatten(F.transform(gaps(removed, F.size(lines)), lambda gap: items_in(lines, gap)))
     return rows.withColumn(
         "text", F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text)
@@ -82,18 +78,22 @@ def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 
 
-def _hashed_windows(packed: DataFrame, window: int) -> DataFrame:
-    """``document``, the ``line`` that a window starts at, and the window's ``hash``."""
+def _window_starts(lines: Column, window: int) -> Column:
+    """The numbers of the lines, rising, that begin a whole window which isn't all blank."""
+
+    def if_counting(_: Column, start: Column) -> Column:
+        written = (F.get(lines, start + n).rlike(r"\S") for n in range(window))
+        return F.when((start + window <= F.size(lines)) & reduce(or_, written), start)
+
+    return F.array_compact(F.transform(lines, if_counting))
+
+
+def _hashed_windows(rows: DataFrame, window: int) -> DataFrame:
+    """``document``, the ``line`` that a window of its ``lines`` starts at, and its ``hash``."""
     lines = F.col("lines")
 
     def hashed(start: Column) -> Column:
         covered = F.slice(lines, start + 1, window)
-        return F.when(F.exists(covered, lambda line: line.rlike(r"\S")), wide_hash(covered))
-
-    hashes = F.transform(F.sequence(F.lit(0), F.size(lines) - window), hashed)
-    return (
-        evaluate_once(packed, _lines(whole_text()).alias("lines"))
-        .where(F.size(lines) >= window)
-        .select("document", F.posexplode(hashes).alias("line", "hash"))
-        .where("hash is not null")
-    )
+        return F.struct(start.alias("line"), wide_hash(covered).alias("hash"))
+
+    return rows.select("document", F.inline(F.transform(_window_starts(lines, window), hashed)))

@@ -53,6 +53,15 @@ def test_random_odd_repeated_and_long_rows_match_brute_force(spark, like_a_clust
     corpus.assert_clashing_columns_kept(result)
 
 
+def test_a_passage_in_every_document_stays_in_the_first_alone(spark, like_a_cluster):
+    rows = [(n, f"own {n}\nhome\nabout\ncontact") for n in range(3000)]
+
+    result = corpus.records(remove_repeated_lines(corpus.documents(spark, rows)))
+
+    wanted = [rows[0], *((n, f"own {n}") for n in range(1, 3000))]
+    assert corpus.tally(result, "doc_id", "text") == Counter(wanted)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(corpus.documents(spark, [])).collect() == []
 
