@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dishledger.llm.rows import document_key, growing, pack, unpack, wide_hash
 from dishledger.llm.spans import covered_length, gaps, items_in, merged, span, using
-from dishledger.operators.frames import evaluate_once
 from dishledger.storage.scratch import materialize
 
 
@@ -56,18 +55,23 @@ def _shortened(documents: DataFrame, window: int) -> DataFrame:
     packed = pack(documents, document=document_key())
     text, lines, removed = F.col("row")["text"], F.col("lines"), F.col("removed")
     originals = materialize(
-        _hashed_windows(evaluate_once(packed, _lines(text).alias("lines")), window)
+        packed.select("document", F.inline(_hashed_windows(text, window)))
         .groupBy("hash")
         .agg(F.min(F.struct("document", "line")).alias("first"))
         .groupBy("first.document")
         .agg(F.collect_list("first.line").alias("originals"))
     )
 
-    rows = packed.join(growing(originals), "document", "left")
-    rows = evaluate_once(rows, _lines(text).alias("lines"))
-    repeats = F.array_except(_window_starts(lines, window), F.coalesce("originals", F.array()))
-    covered = F.transform(repeats, lambda start: span(start, start + window))
-    rows = evaluate_once(rows, using(covered, merged).alias("removed"))
+    def judged(lines: Column) -> Column:
+        repeats = F.array_except(_window_starts(lines, window), F.coalesce("originals", F.array()))
+        covered = F.transform(repeats, lambda start: span(start, start + window))
+        return F.struct(lines.alias("lines"), using(covered, merged).alias("removed"))
+
+    # One generator gives both columns. Under two in a row, Spark loses fields of ``row`` when a
+    # caller selects only some of them.
+    rows = packed.join(growing(originals), "document", "left").select(
+        "row", F.inline(F.transform(F.array(_lines(text)), judged))
+    )
     kept = F.flatten(F.transform(gaps(removed, F.size(lines)), lambda gap: items_in(lines, gap)))
     return rows.withColumn(
         "text", F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text)
@@ -88,12 +92,14 @@ def _window_starts(lines: Column, window: int) -> Column:
     return F.array_compact(F.transform(lines, if_counting))
 
 
-def _hashed_windows(rows: DataFrame, window: int) -> DataFrame:
-    """``document``, the ``line`` that a window of its ``lines`` starts at, and its ``hash``."""
-    lines = F.col("lines")
+def _hashed_windows(text: Column, window: int) -> Column:
+    """The ``line`` that each of a text's windows starts at, and the window's ``hash``."""
+
+    def of_lines(lines: Column) -> Column:
+        def hashed(start: Column) -> Column:
+            covered = F.slice(lines, start + 1, window)
+            return F.struct(start.alias("line"), wide_hash(covered).alias("hash"))
 
-    def hashed(start: Column) -> Column:
-        covered = F.slice(lines, start + 1, window)
-        return F.struct(start.alias("line"), wide_hash(covered).alias("hash"))
+        return F.transform(_window_starts(lines, window), hashed)
 
-    return rows.select("document", F.inline(F.transform(_window_starts(lines, window), hashed)))
+    return using(_lines(text), of_lines)

@@ -62,6 +62,14 @@ def test_a_passage_in_every_document_stays_in_the_first_alone(spark, like_a_clus
     assert corpus.tally(result, "doc_id", "text") == Counter(wanted)
 
 
+def test_a_caller_may_keep_only_some_columns(spark):
+    table = corpus.with_clashing_columns(corpus.documents(spark, [(1, "a\na\na\na")]))
+
+    result = remove_repeated_lines(table).select("doc_id", "text", "node", "owner")
+
+    assert result.collect() == [(1, "a", "my node", "my owner")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(corpus.documents(spark, [])).collect() == []
 
