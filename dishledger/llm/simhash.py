@@ -55,7 +55,8 @@ def simhash_groups(
     out, so that no text is shuffled. A bit that is set in just half the shingles is 0. Long texts
     count whole, and an empty table has no groups.
     """
-    groups = _grouped(documents, shingle_words, max_distance)
+    members = _fingerprinted(documents, shingle_words)
+    groups = members.join(_components(members, max_distance, name="document.id"), "node")
     fingerprint = F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint")
     return groups.select(F.col("document.id").alias("doc_id"), fingerprint, "component_id")
 
@@ -64,8 +65,8 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """One row of each of the ``simhash_groups``: that with the smallest id, nulls last."""
-    groups = _grouped(documents, shingle_words, max_distance, name="document")
-    leaders = growing(groups.where("document = component_id").select("document"))
+    nodes = _components(_fingerprinted(documents, shingle_words), max_distance, name="document")
+    leaders = growing(nodes.where("first_id = component_id").selectExpr("first_id as document"))
     kept = pack(documents, document=document_key()).join(leaders, "document", "left_semi")
     return unpack(kept.dropDuplicates(["document"]))
 
@@ -91,23 +92,23 @@ def fingerprint_links(
     return map_small_groups(shards, _SHARD, link, "node long, root long", batch_rows=4096)
 
 
-def _grouped(
-    documents: DataFrame, shingle_words: int, max_distance: int, name: str = "document.id"
-) -> DataFrame:
-    """``document``, its fingerprint as ``node``, and the smallest ``name`` in its component."""
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's ``document`` key, and its fingerprint as ``node``."""
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
 
-    spark = documents.sparkSession
-    node = sliced_udf(spark, fingerprints, "long")(whole_text().cast("binary"))
-    with dropping_shuffle_files(spark):
-        members = materialize(pack(documents, document=document_key(), node=node).drop("row"))
+    node = sliced_udf(documents.sparkSession, fingerprints, "long")(whole_text().cast("binary"))
+    return materialize(pack(documents, document=document_key(), node=node).drop("row"))
+
+
+def _components(members: DataFrame, max_distance: int, name: str) -> DataFrame:
+    """Each distinct ``node`` with its smallest ``name`` as ``first_id``, and its component's."""
+    with dropping_shuffle_files(members.sparkSession):
         nodes = materialize(members.groupBy("node").agg(F.min(name).alias("first_id")))
-        links = fingerprint_links(nodes.select("node"), max_distance)
-        return members.join(smallest_reachable(nodes, links).drop("first_id"), "node")
+        return smallest_reachable(nodes, fingerprint_links(nodes.select("node"), max_distance))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
