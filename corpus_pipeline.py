@@ -19,7 +19,8 @@ from dishledger.llm.pieces import encode_pieces
 from dishledger.llm.rows import dropping_shuffle_files
 from dishledger.llm.simhash import drop_near_duplicates
 from dishledger.session import build_session
-from dishledger.storage.scratch import materialize
+from dishledger.storage.folder import Folder
+from dishledger.storage.scratch import application_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +76,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of the corpus folder ``sf_dir``."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    with dropping_shuffle_files(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the documents of the corpus folder ``sf_dir``.
+
+    Once a stage's result is written, its working files and the result before it are removed, so
+    the shared folder holds at most two copies of the corpus.
+    """
+    docs, before = jobs.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = Folder(spark, application_folder(spark)).make_temporary(name)
+        with scratch_scope(spark), dropping_shuffle_files(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder.path}/rows")
+        if before:
+            before.remove()
+        docs, before = spark.read.schema(result.schema).parquet(f"{folder.path}/rows"), folder
     return docs
 
 

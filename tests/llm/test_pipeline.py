@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from dishledger.llm import jobs
-from dishledger.storage.scratch import materialize
+from dishledger.storage.scratch import application_folder, materialize
 from tests.helpers import frame
 from tests.llm import corpus
 
@@ -49,8 +51,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, l
     assert all(row["round_trips"] for row in after["sentencepiece"])
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_only_the_last_result_stays(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
+    shared = Path(urlparse(application_folder(spark)).path).parent
+    earlier = set(shared.rglob("*.parquet"))
 
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    result = corpus_pipeline.run(spark, str(tmp_path))
+
+    assert result.collect() == []
+    left = set(shared.rglob("*.parquet")) - earlier
+    assert left == {Path(urlparse(file).path) for file in result.inputFiles()}
