@@ -2,12 +2,14 @@
 
 After Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization",
 2016. Every identifier in the corpus is a protected entity c with the information -log p(c). A term
-t discloses log p(c | t) / p(c) of it, where p(c | t) is the share of the documents with t in which
-t stands near c. A term that discloses too much is generalised to its first letters, or removed if
-even those disclose too much.
-
-All documents are counted. Only those with an identifier are shuffled, and an identifier is paired
-with the terms around it, not with its whole document, so the work is linear in the text.
+t discloses log p(c | t) / p(c) of it, where p(c | t) is the share of the documents with t that also
+hold c, at any distance. A term that discloses too much is generalised to its first letters, or
+removed if even those disclose too much.
+
+All documents are counted, and only those with an identifier are shuffled. An entity is paired with
+every distinct term of its documents, unless their two document counts already prove the term
+harmless. Entities that occur in the very same documents, as those of an address list do, are scored
+as one.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.identifiers import entity, find_identifiers, matches
-from dishledger.llm.rows import dropping_shuffle_files, growing, pack, unpack
+from dishledger.llm.rows import dropping_shuffle_files, growing, pack, unpack, wide_hash
 from dishledger.llm.spans import items_in, running, span, using
 from dishledger.operators.frames import evaluate_once
 from dishledger.storage.scratch import materialize
@@ -28,19 +30,14 @@ STEM_LETTERS = 3
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
-def sanitize(
-    documents: DataFrame,
-    max_disclosure: float = 0.9,
-    min_support: int = 3,
-    context_terms: int = 10,
-) -> DataFrame:
+def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
     """Add ``spans`` of personal data and revealing terms, and the ``sanitized`` text.
 
     A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and a ``replacement``.
     Identifiers come first, by kind and start, then the spans of kind ``term``. A term is revealing
-    if it stands within ``context_terms`` of an entity in at least ``min_support`` documents and
-    discloses more than the share ``max_disclosure`` of that entity's information. It is then
-    masked throughout those documents. Documents without identifiers stay as they are.
+    if it shares at least ``min_support`` documents with an entity and discloses more than the share
+    ``max_disclosure`` of that entity's information. It is then masked throughout every document
+    that holds the entity. Documents without identifiers stay as they are.
 
     A null text is empty. Every row counts as a document and gets its own result, repeated rows
     and null ids included. An entity that is in every document has no information to disclose.
@@ -54,21 +51,30 @@ def sanitize(
         marked = materialize(
             scanned.where(has_identifiers).withColumn("document", F.monotonically_increasing_id())
         )
-        tokens = _tokens(text, F.col("identifiers"))
-        near = materialize(_terms_near_entities(marked, tokens, context_terms))
-        disclosures = _disclosures(pack(documents).select(text.alias("text")), marked, near)
+        texts = pack(documents).select(text.alias("text"))
+        prior = F.col("with_entity") / max(texts.count(), 1)
+
+        def reveals(together: Column) -> Column:
+            return (together >= min_support) & _discloses(together, prior, max_disclosure)
+
+        # Two things can't share more documents than the rarer of them is in.
+        at_most = F.least("with_entity", "with_form")
+        forms = _forms_held(marked.select("document", text.alias("text")), texts)
+        pairs = forms.join(growing(_entities_held(marked)), "document")
+        candidates = materialize(pairs.where(reveals(at_most)))
         revealing = materialize(
-            disclosures.where(F.col("together") >= min_support)
-            .where(F.col("disclosed") > max_disclosure * F.col("information"))
+            candidates.groupBy("entity", "form", "with_entity", "with_form")
+            .agg(F.count("*").alias("together"))
+            .where(reveals(F.col("together")))
             .select("entity", "form")
         )
-        masks = growing(materialize(_replacements(near, growing(revealing))))
+        masks = growing(materialize(_replacements(candidates, growing(revealing))))
 
     identifier_spans = F.transform(
         "identifiers", lambda each: _masked(each, F.format_string("[%S]", each["kind"]))
     )
     term_spans = F.when(F.col("replacements").isNull(), F.array()).otherwise(
-        _term_spans(tokens, F.col("replacements"))
+        _term_spans(_tokens(text, F.col("identifiers")), F.col("replacements"))
     )
     found = evaluate_once(
         marked.join(masks, "document", "left"),
@@ -98,22 +104,18 @@ def _tokens(text: Column, identifiers: Column) -> Column:
     return using(F.sort_array(F.transform(both, keyed))["token"], uncovered)
 
 
-def _terms_near_entities(marked: DataFrame, tokens: Column, reach: int) -> DataFrame:
-    """Each distinct ``document``, ``entity`` and lower-cased ``term`` near it."""
+def _entities_held(marked: DataFrame) -> DataFrame:
+    """Each ``document`` and distinct ``entity`` in it, and the documents ``with_entity``.
 
-    def context(token: Column, i: Column) -> Column:
-        around = items_in(F.col("tokens"), span(F.greatest(i - reach, F.lit(0)), i + reach + 1))
-        terms = F.filter(around, lambda each: each["kind"] == TERM)["value"]
-        pair = F.struct(entity(token).alias("entity"), terms.alias("terms"))
-        return F.when(token["kind"] != TERM, pair)
-
-    return (
-        evaluate_once(marked, tokens.alias("tokens"))
-        .select("document", F.inline(F.array_compact(F.transform("tokens", context))))
-        .select("document", "entity", F.explode("terms").alias(TERM))
-        .withColumn(TERM, F.lower(TERM))
-        .distinct()
+    An entity goes by a 128-bit hash of its set of documents, which is all that its scores rest on.
+    """
+    entities = F.array_distinct(F.transform("identifiers", entity))
+    held = marked.select("document", F.explode(entities).alias("name"))
+    halves = [F.bit_xor(wide_hash("document")[half]).alias(half) for half in ("high", "low")]
+    counts = held.groupBy("name").agg(
+        F.struct(*halves).alias("entity"), F.count("*").alias("with_entity")
     )
+    return materialize(held.join(growing(materialize(counts)), "name").drop("name").distinct())
 
 
 def _generalised(term: Column) -> Column:
@@ -121,44 +123,42 @@ def _generalised(term: Column) -> Column:
     return F.when(F.length(term) > STEM_LETTERS, F.concat(term.substr(1, STEM_LETTERS), F.lit("*")))
 
 
-def _disclosures(texts: DataFrame, marked: DataFrame, near: DataFrame) -> DataFrame:
-    """What each term or stem (``form``) has ``disclosed`` of each ``entity`` that it is near."""
+def _forms_held(marked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``document`` and distinct term or stem (``form``) in it, and the texts ``with_form``."""
 
     def with_stems(terms: Column) -> Column:
         return F.array_union(terms, F.array_compact(F.transform(terms, _generalised)))
 
-    def documents_per(rows: DataFrame, values: Column, name: str) -> DataFrame:
-        counted = rows.select(F.explode(values).alias(name)).groupBy(name).count()
-        return counted.withColumnRenamed("count", f"with_{name}")
-
     spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM_PATTERN), 0))
     forms = using(F.transform(spellings, lambda term: F.lower(term)), with_stems)
-    entities = F.array_distinct(F.transform("identifiers", entity))
-    together = materialize(
-        near.select("document", "entity", F.explode(with_stems(F.array(TERM))).alias("form"))
-        .groupBy("entity", "form")
-        .agg(F.count_distinct("document").alias("together"))
-    )
-    prior = F.col("with_entity") / max(texts.count(), 1)
-    return (
-        together.join(growing(materialize(documents_per(marked, entities, "entity"))), "entity")
-        .join(growing(materialize(documents_per(texts, forms, "form"))), "form")
-        .withColumn("information", -F.log2(prior))
-        .withColumn("disclosed", F.log2(F.col("together") / F.col("with_form") / prior))
-    )
+    form = F.explode(forms).alias("form")
+    counts = texts.select(form).groupBy("form").agg(F.count("*").alias("with_form"))
+    return materialize(marked.select("document", form).join(growing(materialize(counts)), "form"))
+
 
+def _discloses(together: Column, prior: Column, share: float) -> Column:
+    """Whether a form that meets an entity in ``together`` documents tells over ``share`` of it."""
+    posterior = together / F.col("with_form")
+    return F.log2(posterior / prior) > share * -F.log2(prior)
 
-def _replacements(near: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per ``document``, a map from its revealing terms to what replaces them."""
-    stems = revealing.select("entity", F.col("form").alias("stem"), F.lit(True).alias("telling"))
-    safe_stem = F.when(F.count("telling") == 0, F.col("stem"))
+
+def _replacements(candidates: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Per ``document``, a map from its revealing terms to what replaces them.
+
+    A stem stands in only where it reveals none of the document's entities.
+    """
+    is_stem = F.col("form").eqNullSafe(F.col("stem"))
+    safe_stem = F.when(~F.bool_or(is_stem), F.col("stem"))
     entries = F.collect_list(F.struct(TERM, "replacement"))
     return (
-        near.join(revealing.toDF("entity", TERM), ["entity", TERM], "left_semi")
-        .withColumn("stem", _generalised(F.col(TERM)))
-        .join(stems, ["entity", "stem"], "left")
-        .groupBy("document", TERM, "stem")
-        .agg(F.coalesce(safe_stem, F.lit(REMOVED)).alias("replacement"))
+        candidates.join(revealing, ["entity", "form"], "left_semi")
+        .withColumn("stem", _generalised(F.col("form")))
+        .groupBy("document", "stem")
+        .agg(
+            F.collect_set(F.when(~is_stem, F.col("form"))).alias("terms"),
+            F.coalesce(safe_stem, F.lit(REMOVED)).alias("replacement"),
+        )
+        .select("document", F.explode("terms").alias(TERM), "replacement")
         .groupBy("document")
         .agg(F.map_from_entries(entries).alias("replacements"))
     )

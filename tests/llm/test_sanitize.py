@@ -78,6 +78,31 @@ def test_revealing_terms_are_generalised_or_removed(spark, like_a_cluster):
     assert all(result[n].spans == [] and result[n].sanitized == text for n, text in others)
 
 
+def sanitized_among_others(spark, texts: list[str]) -> list[str]:
+    rows = list(enumerate([*texts, *["dear the market, says mail at example org"] * 300]))
+    result = {row.doc_id: row for row in sanitize(corpus.documents(spark, rows)).collect()}
+    return [result[n].sanitized for n in range(len(texts))]
+
+
+def test_terms_are_counted_and_masked_at_any_distance(spark, like_a_cluster):
+    body = " the" * 500
+    always_far = [f"Dear Quixby{body} q@example.org 10.0.0.1"] * 4
+    mostly_close = [*["Dear Marlow m@example.org"] * 5, f"Dear Marlow{body} m@example.org"]
+
+    assert sanitized_among_others(spark, [*always_far, *mostly_close, "Dear Marlow"]) == [
+        *[f"Dear [REMOVED]{body} [EMAIL] [IP]"] * 4,
+        *["Dear mar* [EMAIL]"] * 5,
+        f"Dear mar*{body} [EMAIL]",
+        "Dear Marlow",
+    ]
+
+
+def test_a_name_inside_its_own_address_counts_as_occurring_with_it(spark):
+    texts = [*["Dear Quixby, quixby@example.org"] * 3, *["mail quixby@example.org"] * 9]
+
+    assert sanitized_among_others(spark, texts)[0] == "Dear [REMOVED], [EMAIL]"
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     rows = [(1, "a" * 300_000 + " x@y.z"), (2, "1" * 300_000), (3, "x@y" + ".z" * 50_000)]
     rows.append((4, "é 10.0.0.1, " * 3000))
