@@ -6,6 +6,10 @@ t discloses log p(c | t) / p(c) of it, where p(c | t) is the share of the docume
 hold c, at any distance. A term that discloses too much is generalised to its first letters, or
 removed if even those disclose too much.
 
+The share is smoothed with one imagined document more, which holds c with the probability p(c). A
+term that is only ever seen with c thus gets about 1/2 from one document, 2/3 from two, and so on:
+thin evidence counts for less, but no entity is too rare to be protected.
+
 All documents are counted, and only those with an identifier are shuffled. An entity is paired with
 every distinct term of its documents, unless their two document counts already prove the term
 harmless. Entities that occur in the very same documents, as those of an address list do, are scored
@@ -30,14 +34,14 @@ STEM_LETTERS = 3
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
-def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
+def sanitize(documents: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Add ``spans`` of personal data and revealing terms, and the ``sanitized`` text.
 
     A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and a ``replacement``.
     Identifiers come first, by kind and start, then the spans of kind ``term``. A term is revealing
-    if it shares at least ``min_support`` documents with an entity and discloses more than the share
-    ``max_disclosure`` of that entity's information. It is then masked throughout every document
-    that holds the entity. Documents without identifiers stay as they are.
+    if it discloses more than the share ``max_disclosure`` of an entity's information, however few
+    documents hold the entity. It is then masked throughout all of them. Documents without
+    identifiers stay as they are.
 
     A null text is empty. Every row counts as a document and gets its own result, repeated rows
     and null ids included. An entity that is in every document has no information to disclose.
@@ -55,7 +59,8 @@ def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
         prior = F.col("with_entity") / max(texts.count(), 1)
 
         def reveals(together: Column) -> Column:
-            return (together >= min_support) & _discloses(together, prior, max_disclosure)
+            posterior = (together + prior) / (F.col("with_form") + 1)
+            return F.log2(posterior / prior) > max_disclosure * -F.log2(prior)
 
         # Two things can't share more documents than the rarer of them is in.
         at_most = F.least("with_entity", "with_form")
@@ -136,12 +141,6 @@ def _forms_held(marked: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(marked.select("document", form).join(growing(materialize(counts)), "form"))
 
 
-def _discloses(together: Column, prior: Column, share: float) -> Column:
-    """Whether a form that meets an entity in ``together`` documents tells over ``share`` of it."""
-    posterior = together / F.col("with_form")
-    return F.log2(posterior / prior) > share * -F.log2(prior)
-
-
 def _replacements(candidates: DataFrame, revealing: DataFrame) -> DataFrame:
     """Per ``document``, a map from its revealing terms to what replaces them.
 

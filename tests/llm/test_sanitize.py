@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import chain, product
 
 import pyarrow.parquet as pq
 
@@ -103,6 +104,36 @@ def test_a_name_inside_its_own_address_counts_as_occurring_with_it(spark):
     assert sanitized_among_others(spark, texts)[0] == "Dear [REMOVED], [EMAIL]"
 
 
+def test_an_entity_in_two_documents_is_protected(spark):
+    texts = ["Dear Quixby, q@example.org says hello", "the Quixby mail: q@example.org"]
+
+    assert sanitized_among_others(spark, texts) == [
+        "Dear [REMOVED], [EMAIL] says hello",
+        "the [REMOVED] mail: [EMAIL]",
+    ]
+
+
+def test_the_masked_terms_are_those_of_scoring_every_pair(spark, like_a_cluster):
+    dice = random.Random(4)
+    terms = [{f"t{int(dice.paretovariate(0.4))}" for _ in range(6)} for _ in range(1500)]
+    addresses = [f"user{n}@example.org" for n in range(400)]
+    entities = [set(dice.sample(addresses, dice.choice([0, 0, 0, 0, 1, 3]))) for _ in terms]
+    with_term, with_entity = (Counter(chain(*sets)) for sets in (terms, entities))
+    together = Counter(chain(*map(product, entities, terms)))
+
+    def reveals(entity: str, term: str) -> bool:
+        prior = with_entity[entity] / len(terms)
+        return (together[entity, term] + prior) / (with_term[term] + 1) > prior**0.1
+
+    expected = [{t for e, t in product(*pair) if reveals(e, t)} for pair in zip(entities, terms)]
+    rows = [(n, " ".join(sorted(terms[n] | entities[n]))) for n in range(len(terms))]
+    result = sorted(sanitize(corpus.documents(spark, rows)).collect(), key=lambda row: row.doc_id)
+
+    masked = [{row.text[s.start : s.end] for s in row.spans if s.kind == "term"} for row in result]
+    assert masked == expected
+    assert any(with_entity[e] == 1 and reveals(e, t) for e, t in together)
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     rows = [(1, "a" * 300_000 + " x@y.z"), (2, "1" * 300_000), (3, "x@y" + ".z" * 50_000)]
     rows.append((4, "é 10.0.0.1, " * 3000))
