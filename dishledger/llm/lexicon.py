@@ -4,6 +4,10 @@ Spark counts every word and stem of the sample and keeps those that surely lean
 Most of these only accompany a surer one, as a word's own stems do, or a text's rare words in its
 near copies. Sequential covering weeds them out: it takes the most informative term, sets aside the
 toxic texts that are explained by now, and judges the other terms on the texts that are left.
+
+Covering works on a batch of the best candidates, for as long as no term outside it could be better.
+Spark then counts all terms anew on the unexplained texts, until none leans. A term's gain only
+falls as texts are explained, so the size of a batch bounds memory and doesn't change the lexicon.
 """
 
 from __future__ import annotations
@@ -13,16 +17,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.llm.cues import count_terms, find_cues
 from dishledger.llm.rows import whole_text
 from dishledger.llm.workers import ship_library, sliced_udf
-from dishledger.storage.scratch import materialize_measuring
+from dishledger.storage.scratch import materialize, materialize_measuring
 
-MAX_CANDIDATES = 4096
-NOMINATIONS_PER_TEXT = 64
+BATCH_TERMS = 4096
+BATCH_OCCURRENCES = 3_200_000
 
 # A burst takes two listed words, so one term alone doesn't explain a text.
 _TERMS_TO_EXPLAIN = 2
@@ -37,10 +41,9 @@ def cues_of_text(spark: SparkSession, vocabulary: Sequence[str]) -> Column:
 def mine_lexicon(sample: DataFrame) -> list[str]:
     """The words and ``stem*`` terms that explain the ``toxic`` texts of ``sample``, best first.
 
-    Each toxic text nominates its ``NOMINATIONS_PER_TEXT`` surest of ``MAX_CANDIDATES`` terms, and
-    only those numbers are collected. Copies of a text count once. Of equally good terms the most
-    specific wins: a word before a stem, and a long stem before a short one. A sample without
-    toxic texts, or without clean ones, gives no terms.
+    Every term that leans is judged, on every toxic text that holds it. Copies of a text count once.
+    Of equally good terms the most specific wins: a word before a stem, and a long stem before a
+    short one. A sample without toxic texts, or without clean ones, gives no terms.
     """
     spark = sample.sparkSession
     ship_library(spark)
@@ -49,18 +52,20 @@ def mine_lexicon(sample: DataFrame) -> list[str]:
         sample.groupBy(text).agg(F.max("toxic").alias("toxic")), base_rate=F.avg("toxic")
     )
     base_rate = measured["base_rate"] or 0.0
-    candidates = _leaning_terms(texts, base_rate).take(MAX_CANDIDATES)
-    if not candidates:
-        return []
-
-    terms = [row.term for row in candidates]
-    surest = F.slice(cues_of_text(spark, terms), 1, NOMINATIONS_PER_TEXT)
-    nominations = texts.where("toxic = 1").select(surest).toArrow().column(0)
-    by_text = pc.list_parent_indices(nominations).to_numpy()
-    nominated = pc.list_flatten(nominations).to_numpy()
-    is_term = nominated < len(terms)
-    clean = np.array([row.clean for row in candidates])
-    return _cover(terms, clean, by_text[is_term], nominated[is_term], base_rate)
+    leaning = materialize(_leaning_terms(texts, base_rate))
+    chosen, left, unexplained = [], leaning, texts.where("toxic = 1")
+    while candidates := _best_first(left, base_rate).take(BATCH_TERMS + 1):
+        occurrences = np.cumsum([row.toxic for row in candidates[:BATCH_TERMS]])
+        size = max(np.count_nonzero(occurrences <= BATCH_OCCURRENCES), 1)
+        rival = candidates[size] if size < len(candidates) else None
+        chosen += _cover(unexplained, chosen, candidates[:size], rival, base_rate)
+        if rival is None:
+            break
+        explaining = F.filter(cues_of_text(spark, tuple(chosen)), lambda cue: cue < len(chosen))
+        unexplained = texts.where("toxic = 1").where(F.size(explaining) < _TERMS_TO_EXPLAIN)
+        counts = _term_counts(unexplained).select("term", "toxic")
+        left = _unrelated(leaning, chosen).drop("toxic").join(counts, "term")
+    return chosen
 
 
 def _min_share(base_rate: float) -> float:
@@ -73,40 +78,83 @@ def _sure_share[Counts: (Column, np.ndarray)](toxic: Counts, clean: Counts) -> C
     return (toxic + 2 - 2 * (toxic * clean / seen + 1) ** 0.5) / (seen + 4)
 
 
-def _leaning_terms(texts: DataFrame, base_rate: float) -> DataFrame:
-    """Each ``term`` that leans, with its number of ``clean`` texts, the surest first."""
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """Each ``term`` with its numbers of ``toxic`` and ``clean`` texts."""
     partial = texts.mapInArrow(count_terms, "term string, documents long, toxic long")
     clean = F.sum(F.col("documents") - F.col("toxic"))
-    term = F.col("term")
-    return (
-        partial.groupBy(term)
-        .agg(clean.alias("clean"), _sure_share(F.sum("toxic"), clean).alias("share"))
-        .where(F.col("share") > _min_share(base_rate))
-        .orderBy(F.desc("share"), term.endswith("*"), F.length(term).desc(), term)
+    return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), clean.alias("clean"))
+
+
+def _leaning_terms(texts: DataFrame, base_rate: float) -> DataFrame:
+    """The counts of each term that leans, and its sure ``share`` in the whole sample."""
+    counts = _term_counts(texts).withColumn("share", _sure_share(F.col("toxic"), F.col("clean")))
+    return counts.where(F.col("share") > _min_share(base_rate))
+
+
+def _best_first(counts: DataFrame, base_rate: float) -> DataFrame:
+    """The terms that still lean, by their gain and then by ``_precedence``."""
+    term, share = F.col("term"), _sure_share(F.col("toxic"), F.col("clean"))
+    gain = F.col("toxic") * F.log(F.try_divide(share, F.lit(base_rate)))
+    return counts.where(share > _min_share(base_rate)).orderBy(
+        gain.desc(), F.desc("share"), term.endswith("*"), F.length(term).desc(), term
     )
 
 
+def _precedence(row: Row) -> tuple:
+    return -row.share, row.term.endswith("*"), -len(row.term), row.term
+
+
+def _unrelated(terms: DataFrame, chosen: Sequence[str]) -> DataFrame:
+    """The terms that neither include a chosen one nor are included in it."""
+
+    def includes(term: Column, other: Column) -> Column:
+        stem = term.substr(F.lit(1), F.length(term) - 1)
+        return F.when(term.endswith("*"), other.startswith(stem)).otherwise(other == term)
+
+    def related(other: Column) -> Column:
+        return includes(F.col("term"), other) | includes(other, F.col("term"))
+
+    return terms.where(~F.exists(F.lit(list(chosen)), related))
+
+
 def _cover(
-    terms: Sequence[str],
-    clean: np.ndarray,
-    texts: np.ndarray,
-    nominated: np.ndarray,
+    unexplained: DataFrame,
+    earlier: Sequence[str],
+    batch: Sequence[Row],
+    rival: Row | None,
     base_rate: float,
 ) -> list[str]:
-    """Pick terms until none leans among the unexplained ``texts``, which ``nominated`` them."""
-    chosen, explaining = [], np.zeros(texts.max() + 1, int)
-    while len(nominated):
-        left, toxic = np.unique(nominated, return_counts=True)
-        shares = _sure_share(toxic, clean[left])
-        gains = toxic * np.log(shares / base_rate) * (shares > _min_share(base_rate))
-        if gains.max() <= 0:
-            break
+    """Pick terms of ``batch`` until none leans, or ``rival``, the best outside it, could win."""
+
+    def gains_of(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        shares = _sure_share(toxic, clean)
+        return toxic * np.log(shares / base_rate) * (shares > _min_share(base_rate))
+
+    def outdone(gain: float, row: Row) -> bool:
+        if rival is None:
+            return False
+        [at_most] = gains_of(np.array([rival.toxic]), np.array([rival.clean]))
+        return (-at_most, _precedence(rival)) < (-gain, _precedence(row))
+
+    batch = sorted(batch, key=_precedence)
+    terms, clean = [row.term for row in batch], np.array([row.clean for row in batch])
+    cues = cues_of_text(unexplained.sparkSession, [*terms, *earlier])
+    found = unexplained.select(cues).toArrow().column(0)
+    texts, held = pc.list_parent_indices(found).to_numpy(), pc.list_flatten(found).to_numpy()
+    in_batch, is_habit = held < len(terms), held >= len(terms) + len(earlier)
+    explaining = np.bincount(texts[~in_batch & ~is_habit], minlength=len(found))
+    chosen, texts, held = [], texts[in_batch], held[in_batch]
+    while len(held):
+        left, toxic = np.unique(held, return_counts=True)
+        gains = gains_of(toxic, clean[left])
         best = left[gains.argmax()]
+        if chosen and (gains.max() <= 0 or outdone(gains.max(), batch[best])):
+            break
         chosen.append(terms[best])
-        explaining[texts[nominated == best]] += 1
+        explaining[texts[held == best]] += 1
         related = np.array([_includes(t, chosen[-1]) or _includes(chosen[-1], t) for t in terms])
-        still_open = (explaining[texts] < _TERMS_TO_EXPLAIN) & ~related[nominated]
-        texts, nominated = texts[still_open], nominated[still_open]
+        still_open = (explaining[texts] < _TERMS_TO_EXPLAIN) & ~related[held]
+        texts, held = texts[still_open], held[still_open]
     return chosen
 
 

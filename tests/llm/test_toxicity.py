@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dishledger.llm import jobs
+from dishledger.llm import jobs, lexicon
 from dishledger.llm.cues import HABITS, find_cues
 from dishledger.llm.label_model import fit_label_model
 from dishledger.llm.lexicon import mine_lexicon
@@ -63,6 +63,31 @@ def test_the_lexicon_has_one_stem_for_many_endings_and_no_bystanders(spark):
     assert mine_lexicon(frame(spark, "text string, toxic int", rows)) == ["snarf", "grumb*"]
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_a_rarer_word(spark):
+    # The words are made up for the test.
+    long_text = " ".join(f"w{n:04d}" for n in range(5000))
+    rows = [(f"{long_text} {n}", 1) for n in range(20)] + [(f"snarf {n}", 1) for n in range(10)]
+    rows += [(f"harmless {n}", 0) for n in range(300)]
+
+    assert "snarf" in mine_lexicon(frame(spark, "text string, toxic int", rows))
+
+
+@pytest.mark.parametrize(("bound", "size"), [("BATCH_TERMS", 7), ("BATCH_OCCURRENCES", 1)])
+def test_the_lexicon_does_not_depend_on_the_size_of_a_batch(spark, monkeypatch, bound, size):
+    dice = random.Random(5)
+    # The words are made up for the test.
+    words = ["snarf", "snarfle", "grumba", "grumbo", "blort", "zib", "quonk", "frell"]
+    rows = [(f"{' '.join(dice.sample(words, dice.randint(1, 4)))} {n}", 1) for n in range(40)]
+    rows += [(f"harmless {n}", 0) for n in range(200)] + [("zib", 0), ("blort", 0)]
+    sample = frame(spark, "text string, toxic int", rows)
+    at_once = mine_lexicon(sample)
+
+    monkeypatch.setattr(lexicon, bound, size)
+
+    assert len(at_once) > 3
+    assert mine_lexicon(sample) == at_once
+
+
 @pytest.mark.parametrize("toxic", [0, 1])
 def test_a_sample_of_one_class_gives_no_lexicon(spark, toxic):
     rows = [(f"snarf {n}", toxic) for n in range(20)]
