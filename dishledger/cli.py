@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from dishledger.catalog import JOBS, Job
-from dishledger.plans.change_feed import load_increment, reported_folders
+from dishledger.plans.change_feed import load_increment
 from dishledger.plans.full_load import PLANS, TABLES, warehouse_full_load
 from dishledger.polling.connectors import JdbcDatabase, JsonLinesExport
 from dishledger.polling.paged_service import HttpFetcher, PagedService
@@ -86,7 +86,7 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     for table in TABLES:
         folder = Folder(spark, f"{warehouse.path}/{table.name}")
-        used = reported_folders(warehouse, table).union(warehouse.folders(table))
+        used = set(warehouse.folders(table))
         for name in folder.names("data/*/*=*"):
             if name not in used:
                 print(f"{folder.path}/{name}")

@@ -1,8 +1,8 @@
 """Telling downstream readers which rows each load inserted, updated or deleted.
 
-The feed remembers the folders that it last reported on. After a load it compares only the folders
-that were superseded since with those that took their place, so its cost follows the increment's
-and not the warehouse's. Only keys and digests are shuffled, once for all tables.
+Every merge and mart restatement logs the keys that it changes, before it is published. The feed
+nets out what was logged since its last report, so its cost follows the increment's and it reads no
+stored rows, old or new.
 
 Each report is a table ``changes/<number>``. Its number is saved last, so a run that stops loses no
 change: the next one reports it.
@@ -10,13 +10,11 @@ change: the next one reports it.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.functions.json_text import record_json
 from dishledger.loading import run
 from dishledger.operators.frames import union_all
 from dishledger.plans.full_load import ALL_STEPS, TABLES
@@ -41,11 +39,6 @@ def last_report(warehouse: Warehouse) -> int:
     return warehouse.cursor(_WORKFLOW, {"report": 0})["report"]
 
 
-def reported_folders(warehouse: Warehouse, table: Table) -> set[str]:
-    """The folders that the next report compares with. They must be kept until then."""
-    return set(warehouse.cursor(_WORKFLOW, {"folders": {}})["folders"].get(table.name, ()))
-
-
 def load_increment(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     """Load whatever is new, then write and return what changed since the last report.
 
@@ -54,17 +47,21 @@ def load_increment(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     If no table was touched, nothing is written.
     """
     if warehouse.cursor(_WORKFLOW) is None:
+        for table in TABLES:
+            warehouse.log_changes(table, _as_readers_see(warehouse.read(table, ()), table).columns)
         _mark_reported(warehouse, 0)
+    if (reported := warehouse.cursor(_WORKFLOW).get("versions")) is None:
+        raise ValueError("The change feed was started without a change log; start it anew.")
     run(ALL_STEPS, extracts, warehouse)
 
-    number, sides = last_report(warehouse) + 1, []
-    for table in TABLES:
-        before, after = reported_folders(warehouse, table), set(warehouse.folders(table))
-        for side, folders in (("before", before - after), ("after", after - before)):
-            if folders:
-                sides.append(_digests(warehouse, table, folders).withColumn("side", F.lit(side)))
-    if sides:
-        warehouse.replace(changes_table(number), _differences(union_all(sides)))
+    number = last_report(warehouse) + 1
+    changes = [
+        _as_reported(warehouse.logged_changes(table, reported[table.name]), table)
+        for table in TABLES
+        if warehouse.version(table) > reported[table.name]
+    ]
+    if changes:
+        warehouse.replace(changes_table(number), union_all(changes))
         _mark_reported(warehouse, number)
     return warehouse.read(changes_table(number))
 
@@ -85,16 +82,14 @@ def warehouse_change_feed(
 
 
 def _mark_reported(warehouse: Warehouse, number: int) -> None:
-    folders = {table.name: warehouse.folders(table) for table in TABLES}
-    warehouse.save_cursor(_WORKFLOW, {"report": number, "folders": folders})
+    versions = {table.name: warehouse.version(table) for table in TABLES}
+    warehouse.save_cursor(_WORKFLOW, {"report": number, "versions": versions})
 
 
-def _digests(warehouse: Warehouse, table: Table, folders: Collection[str]) -> DataFrame:
-    rows = _as_readers_see(warehouse.read_folders(table, folders), table)
+def _as_reported(changes: DataFrame, table: Table) -> DataFrame:
     keys = [_as_text(name, table.columns[name]) for name in table.key]
     keys += [F.lit("")] * (len(_KEYS) - len(keys))
-    digest = F.unhex(F.sha2(record_json(*rows.columns), 256))
-    return rows.select(F.lit(table.name), *keys, digest).toDF(*_ROW, "digest")
+    return changes.select(F.lit(table.name), *keys, "action").toDF(*_ROW, "action")
 
 
 def _as_readers_see(rows: DataFrame, table: Table) -> DataFrame:
@@ -111,12 +106,3 @@ def _as_text(name: str, sql_type: str) -> Column:
         return text
     # ``date_format`` would go through the session's zone, which may lack this hour.
     return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
-
-
-def _differences(digests: DataFrame) -> DataFrame:
-    sides = digests.groupBy(*_ROW).agg(
-        F.expr("max(digest) filter (where side = 'before') as old"),
-        F.expr("max(digest) filter (where side = 'after') as new"),
-    )
-    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
-    return sides.where("not old <=> new").select(*_ROW, action.otherwise("updated").alias("action"))

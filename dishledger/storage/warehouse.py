@@ -5,6 +5,7 @@ per day, month or key bucket, is checked, and then the table's listing is switch
 
     <table>/data/<write>/_part=20240328/*.parquet
     <table>/listing/      the current folders of each part, and when each part last changed
+    <table>/changes/      the keys that each write changed, after ``log_changes``
     _cursors/<workflow>/
 
 A run that stops therefore leaves every table whole. One writer per warehouse is assumed.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from dishledger.operators import checks, merge
 from dishledger.operators.dedupe import first_per_key
 from dishledger.session import configure
+from dishledger.storage.change_log import changes_of_write, log_schema, net_changes
 from dishledger.storage.folder import Folder
 from dishledger.storage.layout import PART, laid_out, parts_of
 from dishledger.storage.measuring import write_measuring
@@ -138,6 +140,20 @@ class Warehouse:
                 rows = merge.upsert(stored, rows, table.key, order_by, update, keep_newer)
             self.replace(table, rows, touched)
 
+    def log_changes(self, table: Table, compared: Sequence[str]) -> None:
+        """Make every later write, of any run, log the keys whose ``compared`` columns change."""
+        self._folder.switch(f"{table.name}/logged_columns", list(compared))
+
+    def logged_changes(self, table: Table, since: int) -> DataFrame:
+        """The key and net ``action`` of the rows that the writes after version ``since`` logged."""
+        paths = []
+        for version in range(since + 1, self.version(table) + 1):
+            folder = _log_folder(table, version)
+            # Earlier attempts stopped before their write was published.
+            attempt = self._folder.last_name(f"{folder}/*")
+            paths.append(f"{self.path}/{folder}/{attempt}")
+        return net_changes(table, self.spark.read.schema(log_schema(table)).parquet(*paths))
+
     def cursor(self, workflow: str, initial: Any = None) -> Any:
         """The value that ``workflow`` saved last."""
         return self._folder.current(f"_cursors/{workflow}", initial)
@@ -182,8 +198,23 @@ class Warehouse:
                 version = before["version"] + 1
                 changed_in = before["changed_in"] | dict.fromkeys(changed, version)
                 after = {"version": version, "folders": folders, "changed_in": changed_in}
+                self._log(table, version, dropped, added.values())
                 self._folder.switch(f"{table.name}/listing", after)
 
+    def _log(
+        self, table: Table, version: int, dropped: Collection[str], added: Collection[str]
+    ) -> None:
+        if compared := self._folder.current(f"{table.name}/logged_columns"):
+            replaced, written = self.read(table, dropped), self.read_folders(table, added)
+            changes = changes_of_write(table, compared, replaced, written, version)
+            folder = _log_folder(table, version)
+            attempt = len(self._folder.names(f"{folder}/*"))
+            changes.write.parquet(f"{self.path}/{folder}/{attempt:06d}")
+
+
+def _log_folder(table: Table, version: int) -> str:
+    return f"{table.name}/changes/{version:010d}"
+
 
 def _pinned(batch: DataFrame, table: Table) -> tuple[DataFrame, Column | None]:
     """Write a batch once, and give the range of its leading key column; None if it is empty.

@@ -5,12 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from dishledger.loading import run
 from dishledger.plans.change_feed import changes_table, last_report, load_increment
 from dishledger.plans.full_load import ALL_STEPS
 from dishledger.snowflake import loads
 from dishledger.sources.extracts import Extracts
-from tests.helpers import files_under, rows
+from dishledger.storage.folder import Folder
+from dishledger.storage.warehouse import Warehouse
+from dishledger.table import Table
+from tests.helpers import files_under, frame, rows
 
 
 def test_a_redated_order_moves_its_pay_and_an_idle_run_reports_nothing(spark, landing, warehouse):
@@ -41,7 +46,32 @@ def test_a_redated_order_moves_its_pay_and_an_idle_run_reports_nothing(spark, la
     load_increment(extracts, warehouse)
 
     assert last_report(warehouse) == 2
+    assert "data/" not in str(warehouse.cursor("change_feed"))
     assert rows(warehouse.read(changes_table(2))) == [
         ("dim_users", "u2", "", "", "inserted"),
         ("stg_order_users", "u2", "", "", "inserted"),
     ]
+
+
+def test_logged_changes_net_out_and_need_no_stored_rows(spark, warehouse, monkeypatch):
+    table = Table("pairs", {"k": "string", "v": "int"}, key=("k",))
+
+    def write(**values: int) -> None:
+        batch = frame(spark, table.schema, [*values.items()])
+        Warehouse(spark, warehouse.path).replace(table, batch)
+
+    def stop(*_: object) -> None:
+        raise InterruptedError
+
+    write(back=1, gone=1, same=1, up=1)
+    warehouse.log_changes(table, ["k", "v"])
+    write(back=2, brief=1, same=1, up=2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "switch", stop)
+        write(unpublished=1)
+    write(back=1, new=1, same=1, up=2)
+    for file in Path(warehouse.path).glob("pairs/data/**/*.parquet"):
+        file.unlink()
+
+    changes = rows(warehouse.logged_changes(table, since=1))
+    assert changes == [("gone", "deleted"), ("new", "inserted"), ("up", "updated")]
