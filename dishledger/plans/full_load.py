@@ -110,7 +110,7 @@ def warehouse_restart(
 
     marts = (COURIER_LEDGER, DAILY_SETTLEMENT)
     interrupted = [step for step in ALL_STEPS if step.table not in marts]
-    run(interrupted, extracts, reopen(), leave_cursors=snowflake.FACTS)
+    run(interrupted, extracts, reopen(), leave_cursors=(snowflake.DELIVERIES, _STAGED_SALES))
 
     run(ALL_STEPS, extracts, reopen())
     run(ALL_STEPS, extracts, reopen())

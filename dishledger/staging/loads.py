@@ -14,6 +14,7 @@ from dishledger.functions.times import instant
 from dishledger.loading import Batch, Intake, Load, SharedParse, Store, run, typed_intake
 from dishledger.operators import merge
 from dishledger.operators.dedupe import last_per_key
+from dishledger.operators.key_filter import repeated_keys
 from dishledger.sources import deliveries, documents, extracts, outbox, pages
 from dishledger.sources.extracts import Extracts, Source
 from dishledger.staging import tables
@@ -26,6 +27,9 @@ STAGEABLE_DELIVERIES = replace(
     extracts.FEED_DELIVERIES, optional=("rate", "order_sum", "tip_sum"), rules=()
 )
 
+# Staging parses no event, so spreading the outbox over idle cores would only shuffle it.
+_UNPARSED_OUTBOX = replace(extracts.BONUS_OUTBOX, holds_json=False)
+
 
 def _store_ranks(warehouse: Warehouse, batch: Batch) -> None:
     warehouse.upsert(tables.STG_BONUS_RANKS, batch.accepted, ["fetched_at"], keep_newer=True)
@@ -36,9 +40,12 @@ def _store_accounts(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def _store_events(warehouse: Warehouse, batch: Batch) -> None:
-    # Ids rise with time, so one shuffle on their range brings both copies and months together.
-    ranged = batch.accepted.withColumn("id_range", F.shiftright("id", 14)).repartition("id_range")
-    warehouse.insert_absent(tables.STG_BONUS_EVENTS, ranged.dropDuplicates(["id_range", "id"]))
+    # Ids rise with time, so events land month by month. Only those with copies have to move,
+    # and one shuffle on their range brings both copies and months together.
+    copied, single = repeated_keys(batch.accepted, ["id"]).split(batch.accepted)
+    ranged = copied.withColumn("id_range", F.shiftright("id", 14)).repartition("id_range")
+    once = ranged.dropDuplicates(["id_range", "id"]).drop("id_range")
+    warehouse.insert_absent(tables.STG_BONUS_EVENTS, single.unionByName(once))
 
 
 def _screen_documents(rows: DataFrame) -> DataFrame:
@@ -56,7 +63,8 @@ def _with_plain_json(screened: DataFrame) -> DataFrame:
 
 def _store_documents(table: Table, warehouse: Warehouse, batch: Batch) -> None:
     rows = batch.accepted.withColumnsRenamed({"_id": "object_id", "seq": "source_seq"})
-    warehouse.upsert(table, rows, ["source_seq"], ["object_value", "source_seq"], keep_newer=True)
+    update = ["object_value", "source_seq"]
+    warehouse.upsert(table, rows, ["source_seq"], update, keep_newer=True, sift=True)
 
 
 def _screen_list(rows: DataFrame) -> DataFrame:
@@ -71,12 +79,12 @@ def _store_list(table: Table, warehouse: Warehouse, batch: Batch) -> None:
     )
 
 
-def staged_deliveries(feed: DataFrame) -> DataFrame:
+def staged_deliveries(feed: DataFrame, sift: bool = False) -> DataFrame:
     """The last of the stageable feed rows for each order, delivery and courier."""
     ids = tables.STG_DELIVERIES.key
     order_sum = F.col("order_sum").alias("sum")
     record = record_json(*ids, "order_ts", "delivery_ts", "rate", order_sum, "tip_sum")
-    return last_per_key(feed, ids, ["seq"]).select(
+    return last_per_key(feed, ids, ["seq"], sift).select(
         *ids,
         record.alias("delivery_json"),
         "order_ts",
@@ -87,7 +95,7 @@ def staged_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def _store_deliveries(warehouse: Warehouse, batch: Batch) -> None:
-    rows = staged_deliveries(batch.accepted)
+    rows = staged_deliveries(batch.accepted, sift=True)
     warehouse.upsert(
         tables.STG_DELIVERIES, rows, ["source_seq"], keep_newer=True, keys_repeat=False
     )
@@ -111,7 +119,7 @@ def _list_load(table: Table, feed: Source) -> Load:
 BONUS_RANKS = _typed_load(tables.STG_BONUS_RANKS, extracts.BONUS_RANKS, _store_ranks)
 BONUS_USERS = _typed_load(tables.STG_BONUS_USERS, extracts.BONUS_USERS, _store_accounts)
 BONUS_EVENTS = _typed_load(
-    tables.STG_BONUS_EVENTS, extracts.BONUS_OUTBOX, _store_events, start=outbox.BEFORE_ALL
+    tables.STG_BONUS_EVENTS, _UNPARSED_OUTBOX, _store_events, start=outbox.BEFORE_ALL
 )
 USERS = _document_load(tables.STG_ORDER_USERS, extracts.USER_DOCS)
 MENUS = _document_load(tables.STG_ORDER_RESTAURANTS, extracts.RESTAURANT_DOCS)
