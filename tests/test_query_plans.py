@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from dishledger.functions.times import instant
 from dishledger.loading import run, with_prerequisites
 from dishledger.marts import ledger
+from dishledger.operators import checks
 from dishledger.reports.products import top_products_monthly
 from dishledger.snowflake import facts, loads
 from dishledger.snowflake.derive import Derivation
@@ -22,6 +23,8 @@ from dishledger.sources.extracts import BONUS_OUTBOX, Extracts
 from dishledger.staging import loads as staging
 from dishledger.storage import warehouse as storage
 from dishledger.storage.scratch import materialize
+from dishledger.table import ForeignKey, Table
+from tests.helpers import frame, rows
 
 
 @pytest.fixture
@@ -121,6 +124,19 @@ def test_a_rename_reads_only_the_files_from_its_time_on(derived, plan_of, settin
     assert "GreaterThanOrEqual(fetched_at,2024-04-01T00:00)" in plan
 
 
+def test_references_are_checked_in_one_aggregation(spark, plan_of, like_a_cluster):
+    key = ForeignKey("bill_owner", "owner", Table("owners", {"id": "int"}))
+    bills = frame(spark, "owner int", [(1,), (1,), (2,), (2,), (4,), (None,)])
+    owners = frame(spark, "id int", [(1,), (1,), (3,), (None,)])
+
+    missing = checks.missing_parents(bills, key, owners)
+
+    plan = plan_of(missing)
+    assert rows(missing, "missing_key", "row_count") == [(2, 2), (4, 1)]
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan and "Join" not in plan
+
+
 def test_best_sellers_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(top_products_monthly(spark, str(data_dir / "sf0.001")))
 

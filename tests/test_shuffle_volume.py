@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 
 from dishledger.loading import run
 from dishledger.operators import key_filter
+from dishledger.operators.checks import ValidationError
 from dishledger.operators.dedupe import first_per_key, last_per_key
 from dishledger.plans import full_load
 from dishledger.snowflake.tables import FACT_DELIVERIES, FACT_PRODUCT_SALES
 from dishledger.sources.extracts import Extracts
 from dishledger.staging import loads as staging
 from dishledger.storage.scratch import materialize
-from dishledger.table import Table
+from dishledger.storage.warehouse import Warehouse
+from dishledger.table import ForeignKey, Table
 from tests.helpers import frame, rows
 
 NOTES = Table(
@@ -127,6 +129,21 @@ def test_staging_shuffles_only_the_events_with_copies(spark, tmp_path, warehouse
     assert moved < TEXT_BYTES / 5
 
 
+def test_the_audit_of_an_increment_shuffles_few_parents(spark, notes, warehouse, bytes_shuffled):
+    key = ForeignKey("link_note", "note", NOTES, "k")
+    links = Table("links", {"note": "int"}, foreign_keys=(key,))
+    audited = Warehouse(spark, warehouse.path, audit=True)
+    audited.append(NOTES, notes)
+    audited.append(links, frame(spark, links.schema, [(1,)]))
+
+    moved = bytes_shuffled(lambda: audited.append(links, frame(spark, links.schema, [(2,)])))
+    with pytest.raises(ValidationError) as refusal:
+        audited.append(links, frame(spark, links.schema, [(3,), (COUNT,)]))
+
+    assert moved < COUNT
+    assert refusal.value.counts == {"link_note": 1}
+
+
 def test_tables_are_compressed_with_zstandard(notes, warehouse):
     warehouse.append(NOTES, notes)
 
