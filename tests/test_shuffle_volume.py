@@ -114,6 +114,17 @@ def test_rows_are_written_where_they_lie_only_if_that_makes_few_files(
     assert len(warehouse.read(other).inputFiles()) <= 3 * len(warehouse.listing(other))
 
 
+def test_logging_a_merge_compares_only_the_rows_of_its_batch(notes, warehouse, bytes_shuffled):
+    warehouse.append(NOTES, notes.where("k > 0"))
+    warehouse.log_changes(NOTES, ["k", "text"])
+    batch = notes.where("k < 4").selectExpr("k", "day", "if(k = 2, 'new', text) as text", "seq")
+
+    moved = bytes_shuffled(lambda: warehouse.upsert(NOTES, batch))
+
+    assert rows(warehouse.logged_changes(NOTES, since=1)) == [(0, "inserted"), (2, "updated")]
+    assert moved < TEXT_BYTES / 50
+
+
 def test_staging_shuffles_only_the_events_with_copies(spark, tmp_path, warehouse, bytes_shuffled):
     events = spark.range(COUNT).selectExpr(
         "id", "timestamp_ntz'2024-01-01' event_ts", "'note' event_type", f"{TEXT} event_value"
