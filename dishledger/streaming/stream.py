@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 
@@ -23,13 +23,20 @@ from dishledger.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger, each in a struct column named after its source."""
+    """The rows of one trigger, each in a struct column named after its source.
+
+    A trigger may bring fewer files than there are cores. The sources in ``parsing_tasks`` are
+    then spread over that many tasks.
+    """
 
     rows: DataFrame
+    parsing_tasks: Mapping[Source, int | None] = field(default_factory=dict)
 
     def read(self, source: Source, after: Cursor = None) -> DataFrame:
         """All of the source's rows. Spark tracks what is new, so ``after`` doesn't apply."""
-        return self.rows.where(f"{source.name} is not null").select(f"{source.name}.*")
+        rows = self.rows.where(f"{source.name} is not null").select(f"{source.name}.*")
+        tasks = self.parsing_tasks.get(source)
+        return rows.repartition(tasks) if tasks else rows
 
 
 @dataclass(frozen=True)
@@ -83,6 +90,7 @@ class Stream:
         """
         spark = warehouse.spark
         pieces = Extracts(spark, f"{self._folder(warehouse)}/pieces")
+        tasks: dict[Source, int | None] = {}
 
         def prepare(source: Source) -> DataFrame:
             landing = history
@@ -91,6 +99,7 @@ class Stream:
                 rows = history.scan(source) if source in self.ordered else history.read(source)
                 _cut_up(rows, source, pieces, stamp, order_by, batches)
                 landing = pieces
+            tasks[source] = landing.parsing_tasks(source, batches)
             files = len(_landed_files(landing, source).inputFiles())
             return self._in_place(landing, source, math.ceil(files / batches))
 
@@ -100,7 +109,7 @@ class Stream:
             *[partial(prepare, source) for source in self.sources],
         )
         by_source = dict(zip(self.sources, inputs, strict=True))
-        self._start(by_source, warehouse, "replaying").awaitTermination()
+        self._start(by_source, warehouse, "replaying", parsing_tasks=tasks).awaitTermination()
 
     def _in_place(self, landing: Extracts, source: Source, max_files: int | None) -> DataFrame:
         """Files that must come in order, but weren't written in order, share one batch."""
@@ -117,9 +126,11 @@ class Stream:
         warehouse: Warehouse,
         checkpoint: str,
         interval: str | None = None,
+        parsing_tasks: Mapping[Source, int | None] | None = None,
     ) -> StreamingQuery:
         def apply(rows: DataFrame, batch_id: int) -> None:
-            run(self.steps, MicroBatch(rows), warehouse, leave_cursors=self.steps)
+            batch = MicroBatch(rows, parsing_tasks or {})
+            run(self.steps, batch, warehouse, leave_cursors=self.steps)
 
         def tagged(source: Source) -> DataFrame:
             return inputs[source].selectExpr(

@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from dishledger.loading import run
+from dishledger.loading import Load, run, typed_intake
 from dishledger.marts.tables import COURIER_LEDGER, DAILY_SETTLEMENT
 from dishledger.snowflake.tables import COURIER_NAMES, DIM_COURIERS, DIM_ORDERS
-from dishledger.sources.extracts import Extracts
+from dishledger.sources.extracts import BONUS_OUTBOX, Extracts
+from dishledger.staging.tables import STG_BONUS_EVENTS
 from dishledger.storage.warehouse import Warehouse
 from dishledger.streaming import bonus, jobs
 from dishledger.streaming.orders import WAITING_ORDERS
+from dishledger.streaming.stream import Stream
 from tests.helpers import assert_matches_sql, files_under, rows, values
 from tests.landing import line
 
@@ -45,6 +48,26 @@ class StopsInTheSecondBatch(Warehouse):
         return super().replace(table, rows, parts)
 
 
+def test_a_replayed_batch_of_one_file_is_spread_over_the_cores(spark, tmp_path, warehouse):
+    # The events are made up: digests, so that a few thousand make a file worth spreading.
+    spark.range(0, 6000, numPartitions=2).selectExpr(
+        "id",
+        "timestamp_ntz'2024-01-01' as event_ts",
+        "'note' as event_type",
+        "sha2(string(id), 512) as event_value",
+    ).write.parquet(f"{tmp_path}/bonus_outbox.parquet")
+    batches = []
+
+    def store(_, batch):
+        batches.append(values(batch.accepted.groupBy(F.spark_partition_id()).count(), "count"))
+
+    load = Load("notes", STG_BONUS_EVENTS, typed_intake("notes", BONUS_OUTBOX), store)
+    Stream("notes", (load,)).replay(Extracts(spark, str(tmp_path)), warehouse, batches=2)
+
+    assert [sum(by_task) for by_task in batches] == [3000, 3000]
+    assert min(map(len, batches)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_stopped_job_goes_on_and_a_repeated_one_adds_nothing(spark, data_dir, warehouse):
     sources = str(data_dir / "sf0.001")
     stopping = StopsInTheSecondBatch(spark, warehouse.path)
